@@ -17,6 +17,7 @@ PACKAGES = (
     "wordtide.plans.communities",
     "wordtide.plans.cooccurrence",
     "wordtide.plans.sketches",
+    "wordtide.plans.models",
     "wordtide.streaming",
 )
 

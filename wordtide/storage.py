@@ -1,7 +1,9 @@
 """Paths on any Hadoop file system, and working space in the cluster's shared checkpoint folder."""
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small value to a new file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(json.dumps(value), "utf-8"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 

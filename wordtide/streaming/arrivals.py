@@ -8,27 +8,17 @@ from wordtide.operators.messages import valid_posts
 from wordtide.operators.ordered import OrderedGroups, max_of
 from wordtide.schema import POST_IDENTITY
 from wordtide.storage import materialize
-from wordtide.streaming.job import AggregateJob, StreamJob, micro_batch_time
+from wordtide.streaming.job import AggregateJob, StreamJob, first_arrivals
 
 
 class NewPosts(AggregateJob):
-    """From messages: each post appended once, in the first micro-batch that brings a copy of it.
-
-    ``dropDuplicates`` would shuffle all copies of a post to one task; an aggregation combines them first.
-    """
+    """From messages: each post appended once, in the first micro-batch that brings a copy of it."""
 
     columns = "title string, created_utc double, message_id bigint"
     key = ()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            valid_posts(stream)
-            .withColumn("seen_at", micro_batch_time())
-            .groupBy(*POST_IDENTITY)
-            .agg(F.min("message_id").alias("message_id"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        return first_arrivals(valid_posts(stream), POST_IDENTITY, F.min("message_id").alias("message_id"))
 
 
 class LatePosts(StreamJob):

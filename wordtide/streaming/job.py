@@ -92,3 +92,13 @@ class AggregateJob(StreamJob):
 def micro_batch_time() -> Column:
     """Tells micro-batches apart inside an aggregation. Spark logs it, so a repeated micro-batch keeps its time."""
     return F.current_timestamp()
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, each key once, in the first micro-batch that holds it.
+
+    ``dropDuplicates`` would shuffle all copies of a key to one task; an aggregation combines them first.
+    """
+    is_new = (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")
+    seen = stream.withColumn("_seen_at", micro_batch_time()).groupBy(*key).agg(is_new, *aggregates)
+    return seen.where("_is_new").drop("_is_new")

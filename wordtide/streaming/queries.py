@@ -17,6 +17,7 @@ from wordtide.streaming import alerts, arrivals, counts
 from wordtide.streaming.consumer import PostArchive, PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
 from wordtide.streaming.flow import FeedRelay, run_flow
+from wordtide.streaming.stories import StoryTracker
 
 
 def stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +132,11 @@ def stream_crossposts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(Tables(spark, data_dir).stream("submissions")).result()
 
 
-def _drained(job_type: type[counts.KeywordJob], tables: Tables, source: str) -> DataFrame:
+def story_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that the topic's posts form, day by day, with their births, splits, merges and ends."""
+    return _drained(StoryTracker, Tables(spark, data_dir), "post_messages")
+
+
+def _drained(job_type: type[counts.KeywordJob | StoryTracker], tables: Tables, source: str) -> DataFrame:
     job = job_type(tables.spark, scratch_folder(tables.spark, "keywords"), tables.stop_words())
     return job.drain(tables.stream(source, spread=True)).result()
