@@ -19,7 +19,7 @@ from wordtide.sources.tables import SCHEMAS
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 WORDS = "spark Spark rust KAFKA lake tide null NaN the a café 日本語 x² _id v2 ٣a don't 𝒜𝒷 ｚ Жук".split()
-SEPARATORS = [" ", " ", " ", ", ", " - ", "\n", "\r\n", "\r", "\\n", "\\", '"', " ", "\x1f", "​", "😀"]
+SEPARATORS = [" ", " ", " ", ", ", " - ", "\n", "\r\n", "\r", "\\n", "\\", '"', "\xa0", "\x1f", "\u200b", "😀"]
 TITLES = [None, "", "  ", "null", "title", "日本語", "Spark lake tide", " spark LAKE tide ", "rust kafka lake tide"]
 COMMUNITIES = ["big", "Big", "BIG", "big", "alpha", "beta", "gamma", "delta", " edge", "", "émile"]
 NUMBER_CELLS = [None, "", " ", "7", " -3 ", "+5", "007", "1.5", "12.0", ".5", "5.", "1e3", "1E-2", "nan", "-Infinity"]

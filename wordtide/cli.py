@@ -23,7 +23,7 @@ from wordtide.sources.history import ParquetTable
 from wordtide.sources.raw_files import read_records
 from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport, KafkaTransport, Transport
-from wordtide.streaming.consumer import PostLanding, TrendRefresh
+from wordtide.streaming.consumer import Intake, PostLanding, TrendRefresh
 from wordtide.streaming.flow import run_flow
 
 # Credentials come from the environment, which keeps them out of process listings and shell history.
@@ -44,7 +44,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Drain the waiting messages and replace the raw CSV snapshot."""
-    job = PostLanding(spark, args.folder, args.run_at, args.sanitize, args.keep_history)
+    job = PostLanding(spark, args.folder, args.run_at, Intake(args.sanitize, args.allow_non_finite), args.keep_history)
     job.drain(_transport(args).subscribe(spark))
     log.info("Consumed %d messages and rejected %d of them", job.consumed, job.rejected)
 
@@ -70,7 +70,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Keep the snapshot, the history and the report in step with the messages."""
-    job = TrendRefresh(spark, args.folder, _stop_words(spark, args), args.sanitize)
+    job = TrendRefresh(spark, args.folder, _stop_words(spark, args), Intake(args.sanitize, args.allow_non_finite))
     job.start(_transport(args).subscribe(spark), None if args.once else args.every).awaitTermination()
 
 
@@ -139,6 +139,7 @@ def _parser() -> ArgumentParser:
         "--run-at": dict(type=datetime.fromisoformat, default=datetime.now(UTC), help="start of the run, in UTC"),
         "--per-community": dict(type=int, default=POSTS_PER_COMMUNITY, help="posts to publish per community"),
         "--no-sanitize": dict(dest="sanitize", action="store_false", help="keep punctuation and non-ASCII text"),
+        "--allow-non-finite": dict(action="store_true", help='accept "NaN" and "Infinity" as numbers'),
         "--keep-history": dict(action="store_true", help="also add the landed posts to the history"),
         "--every": dict(default="10 minutes", help="interval between micro-batches"),
         "--once": dict(action="store_true", help="stop when the waiting messages are used up"),
@@ -164,12 +165,13 @@ def _parser() -> ArgumentParser:
             source.add_argument("--stop-words", action="append", help="a comma-separated list; by default English")
             source.add_argument("--stop-lists", help="Parquet table of such lists, in a column 'entries'")
 
-    add(publish, "--data", "--topic", "--brokers", "--run-at", "--per-community")
-    add(land, "--folder", "--topic", "--brokers", "--run-at", "--no-sanitize", "--keep-history")
+    transport, intake = ("--topic", "--brokers"), ("--no-sanitize", "--allow-non-finite")
+    add(publish, "--data", *transport, "--run-at", "--per-community")
+    add(land, "--folder", *transport, *intake, "--run-at", "--keep-history")
     add(convert, "--raw", "--history", "--rejects", "--run-at", "--codec", "--partition-by")
     add(report, "--history", "--output", "--top", stop_words=True)
-    add(run, "--data", "--folder", "--topic", "--brokers", "--run-at", "--per-community", stop_words=True)
-    add(refresh, "--folder", "--topic", "--brokers", "--every", "--once", "--no-sanitize", stop_words=True)
+    add(run, "--data", "--folder", *transport, "--run-at", "--per-community", stop_words=True)
+    add(refresh, "--folder", *transport, *intake, "--every", "--once", stop_words=True)
     add(crawl, "--raw", "--table", "--output")
     add(backfill, "--history", "--output", "--first-day", "--last-day", stop_words=True)
     add(compact, "--history", "--output", "--target-file-mb", "--codec")

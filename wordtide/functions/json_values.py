@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType
 STRING_MARK = "~"
 
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -71,15 +72,21 @@ def token_text(token: Column) -> Column:
     return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2)))
 
 
-def token_value(token: Column, data_type: DataType) -> Column:
-    """The value of a token, or null if it has another type. Integers pass as doubles."""
+def token_value(token: Column, data_type: DataType, allow_non_finite: bool = False) -> Column:
+    """The value of a token, or null if it has another type. Integers pass as doubles.
+
+    JSON has no NaN or infinity, so ``to_json`` writes them as strings. ``allow_non_finite`` reads those back.
+    """
     if data_type == StringType():
         return token_text(token)
     if data_type == BooleanType():
         return F.when(token.isin("true", "false"), token == "true")
     if data_type == DoubleType():
         # A number beyond the range of a double comes back as "Infinity", with the quotes.
-        return F.btrim(token, F.lit('"')).try_cast(data_type)
+        number = F.btrim(token, F.lit('"'))
+        if allow_non_finite:
+            number = F.when(token_text(token).isin(*_NON_FINITE), token_text(token)).otherwise(number)
+        return number.try_cast(data_type)
     return token.try_cast(data_type)
 
 

@@ -14,16 +14,20 @@ def encode_posts(posts: DataFrame) -> DataFrame:
     return posts.select(F.to_json(F.struct(*POST_FIELDS), {"ignoreNullFields": "false"}).alias("payload"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, allow_non_finite: bool = False) -> DataFrame:
     """Add the ten post fields to each message, and a ``reason`` if its ``payload`` is not a valid post.
 
     A valid payload is one JSON object whose post fields are each missing, null or of their type; other keys
     are ignored. The reasons are ``empty``, ``malformed``, ``not_object`` and ``mistyped``. For the last,
     ``bad_field`` names the first offending field. No payload fails the job.
+
+    ``allow_non_finite`` also accepts the strings in which ``encode_posts`` writes a NaN or an infinity.
     """
     payload, parsed = F.col("payload"), F.col("_parsed")
     tokens = {name: json_values.field_token(parsed, name) for name in POST_FIELDS}
-    values = {name: json_values.token_value(tokens[name], kind) for name, kind in POST_TYPES.items()}
+    values = {
+        name: json_values.token_value(tokens[name], kind, allow_non_finite) for name, kind in POST_TYPES.items()
+    }
     first_mistyped = F.coalesce(
         *(F.when(tokens[name].isNotNull() & F.col(name).isNull(), name) for name in POST_FIELDS)
     )
@@ -51,5 +55,5 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).drop(*POST_FIELDS)
 
 
-def valid_posts(messages: DataFrame) -> DataFrame:
-    return accepted(decode_messages(messages))
+def valid_posts(messages: DataFrame, allow_non_finite: bool = False) -> DataFrame:
+    return accepted(decode_messages(messages, allow_non_finite))

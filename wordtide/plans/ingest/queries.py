@@ -64,7 +64,8 @@ def post_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched row encoded as a JSON message and decoded again."""
-    return valid_posts(encode_posts(posts.project_posts(Tables(spark, data_dir).read("submissions", spread=True))))
+    fetched = posts.project_posts(Tables(spark, data_dir).read("submissions", spread=True))
+    return valid_posts(encode_posts(fetched), allow_non_finite=True)
 
 
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     topic = FolderTransport(scratch_folder(spark, "topic"))
     publish_newest(tables.read("submissions"), tables.read("communities"), topic, "newest")
-    return valid_posts(topic.read(spark)).select(*POST_FIELDS)
+    return valid_posts(topic.read(spark), allow_non_finite=True).select(*POST_FIELDS)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the text and cell queries in DuckDB SQL."""
 
 from wordtide.plans.sql import POST_COLUMNS, POSTS, SPACE, cast_cell, keywords, sanitized, sanitized_posts, tokens
-from wordtide.schema import NUMERIC_FIELDS, POST_FIELDS, POST_TYPES
+from wordtide.schema import NUMERIC_FIELDS, POST_FIELDS, POST_TYPES, TEXT_FIELDS
 
 CLEAN_STEPS = rf"""
 SELECT post_id,
@@ -70,4 +70,8 @@ SELECT row_id, is_video AS raw_value,
        CASE lower(is_video) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_video
 FROM raw_posts"""
 
-STRINGIFY = f"SELECT {', '.join(f'{name}::VARCHAR AS {name}' for name in POST_FIELDS)} FROM post_history"
+_AS_TEXT = ", ".join(
+    name if name in TEXT_FIELDS else f"replace({name}::VARCHAR, 'nan', 'NaN') AS {name}" for name in POST_FIELDS
+)
+
+STRINGIFY = f"SELECT {_AS_TEXT} FROM post_history"

@@ -1,6 +1,7 @@
 """Consumers of the message stream, which validate posts and land them in the raw and the curated zone."""
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,32 @@ from wordtide.sources.versioned import VERSION
 from wordtide.streaming.job import StreamJob
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How a consumer treats the posts it reads."""
+
+    # Reduce title and body to ASCII letters, digits and spaces. This damages most languages but English.
+    sanitize: bool = True
+    # Accept the strings in which this package's publisher writes a NaN or an infinity.
+    allow_non_finite: bool = False
+
+
+STANDARD = Intake()
+LOSSLESS = Intake(sanitize=False, allow_non_finite=True)
+
+
 class MessageConsumer(StreamJob):
     """Decodes messages, keeps the invalid ones in ``rejects`` and lands the others.
 
     ``consumed`` and ``rejected`` count the messages that this instance has seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sanitize: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, intake: Intake = STANDARD):
         super().__init__(spark, folder)
-        self.sanitize = sanitize
+        self.intake = intake
         self.consumed = self.rejected = 0
         self.rejects = self.table("rejects", f"{MESSAGE.toDDL()}, reason string, bad_field string")
-        self.snapshot = Snapshot(spark, f"{folder}/raw", multi_line=not sanitize)
+        self.snapshot = Snapshot(spark, f"{folder}/raw", multi_line=not intake.sanitize)
         self.history = ParquetTable(spark, f"{folder}/history")
 
     @abstractmethod
@@ -38,8 +53,9 @@ class MessageConsumer(StreamJob):
         """Write the valid posts of a micro-batch. Never called without any."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        decoded = decode_messages(stream, self.intake.allow_non_finite)
         # A valid payload is not needed again, and would double the size of the cached micro-batch.
-        return decode_messages(stream).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -49,7 +65,7 @@ class MessageConsumer(StreamJob):
                 self.rejects.write(rejected(batch), batch_id)
             if consumed > invalid:
                 posts = accepted(batch)
-                self.land(sanitize_posts(posts) if self.sanitize else posts, batch_id)
+                self.land(sanitize_posts(posts) if self.intake.sanitize else posts, batch_id)
         finally:
             batch.unpersist()
         self.consumed += consumed
@@ -63,9 +79,9 @@ class PostLanding(MessageConsumer):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_at: datetime, sanitize: bool = True, keep_history: bool = False
+        self, spark: SparkSession, folder: str, run_at: datetime, intake: Intake = STANDARD, keep_history: bool = False
     ):
-        super().__init__(spark, folder, sanitize)
+        super().__init__(spark, folder, intake)
         self.run_at, self.keep_history = run_at, keep_history
 
     def land(self, posts: DataFrame, batch_id: int) -> None:
@@ -88,8 +104,8 @@ class TrendRefresh(PostArchive):
     A micro-batch may hold many batches, or only part of one, and may arrive out of order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, sanitize: bool = True):
-        super().__init__(spark, folder, sanitize)
+    def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, intake: Intake = STANDARD):
+        super().__init__(spark, folder, intake)
         self.stop_words = stop_words
         self.report = KeywordReport(spark, f"{folder}/report")
         self._partial_counts = self.table("counts", "batch_at timestamp, word string, count bigint")

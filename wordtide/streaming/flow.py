@@ -13,7 +13,7 @@ from wordtide.plans.trends.charts import write_trend_report
 from wordtide.sources.report import KeywordReport
 from wordtide.sources.transport import Transport
 from wordtide.storage import exists, touch
-from wordtide.streaming.consumer import PostLanding
+from wordtide.streaming.consumer import Intake, PostLanding
 from wordtide.streaming.job import StreamJob
 
 
@@ -51,7 +51,8 @@ def run_flow(
         publish_newest(submissions, communities, transport, label, per_community)
         touch(spark, published)
 
-    consumer = PostLanding(spark, folder, run_at, keep_history=True).drain(transport.subscribe(spark))
+    consumer = PostLanding(spark, folder, run_at, Intake(allow_non_finite=True), keep_history=True)
+    consumer.drain(transport.subscribe(spark))
 
     report = KeywordReport(spark, f"{folder}/report")
     write_trend_report(spark, consumer.history.folder, stop_words, report.folder)

@@ -14,7 +14,7 @@ from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport
 from wordtide.storage import scratch_folder
 from wordtide.streaming import alerts, arrivals, counts
-from wordtide.streaming.consumer import PostArchive, PostLanding, TrendRefresh
+from wordtide.streaming.consumer import LOSSLESS, Intake, PostArchive, PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
 from wordtide.streaming.flow import FeedRelay, run_flow
 from wordtide.streaming.stories import StoryTracker
@@ -22,7 +22,7 @@ from wordtide.streaming.stories import StoryTracker
 
 def stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid posts of the topic, unsanitized, after it was read to its end."""
-    archive = PostArchive(spark, scratch_folder(spark, "consumer"), sanitize=False)
+    archive = PostArchive(spark, scratch_folder(spark, "consumer"), Intake(sanitize=False))
     archive.drain(Tables(spark, data_dir).stream("post_messages", spread=True))
     return archive.history.read().select(*POST_FIELDS)
 
@@ -32,7 +32,7 @@ def stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTransport(scratch_folder(spark, "topic"))
     relay = FeedRelay(spark, scratch_folder(spark, "relay"), topic)
     relay.drain(Tables(spark, data_dir).stream("submissions", spread=True))
-    archive = PostArchive(spark, scratch_folder(spark, "consumer"), sanitize=False).drain(topic.subscribe(spark))
+    archive = PostArchive(spark, scratch_folder(spark, "consumer"), LOSSLESS).drain(topic.subscribe(spark))
     return archive.history.read().select(*POST_FIELDS)
 
 
