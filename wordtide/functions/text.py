@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
 
 # Matches each run of letters, numbers and underscores once. The group is set if it has no decimal digit.
-_WORD_RUN = r"([\p{L}_\p{Nl}\p{No}]++)(?!\p{Nd})|[\p{L}\p{N}_]++"
-_ASCII_WORD_RUN = r"([a-z]++)(?![0-9])|[a-z0-9]++"
+# Java tests one named class much faster than a union, so runs of letters alone get an alternative of their own.
+_WORD_RUN = r"(\p{L}++(?![\p{N}_])|[\p{L}_\p{Nl}\p{No}]++(?!\p{Nd}))|[\p{L}\p{N}_]++"
+
+# Java's POSIX classes, here and in the cleaners, cover ASCII only.
+_ASCII_WORD_RUN = r"(\p{Alpha}++)(?!\p{Digit})|\p{Alnum}++"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -26,7 +29,7 @@ def collapse_white_space(text: Column | str) -> Column:
 
 def keep_ascii(text: Column | str) -> Column:
     """Delete everything except ASCII letters, ASCII digits and white space."""
-    return F.regexp_replace(text, f"[^a-zA-Z0-9{WHITE_SPACE}]+", "")
+    return F.regexp_replace(text, rf"[^\p{{Alnum}}{WHITE_SPACE}]+", "")
 
 
 def flatten_breaks(text: Column | str) -> Column:
@@ -40,7 +43,7 @@ def sanitize(text: Column | str) -> Column:
     The result is that of the four cleaners above in their order, with null as empty. White space collapses
     before punctuation goes, so ``a - b`` keeps two spaces. ``flatten_breaks`` has nothing left to do.
     """
-    return F.regexp_replace(collapse_white_space(strip_commas(or_empty(text))), "[^a-zA-Z0-9 ]+", "")
+    return F.regexp_replace(collapse_white_space(strip_commas(or_empty(text))), r"[^\p{Alnum} ]+", "")
 
 
 def combine(*texts: Column | str) -> Column:

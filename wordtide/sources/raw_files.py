@@ -46,34 +46,40 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
-    """Lay records out as CSV files in ``<folder>/file_id=<id>/piece=<number>``, and return those left out.
+    """Lay records out as CSV files in ``<folder>/layout=<header digest>/piece=<number>``; return those left out.
 
-    A large file is written as several pieces that each repeat its header. A badly quoted record is left out,
-    because in a file it would run into its neighbours; a badly quoted header is written as an empty line.
+    Source files with the same header are written together, in pieces of even size that each repeat it, so neither
+    a huge file nor a mass of tiny ones is carried over. A badly quoted record is left out, because in a file it
+    would run into its neighbours. A badly quoted header is written as an empty line.
     """
     text = F.col("record_text")
+    header = F.min_by(text, "record_no")
     files = Lookup(
         records.groupBy("file_id").agg(
             F.min("record_no").alias("header_no"),
-            F.ceil(F.count("*") / ROWS_PER_PIECE.get(records.sparkSession)).alias("pieces"),
+            F.when(is_well_quoted(header), header).otherwise("").alias("header"),
+            F.count("*").alias("size"),
         )
     )
-    placed = files.join(records, ["file_id"])
-    is_header = F.col("record_no") == F.col("header_no")
-    pieces = F.when(is_header, F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("record_no"), F.col("pieces")))
+    piece_count = F.ceil(F.sum("size") / ROWS_PER_PIECE.get(records.sparkSession)).alias("pieces")
+    layouts = Lookup(files.table.groupBy("header").agg(piece_count).withColumn("layout", F.md5("header")))
+
+    body = files.join(records, ["file_id"]).where(F.col("record_no") != F.col("header_no"))
+    body_lines = layouts.join(body.where(is_well_quoted(text)), ["header"]).select(
+        "layout", F.pmod(F.xxhash64("file_id", "record_no"), "pieces").alias("piece"), *records.columns
+    )
+    header_lines = layouts.table.select(
+        "layout", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("header").alias("record_text")
     )
     (
-        placed.where(is_header | is_well_quoted(text))
-        .withColumn("record_text", F.when(is_header & ~is_well_quoted(text), "").otherwise(text))
-        .withColumn("piece", F.explode(pieces))
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "record_no")
-        .select("file_id", "piece", "record_text")
-        .write.partitionBy("file_id", "piece")
+        header_lines.unionByName(body_lines, allowMissingColumns=True)
+        .repartition("layout", "piece")
+        .sortWithinPartitions("layout", "piece", F.asc_nulls_first("file_id"), "record_no")
+        .select("layout", "piece", "record_text")
+        .write.partitionBy("layout", "piece")
         .text(folder, lineSep="\n")
     )
-    return placed.where(~is_header & ~is_well_quoted(text)).select(records.columns)
+    return body.where(~is_well_quoted(text)).select(records.columns)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

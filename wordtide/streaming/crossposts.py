@@ -1,20 +1,18 @@
 """Linking a post to the earliest post with the same title in another community."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR, usable_epoch
 from wordtide.functions.text import title_key
-from wordtide.operators.joins import Lookup
-from wordtide.operators.ordered import OrderedGroups, as_of_join, min_of
+from wordtide.operators.ordered import Fold, OrderedGroups, as_of_join, max_of
 from wordtide.operators.ranking import first_per_group
 from wordtide.storage import materialize
 from wordtide.streaming.job import StreamJob
 
 # A sighting of a title, in the order in which sources are preferred.
 _SIGHTING = ("created_utc", "post_id", "community")
+_STRETCH = "struct<post_id bigint, community string>"
 
 
 class Crossposts(StreamJob):
@@ -48,68 +46,65 @@ class Crossposts(StreamJob):
         around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
         nearby = self.sightings.read(before=batch_id, among=fresh.select("title_key", around).distinct())
 
-        found = find_sources(fresh.unionByName(nearby).drop("period").distinct(), self.reach)
-        stored = self.links.read(before=batch_id, among=found.select("post_id").distinct())
-        best = first_per_group(found.unionByName(stored), ["post_id"], [F.desc("delay_seconds"), "source_post_id"])
-        self.links.write(best, batch_id)
+        involved = fresh.unionByName(nearby).drop("period").distinct()
+        stored = self.links.read(before=batch_id, among=involved.select("post_id").distinct())
+        self.links.write(_best(find_sources(involved, self.reach).unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
         return self.links.read()
 
 
 def find_sources(sightings: DataFrame, reach: int) -> DataFrame:
-    """For each distinct sighting, the earliest one of its title within ``reach`` by another post and community.
+    """For each post, the earliest sighting of its title within ``reach`` by another post in another community.
 
-    No pairs are formed, however common a title is. A sighting looks at the first one within its reach. If that is
-    of its own community or post, it skips that whole run at once. One skip settles all but the posts that were
-    themselves seen in several communities; those keep skipping.
+    No pairs are formed, however common a title is. To get to its source, a sighting has to pass a stretch of rows
+    of its own post or its own community. That stretch is empty, all of the community, all of the post, or mixed.
+    Each sighting is therefore filed under the stretches that end right before it, and one as-of join looks up
+    these four cases.
     """
-    signposted = materialize(_with_next_runs(sightings))
-    searching = as_of_join(
-        signposted.select(sightings.columns),
-        signposted,
-        ["title_key"],
-        at=F.col("created_utc") - reach,
-        fact_time="created_utc",
-        forward=True,
-    )
-    source, found, signposts = F.col("source"), [], None
-    skipped = (
-        F.when(F.col("match.community") == F.col("community"), F.col("match.next_community"))
-        .when(F.col("match.post_id") == F.col("post_id"), F.col("match.next_post_id"))
-        .otherwise(F.col("match").dropFields("next_community", "next_post_id"))
-    )
-    is_own = (source["community"] == F.col("community")) | (source["post_id"] == F.col("post_id"))
-    while True:
-        pointed = searching.withColumn("source", skipped).drop("match")
-        earlier = materialize(pointed.where(source["created_utc"] < F.col("created_utc")))
-        found.append(earlier.where(~is_own))
-        if earlier.where(is_own).isEmpty():
-            break
-        signposts = signposts or Lookup(_by_sighting(signposted))
-        searching = signposts.join(earlier.where(is_own), ["title_key", "source"])
-    return reduce(DataFrame.unionByName, found).select(
-        "post_id",
-        source["post_id"].alias("source_post_id"),
-        (F.col("created_utc") - source["created_utc"]).alias("delay_seconds"),
+    scanned = materialize(_with_earlier_runs(sightings))
+    created, post, community = map(F.col, _SIGHTING)
+    last_post, last_community = F.col("previous.post_id"), F.col("previous.community")
+
+    ended = _stretches(
+        (None, None),
+        (None, last_community),
+        (last_post, None),
+        (last_post, F.col("before_post_id.community")),
+        (F.col("before_community.post_id"), last_community),
     )
+    is_part = F.equal_null("stretch.post_id", post) | F.equal_null("stretch.community", community)
+    sources = scanned.select("title_key", *_SIGHTING, ended).where(~is_part)
+
+    to_pass = _stretches((None, None), (None, community), (post, None), (post, community))
+    followers = scanned.where(F.col("previous.created_utc") >= created - reach).select("title_key", *_SIGHTING, to_pass)
 
+    matched = as_of_join(followers, sources, ["title_key", "stretch"], created - reach, "created_utc", forward=True)
+    source = F.col("match")
+    delay = created - source["created_utc"]
+    links = matched.where((delay > 0) & (source["post_id"] != post) & (source["community"] != community))
+    return _best(links.select("post_id", source["post_id"].alias("source_post_id"), delay.alias("delay_seconds")))
 
-def _with_next_runs(sightings: DataFrame) -> DataFrame:
-    """Add the title's next sighting in another community, and its next one by another post."""
 
-    def run_end(field: str) -> Column:
-        return F.when(F.col("next")[field] != F.col(field), F.col("next"))
+def _with_earlier_runs(sightings: DataFrame) -> DataFrame:
+    """Add the title's ``previous`` sighting, and the last ones before the runs of its post and its community."""
 
-    ends = {f"next_{field}": run_end(field) for field in ("community", "post_id")}
-    scanned = (
-        OrderedGroups.cut(sightings, ["title_key"], [F.desc(name) for name in _SIGHTING])
-        .with_preceding(next=min_of(F.struct(*_SIGHTING)))
-        .with_preceding(**{name: min_of(end) for name, end in ends.items()})
+    def last_before_run(field: str) -> Fold:
+        return max_of(F.when(F.col("previous")[field] != F.col(field), F.col("previous")))
+
+    return (
+        OrderedGroups.cut(sightings, ["title_key"], _SIGHTING)
+        .with_preceding(previous=max_of(F.struct(*_SIGHTING)))
+        .with_preceding(before_post_id=last_before_run("post_id"), before_community=last_before_run("community"))
+        .rows
     )
-    return scanned.rows.select("title_key", *_SIGHTING, *(F.least(end, name).alias(name) for name, end in ends.items()))
 
 
-def _by_sighting(signposted: DataFrame) -> DataFrame:
-    details = signposted.drop("title_key").columns
-    return signposted.select("title_key", F.struct(*_SIGHTING).alias("source"), F.struct(*details).alias("match"))
+def _stretches(*owners: tuple[Column | None, Column | None]) -> Column:
+    """One row per distinct ``stretch``, given as the post and the community that its rows may belong to."""
+    stretches = F.array(*(F.struct(F.lit(post), F.lit(community)).cast(_STRETCH) for post, community in owners))
+    return F.explode(F.array_distinct(stretches)).alias("stretch")
+
+
+def _best(links: DataFrame) -> DataFrame:
+    return first_per_group(links, ["post_id"], [F.desc("delay_seconds"), "source_post_id"])
