@@ -72,7 +72,7 @@ class CrawledTable:
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         self.spark.sql(
             f"""CREATE TABLE {self._identifier} ({definitions})
-            USING csv OPTIONS (multiLine 'true', escape '"', lineSep '\\n')
+            USING csv OPTIONS (multiLine 'true', escape '"', charToEscapeQuoteEscaping '"', lineSep '\\n')
             LOCATION {_literal(location)} TBLPROPERTIES ({assignments})"""
         )
 

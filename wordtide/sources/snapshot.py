@@ -10,10 +10,11 @@ from wordtide.operators.posts import conform, stringify
 from wordtide.schema import POST
 from wordtide.storage import exists
 
-# Standard CSV. Spark's defaults would escape quotes with a backslash and trim edge spaces.
+# Standard CSV. Spark's defaults would escape quotes with a backslash, drop NULs and trim edge spaces.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
