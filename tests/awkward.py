@@ -102,7 +102,8 @@ def _submissions(random: Random) -> list[dict]:
     fetches = {}
     for _ in range(330):
         post_id, fetched_at = random.choice([0, random.randint(1, 90), random.randint(1, 90)]), _moment(random)
-        fields = {FEED_NAMES.get(name, name): value for name, value in _with_nan(random, _post(random, fetched_at)).items()}
+        post = _with_nan(random, _post(random, fetched_at))
+        fields = {FEED_NAMES.get(name, name): value for name, value in post.items()}
         fetches[post_id, fetched_at] = dict(
             fields, post_id=post_id, community=random.choice(COMMUNITIES), fetched_at=fetched_at
         )
@@ -189,8 +190,9 @@ def _zone_files(random: Random) -> list[dict]:
         23: "raw/misplaced.parquet",
     }
     raw_days = {100: 0, 101: 0, 102: 1, 104: 2, 105: 3, 106: 5, 107: 6, 108: 7}
-    return [
-        *(dict(file_id=i, file_path=path, modified_at=START + timedelta(days=i < 12)) for i, path in data.items()),
-        *(dict(file_id=i, file_path=path, modified_at=_moment(random) + timedelta(days=2)) for i, path in others.items()),
-        *(dict(file_id=i, file_path=f"raw/{i}.csv", modified_at=START + timedelta(days=d)) for i, d in raw_days.items()),
+    listed = [
+        *((file_id, path, START + timedelta(days=file_id < 12)) for file_id, path in data.items()),
+        *((file_id, path, _moment(random) + timedelta(days=2)) for file_id, path in others.items()),
+        *((file_id, f"raw/{file_id}.csv", START + timedelta(days=day)) for file_id, day in raw_days.items()),
     ]
+    return [dict(zip(SCHEMAS["zone_files"].names, entry, strict=True)) for entry in listed]

@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables, write_tables
 from tests.helpers import configured
 from wordtide import settings
-from wordtide.session import build_session
+from wordtide.session import CLUSTER_DEFAULTS, build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
 # Makes small tables take the paths meant for large ones, in a time zone with daylight saving time.
 AT_SCALE = {
+    **CLUSTER_DEFAULTS,
     settings.BROADCAST_BYTES.key: "0",
     settings.INLINE_STOP_WORDS.key: "0",
     settings.ROWS_PER_PIECE.key: "5",

@@ -7,20 +7,14 @@ from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tests.awkward import START, arrow_table
 from wordtide.sources.tables import SCHEMAS
+from wordtide.storage import small_frame
 
-
-def frame(spark: SparkSession, columns: str, values: list[tuple]) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+frame = small_frame
 
 
 def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:

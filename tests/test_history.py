@@ -41,7 +41,7 @@ def test_the_report_ranks_the_whole_latest_batch_and_replaces_the_last_one(spark
 
     assert write_trend_report(spark, stored.folder, NO_STOP_WORDS, report)
     assert text_of(report) == "b,3\nnull,2\na,1\nnan,1\n"
-    assert write_trend_report(spark, stored.folder, NO_STOP_WORDS, report, top=2)
+    assert write_trend_report(spark, stored.folder, NO_STOP_WORDS, report, limit=2)
     assert text_of(report) == "b,3\nnull,2\n"
 
 

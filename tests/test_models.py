@@ -45,7 +45,9 @@ def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir, tmp_path):
     held_out = set(posts.index[posts.held_out])
 
     def with_held_out(name: str, change) -> str:
-        fetches = [row | {name: change(row[name])} if row["post_id"] in held_out else row for row in tables["submissions"]]
+        fetches = [
+            row | {name: change(row[name])} if row["post_id"] in held_out else row for row in tables["submissions"]
+        ]
         return write_tables(tmp_path / name, **tables | {"submissions": fetches})
 
     predicted = rows(queries.community_classifier(spark, awkward_dir), "post_id", "predicted")
@@ -78,7 +80,8 @@ def test_popularity_is_a_probability_even_if_no_training_post_was_popular(spark,
 def test_topics_are_varied_and_coherent(spark, large_sample_dir):
     found = queries.post_topics(spark, large_sample_dir).toArrow().to_pandas().sort_values(["topic", "rank"])
     counts = run_sql(sql.POST_KEYWORD_COUNTS, large_sample_dir).to_pandas()
-    holders, total = counts[counts.word.isin(found.word)].groupby("word").post_id.agg(set), len(labelled(large_sample_dir))
+    holders = counts[counts.word.isin(found.word)].groupby("word").post_id.agg(set)
+    total = len(labelled(large_sample_dir))
 
     def lift(words: pd.Series) -> float:
         pairs = list(combinations(holders[words], 2))

@@ -62,7 +62,8 @@ def test_cells(spark):
 
 def test_doubles_are_written_plainly_and_read_back_exactly(spark):
     random = Random(1)
-    numbers = [1712334626.0, 0.0005, 0.0, *(random.uniform(-1, 1) * 10.0 ** random.randint(-30, 30) for _ in range(500))]
+    numbers = [1712334626.0, 0.0005, 0.0]
+    numbers += [random.uniform(-1, 1) * 10.0 ** random.randint(-30, 30) for _ in range(500)]
     written = frame(spark, "x double", [(x,) for x in numbers]).select(casts.plain_decimal(F.col("x")))
     texts = [text for (text,) in written.collect()]
     assert texts[:3] == ["1712334626.0", "0.0005", "0.0"]
@@ -70,7 +71,8 @@ def test_doubles_are_written_plainly_and_read_back_exactly(spark):
 
 
 def test_a_mapping_selects_renames_and_reports_failures(spark):
-    cells = frame(spark, "a string, b string, c bigint, d string", [("1", "2025-01-02", 3, "x"), ("1.5", "soon", 4, "x")])
+    columns = "a string, b string, c bigint, d string"
+    cells = frame(spark, columns, [("1", "2025-01-02", 3, "x"), ("1.5", "soon", 4, "x")])
     mapping = [("b", "string", "day", "date"), ("a", "string", "n", "long"), ("c", "bigint", "c", "string")]
     mapped = apply_mapping(cells, mapping, failures="failed")
     assert mapped.dtypes == [("day", "date"), ("n", "bigint"), ("c", "string"), ("failed", "string")]

@@ -77,7 +77,8 @@ def test_keyword_jobs_ignore_cuts_order_and_restarts(spark, awkward_dir, tmp_pat
     ],
 )
 def test_post_jobs_ignore_cuts_and_restarts(spark, awkward_dir, tmp_path, folder, job_type, source, expected):
-    job = run_in_pieces(lambda: job_type(spark, folder), Inbox(spark, tmp_path / "in", source), awkward_tables()[source])
+    inbox = Inbox(spark, tmp_path / "in", source)
+    job = run_in_pieces(lambda: job_type(spark, folder), inbox, awkward_tables()[source])
     assert_same_rows(job.result(), run_sql(expected, awkward_dir))
 
 

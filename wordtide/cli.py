@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import run_label
+from wordtide.operators.feeds import union_feeds
 from wordtide.operators.keywords import StopWords
 from wordtide.plans.history import compaction
 from wordtide.plans.ingest import conversion, crawler
@@ -18,6 +19,7 @@ from wordtide.plans.ingest.publishing import POSTS_PER_COMMUNITY, publish_newest
 from wordtide.plans.trends.backfill import DailyKeywords
 from wordtide.plans.trends.charts import write_trend_report
 from wordtide.registry import named_queries
+from wordtide.schema import SUBMISSION
 from wordtide.session import build_session
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.raw_files import read_records
@@ -37,9 +39,7 @@ log = logging.getLogger(__name__)
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the newest posts of every listed community as JSON messages."""
-    tables = Tables(spark, args.data)
-    submissions, communities = tables.read("submissions"), tables.read("communities")
-    publish_newest(submissions, communities, _transport(args), run_label(args.run_at), args.per_community)
+    publish_newest(*_feeds(spark, args), _transport(args), run_label(args.run_at), args.per_community)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -57,14 +57,14 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> int:
     """Write the ranked keywords of the history's latest batch."""
-    found = write_trend_report(spark, args.history, _stop_words(spark, args), args.output, args.top)
+    stop_words = _stop_words(spark, args)
+    found = write_trend_report(spark, args.history, stop_words, args.output, args.top, args.latest_file)
     return 0 if found else EXIT_NO_INPUT
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole flow once, from the feeds to the keyword report."""
-    tables = Tables(spark, args.data)
-    feeds = tables.read("submissions"), tables.read("communities")
+    feeds = _feeds(spark, args)
     run_flow(*feeds, _stop_words(spark, args), _transport(args), args.folder, args.run_at, args.per_community)
 
 
@@ -111,6 +111,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.job(build_session(args.master), args) or 0
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """The submissions and the list of communities."""
+    tables = Tables(spark, args.data)
+    more = map(spark.read.schema(SUBMISSION).parquet, args.more_feeds)
+    return union_feeds(tables.read("submissions"), *more), tables.read("communities")
+
+
 def _transport(args: Namespace) -> Transport:
     if args.brokers is None:
         return FolderTransport(args.topic)
@@ -144,6 +151,8 @@ def _parser() -> ArgumentParser:
         "--every": dict(default="10 minutes", help="interval between micro-batches"),
         "--once": dict(action="store_true", help="stop when the waiting messages are used up"),
         "--top": dict(type=int, help="report only this many keywords"),
+        "--latest-file": dict(action="store_true", help="read only the most recently modified file"),
+        "--more-feeds": dict(nargs="+", default=(), metavar="PATH", help="further Parquet tables of submissions"),
         "--codec": dict(default="snappy", help="Parquet compression"),
         "--partition-by": dict(nargs="+", default=(), metavar="COLUMN", help="partition keys of the history"),
         "--first-day": dict(type=date.fromisoformat),
@@ -166,11 +175,11 @@ def _parser() -> ArgumentParser:
             source.add_argument("--stop-lists", help="Parquet table of such lists, in a column 'entries'")
 
     transport, intake = ("--topic", "--brokers"), ("--no-sanitize", "--allow-non-finite")
-    add(publish, "--data", *transport, "--run-at", "--per-community")
+    add(publish, "--data", "--more-feeds", *transport, "--run-at", "--per-community")
     add(land, "--folder", *transport, *intake, "--run-at", "--keep-history")
     add(convert, "--raw", "--history", "--rejects", "--run-at", "--codec", "--partition-by")
-    add(report, "--history", "--output", "--top", stop_words=True)
-    add(run, "--data", "--folder", *transport, "--run-at", "--per-community", stop_words=True)
+    add(report, "--history", "--output", "--top", "--latest-file", stop_words=True)
+    add(run, "--data", "--more-feeds", "--folder", *transport, "--run-at", "--per-community", stop_words=True)
     add(refresh, "--folder", *transport, *intake, "--every", "--once", stop_words=True)
     add(crawl, "--raw", "--table", "--output")
     add(backfill, "--history", "--output", "--first-day", "--last-day", stop_words=True)

@@ -21,6 +21,10 @@ def epoch_seconds(instant: Column | str) -> Column:
     return F.unix_micros(instant) / MICROS_PER_SECOND
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+
+
 def seconds_after(instant: Column | str, seconds: int) -> Column:
     """``instant`` moved by elapsed time. Adding an interval would follow the session's daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS_PER_SECOND)

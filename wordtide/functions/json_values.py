@@ -72,6 +72,11 @@ def token_text(token: Column) -> Column:
     return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2)))
 
 
+def token_cell(token: Column) -> Column:
+    """A string, number or boolean as the text it would have in a CSV cell; null for an array or an object."""
+    return F.when(~token_type(token).isin("array", "object"), F.coalesce(token_text(token), token))
+
+
 def token_value(token: Column, data_type: DataType, allow_non_finite: bool = False) -> Column:
     """The value of a token, or null if it has another type. Integers pass as doubles.
 

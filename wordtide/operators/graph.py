@@ -4,6 +4,8 @@
 a map-side combined aggregation or a join that splits hubs, and lineage is cut with reliable checkpoints.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup, lookup_join
 from wordtide.settings import ROWS_PER_PIECE
-from wordtide.storage import materialize
+from wordtide.storage import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 _LEVELS_PER_CHECKPOINT = 32
 
+# While the hash function stays, a node that has absorbed others keeps its low hash and goes on absorbing.
+_STEPS_PER_HASH_FUNCTION = 8
+
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``neighbours``, the ``strength`` of its links and its weighted ``centrality``.
@@ -25,43 +30,31 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = materialize(_edges(links))
     totals = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     nodes = Lookup(edges.groupBy("node").agg(*totals, F.lit(1.0).alias("centrality")))
-    pieces = F.ceil(F.col("neighbours") / ROWS_PER_PIECE.get(links.sparkSession))
-    # Edges are shuffled once. If the nodes can be broadcast, edges sit with the node they feed and iterations
-    # shuffle nothing. Otherwise they sit with the piece of the node they leave, and a hub has many pieces.
-    placed = (
-        nodes.join(edges, ["node"])
-        .select(*edges.columns, F.pmod(F.xxhash64("neighbour"), pieces).alias("piece"))
-        .repartition(*(["neighbour"] if nodes.is_small else ["node", "piece"]))
-        .persist()
-    )
-    try:
-        ranks = nodes.table
-        inflow = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
+    receiver = F.col("neighbour").alias("node")
+    inflow = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
+    centrality = (1 - damping + damping * inflow).alias("centrality")
+
+    ranks = nodes.table
+    with _placed_edges(edges, nodes) as along_edges:
         for iteration in range(1, iterations + 1):
-            senders = ranks.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            ranks = (
-                placed.join(senders.hint("broadcast" if nodes.is_small else "merge"), ["node", "piece"])
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(*totals, (1 - damping + damping * inflow).alias("centrality"))
-            )
+            ranks = along_edges(ranks).groupBy(receiver).agg(*totals, centrality)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 ranks = materialize(ranks)
-        return ranks
-    finally:
-        placed.unpersist()
+    return ranks
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after its least node, and the ``component_size``.
 
-    Uses randomized contraction: every node joins whichever of itself and its neighbours hashes lowest. A
-    constant share of the nodes goes in each step, so even a long path takes a logarithmic number of steps.
+    Uses randomized contraction: every node joins whichever of itself and its neighbours hashes lowest. With each
+    new hash function a constant share of the nodes goes, so even a long path takes a logarithmic number of steps.
     """
     edges = materialize(_edges(links).drop("weight"))
     labels = edges.select("node", F.col("node").alias("label")).distinct()
     step = 0
     while not edges.isEmpty():
-        lowest = F.least(F.min(_hashed("neighbour", step)), _hashed("node", step))["id"]
+        seed = step // _STEPS_PER_HASH_FUNCTION
+        lowest = F.least(F.min(_hashed("neighbour", seed)), _hashed("node", seed))["id"]
         leaders = Lookup(edges.groupBy("node").agg(lowest.alias("leader")))
         contracted = _follow(_follow(edges, leaders, "node"), leaders, "neighbour")
         edges = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
@@ -73,7 +66,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each ``node`` that one of ``roots`` can reach, with the nearest ``root`` (the least on a tie) and its ``hops``."""
+    """Each ``node`` reachable from ``roots``, with the nearest ``root`` (the least on a tie) and its ``hops``."""
     edges = materialize(_edges(links).drop("weight"))
     level = Lookup(roots.toDF("node").select("node", F.col("node").alias("root")))
     level_before, found, hops = level, [level.table.withColumn("hops", F.lit(0))], 0
@@ -96,11 +89,31 @@ def _edges(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), weight.alias("weight"))
 
 
+@contextmanager
+def _placed_edges(edges: DataFrame, nodes: Lookup) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and cache the edges once, and yield a function that joins one row per node to its edges.
+
+    If the nodes can be broadcast, edges lie with the node they lead to, and summing there needs no shuffle.
+    Otherwise they lie with the node they leave, and those of a hub are divided into pieces.
+    """
+    if nodes.is_small:
+        with cached(edges.repartition("neighbour")) as placed:
+            yield lambda values: placed.join(F.broadcast(values), "node")
+        return
+    pieces = F.ceil(F.col("neighbours") / ROWS_PER_PIECE.get(edges.sparkSession))
+    own_piece, every_piece = F.pmod(F.xxhash64("neighbour"), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    divided = nodes.join(edges, ["node"]).select(*edges.columns, own_piece.alias("piece"))
+    with cached(divided.repartition("node", "piece")) as placed:
+        yield lambda values: placed.join(values.withColumn("piece", every_piece), ["node", "piece"])
+
+
 def _hashed(column: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
 
 
 def _follow(rows: DataFrame, leaders: Lookup, column: str) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    followed = leaders.join(rows, [column], "left", node=column)
-    return followed.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
+    """Replace each node in ``column`` by its leader's leader, which takes far fewer steps than a single hop."""
+    for _ in range(2):
+        followed = leaders.join(rows, [column], "left", node=column)
+        rows = followed.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
+    return rows

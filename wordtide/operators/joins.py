@@ -19,7 +19,8 @@ class Lookup:
     """A table with few rows per key, computed and measured once, to which skewed rows can be joined.
 
     A table within the broadcast limit is broadcast. A larger one is copied once per salt, and the rows of a
-    key are divided among the copies; adaptive execution splits what is still too large.
+    key are divided among the copies. Few salts are enough: both sides are then shuffled for this join alone, which
+    is the shape in which adaptive execution splits any partition that is still too large.
     """
 
     def __init__(self, table: DataFrame):
@@ -37,8 +38,8 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(table), list(keys), how)
         salts = SALTS.get(rows.sparkSession)
-        # The partition number parts exact copies, which any hash of their values would keep together.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+        # Salting by input partition also parts exact copies, which any hash of their values would keep together.
+        salt = F.spark_partition_id() % salts
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import split_list, words
+from wordtide.functions.text import split_list, word_runs, words
 from wordtide.operators.joins import Lookup
 from wordtide.schema import TEXT_FIELDS
 from wordtide.settings import INLINE_STOP_WORDS
@@ -79,18 +79,11 @@ def keyword_occurrences(
 
     ``tokens`` is the array of words to use, by default those of the title and the body.
     """
-    tokens = words(*TEXT_FIELDS) if tokens is None else tokens
-    # Two steps, so that the kept expressions are computed once per post and not once per word.
-    per_post = posts.select(*keep, tokens.alias("word"))
-    return stop_words.drop_rows(explode_once(per_post, "word"))
-
-
-def explode_once(rows: DataFrame, column: str) -> DataFrame:
-    """Explode a computed array of non-null values in place.
-
-    For a plain ``explode`` of a column Spark adds a filter on its size, which computes the array again.
-    """
-    return rows.withColumn(column, F.explode_outer(column)).where(F.col(column).isNotNull())
+    tokens = word_runs(*TEXT_FIELDS) if tokens is None else tokens
+    # Two steps, so that the kept expressions are computed once per post and not once per word. The explode is an
+    # outer one because Spark guards a plain one with a filter on the array's size, which tokenizes again.
+    exploded = posts.select(*keep, tokens.alias("word")).withColumn("word", F.explode_outer("word"))
+    return stop_words.drop_rows(exploded.where(F.col("word") != ""))
 
 
 def count_keywords(

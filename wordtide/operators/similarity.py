@@ -45,7 +45,8 @@ def nearest_by_cosine(
     candidates = Lookup(_candidates(summaries, tiles, k, common_features, buckets))
 
     rest = slotted.where(F.col("slot").isNull()).select("item", "feature", "value")
-    products = candidates.join(rest, ["item"]).join(rest.toDF("neighbour", "feature", "other"), ["neighbour", "feature"])
+    rest_of_neighbour = rest.toDF("neighbour", "feature", "other")
+    products = candidates.join(rest, ["item"]).join(rest_of_neighbour, ["neighbour", "feature"])
     parts = products.select("item", "neighbour", (F.col("value") * F.col("other") / F.col("norms")).alias("lower"))
     exact = (
         parts.unionByName(candidates.table.select(parts.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import HOUR, MICROS_PER_SECOND, creation_day, seconds_after
+from wordtide.functions.clock import HOUR, creation_day, seconds_after, seconds_between
 from wordtide.functions.common import sum_or_zero
 from wordtide.operators.keywords import StopWords, distinct_words, keyword_occurrences
 from wordtide.operators.ordered import as_of_join, order_statistics
@@ -47,7 +47,7 @@ def fastest_rising(submissions: DataFrame, k: int = 10, min_seconds: int = 300)
         readings, readings, ["post_id"], at=seconds_after("fetched_at", -min_seconds), fact_time="fetched_at"
     )
     gain = F.col("score").cast("double") - F.col("match.score")
-    seconds = (F.unix_micros("fetched_at") - F.unix_micros("match.fetched_at")) / MICROS_PER_SECOND
+    seconds = seconds_between("match.fetched_at", "fetched_at")
     speeds = pairs.where(F.col("match").isNotNull()).select(
         "community", "post_id", F.col("fetched_at").alias("peak_at"), (gain * HOUR / seconds).alias("points_per_hour")
     )

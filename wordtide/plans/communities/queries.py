@@ -51,6 +51,11 @@ def crossposted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.crossposted_titles(Tables(spark, data_dir).read("submissions"))
 
 
+def crosspost_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities show titles before which others, and so are the ones to poll for early signs."""
+    return spread.title_flows(Tables(spark, data_dir).read("submissions"))
+
+
 def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each widespread keyword was first seen, and when it reached five communities."""
     tables = Tables(spark, data_dir)

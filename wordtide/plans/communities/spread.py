@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import DAY, seconds_after
+from wordtide.functions.clock import DAY, seconds_after, seconds_between
 from wordtide.functions.text import title_key
+from wordtide.operators.joins import lookup_join
 from wordtide.operators.keywords import StopWords, keyword_occurrences
 from wordtide.operators.posts import first_seen_posts, normalized
+from wordtide.storage import materialize
 
 _WIDESPREAD = 5
 
 
 def crossposted_titles(submissions: DataFrame) -> DataFrame:
     """The titles that appear in two or more communities, with the post that was fetched first."""
-    titled = first_seen_posts(submissions).withColumn("title_key", title_key("title")).dropna(subset="title_key")
-    per_community = titled.groupBy("title_key", "community").agg(
-        F.count("*").alias("posts"),
-        F.min(F.struct("fetched_at", "post_id", "community")).alias("first"),
-        F.max("fetched_at").alias("last_seen_at"),
-    )
     first = F.min("first")
     return (
-        per_community.groupBy("title_key")
+        _titles_by_community(submissions)
+        .groupBy("title_key")
         .agg(
             F.sum("posts").alias("posts"),
             F.count("*").alias("communities"),
@@ -34,6 +31,23 @@ def crossposted_titles(submissions: DataFrame) -> DataFrame:
     )
 
 
+def title_flows(submissions: DataFrame) -> DataFrame:
+    """Per ``origin`` and other ``community``: the titles that reached the origin first, and how much earlier."""
+    uses = materialize(_titles_by_community(submissions))
+    origins = (
+        uses.groupBy("title_key")
+        .agg(F.min("first").alias("start"), F.count("*").alias("communities"))
+        .where(F.col("communities") >= 2)
+    )
+    delay = seconds_between("start.fetched_at", "first.fetched_at")
+    return (
+        lookup_join(uses, origins, ["title_key"])
+        .where(F.col("community") != F.col("start.community"))
+        .groupBy(F.col("start.community").alias("origin"), "community")
+        .agg(F.count("*").alias("titles"), F.sum("posts").alias("posts"), F.avg(delay).alias("mean_delay_seconds"))
+    )
+
+
 def keyword_spread(submissions: DataFrame, stop_words: StopWords) -> DataFrame:
     """For each keyword that reached five communities: where it began, and how fast it went on.
 
@@ -46,9 +60,9 @@ def keyword_spread(submissions: DataFrame, stop_words: StopWords) -> DataFrame:
     )
     # However frequent a word is, its window holds one row per community.
     in_order = Window.partitionBy("word").orderBy("reached_at", "community")
-    placed = reached.withColumns({"place": F.row_number().over(in_order), "start": F.first("reached_at").over(in_order)})
     return (
-        placed.groupBy("word")
+        reached.withColumns({"place": F.row_number().over(in_order), "start": F.first("reached_at").over(in_order)})
+        .groupBy("word")
         .agg(
             F.min_by("community", "place").alias("origin_community"),
             F.min("reached_at").alias("first_seen_at"),
@@ -58,3 +72,12 @@ def keyword_spread(submissions: DataFrame, stop_words: StopWords) -> DataFrame:
         )
         .where(F.col("communities") >= _WIDESPREAD)
     )
+
+
+def _titles_by_community(submissions: DataFrame) -> DataFrame:
+    titled = first_seen_posts(submissions).withColumn("title_key", title_key("title")).dropna(subset="title_key")
+    return titled.groupBy("title_key", "community").agg(
+        F.count("*").alias("posts"),
+        F.min(F.struct("fetched_at", "post_id", "community")).alias("first"),
+        F.max("fetched_at").alias("last_seen_at"),
+    )

@@ -75,6 +75,15 @@ SELECT trim(lower(title), ' ') AS title_key, count(*) AS posts, count(DISTINCT c
        min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
 FROM {FIRST_SEEN_POSTS} WHERE title_key <> '' GROUP BY title_key HAVING count(DISTINCT community) >= 2"""
 
+CROSSPOST_FLOWS = f"""
+WITH traced AS (
+    SELECT *, first(community) OVER w AS origin, epoch_us(fetched_at) - first(epoch_us(fetched_at)) OVER w AS delay
+    FROM (SELECT *, trim(lower(title), ' ') AS title_key FROM {FIRST_SEEN_POSTS}) WHERE title_key <> ''
+    WINDOW w AS (PARTITION BY title_key ORDER BY fetched_at, post_id))
+SELECT origin, community, count(*) AS titles, sum(n)::BIGINT AS posts, avg(delay) / 1e6 AS mean_delay_seconds
+FROM (SELECT origin, community, title_key, count(*) AS n, min(delay) AS delay FROM traced GROUP BY ALL)
+WHERE origin <> community GROUP BY origin, community"""
+
 KEYWORD_SPREAD = f"""
 WITH reached AS (
     SELECT word, community, min(fetched_at) AS seen, min(min(fetched_at)) OVER (PARTITION BY word) AS began

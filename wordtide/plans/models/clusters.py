@@ -24,7 +24,8 @@ def cluster_posts(
     terms = lookup_join(mentions, common, ["word"]).groupBy("post_id").agg(F.count("*").cast("int").alias("terms"))
     counted = materialize(posts.join(terms, "post_id", "left").fillna({"terms": 0}))
     with_terms = counted.where(F.col("terms") > 0)
-    unclustered = counted.where(F.col("terms") == 0).select("post_id", "terms", F.lit(None).cast("int").alias("cluster"))
+    no_cluster = F.lit(None).cast("int").alias("cluster")
+    unclustered = counted.where(F.col("terms") == 0).select("post_id", "terms", no_cluster)
     if with_terms.isEmpty():
         return unclustered
 

@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.storage import small_frame
+
 # A word in more than this share of the posts would lead every topic and tell none apart.
 _MAX_POST_SHARE = 0.05
 
@@ -28,7 +30,7 @@ def learn_topics(
     """
     spark = posts.sparkSession
     if posts.where(F.size("keywords") > 0).isEmpty():
-        return spark.createDataFrame([], _DESCRIPTION)
+        return small_frame(spark, _DESCRIPTION, [])
 
     # Counting a word once per post keeps a body that repeats one word from becoming a topic.
     counter = CountVectorizer(inputCol="keywords", outputCol="features", vocabSize=vocabulary, binary=True)
@@ -50,4 +52,4 @@ def learn_topics(
         for topic, indices, probabilities in lda.describeTopics(words_per_topic).collect()
         for rank, (index, probability) in enumerate(zip(indices, probabilities, strict=True), start=1)
     ]
-    return spark.createDataFrame(described, _DESCRIPTION)
+    return small_frame(spark, _DESCRIPTION, described)

@@ -14,6 +14,16 @@ def json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.quarantine_messages(Tables(spark, data_dir).read("post_messages", spread=True), quarantine)
 
 
+def salvaged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that can be recovered from quarantined messages by casting their mistyped fields."""
+    return messages.salvage(json_rejects(spark, data_dir))
+
+
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost, repeated and out-of-order messages in each partition of the topic."""
+    return messages.partition_audit(Tables(spark, data_dir).read("post_messages"))
+
+
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types seen on the topic, to notice when its schema drifts."""
     return messages.field_profile(Tables(spark, data_dir).read("post_messages", spread=True))

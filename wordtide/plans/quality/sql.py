@@ -7,9 +7,10 @@ from wordtide.plans.sql import (
     DOCUMENTS,
     FIRST_SEEN_POSTS,
     IS_USABLE,
+    cast_cell,
     slot,
 )
-from wordtide.schema import POST_FIELDS
+from wordtide.schema import POST_FIELDS, POST_TYPES
 
 _STANDARD = str(list(POST_FIELDS))
 
@@ -22,6 +23,29 @@ SELECT message_id,
        bad_field, payload
 FROM {DECODED_MESSAGES} WHERE reason IS NOT NULL"""
 
+_SCALAR = "CASE WHEN json_type(payload, '$.{0}') NOT IN ('ARRAY', 'OBJECT') THEN payload ->> '$.{0}' END"
+_CAST_FIELDS = ", ".join(
+    f"{cast_cell(_SCALAR.format(name), kind.simpleString())} AS {name}" for name, kind in POST_TYPES.items()
+)
+_LOST_FIELDS = ", ".join(
+    f"CASE WHEN json_type(payload, '$.{name}') <> 'NULL' AND {name} IS NULL THEN '{name}' END" for name in POST_FIELDS
+)
+
+SALVAGED_MESSAGES = f"""
+WITH mistyped AS MATERIALIZED (FROM ({JSON_REJECTS}) WHERE reason = 'mistyped')
+SELECT * EXCLUDE (payload), concat_ws(',', {_LOST_FIELDS}) AS lost_fields
+FROM (SELECT message_id, payload, {_CAST_FIELDS} FROM mistyped)"""
+
+TOPIC_PARTITION_AUDIT = """
+WITH stamped AS (
+    SELECT *, (epoch_us(max(arrived_at) OVER w) - epoch_us(arrived_at)) / 1e6 AS disorder
+    FROM post_messages WINDOW w AS (PARTITION BY partition_no ORDER BY offset_no, arrived_at))
+SELECT partition_no, count(*) AS messages,
+       max(offset_no) - min(offset_no) + 1 - count(DISTINCT offset_no) AS missing_offsets,
+       count(*) - count(DISTINCT offset_no) AS repeated_offsets,
+       count(*) FILTER (disorder > 0) AS out_of_order, max(disorder) AS max_disorder_seconds
+FROM stamped GROUP BY partition_no"""
+
 MESSAGE_FIELD_PROFILE = f"""
 SELECT entry.key AS field,
        CASE WHEN entry.type = 'VARCHAR' THEN 'string'

@@ -10,7 +10,7 @@ from wordtide.operators.posts import normalized
 from wordtide.plans.sketches.vocabulary import HLL_PRECISION
 
 
-def score_percentiles(posts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def score_percentiles(posts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 1000) -> DataFrame:
     """Score percentiles per community and, with a null community, overall.
 
     Each is a score that occurs, and its rank is off by at most ``1 / accuracy`` of the group.

@@ -12,6 +12,9 @@ from wordtide.sources.versioned import VersionedTable
 # Spark's frequent-items sketch overcounts by less than 3 / (items tracked) of the total.
 _TRACKED_PER_REPORTED = 30
 
+# Sketches are merged in two steps, so that no task receives one from every input split.
+_MERGING_TASKS = 512
+
 
 def heavy_keywords(posts: DataFrame, stop_words: StopWords, share: float = 0.001) -> DataFrame:
     """Every keyword with at least ``share`` of all occurrences, found in one pass with a frequent-items sketch.
@@ -21,9 +24,15 @@ def heavy_keywords(posts: DataFrame, stop_words: StopWords, share: float = 0.001
     """
     most_reported = ceil(1 / (0.9 * share))
     tracked = ceil(_TRACKED_PER_REPORTED / share)
-    summary = keyword_occurrences(posts, stop_words).agg(
-        F.call_function("approx_top_k", "word", F.lit(most_reported), F.lit(tracked)).alias("leaders"),
-        F.count("*").alias("total"),
+    partial = (
+        keyword_occurrences(posts, stop_words, (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("total"))
+    )
+    # Grouped by a constant, because Spark cannot combine an empty set of sketches.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})").alias("leaders"),
+        F.sum("total").alias("total"),
     )
     leaders = summary.select(F.inline("leaders").alias("word", "estimate"), "total")
     return leaders.where(F.col("estimate") / F.col("total") >= share)

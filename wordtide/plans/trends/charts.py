@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import DAY, batch_label, seconds_after
+from wordtide.functions.clock import DAY, HOUR, batch_label, epoch_seconds, seconds_after
 from wordtide.operators.keywords import StopWords, count_keywords, keyword_occurrences
 from wordtide.operators.periods import latest_batch, latest_time
-from wordtide.operators.ranking import by_count, rank_all, top, top_per_group, with_previous
+from wordtide.operators.ranking import by_count, first_per_group, rank_all, top, top_per_group, with_previous
+from wordtide.schema import POST_IDENTITY
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.report import KeywordReport
 from wordtide.storage import materialize
@@ -21,18 +22,54 @@ def rank_keywords(posts: DataFrame, stop_words: StopWords) -> DataFrame:
     return rank_all(count_keywords(posts, stop_words), by_count())
 
 
+def rank_without_copies(history: DataFrame, stop_words: StopWords) -> DataFrame:
+    """The ranking with each post counted once, in its latest wording, beside each keyword's ``stored_count``.
+
+    The history stores a post once per poll, so a plain count favours the posts that stay on top of a quiet feed.
+    """
+    wordings = history.groupBy(*POST_IDENTITY, "text_content").agg(
+        F.count("*").alias("copies"), F.max("batch_at").alias("batch_at")
+    )
+    latest = first_per_group(wordings, POST_IDENTITY, [F.desc("batch_at"), F.desc("text_content")])
+    # The latest wording is listed a second time, without copies, so that one pass makes both counts.
+    texts = wordings.unionByName(latest.withColumn("copies", F.lit(0)))
+    counts = (
+        keyword_occurrences(texts, stop_words, "copies")
+        .groupBy("word")
+        .agg(F.count_if(F.col("copies") == 0).alias("count"), F.sum("copies").alias("stored_count"))
+    )
+    return rank_all(counts, by_count())
+
+
+def hot_keywords(history: DataFrame, stop_words: StopWords, k: int = 100, half_life: int = 6 * HOUR) -> DataFrame:
+    """The ``k`` keywords with the most ``heat``: occurrences that count half as much with every ``half_life``.
+
+    Unlike the latest batch's ranking, this does not jump when one batch happens to be small.
+    """
+    age = epoch_seconds(latest_time(history, "batch_at")) - epoch_seconds("batch_at")
+    weighted = keyword_occurrences(history, stop_words, F.pow(0.5, age / half_life).alias("heat"))
+    heat = weighted.groupBy("word").agg(F.count("*").alias("count"), F.sum("heat").alias("heat"))
+    return top(heat, [F.round("heat", 6).desc(), "word"], k)
+
+
 def write_trend_report(
-    spark: SparkSession, history_folder: str, stop_words: StopWords, report_folder: str, top: int | None = None
+    spark: SparkSession,
+    history_folder: str,
+    stop_words: StopWords,
+    report_folder: str,
+    limit: int | None = None,
+    latest_file_only: bool = False,
 ) -> bool:
-    """Replace the report with the ranking of the history's latest batch.
+    """Replace the report with the ranking of the history's latest batch, or of its latest file only.
 
     Returns False, and leaves the previous report alone, if the history is missing or empty.
     """
-    batch = latest_batch(ParquetTable(spark, history_folder).read())
+    history = ParquetTable(spark, history_folder)
+    batch = history.read_latest_file() if latest_file_only else latest_batch(history.read())
     if batch.isEmpty():
         log.warning("No posts found in %s; the report was left as it is", history_folder)
         return False
-    KeywordReport(spark, report_folder).replace(count_keywords(batch, stop_words), top)
+    KeywordReport(spark, report_folder).replace(count_keywords(batch, stop_words), limit)
     return True
 
 

@@ -38,6 +38,16 @@ def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return KeywordReport(spark, folder).read()
 
 
+def deduplicated_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking with each post counted once, showing how much repeated polls inflate each keyword."""
+    return charts.rank_without_copies(*_history(spark, data_dir))
+
+
+def hot_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred keywords that lead when every occurrence fades with a half-life of six hours."""
+    return charts.hot_keywords(*_history(spark, data_dir))
+
+
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent keywords of every batch."""
     return charts.batch_charts(*_history(spark, data_dir), k=3)

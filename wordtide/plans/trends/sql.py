@@ -12,6 +12,23 @@ TREND_REPORT = f"SELECT word, count(*) AS count FROM {keywords(LATEST_BATCH)} GR
 
 EMPTY_INPUT_GUARD = TREND_REPORT
 
+DEDUPLICATED_KEYWORDS = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY title, created_utc ORDER BY batch_at DESC, text_content DESC) AS copy_no
+    FROM post_history),
+counts AS (
+    SELECT word, count(*) FILTER (copy_no = 1) AS count, count(*) AS stored_count
+    FROM {keywords('numbered')} GROUP BY word)
+SELECT *, row_number() OVER (ORDER BY count DESC, word) AS rank FROM counts"""
+
+HOT_KEYWORDS = f"""
+WITH aged AS (
+    SELECT word, (SELECT epoch_us(max(batch_at)) / 1e6 FROM post_history) - epoch_us(batch_at) / 1e6 AS age
+    FROM {_HISTORY_KEYWORDS})
+SELECT *, (row_number() OVER (ORDER BY round(heat, 6) DESC, word))::INT AS rank
+FROM (SELECT word, count(*) AS count, sum(0.5 ** (age / 21600)) AS heat FROM aged GROUP BY word)
+QUALIFY rank <= 100"""
+
 _BATCH_RANKS = f"""(
     SELECT batch_at, word, count(*) AS count,
            (row_number() OVER (PARTITION BY batch_at ORDER BY count(*) DESC, word))::INT AS rank

@@ -4,22 +4,43 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+from wordtide.storage import is_local
+
+# These have to be in place before the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and streaming jobs come back to more generated classes than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not chosen otherwise.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, has no min/max statistics, so a filter on batch_at could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streaming state grows with the vocabulary, so on a cluster it is kept on disk and saved as changes.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master`` the one chosen by ``spark-submit`` is used.
 
-    The jobs give the same results in any other session; the recommended settings only make them cheaper.
+    The jobs give the same results in any other session; the settings above only make them cheaper.
     """
-    builder = SparkSession.builder.appName("wordtide").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("wordtide").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | CLUSTER_DEFAULTS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -19,8 +19,8 @@ class Limit:
 # A lookup table measured at or below this size is broadcast; a larger one is joined on salted keys.
 BROADCAST_BYTES = Limit("spark.wordtide.broadcastBytes", 64 << 20)
 
-# Over how many tasks a salted join spreads one key.
-SALTS = Limit("spark.wordtide.salts", 32)
+# In how many ways a salted join splits one key, before adaptive execution splits it further.
+SALTS = Limit("spark.wordtide.salts", 8)
 
 # Up to this many stop words are compiled into the plan; longer lists stay a table and are joined.
 INLINE_STOP_WORDS = Limit("spark.wordtide.inlineStopWords", 10_000)

@@ -40,16 +40,18 @@ class CrawledTable:
             if columns:
                 self._create(columns, location, deprecated=[])
             return bool(columns)
-        if OWNER_PROPERTY not in self.properties():
+        properties = self.properties()
+        if OWNER_PROPERTY not in properties:
             raise ValueError(f"table {self.name} exists and was not registered by a crawl")
-        self._alter(f"SET TBLPROPERTIES ({_literal(DEPRECATED_PROPERTY)} = {not columns})")
+        if properties[DEPRECATED_PROPERTY] != (is_gone := json.dumps(not columns)):
+            self._alter(f"SET TBLPROPERTIES ({_literal(DEPRECATED_PROPERTY)} = {_literal(is_gone)})")
         if not columns:
             return False
         current = self.spark.table(self.name).dtypes
         if columns == current:
             self._alter(f"SET LOCATION {_literal(location)}")
             return False
-        vanished = {*self.deprecated_columns(), *dict(current)} - set(dict(columns))
+        vanished = {*json.loads(properties[DEPRECATED_COLUMNS_PROPERTY]), *dict(current)} - set(dict(columns))
         # The session catalog can neither retype nor reorder columns, so the entry is registered anew.
         self.spark.sql(f"DROP TABLE {self._identifier}")
         self._create(columns, location, sorted(vanished))

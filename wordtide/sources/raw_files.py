@@ -30,19 +30,17 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         lines_before=sum_of(F.lit(1)), toggles_before=sum_of(F.col("toggles"))
     )
     in_stretch = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
-    numbered = materialize(
-        scanned.rows.select(
-            "file_id",
-            (F.col("lines_before") + 1).alias("record_no"),
-            "record_text",
-            "toggles",
-            F.when(in_stretch, F.floor(F.col("toggles_before") / 2)).alias("stretch"),
-        )
+    numbered = scanned.rows.withColumns(
+        {
+            "record_no": F.col("lines_before") + 1,
+            "stretch": F.when(in_stretch, F.floor(F.col("toggles_before") / 2)),
+        }
     )
     single_lines = numbered.where(F.col("stretch").isNull()).select("file_id", "record_no", "record_text")
     records = single_lines.unionByName(_join_lines(numbered.where(F.col("stretch").isNotNull())))
     text = F.col("record_text")
-    return records.withColumn("record_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return materialize(records.withColumn("record_text", without_line_end))
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
@@ -68,9 +66,8 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
     body_lines = layouts.join(body.where(is_well_quoted(text)), ["header"]).select(
         "layout", F.pmod(F.xxhash64("file_id", "record_no"), "pieces").alias("piece"), *records.columns
     )
-    header_lines = layouts.table.select(
-        "layout", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("header").alias("record_text")
-    )
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    header_lines = layouts.table.select("layout", every_piece, F.col("header").alias("record_text"))
     (
         header_lines.unionByName(body_lines, allowMissingColumns=True)
         .repartition("layout", "piece")

@@ -19,10 +19,10 @@ class KeywordReport:
     def path(self) -> str:
         return f"{self.folder}/keywords"
 
-    def replace(self, counts: DataFrame, top: int | None = None) -> None:
-        """Write all keywords, or with ``top`` only the leading ones, which then fill a single file."""
+    def replace(self, counts: DataFrame, limit: int | None = None) -> None:
+        """Write all keywords, or with ``limit`` only the leading ones, which then fill a single file."""
         ranked = counts.select("word", "count").orderBy(*by_count())
-        (ranked if top is None else ranked.limit(top)).write.mode("overwrite").csv(self.path, lineSep="\n")
+        (ranked if limit is None else ranked.limit(limit)).write.mode("overwrite").csv(self.path, lineSep="\n")
 
     def read(self) -> DataFrame:
         paths = [self.path] if exists(self.spark, self.path) else []

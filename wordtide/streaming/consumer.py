@@ -17,6 +17,7 @@ from wordtide.sources.history import ParquetTable
 from wordtide.sources.report import KeywordReport
 from wordtide.sources.snapshot import Snapshot
 from wordtide.sources.versioned import VERSION
+from wordtide.storage import cached
 from wordtide.streaming.job import StreamJob
 
 
@@ -58,16 +59,13 @@ class MessageConsumer(StreamJob):
         return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             consumed, invalid = batch.agg(F.count("*"), F.count("reason")).first()
             if invalid:
                 self.rejects.write(rejected(batch), batch_id)
             if consumed > invalid:
                 posts = accepted(batch)
                 self.land(sanitize_posts(posts) if self.intake.sanitize else posts, batch_id)
-        finally:
-            batch.unpersist()
         self.consumed += consumed
         self.rejected += invalid
 
@@ -123,7 +121,8 @@ class TrendRefresh(PostArchive):
             F.collect_list(VERSION), F.unix_micros(F.max("batch_at")), batch_label(F.max("batch_at"))
         ).first()
         if batch_id in deliveries:
-            latest = self.history.read_deliveries(deliveries).where(F.col("batch_at") == F.timestamp_micros(F.lit(micros)))
+            is_latest = F.col("batch_at") == F.timestamp_micros(F.lit(micros))
+            latest = self.history.read_deliveries(deliveries).where(is_latest)
             self.snapshot.replace(latest, label)
             self.report.replace(count_keywords(latest, self.stop_words))
 

@@ -12,7 +12,7 @@ from wordtide.schema import MESSAGE, POST_FIELDS
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport
-from wordtide.storage import scratch_folder
+from wordtide.storage import scratch_folder, small_frame
 from wordtide.streaming import alerts, arrivals, counts
 from wordtide.streaming.consumer import LOSSLESS, Intake, PostArchive, PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
@@ -75,8 +75,9 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         run.drain(spark.readStream.schema(MESSAGE).parquet(topic.folder))
         stored = run.history.read().agg(F.count("*"), sum_or_zero("score")).first()
         runs.append((run_no, run.consumed, run.rejected, run.snapshot.read().count(), *stored))
-    figures = ("consumed", "rejected", "snapshot_rows", "history_rows", "history_score")
-    return spark.createDataFrame(runs, ", ".join(["run_no int", *(f"{name} bigint" for name in figures)]))
+    columns = """run_no int, consumed bigint, rejected bigint,
+        snapshot_rows bigint, history_rows bigint, history_score bigint"""
+    return small_frame(spark, columns, runs)
 
 
 def stream_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,8 @@ class StoryTracker(StreamJob):
     def _find_threads(self, posts: DataFrame) -> DataFrame:
         """All days are grouped at once, by treating a keyword on a day, ``<day>:<word>``, as a word of its own."""
         post_id = F.unhex(F.md5(F.to_json(F.struct(*_POST)))).alias("post_id")
-        mentions = self._mentions(posts, post_id, "day").select("post_id", F.concat_ws(":", "day", "word").alias("word"))
-        sets = WordSets(mentions, self.min_posts)
+        dated_word = F.concat_ws(":", "day", "word").alias("word")
+        sets = WordSets(self._mentions(posts, post_id, "day").select("post_id", dated_word), self.min_posts)
         components = connected_components(sets.close_pairs(self.min_overlap))
         day, word = (F.substring_index("node", ":", side) for side in (1, -1))
         return sets.words.join(components, ["node"], word="node").select(
