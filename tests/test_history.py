@@ -138,7 +138,8 @@ def test_versions_are_written_once_and_compaction_changes_no_read(spark, tmp_pat
     assert rows(stored.read_with_version()) == [("a", 2, 1), ("b", 3, 2)]
     assert rows(stored.read(before=1)) == [("a", 1), ("b", 1)]
     assert rows(stored.read(among=frame(spark, "k string", [("b",)]))) == [("b", 3)]
-    assert not any("changes-0" in path for path in stored.read().inputFiles())
+    assert stored.superseded_folders() == [f"{tmp_path}/changes-0", f"{tmp_path}/changes-1"]
+    assert not any(folder in path for folder in stored.superseded_folders() for path in stored.read().inputFiles())
 
 
 def test_compaction_follows_the_target_size_but_never_adds_files(spark, tmp_path):

@@ -1,16 +1,21 @@
 """Cleaning text and splitting it into words."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# These two classes list their characters one by one. Java looks such a list up in a table, whereas it tests a
+# union of ranges through a chain of calls that makes the cleaners about five times slower.
+_ASCII_LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 # Unicode's white space and the separators U+001C to U+001F. Java's \s knows only six of these 29.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
+_WHITE_SPACE = r"\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85"
 
 # Matches each run of letters, numbers and underscores once. The group is set if it has no decimal digit.
 # Java tests one named class much faster than a union, so runs of letters alone get an alternative of their own.
 _WORD_RUN = r"(\p{L}++(?![\p{N}_])|[\p{L}_\p{Nl}\p{No}]++(?!\p{Nd}))|[\p{L}\p{N}_]++"
 
-# Java's POSIX classes, here and in the cleaners, cover ASCII only.
+# Java's POSIX classes cover ASCII only.
 _ASCII_WORD_RUN = r"(\p{Alpha}++)(?!\p{Digit})|\p{Alnum}++"
 
 
@@ -24,12 +29,12 @@ def strip_commas(text: Column | str) -> Column:
 
 def collapse_white_space(text: Column | str) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]++", " "))
 
 
 def keep_ascii(text: Column | str) -> Column:
     """Delete everything except ASCII letters, ASCII digits and white space."""
-    return F.regexp_replace(text, rf"[^\p{{Alnum}}{WHITE_SPACE}]+", "")
+    return F.regexp_replace(text, f"[^{_WHITE_SPACE}{_ASCII_LETTERS_AND_DIGITS}]+", "")
 
 
 def flatten_breaks(text: Column | str) -> Column:
@@ -43,7 +48,8 @@ def sanitize(text: Column | str) -> Column:
     The result is that of the four cleaners above in their order, with null as empty. White space collapses
     before punctuation goes, so ``a - b`` keeps two spaces. ``flatten_breaks`` has nothing left to do.
     """
-    return F.regexp_replace(collapse_white_space(strip_commas(or_empty(text))), r"[^\p{Alnum} ]+", "")
+    collapsed = collapse_white_space(strip_commas(or_empty(text)))
+    return F.regexp_replace(collapsed, f"[^{_ASCII_LETTERS_AND_DIGITS} ]+", "")
 
 
 def combine(*texts: Column | str) -> Column:

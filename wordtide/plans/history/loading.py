@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from wordtide.functions.clock import creation_day
 from wordtide.functions.common import sum_or_zero
@@ -36,7 +36,7 @@ class HistoryByBatch:
         self.table.replace_partitions(batches.withColumn(self._KEY, F.unix_micros("batch_at")))
 
     def read(self, schema: StructType) -> DataFrame:
-        return self.table.read(StructType([*schema, StructField(self._KEY, LongType())])).drop(self._KEY)
+        return self.table.read(schema)
 
 
 def batch_totals(history: DataFrame) -> DataFrame:

@@ -130,12 +130,12 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the raw zone, which are also registered as the table ``raw_zone``."""
-    records = Tables(spark, data_dir).read("raw_records")
+    records = Tables(spark, data_dir).read("raw_records", spread=True)
     return crawler.crawl(records, "raw_zone", f"{shared_folder(spark)}/raw_zone")
 
 
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema changes between daily crawls, which the table ``raw_zone_daily`` follows."""
     tables = Tables(spark, data_dir)
-    location = f"{shared_folder(spark)}/raw_zone_daily"
-    return crawler.crawl_daily(tables.read("raw_records"), tables.read("zone_files"), "raw_zone_daily", location)
+    records, listing = tables.read("raw_records", spread=True), tables.read("zone_files")
+    return crawler.crawl_daily(records, listing, "raw_zone_daily", f"{shared_folder(spark)}/raw_zone_daily")

@@ -31,7 +31,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw CSV file's header and record widths, checked before loading."""
-    return files.header_drift(Tables(spark, data_dir).read("raw_records"))
+    return files.header_drift(Tables(spark, data_dir).read("raw_records", spread=True))
 
 
 def zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:

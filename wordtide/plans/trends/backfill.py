@@ -51,4 +51,4 @@ class DailyKeywords:
                 no_rows.write.mode("overwrite").parquet(f"{self.table.folder}/batch_day={day}")
 
     def read(self) -> DataFrame:
-        return self.table.read(DAILY_KEYWORD).select(DAILY_KEYWORD.names)
+        return self.table.read(DAILY_KEYWORD)

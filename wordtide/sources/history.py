@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.schema import STORED_POST
-from wordtide.storage import exists
+from wordtide.storage import if_exists
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,8 @@ class ParquetTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     def read(self, schema: StructType = STORED_POST) -> DataFrame:
-        """All rows, with partition columns; none if the folder does not exist yet."""
-        paths = [self.folder] if exists(self.spark, self.folder) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        """All rows, with the columns of ``schema``; none if the folder does not exist yet."""
+        return self.spark.read.schema(schema).parquet(*if_exists(self.spark, self.folder)).select(schema.names)
 
     def read_deliveries(self, deliveries: Iterable[int], schema: StructType = STORED_POST) -> DataFrame:
         """The rows added by the given calls of ``append_once``, without listing any other files."""
@@ -46,13 +45,14 @@ class ParquetTable:
 
     def files(self) -> DataFrame:
         """The ``file_path`` and ``modified_at`` of every Parquet file, also of those without rows."""
-        paths = [self.folder] if exists(self.spark, self.folder) else []
+        paths = if_exists(self.spark, self.folder)
         listing = self.spark.read.load(paths, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
         return listing.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"))
 
     def read_latest_file(self, schema: StructType = STORED_POST) -> DataFrame:
         """The rows of the most recently modified file alone."""
-        return self.spark.read.schema(schema).parquet(*(row.file_path for row in latest_file(self.files()).collect()))
+        newest = latest_file(self.files()).collect()
+        return self.spark.read.schema(schema).parquet(*(file.file_path for file in newest))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_keys:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.ranking import by_count
-from wordtide.storage import exists
+from wordtide.storage import if_exists
 
 
 @dataclass(frozen=True)
@@ -25,5 +25,4 @@ class KeywordReport:
         (ranked if limit is None else ranked.limit(limit)).write.mode("overwrite").csv(self.path, lineSep="\n")
 
     def read(self) -> DataFrame:
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema("word string, count bigint").csv(paths, lineSep="\n")
+        return self.spark.read.schema("word string, count bigint").csv(if_exists(self.spark, self.path), lineSep="\n")

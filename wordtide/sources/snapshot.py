@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.operators.posts import conform, stringify
 from wordtide.schema import POST
-from wordtide.storage import exists
+from wordtide.storage import exists, if_exists
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash, drop NULs and trim edge spaces.
 CSV_DIALECT = {
@@ -21,7 +21,7 @@ CSV_DIALECT = {
 }
 
 
-def csv_writer(rows: DataFrame):
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of ``rows`` as CSV with a header and LF line ends, where null and ``''`` are empty cells."""
     return stringify(rows).write.format("csv").options(emptyValue="", **CSV_DIALECT)
 
@@ -32,9 +32,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType = POST, multi_
     A file whose header differs from ``schema`` is an error and is never read by position. Files known to hold
     no line breaks inside cells can be read without ``multi_line``, which lets several tasks share one file.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    paths = [folder] if exists(spark, folder) else []
-    return conform(reader.csv(paths, multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True), schema)
+    reader = spark.read.schema(schema).options(multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
+    return conform(reader.csv(if_exists(spark, folder), recursiveFileLookup=True), schema)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The message transport between publisher and consumer: a Kafka topic, or a folder of JSON lines."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -57,7 +58,8 @@ class FolderTransport:
 class KafkaTransport:
     """A Kafka topic, reached over SASL_SSL if a user name is given. Needs Spark's Kafka connector.
 
-    The connector delivers at least once: a retried task can publish a message again.
+    The connector delivers at least once: a retried task can publish a message again. ``options`` are passed on to
+    it, for instance ``maxOffsetsPerTrigger`` to bound the micro-batches of a long catch-up.
     """
 
     bootstrap_servers: str
@@ -65,6 +67,7 @@ class KafkaTransport:
     username: str | None = None
     password: str = field(default="", repr=False)
     mechanism: str = "SCRAM-SHA-512"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def connection_options(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
@@ -73,7 +76,7 @@ class KafkaTransport:
             options["kafka.security.protocol"] = "SASL_SSL"
             options["kafka.sasl.mechanism"] = self.mechanism
             options["kafka.sasl.jaas.config"] = f"{_LOGIN_MODULES[self.mechanism]} required {login};"
-        return options
+        return {**options, **self.options}
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         values = messages.select(F.col("payload").alias("value"))

@@ -76,13 +76,16 @@ class VersionedTable:
         return self.spark.read.schema(self.columns).parquet(f"{self.folder}/changes-{version}")
 
     def compact(self) -> None:
-        """Fold the versions so far into one folder, which makes reads cheaper.
-
-        The older folders are no longer read; expiring them is left to the retention rules of the storage.
-        """
+        """Fold the versions so far into one folder, which makes reads cheaper. Nothing is deleted."""
         if len(self._live_folders(None)) > 1:
             self._commit(self.read_with_version(), f"whole-{self.latest_version()}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the latest version nor the one before needs, for a retention job to expire."""
+        needed = {*self._live_folders(None), *self._live_folders(self.latest_version())}
+        needed.add(f"{self.folder}/changes-{self.latest_version()}")
+        return sorted({f"{self.folder}/{kind}-{number}" for kind, number in self._layers()} - needed)
+
     def _commit(self, rows: DataFrame, layer: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{layer}")
 

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def if_exists(spark: SparkSession, path: str) -> list[str]:
+    """The paths to give a reader with a declared schema, so that a missing folder reads as no rows."""
+    return [path] if exists(spark, path) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` has been committed."""
     return exists(spark, f"{folder}/_SUCCESS")

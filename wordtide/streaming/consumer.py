@@ -107,7 +107,7 @@ class TrendRefresh(PostArchive):
         self.stop_words = stop_words
         self.report = KeywordReport(spark, f"{folder}/report")
         self._partial_counts = self.table("counts", "batch_at timestamp, word string, count bigint")
-        self._newest_batches = self.table("newest", "batch_at timestamp")
+        self._newest_batches = self.table("newest", "batch_at timestamp", compacted=True)
 
     def land(self, posts: DataFrame, batch_id: int) -> None:
         super().land(posts, batch_id)

@@ -26,7 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._tables: list[VersionedTable] = []
+        self._compacted: list[VersionedTable] = []
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,17 +52,17 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
-    def table(self, name: str, columns: str, key: Sequence[str] = ()) -> VersionedTable:
-        """Declare an output. Those with a key are compacted as the job runs."""
+    def table(self, name: str, columns: str, key: Sequence[str] = (), compacted: bool = False) -> VersionedTable:
+        """Declare an output. One with a key is always compacted as the job runs."""
         table = VersionedTable(self.spark, f"{self.folder}/{name}", columns, key)
-        if key:
-            self._tables.append(table)
+        if key or compacted:
+            self._compacted.append(table)
         return table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
         if batch_id % _VERSIONS_PER_COMPACTION == _VERSIONS_PER_COMPACTION - 1:
-            for table in self._tables:
+            for table in self._compacted:
                 table.compact()
 
 
