@@ -124,6 +124,12 @@ def test_posts_are_near_the_mean_of_their_cluster(spark, request, tables):
     assert own.sum() <= 0.96 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_a_vocabulary_wider_than_the_model_is_hashed_and_loses_no_post(spark, tmp_path):
+    posts = frame(spark, LISTS, [(n, [f"subject{n % 3}_{word}" for word in range(30)]) for n in range(15)])
+    found = clusters.cluster_posts(posts, str(tmp_path / "model"), width=64)
+    assert rows(found.groupBy("cluster", "terms").count(), "terms", "count") == [(30, 5)] * 3
+
+
 def test_saved_centres_assign_new_posts(spark, tmp_path):
     posts = frame(spark, LISTS, [(n, ["a", "b"] if n % 2 else ["x", "y"]) for n in range(12)])
     known = dict(rows(clusters.cluster_posts(posts, str(tmp_path / "model")), "post_id", "cluster"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from wordtide.operators.feeds import missing_feeds, newest_per_community, select_listed
+from wordtide.operators.joins import lookup_join
 from wordtide.operators.messages import encode_posts
 from wordtide.operators.posts import latest_posts, project_posts
 from wordtide.sources.transport import Transport
@@ -16,6 +17,17 @@ _NAMES_IN_LOG = 200
 log = logging.getLogger(__name__)
 
 
+def newest_posts(submissions: DataFrame, communities: DataFrame, per_community: int) -> DataFrame:
+    """The latest fetch of the newest posts of each listed community.
+
+    Few posts win however many there are, so they are chosen on four narrow columns and only their text is shuffled.
+    """
+    candidates = latest_posts(submissions.select("post_id", "fetched_at", "community", "created_utc"))
+    fetch = ["post_id", "fetched_at"]
+    winners = newest_per_community(select_listed(candidates, communities), per_community).select(fetch)
+    return latest_posts(lookup_join(submissions, winners, fetch, "left_semi"))
+
+
 def publish_newest(
     submissions: DataFrame,
     communities: DataFrame,
@@ -24,7 +36,7 @@ def publish_newest(
     per_community: int = POSTS_PER_COMMUNITY,
 ) -> DataFrame:
     """Publish the newest posts of each listed community, and return the listed ones that had no posts."""
-    posts = newest_per_community(select_listed(latest_posts(submissions), communities), per_community)
+    posts = newest_posts(submissions, communities, per_community)
     transport.publish(encode_posts(project_posts(posts)), delivery)
 
     skipped = missing_feeds(submissions, communities)

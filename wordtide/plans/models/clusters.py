@@ -2,38 +2,44 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import lookup_join
+from wordtide.operators.joins import Lookup
 from wordtide.storage import materialize
 
 
 def cluster_posts(
-    posts: DataFrame, folder: str, clusters: int = 20, min_posts: int = 5, vocabulary: int = 1 << 16
+    posts: DataFrame, folder: str, clusters: int = 20, min_posts: int = 5, width: int = 1 << 17
 ) -> DataFrame:
     """Give each post a ``cluster``, and save the centres in ``folder`` for ``assign_clusters``.
 
-    ``terms`` counts a post's distinct ``keywords`` that at least ``min_posts`` posts hold; a post without any has no
-    cluster. The centres span the ``vocabulary`` most frequent of these keywords, which fixes the size of the model.
-    ``posts`` is read several times.
+    Only the ``keywords`` that at least ``min_posts`` posts hold are used. ``terms`` counts a post's distinct ones, and
+    a post without any has no cluster. Each keyword is a dimension of its own, unless there are more than ``width``:
+    then all are hashed to that many, which fixes the size of the model. ``posts`` is read several times.
     """
-    mentions = posts.select("post_id", F.explode(F.array_distinct("keywords")).alias("word"))
-    common = mentions.groupBy("word").count().where(F.col("count") >= min_posts).select("word")
-    terms = lookup_join(mentions, common, ["word"]).groupBy("post_id").agg(F.count("*").cast("int").alias("terms"))
-    counted = materialize(posts.join(terms, "post_id", "left").fillna({"terms": 0}))
-    with_terms = counted.where(F.col("terms") > 0)
-    no_cluster = F.lit(None).cast("int").alias("cluster")
-    unclustered = counted.where(F.col("terms") == 0).select("post_id", "terms", no_cluster)
-    if with_terms.isEmpty():
+    holders = posts.select(F.explode(F.array_distinct("keywords")).alias("word")).groupBy("word").count()
+    vocabulary = Lookup(holders.where(F.col("count") >= min_posts).select("word"))
+    with_terms = materialize(
+        vocabulary.join(posts.select("post_id", F.explode("keywords").alias("word")), ["word"], "left_semi")
+        .groupBy("post_id")
+        .agg(F.collect_list("word").alias("keywords"))
+        .withColumn("terms", F.size(F.array_distinct("keywords")))
+    )
+    unclustered = posts.join(with_terms, "post_id", "left_anti").select(
+        "post_id", F.lit(0).alias("terms"), F.lit(None).cast("int").alias("cluster")
+    )
+    if not vocabulary.row_count:
         return unclustered
 
+    counter = CountVectorizer(vocabSize=width) if vocabulary.row_count <= width else HashingTF(numFeatures=width)
     stages = [
-        CountVectorizer(inputCol="keywords", outputCol="counts", minDF=min_posts, vocabSize=vocabulary),
+        counter.setInputCol("keywords").setOutputCol("counts"),
         Normalizer(inputCol="counts", outputCol="features"),
         # Sparse unit vectors are all about equally far apart, so seeding by distance mostly picks outliers.
-        KMeans(k=clusters, initMode="random", maxIter=20, seed=1, predictionCol="cluster"),
+        # The block solver fails when copies of a post leave fewer distinct seeds than clusters.
+        KMeans(k=clusters, initMode="random", solver="row", maxIter=15, seed=1, predictionCol="cluster"),
     ]
     model = Pipeline(stages=stages).fit(with_terms)
     model.save(folder)

@@ -12,9 +12,9 @@ from wordtide.storage import small_frame
 # A word in more than this share of the posts would lead every topic and tell none apart.
 _MAX_POST_SHARE = 0.05
 
-# Online learning takes each step on a random share of the posts; all steps together make three passes.
-_STEPS = 10
-_SHARE_PER_STEP = 0.3
+# Every step learns from all posts, so the early steps need not be held back as those on small samples do.
+_PASSES = 6
+_LEARNING_OFFSET = 0.01
 
 _DESCRIPTION = "topic int, rank int, word string, probability double"
 
@@ -40,7 +40,7 @@ def learn_topics(
         counting = counter.fit(posts)
         words = counting.vocabulary
 
-    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0, seed=1)
+    learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=_LEARNING_OFFSET, seed=1)
     lda = learner.fit(counting.transform(posts))
     model = PipelineModel([counting, lda])
     model.save(f"{folder}/model")

@@ -27,16 +27,13 @@ def rank_without_copies(history: DataFrame, stop_words: StopWords) -> DataFrame:
 
     The history stores a post once per poll, so a plain count favours the posts that stay on top of a quiet feed.
     """
-    wordings = history.groupBy(*POST_IDENTITY, "text_content").agg(
-        F.count("*").alias("copies"), F.max("batch_at").alias("batch_at")
-    )
-    latest = first_per_group(wordings, POST_IDENTITY, [F.desc("batch_at"), F.desc("text_content")])
-    # The latest wording is listed a second time, without copies, so that one pass makes both counts.
-    texts = wordings.unionByName(latest.withColumn("copies", F.lit(0)))
+    texts = history.select(*POST_IDENTITY, "text_content", "batch_at")
+    latest = first_per_group(texts, POST_IDENTITY, [F.desc("batch_at"), F.desc("text_content")])
+    both = latest.withColumn("once", F.lit(True)).unionByName(texts.withColumn("once", F.lit(False)))
     counts = (
-        keyword_occurrences(texts, stop_words, "copies")
+        keyword_occurrences(both, stop_words, "once")
         .groupBy("word")
-        .agg(F.count_if(F.col("copies") == 0).alias("count"), F.sum("copies").alias("stored_count"))
+        .agg(F.count_if("once").alias("count"), F.count_if(~F.col("once")).alias("stored_count"))
     )
     return rank_all(counts, by_count())
 
@@ -65,10 +62,11 @@ def write_trend_report(
     Returns False, and leaves the previous report alone, if the history is missing or empty.
     """
     history = ParquetTable(spark, history_folder)
-    batch = history.read_latest_file() if latest_file_only else latest_batch(history.read())
-    if batch.isEmpty():
+    posts = history.read_latest_file() if latest_file_only else history.read()
+    if posts.isEmpty():
         log.warning("No posts found in %s; the report was left as it is", history_folder)
         return False
+    batch = posts if latest_file_only else latest_batch(posts)
     KeywordReport(spark, report_folder).replace(count_keywords(batch, stop_words), limit)
     return True
 
