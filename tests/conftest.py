@@ -13,6 +13,7 @@ from wordtide.session import CLUSTER_DEFAULTS, build_session
 pytest.register_assert_rewrite("tests.comparison")
 
 # Makes small tables take the paths meant for large ones, in a time zone with daylight saving time.
+# Expressions are interpreted, as Spark does when generated code grows too large.
 AT_SCALE = {
     **CLUSTER_DEFAULTS,
     settings.BROADCAST_BYTES.key: "0",
@@ -21,6 +22,8 @@ AT_SCALE = {
     settings.SALTS.key: "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.files.maxPartitionBytes": "4000",
     "spark.sql.files.openCostInBytes": "100",
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
@@ -33,8 +36,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import at, data_files, frame, plan_of, rows, table, text_of
+from tests.helpers import at, configured, data_files, frame, plan_of, rows, table, text_of
 from wordtide.operators.keywords import StopWords, count_keywords_and_posts
 from wordtide.operators.posts import latest_posts
 from wordtide.plans.history.compaction import compact, compaction_summary
@@ -142,6 +142,13 @@ def test_versions_are_written_once_and_compaction_changes_no_read(spark, tmp_pat
     assert not any(folder in path for folder in stored.superseded_folders() for path in stored.read().inputFiles())
 
 
+def test_versions_count_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "v int")
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored.write(frame(spark, "v int", [(1,)]), 0)
+    assert rows(stored.read()) == [(1,)]
+
+
 def test_compaction_follows_the_target_size_but_never_adds_files(spark, tmp_path):
     random = Random(1)
     many_files = [{"file_id": n % 40, "text_content": random.randbytes(100).hex()} for n in range(400)]

@@ -17,6 +17,7 @@ from wordtide.streaming import alerts, arrivals, counts, sql
 from wordtide.streaming.consumer import PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
 from wordtide.streaming.flow import run_flow
+from wordtide.streaming.job import StreamJob
 from wordtide.streaming.stories import StoryTracker
 
 NO_STOP_WORDS = StopWords()
@@ -42,6 +43,11 @@ def run_in_pieces(make_job, inbox: Inbox, records: list[dict]):
     return make_job().drain(inbox.deliver(records[2 * third :]))
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch) -> None:
+    monkeypatch.setattr(StreamJob, "compact_every", 2)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "job")

@@ -40,10 +40,12 @@ class CommunityClassifier:
         total = by_community.table.agg(F.sum("in_community")).scalar()
         by_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
         lift = (F.col("count") / F.col("in_community")) / (F.col("of_word") / total)
+        # A community that writes most of all words cannot be far above their overall rate, so its bar is lower.
+        bar = F.least(F.lit(min_lift), F.sqrt(total / F.col("in_community")))
         (
             lookup_join(by_community.join(counts, ["community"]), by_word, ["word"])
             .withColumn("lift", lift)
-            .where(F.col("lift") >= F.least(F.lit(min_lift), F.sqrt(total / F.col("in_community"))))
+            .where(F.col("lift") >= bar)
             .select("word", "community", F.log1p(F.col("lift") * own_share / (1 - own_share)).alias("evidence"))
             .write.parquet(f"{self.folder}/evidence")
         )

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.storage import is_complete
+from wordtide.storage import is_complete, mark_complete
 
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -37,6 +37,7 @@ class FolderTransport:
         target = f"{self.folder}/{delivery}"
         if not is_complete(messages.sparkSession, target):
             messages.select("payload").write.mode("overwrite").text(target, lineSep="\n")
+            mark_complete(messages.sparkSession, target)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return self._messages(spark.readStream)

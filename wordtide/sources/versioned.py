@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.joins import lookup_join
 from wordtide.operators.ranking import first_per_group
-from wordtide.storage import glob, is_complete
+from wordtide.storage import glob, is_complete, mark_complete
 
 VERSION = "version"
 
@@ -88,6 +88,7 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, layer: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{layer}")
+        mark_complete(self.spark, f"{self.folder}/{layer}")
 
     def _layers(self) -> list[tuple[str, int]]:
         matches = map(_LAYER.search, glob(self.spark, f"{self.folder}/*/_SUCCESS"))

@@ -34,6 +34,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Add the marker that ``is_complete`` looks for, since a cluster may have told Spark to leave it out."""
+    touch(spark, f"{folder}/_SUCCESS")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()

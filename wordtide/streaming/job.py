@@ -11,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.sources.versioned import VersionedTable
 from wordtide.storage import exists, touch
 
-# One day of ten-minute runs.
-_VERSIONS_PER_COMPACTION = 144
-
 
 class StreamJob(ABC):
     """A stream whose micro-batches are stored under their batch id.
@@ -23,6 +20,8 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
+    # In micro-batches; one day of ten-minute runs.
+    compact_every: ClassVar[int] = 144
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -61,7 +60,7 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
-        if batch_id % _VERSIONS_PER_COMPACTION == _VERSIONS_PER_COMPACTION - 1:
+        if (batch_id + 1) % self.compact_every == 0:
             for table in self._compacted:
                 table.compact()
 
