@@ -77,6 +77,12 @@ def test_records_with_line_breaks_are_found_when_many_tasks_share_a_file(spark,
     assert [text for _, text in found] == records
 
 
+def test_an_unclosed_quote_does_not_swallow_the_records_after_it(spark, tmp_path):
+    lines = ["title,score", '"never closed,1', "good,2", '"two', 'lines",3', "also good,4"]
+    write_file(tmp_path / "one.csv", "\n".join(lines))
+    assert rows(read_records(spark, str(tmp_path)), "record_no", "record_text") == list(enumerate(lines, start=1))
+
+
 def test_conversion_goes_by_header_names_and_keeps_bad_records_and_earlier_batches(spark, tmp_path):
     write_file(tmp_path / "raw/a.csv", 'title,score\n"two\nlines",1\n\n5" disk,2\n"never closed,3\nafter,4\n')
     write_file(tmp_path / "raw/deep/b.csv", "score,flair,title\n12.0,x,swapped\ntoo,short\n")

@@ -101,6 +101,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit code."""
     args = _parser().parse_args(argv)
     if args.job is None:
         for name, function in named_queries().items():

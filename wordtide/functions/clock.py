@@ -18,10 +18,12 @@ _IMPLAUSIBLE_EPOCH = 4e9
 
 
 def epoch_seconds(instant: Column | str) -> Column:
+    """A timestamp in the unit of ``created_utc``, fractions kept."""
     return F.unix_micros(instant) / MICROS_PER_SECOND
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The elapsed seconds, with fractions; negative if ``end`` comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
@@ -36,10 +38,12 @@ def slot_start(instant: Column | str, seconds: int = POLL_INTERVAL) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The UTC date of a timestamp."""
     return _day_of(F.unix_seconds(instant))
 
 
 def utc_midnight(day: date) -> Column:
+    """The instant at which a UTC date begins."""
     return F.lit(f"{day}T00:00:00Z").cast("timestamp")
 
 

@@ -16,6 +16,7 @@ def computed_once(value: Column) -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """The sum of the non-null values; 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

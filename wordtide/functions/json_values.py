@@ -57,6 +57,7 @@ def entry_tokens(parsed: Column) -> Column:
 
 
 def token_type(token: Column) -> Column:
+    """The name of a token's JSON type."""
     return (
         F.when(token.isNull(), "null")
         .when(token.startswith(STRING_MARK), "string")

@@ -20,10 +20,12 @@ _ASCII_WORD_RUN = r"(\p{Alpha}++)(?!\p{Digit})|\p{Alnum}++"
 
 
 def or_empty(text: Column | str) -> Column:
+    """The text, with null as ``''``."""
     return F.coalesce(text, F.lit(""))
 
 
 def strip_commas(text: Column | str) -> Column:
+    """Delete commas."""
     return F.replace(text, F.lit(","), F.lit(""))
 
 

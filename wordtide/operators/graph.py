@@ -97,7 +97,7 @@ def _placed_edges(edges: DataFrame, nodes: Lookup) -> Iterator[Callable[[DataFra
     Otherwise they lie with the node they leave, and those of a hub are divided into pieces.
     """
     if nodes.is_small:
-        with cached(edges.repartition("neighbour")) as placed:
+        with cached(edges.repartition(max(edges.rdd.getNumPartitions(), 1), "neighbour")) as placed:
             yield lambda values: placed.join(F.broadcast(values), "node")
         return
     pieces = F.ceil(F.col("neighbours") / ROWS_PER_PIECE.get(edges.sparkSession))

@@ -30,6 +30,7 @@ class StopWords:
 
     @classmethod
     def of(cls, entries: Iterable[str | None]) -> Self:
+        """The given words; nulls are ignored."""
         return cls(frozenset(filter(None, entries)))
 
     @classmethod

@@ -21,6 +21,7 @@ class FieldMapping(NamedTuple):
     target_type: str
 
     def value(self) -> Column:
+        """The source column as the target type, or null where it cannot be cast."""
         source = F.col(self.source).try_cast(self.source_type)
         if self.source_type.lower() == "string":
             return read_cell(source, DataType.fromDDL(self.target_type).simpleString())

@@ -56,4 +56,5 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def valid_posts(messages: DataFrame, allow_non_finite: bool = False) -> DataFrame:
+    """Decode messages and skip the invalid ones."""
     return accepted(decode_messages(messages, allow_non_finite))

@@ -33,6 +33,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Order, k
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Order) -> DataFrame:
+    """The first row of each group. An input partition passes on one row per group."""
     return _ranked_within(rows, keys, order, 1, "_place").drop("_place")
 
 

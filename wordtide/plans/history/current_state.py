@@ -19,6 +19,7 @@ class CurrentPosts:
         self.table = VersionedTable(spark, folder, columns, key=["post_id"])
 
     def merge(self, fetches: DataFrame) -> None:
+        """Insert new posts, and update those for which ``fetches`` hold a later fetch."""
         self.commit(self.changes(fetches))
 
     def changes(self, fetches: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ class CurrentPosts:
         )
 
     def commit(self, changes: DataFrame) -> None:
+        """Store the result of ``changes`` as the next version."""
         self.table.write(changes.drop("stored"), self.table.latest_version() + 1)
 
     def read(self) -> DataFrame:

@@ -66,6 +66,7 @@ class CommunityClassifier:
         return posts.join(best, "post_id", "left").withColumn("predicted", F.coalesce("predicted", fallback))
 
     def accuracy(self, predictions: DataFrame) -> Accuracy:
+        """Evaluate the result of ``predict`` for posts whose ``community`` is known."""
         guesses = F.col("predicted"), F.lit(self._largest_community())
         return Accuracy(*predictions.agg(*(F.avg((F.col("community") == g).cast("int")) for g in guesses)).first())
 

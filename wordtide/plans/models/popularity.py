@@ -60,5 +60,6 @@ class PopularityModel:
 
 
 def area_under_roc(predictions: DataFrame) -> float:
+    """The chance that a popular post was given a higher probability than another post."""
     labelled = predictions.withColumn("label", F.col("popular").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

@@ -40,7 +40,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("wordtide").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | CLUSTER_DEFAULTS).items():
+    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (_SQL_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,6 +1,6 @@
 """CSV files from any writer, as one row per record: ``file_id``, ``record_no`` and ``record_text``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.csv_cells import is_well_quoted, toggles_quoting
@@ -10,7 +10,7 @@ from wordtide.settings import ROWS_PER_PIECE
 from wordtide.storage import materialize
 
 # A quoted stretch longer than this is taken for a stray quote and not for one record.
-_LONGEST_RECORD_BYTES = 256 << 20
+_LONGEST_RECORD_BYTES = 64 << 20
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +38,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     single_lines = numbered.where(F.col("stretch").isNull()).select("file_id", "record_no", "record_text")
     records = single_lines.unionByName(_join_lines(numbered.where(F.col("stretch").isNotNull())))
-    text = F.col("record_text")
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return materialize(records.withColumn("record_text", without_line_end))
+    return materialize(records.withColumn("record_text", _without_carriage_return(F.col("record_text"))))
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
@@ -80,16 +78,25 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join each quoted stretch into one record. The lines of one that never closes stay separate records."""
+    """Join each quoted stretch into one record.
+
+    A stretch that does not make a well-quoted record comes from a stray quote. Its lines stay separate, so that
+    the good records among them are not lost with it.
+    """
     stretch = Window.partitionBy("file_id", "stretch")
-    is_record = (F.sum("toggles").over(stretch) == 2) & (
-        F.sum(F.octet_length("record_text") + 1).over(stretch) <= _LONGEST_RECORD_BYTES
-    )
-    first_line = F.when(is_record, F.min("record_no").over(stretch)).otherwise(F.col("record_no"))
-    in_order = F.array_sort(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
+    is_bounded = F.sum(F.octet_length("record_text") + 1).over(stretch) <= _LONGEST_RECORD_BYTES
+    first_line = F.when(is_bounded, F.min("record_no").over(stretch)).otherwise(F.col("record_no"))
+    joined = F.array_join("lines.record_text", "\n")
+    one_record = F.array(F.struct(F.col("first_line").alias("record_no"), joined.alias("record_text")))
+    records = F.when(is_well_quoted(_without_carriage_return(joined)), one_record).otherwise(F.col("lines"))
     return (
         lines.withColumn("first_line", first_line)
         .groupBy("file_id", "stretch", "first_line")
-        .agg(F.array_join(in_order, "\n").alias("record_text"))
-        .select("file_id", F.col("first_line").alias("record_no"), "record_text")
+        .agg(F.sort_array(F.collect_list(F.struct("record_no", "record_text"))).alias("lines"))
+        .select("file_id", F.inline(records))
     )
+
+
+def _without_carriage_return(text: Column) -> Column:
+    """What is left of a CRLF line end after splitting at LF is no part of the record."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -20,6 +20,8 @@ _OFFSET_BITS = 48
 
 
 class Transport(Protocol):
+    """Where the publisher sends messages and the consumers find them."""
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send each ``payload`` as one unkeyed message. ``delivery`` names this set of messages."""
 
@@ -71,6 +73,7 @@ class KafkaTransport:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def connection_options(self) -> dict[str, str]:
+        """The connector options that reading and writing share."""
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
         if self.username is not None:
             login = f"username={_jaas_string(self.username)} password={_jaas_string(self.password)}"

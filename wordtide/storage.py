@@ -40,11 +40,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
@@ -63,6 +65,7 @@ def write_json(spark: SparkSession, path: str, value: object) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
 
 

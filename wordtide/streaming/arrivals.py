@@ -53,4 +53,5 @@ class LatePosts(StreamJob):
         self.marks.write(rows.groupBy("partition_no").agg(F.max("created_utc").alias("created_utc")), batch_id)
 
     def result(self) -> DataFrame:
+        """The late messages so far, each with how many seconds it lay behind its mark."""
         return self.late.read()

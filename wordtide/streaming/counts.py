@@ -20,6 +20,7 @@ class KeywordJob(AggregateJob):
         self.stop_words = stop_words
 
     def sanitized_keywords(self, posts: DataFrame, *keep: Column | str) -> DataFrame:
+        """The keyword occurrences that the posts would have after sanitizing."""
         return keyword_occurrences(posts, self.stop_words, *keep, tokens=sanitized_words(*TEXT_FIELDS))
 
 
@@ -91,6 +92,7 @@ class SlidingCharts(KeywordJob):
         super().store(self._charts(batch).drop("rank"), batch_id)
 
     def result(self) -> DataFrame:
+        """The chart of every window so far, partly filled ones too."""
         return self._charts(self.stored.read()).select("window_start", "rank", "word", "count")
 
     def _charts(self, counts: DataFrame) -> DataFrame:

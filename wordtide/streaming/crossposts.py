@@ -51,6 +51,7 @@ class Crossposts(StreamJob):
         self.links.write(_best(find_sources(involved, self.reach).unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
+        """Each linked post's best source so far, and the ``delay_seconds`` between them."""
         return self.links.read()
 
 
