@@ -115,7 +115,7 @@ def _history(random: Random) -> list[dict]:
     rows = [dict(_with_nan(random, _post(random, at)), batch_at=at, file_id=random.randint(0, 14)) for at in moments]
     stored_again = [row | {"batch_at": random.choice(moments)} for row in random.choices(rows[:25], k=120)]
     wordless = {"batch_at": START + timedelta(days=3), "file_id": 1, "title": "the 42"}
-    spike = {"batch_at": START + timedelta(days=9), "file_id": 2, "title": "unheard " * 5 + "lake " * 60}
+    spike = {"batch_at": max(moments), "file_id": 2, "title": "unheard " * 5 + "lake " * 60}
     return _with_copies(random, [*rows, *stored_again, wordless, spike])
 
 
