@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import configured
 from wordtide import settings
 from wordtide.session import CLUSTER_DEFAULTS, build_session
+from wordtide.storage import configured
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -56,12 +56,12 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +72,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

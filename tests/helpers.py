@@ -1,8 +1,7 @@
 """Building inputs and reading outputs in tests."""
 
 import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -50,21 +49,6 @@ def plan_of(result: DataFrame) -> str:
     return output.getvalue()
 
 
-@contextmanager
-def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Inbox:
     """A folder in which rows of an input table arrive, one file at a time."""
 

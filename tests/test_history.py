@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import at, configured, data_files, frame, plan_of, rows, table, text_of
+from tests.helpers import at, data_files, frame, plan_of, rows, table, text_of
 from wordtide.operators.keywords import StopWords, count_keywords_and_posts
 from wordtide.operators.posts import latest_posts
 from wordtide.plans.history.compaction import compact, compaction_summary
@@ -19,6 +19,7 @@ from wordtide.plans.trends.charts import write_trend_report
 from wordtide.plans.trends.search import KeywordIndex
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.versioned import VersionedTable
+from wordtide.storage import configured
 
 NO_STOP_WORDS = StopWords()
 

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests.awkward import csv_record
-from tests.helpers import at, configured, data_files, frame, rows, table, text_of
+from tests.helpers import at, data_files, frame, rows, table, text_of
 from wordtide.plans.ingest.conversion import convert_raw_zone
 from wordtide.plans.ingest.crawler import crawl, crawl_daily
 from wordtide.schema import POST_FIELDS
@@ -16,6 +16,7 @@ from wordtide.sources.catalog import CrawledTable
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.raw_files import read_records
 from wordtide.sources.snapshot import Snapshot, csv_writer, read_csv
+from wordtide.storage import configured
 
 HEADER = ",".join(POST_FIELDS)
 

@@ -1,3 +1,10 @@
 """Ingest social posts and find their trending keywords on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they need from this package, so executors do not have to install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

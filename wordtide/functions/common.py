@@ -1,6 +1,6 @@
 """General-purpose expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even where ``use`` mentions it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values; 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs.
 
-``links`` has one row per link. Its first two columns are the ends, and its third is the weight. Every step is
-a map-side combined aggregation or a join that splits hubs, and lineage is cut with reliable checkpoints.
+``links`` has one row per link. Its first two columns are the ends, and its third, if any, is the weight. Every
+step is a map-side combined aggregation or a join that splits hubs, and lineage is cut with reliable checkpoints.
 """
 
 from collections.abc import Callable, Iterator
@@ -50,17 +50,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     new hash function a constant share of the nodes goes, so even a long path takes a logarithmic number of steps.
     """
     edges = materialize(_edges(links).drop("weight"))
-    labels = edges.select("node", F.col("node").alias("label")).distinct()
-    step = 0
+    steps: list[Lookup] = []
     while not edges.isEmpty():
-        seed = step // _STEPS_PER_HASH_FUNCTION
+        seed = len(steps) // _STEPS_PER_HASH_FUNCTION
         lowest = F.least(F.min(_hashed("neighbour", seed)), _hashed("node", seed))["id"]
         leaders = Lookup(edges.groupBy("node").agg(lowest.alias("leader")))
         contracted = _follow(_follow(edges, leaders, "node"), leaders, "neighbour")
         edges = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
-        labels = _follow(labels, leaders, "label")
-        step += 1
-    labels = materialize(labels)
+        steps.append(leaders)
+
+    labels = (steps[0].table if steps else edges).select("node", F.col("node").alias("label"))
+    for first in range(0, len(steps), _ITERATIONS_PER_CHECKPOINT):
+        for leaders in steps[first : first + _ITERATIONS_PER_CHECKPOINT]:
+            labels = _follow(labels, leaders, "label")
+        labels = materialize(labels)
     names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup_join(labels, names, ["label"]).drop("label")
 
@@ -84,7 +87,7 @@ def nearest_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _edges(links: DataFrame) -> DataFrame:
     """Each link in both directions: ``node``, ``neighbour`` and ``weight``."""
-    a, b, weight = map(F.col, links.columns[:3])
+    a, b, weight, *_ = *map(F.col, links.columns), F.lit(1)
     ends = (F.struct(start.alias("node"), end.alias("neighbour")) for start, end in ((a, b), (b, a)))
     return links.select(F.inline(F.array(*ends)), weight.alias("weight"))
 

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -98,6 +99,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that lasts until the application ends.
+
+    This suits large results. They take a fraction of a checkpoint's space, can be read by column, and have a
+    known size by which Spark plans their joins. The shuffle files that led to them are released at once.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    with configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within the block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Their lineage stays, so lost parts are computed again."""
