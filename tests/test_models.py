@@ -1,6 +1,9 @@
 """Models against held-out posts and against what they are meant to find."""
 
-from itertools import combinations
+import json
+import logging
+from itertools import combinations, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,10 +12,13 @@ import pytest
 
 from tests.awkward import awkward_tables, write_tables
 from tests.comparison import run_sql
-from tests.helpers import frame, rows
+from tests.helpers import at, frame, rows
+from wordtide.operators.keywords import keyword_lists
 from wordtide.plans.models import clusters, queries, sql, topics, word_vectors
 from wordtide.plans.models.community import CommunityClassifier
 from wordtide.plans.models.popularity import PopularityModel
+from wordtide.sources.tables import Tables
+from wordtide.storage import materialize
 
 LISTS = "post_id bigint, keywords array<string>"
 
@@ -25,19 +31,52 @@ def by_post(result) -> pd.DataFrame:
     return result.toArrow().to_pandas().set_index("post_id").sort_index()
 
 
-def test_the_community_classifier_far_beats_the_baseline(spark, sample_dir):
+@pytest.fixture
+def reported(caplog):
+    """Reads the metrics that the last trained model has reported."""
+    caplog.set_level(logging.INFO, queries.log.name)
+
+    def read() -> dict:
+        folder, _ = [record for record in caplog.records if record.name == queries.log.name][-1].args
+        return json.loads(Path(folder.removeprefix("file:"), "held_out_metrics.json").read_text())
+
+    return read
+
+
+def test_the_community_classifier_far_beats_the_baseline(spark, sample_dir, reported):
     posts, found = labelled(sample_dir), by_post(queries.community_classifier(spark, sample_dir))
     assert found.community.equals(posts[posts.held_out].community)
     largest = posts[~posts.held_out].community.mode()[0]
-    assert (found.predicted == found.community).mean() >= (found.community == largest).mean() + 0.25
+    accuracy, baseline = (found.predicted == found.community).mean(), (found.community == largest).mean()
+    assert accuracy >= baseline + 0.25
+    assert reported() == pytest.approx({"accuracy": accuracy, "baseline_accuracy": baseline})
+
+
+def test_the_margin_holds_when_one_community_has_a_third_of_the_posts(spark, large_sample_dir, tmp_path):
+    tables, sizes = Tables(spark, large_sample_dir), labelled(large_sample_dir).community.value_counts(normalize=True)
+    united = tables.posts().replace(list(sizes.index[: (sizes.cumsum() < 1 / 3).sum() + 1]), "big", "community")
+    posts = materialize(keyword_lists(united, tables.stop_words(), "community"))
+    classifier = CommunityClassifier(spark, str(tmp_path))
+    classifier.fit(posts.where("pmod(hash(post_id), 5) > 0"))
+    accuracy = classifier.accuracy(classifier.predict(posts.where("pmod(hash(post_id), 5) = 0")))
+    assert accuracy.baseline > 0.3 and accuracy.model >= accuracy.baseline + 0.15
 
 
-def test_the_popularity_model_ranks_held_out_posts(spark, large_sample_dir):
+def test_fifty_posts_of_a_large_community_outweigh_the_only_post_of_another(spark, tmp_path):
+    known = [(n, ["w" if n < 50 else "other"], "large") for n in range(1000)] + [(-1, ["w"], "tiny")]
+    classifier = CommunityClassifier(spark, str(tmp_path))
+    classifier.fit(frame(spark, f"{LISTS}, community string", known))
+    assert rows(classifier.predict(frame(spark, LISTS, [(1, ["w"])])), "predicted") == [("large",)]
+
+
+def test_the_popularity_model_ranks_held_out_posts(spark, large_sample_dir, reported):
     posts, found = labelled(large_sample_dir), by_post(queries.popularity_model(spark, large_sample_dir))
     assert found.popular.to_dict() == posts[posts.held_out].popular.dropna().to_dict()
     assert found.probability.between(0, 1).all()
     hits, misses = found.probability[found.popular].to_numpy(), found.probability[~found.popular].to_numpy()
-    assert (hits[:, None] > misses).mean() >= 0.7
+    area = (hits[:, None] > misses).mean()
+    assert area >= 0.7
+    assert reported() == pytest.approx({"area_under_roc": area}, abs=0.01)
 
 
 def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir, tmp_path):
@@ -77,7 +116,8 @@ def test_popularity_is_a_probability_even_if_no_training_post_was_popular(spark,
     assert all(0 < chance < 0.5 for (chance,) in rows(model.predict(posts), "probability"))
 
 
-def test_topics_are_varied_and_coherent(spark, large_sample_dir):
+def test_topics_cover_all_keywords_and_are_varied_and_coherent(spark, large_sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
     found = queries.post_topics(spark, large_sample_dir).toArrow().to_pandas().sort_values(["topic", "rank"])
     counts = run_sql(sql.POST_KEYWORD_COUNTS, large_sample_dir).to_pandas()
     holders = counts[counts.word.isin(found.word)].groupby("word").post_id.agg(set)
@@ -94,6 +134,9 @@ def test_topics_are_varied_and_coherent(spark, large_sample_dir):
     assert by_topic.probability.sum().max() <= 1
     assert found.word.nunique() >= 100
     assert (by_topic.word.agg(lift) >= 4).sum() >= 10
+    model = pd.read_parquet(tmp_path / "model")
+    assert set(model.word) == set(counts.word)
+    assert np.stack(model.probabilities).sum(axis=0) == pytest.approx(1)
 
 
 def test_every_post_gets_topic_shares_even_with_a_tiny_vocabulary(spark, tmp_path):
@@ -104,6 +147,15 @@ def test_every_post_gets_topic_shares_even_with_a_tiny_vocabulary(spark, tmp_pat
     assert [(post_id, round(sum(values), 6)) for post_id, values in shares] == [(1, 1), (2, 1), (3, 0)]
 
 
+def assert_good_clusters(vectors: pd.DataFrame, cluster: pd.Series) -> None:
+    means = vectors.groupby(cluster).mean()
+    distances = 1 - 2 * vectors.to_numpy() @ means.to_numpy().T + (means.to_numpy() ** 2).sum(axis=1)
+    own = distances[np.arange(len(vectors)), means.index.get_indexer(cluster[vectors.index])]
+    assert set(means.index) <= set(range(20))
+    assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.9
+    assert own.sum() <= 0.96 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_posts_are_near_the_mean_of_their_cluster(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -115,19 +167,20 @@ def test_posts_are_near_the_mean_of_their_cluster(spark, request, tables):
     assert found.terms[found.cluster.notna()].to_dict() == (matrix > 0).sum(axis=1).to_dict()
     assert (found.terms[found.cluster.isna()] == 0).all()
 
-    vectors = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
-    means = vectors.groupby(found.cluster).mean()
-    distances = 1 - 2 * vectors.to_numpy() @ means.to_numpy().T + (means.to_numpy() ** 2).sum(axis=1)
-    own = distances[np.arange(len(vectors)), means.index.get_indexer(found.cluster[vectors.index])]
-    assert set(means.index) <= set(range(20))
-    assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.9
-    assert own.sum() <= 0.96 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+    assert_good_clusters(matrix.div(np.linalg.norm(matrix, axis=1), axis=0), found.cluster)
+
 
+def test_a_huge_vocabulary_is_clustered_in_its_own_space(spark, tmp_path):
+    # Sixty groups of five equal posts. Each group has words of its own, and repeats that of one of three subjects.
+    own_words = "transform(sequence(1, 2250), n -> concat(id % 60, '_', n))"
+    posts = spark.range(300).selectExpr("id AS post_id", f"{own_words} || array_repeat(string(id % 3), 60) AS keywords")
+    found = by_post(clusters.cluster_posts(posts, str(tmp_path / "model")))
+    assert spark.read.parquet(str(tmp_path / "model")).count() == 135_003
+    assert set(found.terms) == {2251}
 
-def test_a_vocabulary_wider_than_the_model_is_hashed_and_loses_no_post(spark, tmp_path):
-    posts = frame(spark, LISTS, [(n, [f"subject{n % 3}_{word}" for word in range(30)]) for n in range(15)])
-    found = clusters.cluster_posts(posts, str(tmp_path / "model"), width=64)
-    assert rows(found.groupBy("cluster", "terms").count(), "terms", "count") == [(30, 5)] * 3
+    groups = np.arange(300) % 60
+    vectors = pd.DataFrame(np.hstack((np.eye(60)[groups] * 2250**0.5, np.eye(3)[groups % 3] * 60)) / 5850**0.5)
+    assert_good_clusters(vectors, found.cluster)
 
 
 def test_saved_centres_assign_new_posts(spark, tmp_path):
@@ -147,6 +200,18 @@ def test_two_spellings_that_never_meet_are_each_others_nearest_word(spark):
         subject = random.randrange(15)
         before, *after = random.sample(companions[subject], 3)
         lists.append((post_id, [before, f"{random.choice(['one', 'two'])}{subject}", *after]))
-    vectors = word_vectors.learn_vectors(frame(spark, LISTS, [*lists, (-1, []), (-2, ["rare"])]), 20, contexts=64)
+    vectors = word_vectors.learn_vectors(frame(spark, LISTS, [*lists, (-1, []), (-2, ["rare"])]))
     nearest = dict(rows(word_vectors.related_words(vectors, k=1), "word", "related_word"))
     assert all(nearest[f"one{n}"] == f"two{n}" and nearest[f"two{n}"] == f"one{n}" for n in range(15))
+
+
+def test_a_rare_spelling_is_found_through_rare_contexts(spark, tmp_path):
+    # A made-up language: 1,331 frequent words, and two spellings that share only words seen twice.
+    frequent, rare = (list(map("".join, product(alphabet, repeat=3))) for alphabet in ("abcdefghijk", "wxyz"))
+    random = Random(2)
+    titles = [" ".join(random.choices(frequent, k=30)) for _ in range(400)] + ["colour"] * 50
+    for spelling, start in product(("colour", "kulr"), range(0, 24, 8)):
+        titles.append(" ".join([*rare[start : start + 4], spelling, *rare[start + 4 : start + 8]]))
+    fetches = [dict(post_id=n, community="c", fetched_at=at(), title=title) for n, title in enumerate(titles)]
+    related = queries.related_keywords(spark, write_tables(tmp_path, submissions=fetches))
+    assert rows(related.where("word = 'colour' AND rank = 1"), "related_word", "related_count") == [("kulr", 3)]

@@ -1,51 +1,96 @@
-"""Groups of posts with similar wording, found by k-means on keyword vectors of length one."""
+"""Groups of posts with similar wording, found by k-means on keyword vectors of length one.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+Every keyword is a dimension of its own. The centres are a table with a row per keyword and a weight per cluster.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import Lookup
+from wordtide.operators.joins import Lookup, lookup_join
+from wordtide.operators.ranking import top
+from wordtide.operators.word_matrix import Block, WordMatrix, word_matrix
 from wordtide.storage import materialize
 
+_CENTRES = "word string, weights array<double>"
+
+# Learning ends when a pass adds less than this share to what the clusters explain.
+_TOLERANCE = 0.003
+_MOST_PASSES = 30
+
 
-def cluster_posts(
-    posts: DataFrame, folder: str, clusters: int = 20, min_posts: int = 5, width: int = 1 << 17
-) -> DataFrame:
-    """Give each post a ``cluster``, and save the centres in ``folder`` for ``assign_clusters``.
+def cluster_posts(posts: DataFrame, folder: str, clusters: int = 20, min_posts: int = 5) -> DataFrame:
+    """Give each post a ``cluster``, and save the centres in the new ``folder`` for ``assign_clusters``.
 
     Only the ``keywords`` that at least ``min_posts`` posts hold are used. ``terms`` counts a post's distinct ones, and
-    a post without any has no cluster. Each keyword is a dimension of its own, unless there are more than ``width``:
-    then all are hashed to that many, which fixes the size of the model. ``posts`` is read several times.
+    a post without any has no cluster. ``posts`` is read several times.
     """
     holders = posts.select(F.explode(F.array_distinct("keywords")).alias("word")).groupBy("word").count()
-    vocabulary = Lookup(holders.where(F.col("count") >= min_posts).select("word"))
-    with_terms = materialize(
-        vocabulary.join(posts.select("post_id", F.explode("keywords").alias("word")), ["word"], "left_semi")
-        .groupBy("post_id")
-        .agg(F.collect_list("word").alias("keywords"))
-        .withColumn("terms", F.size(F.array_distinct("keywords")))
-    )
-    unclustered = posts.join(with_terms, "post_id", "left_anti").select(
-        "post_id", F.lit(0).alias("terms"), F.lit(None).cast("int").alias("cluster")
-    )
-    if not vocabulary.row_count:
-        return unclustered
-
-    counter = CountVectorizer(vocabSize=width) if vocabulary.row_count <= width else HashingTF(numFeatures=width)
-    stages = [
-        counter.setInputCol("keywords").setOutputCol("counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        # Sparse unit vectors are all about equally far apart, so seeding by distance mostly picks outliers.
-        # The block solver fails when copies of a post leave fewer distinct seeds than clusters.
-        KMeans(k=clusters, initMode="random", solver="row", maxIter=15, seed=1, predictionCol="cluster"),
-    ]
-    model = Pipeline(stages=stages).fit(with_terms)
-    model.save(folder)
-    return model.transform(with_terms).select(unclustered.columns).union(unclustered)
+    vocabulary = holders.where(F.col("count") >= min_posts).select("word")
+    with word_matrix(_unit_vectors(posts, vocabulary), clusters) as matrix:
+        centres, explained = _seeds(matrix), 0.0
+        lengths = _squared_lengths(centres, clusters)
+        for _ in range(_MOST_PASSES if lengths.any() else 0):
+            centres, sizes = _means(matrix, centres, lengths)
+            lengths, before = _squared_lengths(centres, clusters), explained
+            if (explained := sizes @ lengths) <= before * (1 + _TOLERANCE):
+                break
+        centres.write.parquet(folder)
+        return _assigned(posts, matrix, centres, lengths).select("post_id", "terms", "cluster")
 
 
 def assign_clusters(posts: DataFrame, folder: str) -> DataFrame:
-    """Add to new posts the ``cluster`` whose saved centre is nearest to their ``keywords``."""
-    return PipelineModel.load(folder).transform(posts).select(*posts.columns, "cluster")
+    """Add to new posts the ``cluster`` whose saved centre is nearest to their ``keywords``, if it knows any."""
+    centres = posts.sparkSession.read.schema(_CENTRES).parquet(folder)
+    clusters = centres.agg(F.max(F.size("weights"))).first()[0] or 1
+    with word_matrix(_unit_vectors(posts, centres.select("word")), clusters) as matrix:
+        return _assigned(posts, matrix, centres, _squared_lengths(centres, clusters)).select(*posts.columns, "cluster")
+
+
+def _unit_vectors(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    mentions = lookup_join(posts.select("post_id", F.explode("keywords").alias("word")), vocabulary, ["word"])
+    length = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy("post_id")))
+    return mentions.groupBy("post_id", "word").count().select("post_id", "word", (F.col("count") / length).alias("value"))
+
+
+def _seeds(matrix: WordMatrix) -> DataFrame:
+    """Random posts. Sparse unit vectors are all about equally far apart, so seeding by distance picks outliers."""
+    chosen = Lookup(top(matrix.entries.select("post_id").distinct(), [F.xxhash64("post_id")], matrix.width))
+    weights = (F.sum(F.when(F.col("rank") == rank + 1, F.col("value")).otherwise(0.0)) for rank in range(matrix.width))
+    marked = chosen.join(matrix.entries, ["post_id"], "left")
+    return materialize(marked.groupBy("word").agg(F.array(*weights).alias("weights")))
+
+
+def _squared_lengths(centres: DataFrame, clusters: int) -> np.ndarray:
+    squares = (F.zeroifnull(F.sum(F.pow(F.col("weights")[cluster], 2))) for cluster in range(clusters))
+    return np.array(centres.agg(*squares).first())
+
+
+def _nearest(block: Block, lengths: np.ndarray) -> np.ndarray:
+    """The cluster of each post. A centre of length 0 has lost all its posts and takes no more."""
+    distances = lengths - 2 * block.by_post(block.value[:, None] * block.weights[block.column])
+    return np.where(lengths > 0, distances.round(12), np.inf).argmin(axis=1)
+
+
+def _means(matrix: WordMatrix, centres: DataFrame, lengths: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The mean and the number of the posts nearest to each centre. The numbers travel as a row without a word."""
+
+    def sums(block: Block) -> tuple[pa.Array, np.ndarray]:
+        membership = np.eye(len(lengths))[_nearest(block, lengths)]
+        totals = block.by_word(block.value[:, None] * membership[block.row])
+        return pa.concat_arrays([block.words, pa.nulls(1, block.words.type)]), np.vstack((totals, membership.sum(axis=0)))
+
+    totals = matrix.total(centres, sums)
+    sizes = totals.where(F.isnull("word")).collect()[0].weights
+    means = F.zip_with("weights", F.lit(sizes), lambda total, size: total / F.greatest(size, F.lit(1.0)))
+    return totals.dropna(subset="word").withColumn("weights", means), np.array(sizes)
+
+
+def _assigned(posts: DataFrame, matrix: WordMatrix, centres: DataFrame, lengths: np.ndarray) -> DataFrame:
+    def assign(block: Block) -> pa.Table:
+        terms, cluster = np.bincount(block.row).astype(np.int32), _nearest(block, lengths).astype(np.int32)
+        return pa.table({"post_id": block.posts, "terms": terms, "cluster": cluster})
+
+    assigned = materialize(matrix.apply(centres, assign, "post_id bigint, terms int, cluster int"))
+    return posts.join(assigned, "post_id", "left").fillna(0, "terms")

@@ -1,12 +1,16 @@
 """Telling a post's community from its keywords, since messages and the history do not carry it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup, lookup_join
-from wordtide.storage import materialize
+from wordtide.storage import materialize, read_json, write_json
+
+# One in this many training posts is set aside while the mix is chosen.
+_VALIDATION_EVERY = 8
 
 
 class Accuracy(NamedTuple):
@@ -17,7 +21,7 @@ class Accuracy(NamedTuple):
 
 
 class CommunityClassifier:
-    """Naive Bayes over the distinct ``keywords`` of a post, saved as two Parquet tables in ``folder``.
+    """Naive Bayes over the distinct ``keywords`` of a post, saved in ``folder``.
 
     A community's word distribution is mixed with that of all posts, so a word it never used needs no entry. The
     model is therefore a sparse table that is joined, where MLlib's would be a dense matrix of communities by
@@ -27,55 +31,66 @@ class CommunityClassifier:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def fit(self, posts: DataFrame, own_share: float = 0.3, min_lift: float = 3.0) -> None:
+    def fit(self, posts: DataFrame, own_shares: Sequence[float] = (0.3, 0.1, 0.03)) -> None:
         """Learn from each post's ``community`` and ``keywords``, and save the model in a new folder.
 
-        ``own_share`` is the weight of a community's own words in the mix. A word is evidence for a community if it
-        is ``min_lift`` times as common there as overall; words that all communities use thus drop out.
+        The weight of a community's own words in the mix is the first of ``own_shares`` that does best on posts set
+        aside for the purpose. A low one suits large communities that cover many subjects.
         """
-        posts.groupBy("community").agg(F.count("*").alias("posts")).write.parquet(f"{self.folder}/sizes")
-
-        counts = materialize(_mentions(posts, "community").groupBy("community", "word").count())
-        by_community = Lookup(counts.groupBy("community").agg(F.sum("count").alias("in_community")))
-        total = by_community.table.agg(F.sum("in_community")).scalar()
-        by_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
-        lift = (F.col("count") / F.col("in_community")) / (F.col("of_word") / total)
-        # A community that writes most of all words cannot be far above their overall rate, so its bar is lower.
-        bar = F.least(F.lit(min_lift), F.sqrt(total / F.col("in_community")))
-        (
-            lookup_join(by_community.join(counts, ["community"]), by_word, ["word"])
-            .withColumn("lift", lift)
-            .where(F.col("lift") >= bar)
-            .select("word", "community", F.log1p(F.col("lift") * own_share / (1 - own_share)).alias("evidence"))
-            .write.parquet(f"{self.folder}/evidence")
-        )
+        set_aside = F.xxhash64("post_id") % _VALIDATION_EVERY == 0
+        guesses = _guess(posts.where(set_aside), *_tables(posts.where(~set_aside)), own_shares)
+        hits = (F.count_if(F.col("guesses")[place] == F.col("community")) for place in range(len(own_shares)))
+        scores = dict(zip(own_shares, guesses.agg(*hits).first(), strict=True))
+        write_json(self.spark, f"{self.folder}/own_share.json", max(scores, key=scores.get))
+        for name, table in zip(("sizes", "lifts"), _tables(posts), strict=True):
+            table.write.parquet(f"{self.folder}/{name}")
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Load the saved model and add ``predicted``. Without evidence it is the largest training community."""
-        evidence = self.spark.read.parquet(f"{self.folder}/evidence")
-        model = lookup_join(evidence, self._sizes(), ["community"])
-        log_odds = F.round(F.sum("evidence") + F.ln(F.first("posts")), 9)
-        best = (
-            lookup_join(_mentions(posts, "post_id"), model, ["word"])
-            .groupBy("post_id", "community")
-            .agg(log_odds.alias("log_odds"))
-            .groupBy("post_id")
-            .agg(F.max(F.struct("log_odds", "community"))["community"].alias("predicted"))
-        )
-        fallback = F.lit(self._largest_community()).cast("string")
-        return posts.join(best, "post_id", "left").withColumn("predicted", F.coalesce("predicted", fallback))
+        """Load the saved model and add the likeliest of all training communities as ``predicted``."""
+        own_share = read_json(self.spark, f"{self.folder}/own_share.json")
+        guessed = _guess(posts, self._read("sizes"), self._read("lifts"), [own_share])
+        return guessed.select(*posts.columns, F.col("guesses")[0].alias("predicted"))
 
     def accuracy(self, predictions: DataFrame) -> Accuracy:
         """Evaluate the result of ``predict`` for posts whose ``community`` is known."""
-        guesses = F.col("predicted"), F.lit(self._largest_community())
+        guesses = F.col("predicted"), F.lit(_largest(self._read("sizes"))[0])
         return Accuracy(*predictions.agg(*(F.avg((F.col("community") == g).cast("int")) for g in guesses)).first())
 
-    def _sizes(self) -> DataFrame:
-        return self.spark.read.schema("community string, posts bigint").parquet(f"{self.folder}/sizes")
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
+def _tables(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``posts`` of each community, and the ``lift`` of each word's rate there over its overall rate."""
+    sizes = materialize(posts.groupBy("community").agg(F.count("*").alias("posts")))
+    counts = materialize(_mentions(posts, "community").groupBy("community", "word").count())
+    by_community = Lookup(counts.groupBy("community").agg(F.sum("count").alias("words")).join(sizes, "community"))
+    total = by_community.table.agg(F.sum("words")).scalar()
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    lift = (F.col("count") / F.col("words")) / (F.col("of_word") / total)
+    rates = lookup_join(by_community.join(counts, ["community"]), by_word, ["word"])
+    return sizes, rates.select("word", "community", "posts", lift.alias("lift"))
+
+
+def _guess(posts: DataFrame, sizes: DataFrame, lifts: DataFrame, own_shares: Sequence[float]) -> DataFrame:
+    """Add ``guesses``, the likeliest community under each mix.
+
+    A community that used none of a post's words has only its prior, so of those the largest alone can win.
+    """
+
+    def log_odds(share: float) -> Column:
+        return F.round(F.sum(F.log1p(F.col("lift") * share / (1 - share))) + F.ln(F.max("posts")), 9)
+
+    largest, size = _largest(sizes)
+    by_prior = posts.select("post_id", F.lit(largest).cast("string"), F.lit(size).cast("bigint"), F.lit(0.0))
+    by_words = lookup_join(_mentions(posts, "post_id"), lifts, ["word"]).select("post_id", "community", "posts", "lift")
+    scored = by_words.union(by_prior).groupBy("post_id", "community").agg(F.array(*map(log_odds, own_shares)).alias("odds"))
+    best = (F.max(F.struct(F.col("odds")[place], "community"))["community"] for place in range(len(own_shares)))
+    return posts.join(scored.groupBy("post_id").agg(F.array(*best).alias("guesses")), "post_id")
+
 
-    def _largest_community(self) -> str | None:
-        largest = self._sizes().orderBy(F.desc("posts"), "community").first()
-        return largest.community if largest else None
+def _largest(sizes: DataFrame) -> tuple[str | None, int]:
+    return sizes.orderBy(F.desc("posts"), "community").first() or (None, 1)
 
 
 def _mentions(posts: DataFrame, key: str) -> DataFrame:

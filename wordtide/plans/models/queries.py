@@ -52,10 +52,21 @@ def post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the hundred most frequent keywords, the ten words used most like it."""
-    vectors = word_vectors.learn_vectors(_keyword_lists(spark, data_dir))
-    saved = ParquetTable(spark, scratch_folder(spark, "word-vectors"))
+    return _related_words(_keyword_lists(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the two hundred most frequent keywords of the variant posts, the three words used most like it."""
+    tables = Tables(spark, data_dir)
+    posts = materialize(keyword_lists(tables.read("variant_posts", spread=True), tables.stop_words()))
+    return _related_words(posts, keywords=200, k=3)
+
+
+def _related_words(posts: DataFrame, **sizes: int) -> DataFrame:
+    vectors = word_vectors.learn_vectors(posts)
+    saved = ParquetTable(posts.sparkSession, scratch_folder(posts.sparkSession, "word-vectors"))
     saved.append(vectors)
-    return word_vectors.related_words(saved.read(vectors.schema))
+    return word_vectors.related_words(saved.read(vectors.schema), **sizes)
 
 
 def _keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,78 @@
-"""Topics learned by latent Dirichlet allocation."""
+"""Topics over all keywords, learned by variational latent Dirichlet allocation (Blei, Ng and Jordan, 2003)."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.storage import small_frame
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import top_per_group
+from wordtide.operators.word_matrix import Block, list_column, sum_arrays, word_matrix
 
-# A word in more than this share of the posts would lead every topic and tell none apart.
-_MAX_POST_SHARE = 0.05
+# A word in this share of the posts counts half. Unweighted, common words would lead every topic.
+_COMMON_SHARE = 0.03
+# The Dirichlet prior of a word in a topic, and of a topic in a post.
+_PRIOR = 0.05
 
-# Every step learns from all posts, so the early steps need not be held back as those on small samples do.
-_PASSES = 6
-_LEARNING_OFFSET = 0.01
+_PASSES = 8
+_STEPS_PER_POST = 12
 
-_DESCRIPTION = "topic int, rank int, word string, probability double"
 
-
-def learn_topics(
-    posts: DataFrame, folder: str, topics: int = 20, words_per_topic: int = 10, vocabulary: int = 1 << 14
-) -> DataFrame:
+def learn_topics(posts: DataFrame, folder: str, topics: int = 20, words_per_topic: int = 10) -> DataFrame:
     """Learn topics from the posts' ``keywords``, and return each topic's likeliest words.
 
-    The model is saved in ``<folder>/model``, and every post's ``topic_shares`` in ``<folder>/shares``. Topics are
-    distributions over the ``vocabulary`` most frequent words, which fixes the size of the model. ``posts`` is read
-    several times.
+    ``<folder>/model`` gets every keyword with its ``probabilities`` in each topic, and ``<folder>/shares`` every
+    post's ``topic_shares``, which are 0 without keywords. ``posts`` is read several times.
     """
-    spark = posts.sparkSession
-    if posts.where(F.size("keywords") > 0).isEmpty():
-        return small_frame(spark, _DESCRIPTION, [])
-
     # Counting a word once per post keeps a body that repeats one word from becoming a topic.
-    counter = CountVectorizer(inputCol="keywords", outputCol="features", vocabSize=vocabulary, binary=True)
-    counting = counter.fit(posts, {counter.maxDF: max(1.0, _MAX_POST_SHARE * posts.count())})
-    words = counting.vocabulary
-    if len(words) < words_per_topic:
-        counting = counter.fit(posts)
-        words = counting.vocabulary
-
-    learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=_LEARNING_OFFSET, seed=1)
-    lda = learner.fit(counting.transform(posts))
-    model = PipelineModel([counting, lda])
-    model.save(f"{folder}/model")
-    shares = vector_to_array(F.col("topicDistribution")).alias("topic_shares")
-    model.transform(posts).select("post_id", shares).write.parquet(f"{folder}/shares")
-
-    described = [
-        (topic, rank, words[index], probability)
-        for topic, indices, probabilities in lda.describeTopics(words_per_topic).collect()
-        for rank, (index, probability) in enumerate(zip(indices, probabilities, strict=True), start=1)
-    ]
-    return small_frame(spark, _DESCRIPTION, described)
+    mentions = posts.select("post_id", F.explode(F.array_distinct("keywords")).alias("word"))
+    commonness = F.count("*") / max(_COMMON_SHARE * posts.count(), words_per_topic)
+    words = Lookup(mentions.groupBy("word").agg((1 / (1 + F.pow(commonness, 2))).alias("value")))
+    noise = (1 + F.xxhash64("word", F.lit(topic)) / 2.0**65 for topic in range(topics))
+    counts = words.table.select("word", F.array(*noise).alias("weights"))
+
+    with word_matrix(words.join(mentions, ["word"]), topics) as matrix:
+        for _ in range(_PASSES if words.row_count else 0):
+            counts = matrix.total(counts, _Inference(counts, topics, words.row_count).expected_counts)
+        inference = _Inference(counts, topics, words.row_count)
+        shares = matrix.apply(counts, inference.shares, "post_id bigint, topic_shares array<double>")
+        or_zeros = F.coalesce("topic_shares", F.lit([0.0] * topics)).alias("topic_shares")
+        posts.join(shares, "post_id", "left").select("post_id", or_zeros).write.parquet(f"{folder}/shares")
+
+    normalized = F.zip_with("weights", F.lit(inference.totals.tolist()), lambda count, total: (count + _PRIOR) / total)
+    model = counts.select("word", normalized.alias("probabilities"))
+    model.write.parquet(f"{folder}/model")
+    entries = model.select("word", F.posexplode("probabilities").alias("topic", "probability"))
+    leading = top_per_group(entries, ["topic"], [F.desc("probability"), "word"], words_per_topic)
+    return leading.select("topic", "rank", "word", "probability")
+
+
+class _Inference:
+    """Infers the topics of a block's posts, given the expected count of each word in each topic."""
+
+    def __init__(self, counts: DataFrame, topics: int, vocabulary: int):
+        sums = counts.agg(sum_arrays(F.col("weights"), topics)).first()[0]
+        self.totals = np.nan_to_num(np.array(sums, float)) + _PRIOR * vocabulary
+
+    def expected_counts(self, block: Block) -> tuple[pa.Array, np.ndarray]:
+        return block.words, block.by_word(self._assignments(block))
+
+    def shares(self, block: Block) -> pa.Table:
+        counts = block.by_post(self._assignments(block)).astype(float) + _PRIOR
+        return pa.table({"post_id": block.posts, "topic_shares": list_column(counts / counts.sum(axis=1)[:, None])})
+
+    def _assignments(self, block: Block) -> np.ndarray:
+        """How each entry's value divides among the topics."""
+        affinity = (_exp_digamma(block.weights + _PRIOR) / _exp_digamma(self.totals)).astype(np.float32)[block.column]
+        preference = np.ones((len(block.posts), len(self.totals)), np.float32)
+        for _ in range(_STEPS_PER_POST):
+            assignments = affinity * preference[block.row]
+            assignments *= (block.value / np.einsum("ij->i", assignments)).astype(np.float32)[:, None]
+            preference = _exp_digamma(block.by_post(assignments) + _PRIOR)
+        return assignments
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """Two steps of the digamma function's recurrence, and then the start of its asymptotic series."""
+    shifted = values + 1.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / values - 1 / (values + 1))

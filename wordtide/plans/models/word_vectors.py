@@ -1,86 +1,74 @@
 """Word vectors from co-occurrence counts, and the nearest words under them.
 
-A word is described by its positive pointwise mutual information with the most frequent words around it, and
-these profiles are reduced by a singular value decomposition (Levy, Goldberg and Dagan, 2015). Unlike training
-word2vec this is one pass of counting, needs no shared model, and gives the same vectors on any number of tasks.
-
-The functions run in tasks are closures, which travel by value: executors need not have this package installed.
+Every word is described by its positive pointwise mutual information with every word around it (Levy, Goldberg and
+Dagan, 2015). A signed hash then projects these profiles to a fixed width, which keeps their cosines in expectation.
+Unlike training word2vec this is only counting, so it needs no shared model and limits neither words nor contexts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import Lookup, lookup_join
-from wordtide.operators.ranking import by_count, top, top_per_group
-from wordtide.storage import materialize
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import by_count, top_per_group
+from wordtide.storage import stored
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
 
-_VECTORS = "word string, count bigint, vector array<double>"
 _RELATED = "word string, related_word string, similarity double, related_count bigint"
 
 
-def learn_vectors(
-    posts: DataFrame, dimensions: int = 64, window: int = 4, contexts: int = 1024, min_count: int = 5
-) -> DataFrame:
-    """Each ``word`` with its ``count`` and a ``vector`` of length one, from the posts' ``keywords`` (read twice).
+def learn_vectors(posts: DataFrame, width: int = 4096, window: int = 4) -> DataFrame:
+    """Each ``word`` of the posts' ``keywords`` (read twice), with its ``count`` and its vector of length one.
 
-    Only a matrix of ``contexts`` by ``contexts`` sums is brought together; the vocabulary may have any size.
+    A vector is sparse: ``slots`` below ``width`` and their ``values``. It is empty if no other word goes with it.
     """
-    counts = posts.select(F.explode("keywords").alias("word")).groupBy("word").count()
-    vocabulary = Lookup(counts.where(F.col("count") >= min_count))
-    context_words = top(vocabulary.table, by_count(), contexts).select(
-        F.col("word").alias("nearby"), (F.col("rank") - 1).alias("context")
+    pairs = stored(_nearby_words(posts, window).groupBy("word", "nearby").agg(F.count("*").alias("meetings")))
+    margins = Lookup(pairs.groupBy("word").agg(F.sum("meetings").alias("of_word")))
+    smoothed_total = margins.table.agg(F.sum(F.pow("of_word", _CONTEXT_SMOOTHING))).scalar()
+    with_margins = margins.join(margins.join(pairs, ["word"]), ["nearby"], word="nearby", of_word="of_nearby")
+
+    expected = F.col("of_word") * F.pow("of_nearby", _CONTEXT_SMOOTHING) / smoothed_total
+    # An association that was seen more often is more certain.
+    strength = F.ln(F.col("meetings") / expected) * F.sqrt("meetings")
+    slot, sign = F.pmod(F.hash("nearby"), F.lit(width)).alias("slot"), F.signum(F.xxhash64("nearby"))
+    projected = with_margins.where(strength > 0).groupBy("word", slot).agg(F.sum(sign * strength).alias("value"))
+    profiles = projected.where("value != 0").groupBy("word").agg(
+        F.collect_list(F.struct("slot", "value")).alias("parts"), F.sqrt(F.sum(F.pow("value", 2))).alias("length")
     )
-    pairs = lookup_join(_nearby_words(posts, window), context_words, ["nearby"])
-    profiles = materialize(
-        vocabulary.join(pairs, ["word"])
-        .groupBy("word", "count", "context")
-        .agg(F.count("*").alias("meetings"))
-        .groupBy("word", "count")
-        .agg(F.collect_list(F.struct("context", "meetings")).alias("met"))
-        .select("word", "count", "met.context", "met.meetings")
-    )
-
-    context_totals = np.zeros(contexts)
-    met = profiles.select(F.inline(F.arrays_zip("context", "meetings")))
-    for context, total in met.groupBy("context").sum("meetings").collect():
-        context_totals[context] = total
-    to_matrix = _association_matrix(context_totals)
-    basis = _principal_axes(profiles, to_matrix, contexts)[:, :dimensions]
 
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = to_matrix(batch) @ basis
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-            yield batch[["word", "count"]].assign(vector=list(vectors))
-
-    return profiles.mapInPandas(project, _VECTORS)
+    counts = posts.select(F.explode("keywords").alias("word")).groupBy("word").count()
+    parts = F.coalesce("parts", F.array())
+    values = F.transform(parts["value"], lambda value: value / F.col("length")).alias("values")
+    return counts.join(profiles, "word", "left").select("word", "count", parts["slot"].alias("slots"), values)
 
 
 def related_words(vectors: DataFrame, keywords: int = 100, k: int = 10) -> DataFrame:
     """For each of the most frequent ``keywords``, the ``k`` nearest of all other words by exact cosine."""
+    vectors = vectors.where(F.size("slots") > 0)
     asked = vectors.orderBy(*by_count()).take(keywords)
-    names, targets = np.array([row.word for row in asked], dtype=object), np.array([row.vector for row in asked])
+    names = np.array([row.word for row in asked], dtype=object)
+    # The last row stands for the slots that no asked word uses.
+    targets = np.zeros((max((max(row.slots) for row in asked), default=0) + 2, len(asked)))
+    for number, row in enumerate(asked):
+        targets[row.slots, number] = row["values"]
 
     def best_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("word")
-            similarities = (targets @ np.stack(batch["vector"].to_numpy()).T).round(9)
+            sparse = zip(batch["slots"], batch["values"], strict=True)
+            similarities = np.column_stack([values @ targets.take(slots, 0, mode="clip") for slots, values in sparse])
             # One more than k, since a word finds itself. The stable sort leaves ties in word order.
-            best = np.argsort(-similarities, axis=1, kind="stable")[:, : k + 1]
+            best = np.argsort(-similarities.round(9), axis=1, kind="stable")[:, : k + 1]
             yield pd.DataFrame(
                 {
                     "word": names.repeat(best.shape[1]),
                     "related_word": batch["word"].to_numpy()[best.ravel()],
-                    "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
+                    "similarity": np.take_along_axis(similarities, best, axis=1).round(9).ravel(),
                     "related_count": batch["count"].to_numpy()[best.ravel()],
                 }
             )
@@ -99,33 +87,3 @@ def _nearby_words(posts: DataFrame, window: int) -> DataFrame:
         .select("word", F.explode(around).alias("nearby"))
         .where(F.col("word") != F.col("nearby"))
     )
-
-
-def _association_matrix(context_totals: np.ndarray) -> Callable[[pd.DataFrame], np.ndarray]:
-    """A function from profiles to their rows of positive mutual information, scaled to length one."""
-    smoothed = context_totals.clip(min=1) ** _CONTEXT_SMOOTHING
-    expected = smoothed / smoothed.sum()
-
-    def to_matrix(profiles: pd.DataFrame) -> np.ndarray:
-        shares = np.zeros((len(profiles), len(expected)))
-        for row, contexts, meetings in zip(shares, profiles["context"], profiles["meetings"], strict=True):
-            row[contexts] = meetings / meetings.sum()
-        matrix = np.log((shares / expected).clip(min=1))
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
-
-    return to_matrix
-
-
-def _principal_axes(profiles: DataFrame, to_matrix: Callable[[pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
-    """The right singular vectors of the association matrix, strongest first, from its Gram matrix."""
-
-    def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = sum((matrix.T @ matrix for matrix in map(to_matrix, batches)), np.zeros((size, size)))
-        yield pd.DataFrame({"row": range(size), "sums": list(gram)})
-
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-    rows = profiles.mapInPandas(partial_gram, "row int, sums array<double>").groupBy("row").agg(total)
-    gram = np.zeros((size, size))
-    for row, sums in rows.collect():
-        gram[row] = sums
-    return np.linalg.eigh(gram).eigenvectors[:, ::-1]

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from wordtide.operators.keywords import StopWords
 from wordtide.operators.posts import latest_posts
-from wordtide.schema import MESSAGE, POST_FIELDS, POST_TYPES, SUBMISSION, record
+from wordtide.schema import MESSAGE, POST_FIELDS, POST_TYPES, SUBMISSION, TEXT_FIELDS, record
 from wordtide.storage import size_in_bytes
 
 SCHEMAS = {
@@ -17,6 +17,8 @@ SCHEMAS = {
     "raw_posts": record(row_id=LongType(), batch_at=TimestampType(), **dict.fromkeys(POST_FIELDS, StringType())),
     "post_history": record(file_id=LongType(), batch_at=TimestampType(), **POST_TYPES),
     "zone_files": record(file_id=LongType(), file_path=StringType(), modified_at=TimestampType()),
+    "story_posts": record(post_id=LongType(), posted_at=TimestampType(), **dict.fromkeys(TEXT_FIELDS, StringType())),
+    "variant_posts": record(post_id=LongType(), **dict.fromkeys(TEXT_FIELDS, StringType())),
     "communities": record(entry_no=LongType(), community=StringType()),
     "stop_lists": record(list_no=LongType(), entries=StringType()),
 }
