@@ -14,7 +14,7 @@ from wordtide.operators.itemsets import WordSets
 from wordtide.operators.joins import Lookup
 from wordtide.operators.ordered import BLOCK, OrderedGroups, as_of_join, max_of, order_statistics, sum_of
 from wordtide.operators.ranking import rank_all, top_per_group
-from wordtide.operators.similarity import nearest_by_cosine
+from wordtide.operators.similarity import CosineSearch
 from wordtide.streaming.crossposts import find_sources
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -124,8 +124,8 @@ def test_page_rank_with_a_hub(spark, random):
     assert dict(rows(found, "node", "centrality")) == pytest.approx(ranks)
 
 
-@pytest.mark.parametrize("tile_items", [7, 100])
-def test_cosine_neighbours_are_exact_even_with_coarse_summaries(spark, random, tile_items):
+@pytest.mark.parametrize("probes", [1, 64])
+def test_cosine_neighbours_are_exact_even_with_poor_floors(spark, random, probes):
     vectors = {f"v{n:02}": Counter(int(random.paretovariate(0.5)) % 60 for _ in range(15)) for n in range(30)}
     vectors |= {"twin": vectors["v00"], "twin2": vectors["v00"], "alone": Counter([99])}
 
@@ -138,10 +138,20 @@ def test_cosine_neighbours_are_exact_even_with_coarse_summaries(spark, random, t
         best = enumerate(others[:3], start=1)
         expected += [(item, rank, name, pytest.approx(-score)) for rank, (score, name) in best if score]
     entries = [(item, feature, value) for item, vector in vectors.items() for feature, value in vector.items()]
-    found = nearest_by_cosine(frame(spark, "item string, feature int, value int", entries), 3, 4, 5, tile_items)
+    found = CosineSearch(frame(spark, "item string, feature int, value int", entries), 3, probes).nearest()
     assert rows(found, "item", "rank", "neighbour", "similarity") == expected
 
 
+def test_thousands_of_items_that_all_share_features_are_not_all_compared(spark, random):
+    entries = [
+        (item, feature, random.randint(4, 9))
+        for item in range(3000)
+        for feature in [-1, -2, -3, *(20 * (item // 10) + own for own in random.sample(range(20), 14))]
+    ]
+    search = CosineSearch(frame(spark, "item int, feature int, value int", entries), 5)
+    assert 5 * 3000 <= search.candidates().count() < 3000**2 / 100
+
+
 def test_sources_are_found_behind_long_stretches_of_the_own_post_and_community(spark, random):
     sightings = {
         (f"title {title}", float(random.randrange(40)), 10 * title + random.choice([0, 0, 0, 0, 1, 2]), community)

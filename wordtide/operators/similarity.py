@@ -1,124 +1,99 @@
-"""Exact nearest neighbours of sparse, non-negative vectors, by filtering and verifying.
+"""Exact nearest neighbours of sparse, non-negative vectors, by a norm-bounded prefix index.
 
-Joining vectors on their features would form every pair of items once per common feature. Instead each vector
-is reduced to a summary of fixed width: its values for the most widely used features, and the length of its
-part in each hash bucket of the other features. Two summaries give
+Joining whole vectors on their features would form every pair of items once per common feature. Instead:
 
-* a lower bound of the dot product: that of the widely used features alone, and
-* an upper bound: the same plus the products of the bucket lengths, by the Cauchy-Schwarz inequality.
-
-Summaries are compared as matrix products, a tile of items against a tile. Only pairs whose upper bound reaches
-an item's k-th best lower bound leave a task, and only for them are the remaining features joined.
+1. An item's strongest features lead to a few promising partners. Its k-th best similarity with them is its *floor*.
+2. Its *tail* is as many of its most widely used features as stay shorter than the floor together. By the
+   Cauchy-Schwarz inequality, whatever reaches the floor shares one of its other features, its *prefix*.
+3. Only prefixes are joined. A pair whose bound still reaches the floor is completed over the tail.
 """
 
-from collections.abc import Callable
-from math import ceil
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import Lookup
-from wordtide.operators.ranking import top, top_per_group
+from wordtide.operators.joins import Lookup, lookup_join
+from wordtide.operators.ranking import top_per_group
 from wordtide.storage import materialize
 
 # Similarities that agree in this many decimals are tied.
 _DECIMALS = 9
+# Features are ordered by their number of holders, in this many levels per doubling.
+_LEVELS_PER_DOUBLING = 8
 
 
-def nearest_by_cosine(
-    entries: DataFrame, k: int, common_features: int = 2048, buckets: int = 6144, tile_items: int = 512
-) -> DataFrame:
-    """Each ``item``'s ``k`` most similar items that share a feature with it: ``neighbour``, ``similarity``, ``rank``.
+class CosineSearch:
+    """``entries`` has one row per ``item`` and ``feature``, with a positive ``value``.
 
-    ``entries`` has one row per ``item`` (a string) and ``feature``, with a positive ``value``. The last three
-    arguments affect only the cost.
+    ``probes``, the number of an item's features that look for its floor, affects only the cost.
     """
-    entries = materialize(entries.withColumn("value", F.col("value").cast("double")))
-    tiles = max(1, ceil(entries.agg(F.approx_count_distinct("item")).first()[0] / tile_items))
-    common = top(entries.groupBy("feature").count(), [F.desc("count"), "feature"], common_features)
-    slots = Lookup(common.select("feature", (F.col("rank") - 1).alias("slot")))
-    slotted = slots.join(entries, ["feature"], "left")
-
-    summaries = _summaries(slotted, common_features, buckets)
-    candidates = Lookup(_candidates(summaries, tiles, k, common_features, buckets))
-
-    rest = slotted.where(F.col("slot").isNull()).select("item", "feature", "value")
-    rest_of_neighbour = rest.toDF("neighbour", "feature", "other")
-    products = candidates.join(rest, ["item"]).join(rest_of_neighbour, ["neighbour", "feature"])
-    parts = products.select("item", "neighbour", (F.col("value") * F.col("other") / F.col("norms")).alias("lower"))
-    exact = (
-        parts.unionByName(candidates.table.select(parts.columns))
-        .groupBy("item", "neighbour")
-        .agg(F.sum("lower").alias("similarity"))
-        .where(F.col("similarity") > 0)
-    )
-    return top_per_group(exact, ["item"], [F.round("similarity", _DECIMALS).desc(), "neighbour"], k)
-
-
-def _summaries(slotted: DataFrame, common_features: int, buckets: int) -> DataFrame:
-    slot = F.coalesce("slot", common_features + F.pmod(F.hash("feature"), F.lit(buckets)))
-    return (
-        slotted.groupBy("item", slot.alias("slot"))
-        .agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("slot", "length")).alias("parts"))
-        .select("item", F.col("parts.slot").alias("slots"), F.col("parts.length").alias("lengths"))
-    )
-
-
-def _candidates(summaries: DataFrame, tiles: int, k: int, common_features: int, buckets: int) -> DataFrame:
-    """The pairs that may be among an item's best ``k``, with their bounds and the product of their norms."""
-    own, other = F.pmod(F.hash("item"), F.lit(tiles)), F.col("other_tile")
-    roles = F.array(
-        F.struct(own.alias("asking_tile"), other.alias("offered_tile"), F.lit(True).alias("asks")),
-        F.struct(other.alias("asking_tile"), own.alias("offered_tile"), F.lit(False).alias("asks")),
-    )
-    slack = 2 * 10.0**-_DECIMALS
-    candidates = (
-        summaries.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .select(*summaries.columns, F.inline(roles))
-        .groupBy("asking_tile", "offered_tile")
-        .applyInPandas(
-            _tile_filter(k, common_features, common_features + buckets, slack),
-            "item string, neighbour string, lower double, upper double, norms double",
+
+    def __init__(self, entries: DataFrame, k: int, probes: int = 64):
+        entries = materialize(entries)
+        norms = entries.groupBy("item").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("norm"))
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count")).alias("level")
+        levels = entries.groupBy("feature").count().where("count > 1").select("feature", level)
+        weighted = lookup_join(entries, norms, ["item"]).select("item", "feature", F.expr("value / norm AS weight"))
+        self._k, self._probes = k, probes
+        self._entries = materialize(lookup_join(weighted, levels, ["feature"]))
+        self._index = Lookup(_as_neighbours(self._entries))
+
+    def nearest(self) -> DataFrame:
+        """Each item's ``k`` most similar items that share a feature with it: ``neighbour``, ``similarity``, ``rank``."""
+        return self._best(self._completed(self.candidates()))
+
+    def candidates(self) -> DataFrame:
+        """The pairs that may be among an item's best, with their ``product`` over the levels up to ``cut``."""
+        profiles = Lookup(self._profiles())
+        reaching = F.filter("tails", lambda tail: tail["length"] >= F.col("floor"))
+        bounds = profiles.table.join(self._floors(), "item", "left").fillna(0.0, "floor")
+        bounds = Lookup(bounds.withColumn("cut", F.array_max(reaching["level"])))
+
+        prefixes = bounds.join(self._entries, ["item"]).where(F.col("level") <= F.col("cut"))
+        pairs = bounds.join(_products(self._index.join(prefixes, ["feature"])), ["item"])
+        own_tail, other_tail = (
+            F.zeroifnull(F.array_max(F.filter(tails, lambda tail: tail["level"] > F.col("cut"))["length"]))
+            for tails in ("tails", "other_tails")
         )
-    )
-    if tiles == 1:
-        return candidates
-    candidates = materialize(candidates)
-    kth_best = top_per_group(candidates, ["item"], [F.desc("lower")], k).where(F.col("rank") == k)
-    floors = kth_best.select("item", F.col("lower").alias("floor"))
-    return candidates.join(floors, "item", "left").where(F.col("upper") >= F.zeroifnull("floor") - slack).drop("floor")
-
-
-def _tile_filter(k: int, common: int, width: int, slack: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A closure travels to the executors by value, so they need not have this package installed."""
-
-    def unit_rows(summaries: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        matrix = np.zeros((len(summaries), width))
-        for row, slots, lengths in zip(matrix, summaries["slots"], summaries["lengths"], strict=True):
-            row[slots] = lengths
-        norms = np.linalg.norm(matrix, axis=1)
-        return summaries["item"].to_numpy(), matrix / norms[:, None], norms
-
-    def filter_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        items, asking, item_norms = unit_rows(tile[tile["asks"]])
-        neighbours, offered, neighbour_norms = unit_rows(tile[~tile["asks"]])
-        is_other = items[:, None] != neighbours[None, :]
-        lower = asking[:, :common] @ offered[:, :common].T * is_other
-        upper = lower + asking[:, common:] @ offered[:, common:].T * is_other
-        floor = np.partition(lower, -k, axis=1)[:, [-k]] if len(neighbours) >= k else 0
-        i, j = np.nonzero((upper > 0) & (upper >= floor - slack))
-        return pd.DataFrame(
-            {
-                "item": items[i],
-                "neighbour": neighbours[j],
-                "lower": lower[i, j],
-                "upper": upper[i, j],
-                "norms": item_norms[i] * neighbour_norms[j],
-            }
+        pairs = profiles.join(pairs, ["neighbour"], item="neighbour", tails="other_tails")
+        reachable = pairs.where(F.col("product") + own_tail * other_tail >= F.col("floor"))
+        return reachable.select("item", "neighbour", "product", "cut")
+
+    def _profiles(self) -> DataFrame:
+        """For each item and each of its levels, the ``length`` of its part at that level and above."""
+        from_the_top = Window.partitionBy("item").orderBy(F.desc("level"))
+        return (
+            self._entries.groupBy("item", "level")
+            .agg(F.sum(F.pow("weight", 2)).alias("mass"))
+            .withColumn("length", F.sqrt(F.sum("mass").over(from_the_top)))
+            .groupBy("item")
+            .agg(F.collect_list(F.struct("level", "length")).alias("tails"))
         )
 
-    return filter_tile
+    def _floors(self) -> DataFrame:
+        strongest = top_per_group(self._entries, ["item"], [F.desc("weight"), "feature"], self._probes)
+        champions = top_per_group(self._entries, ["feature"], [F.desc("weight"), "item"], 4 * self._k)
+        met = _products(lookup_join(strongest, _as_neighbours(champions), ["feature"]))
+        promising = top_per_group(met, ["item"], [F.desc("product"), "neighbour"], 2 * self._k)
+        exact = self._completed(promising.selectExpr("item", "neighbour", "0D AS product", "0L AS cut"))
+        floor = (F.col("similarity") - 2 * 10.0**-_DECIMALS).alias("floor")
+        return self._best(exact).where(F.col("rank") == self._k).select("item", floor)
+
+    def _completed(self, pairs: DataFrame) -> DataFrame:
+        """Add to each pair's product the levels above its cut."""
+        pairs = Lookup(pairs)
+        tails = pairs.join(self._entries, ["item"]).where(F.col("level") > F.col("cut"))
+        rest = _products(self._index.join(tails, ["neighbour", "feature"]))
+        parts = rest.unionByName(pairs.table.drop("cut"))
+        return parts.groupBy("item", "neighbour").agg(F.sum("product").alias("similarity"))
+
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["item"], [F.round("similarity", _DECIMALS).desc(), "neighbour"], self._k)
+
+
+def _as_neighbours(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("item").alias("neighbour"), "feature", F.col("weight").alias("other_weight"))
+
+
+def _products(matches: DataFrame) -> DataFrame:
+    product = F.sum(F.col("weight") * F.col("other_weight")).alias("product")
+    return matches.where(F.col("item") != F.col("neighbour")).groupBy("item", "neighbour").agg(product)

@@ -7,7 +7,7 @@ from wordtide.operators.feeds import listed_names
 from wordtide.operators.joins import lookup_join
 from wordtide.operators.keywords import StopWords, count_keywords, count_keywords_and_posts, distinct_words
 from wordtide.operators.ranking import by_count, top, top_per_group
-from wordtide.operators.similarity import nearest_by_cosine
+from wordtide.operators.similarity import CosineSearch
 from wordtide.schema import TEXT_FIELDS
 from wordtide.storage import materialize
 
@@ -44,7 +44,7 @@ def stop_word_candidates(posts: DataFrame, stop_words: StopWords, k: int = 100)
 def similar_communities(posts: DataFrame, stop_words: StopWords, communities: DataFrame, k: int = 5) -> DataFrame:
     """Each community's ``k`` nearest others by the exact cosine of keyword counts, and whether they are listed."""
     counts = count_keywords(posts, stop_words, "community").toDF("item", "feature", "value")
-    nearest = nearest_by_cosine(counts, k).withColumnRenamed("item", "community")
+    nearest = CosineSearch(counts, k).nearest().withColumnRenamed("item", "community")
     listed = listed_names(communities).select(F.col("community").alias("neighbour"), "listings")
     return nearest.join(listed, "neighbour", "left").select(
         "community", "rank", "neighbour", "similarity", F.col("listings").isNotNull().alias("neighbour_listed")
