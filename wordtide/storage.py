@@ -1,10 +1,13 @@
 """Paths on any Hadoop file system, and working space in the cluster's shared checkpoint folder."""
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that ``stored`` has made within the innermost ``temporary_tables`` block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -52,6 +58,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def literal_path(uri: str) -> str:
+    """The path by which a reader finds exactly the file that a scan has named by this URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -65,6 +76,23 @@ def write_json(spark: SparkSession, path: str, value: object) -> None:
         stream.write(bytearray(json.dumps(value), "utf-8"))
 
 
+def read_json(spark: SparkSession, path: str) -> object:
+    """Read what ``write_json`` wrote."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to within the block. It then becomes the new ``path``, all at once."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    file_system, target = _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
+        raise FileExistsError(f"could not create {path}")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -106,10 +134,33 @@ def stored(rows: DataFrame) -> DataFrame:
     known size by which Spark plans their joins. The shuffle files that led to them are released at once.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    folder = scratch_folder(spark, "table")
+    _temporary_folders.get([]).append(folder)
     with configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are ``stored`` within the block at its end."""
+    token = _temporary_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            file_system, hadoop_path = _resolve(spark, folder)
+            file_system.delete(hadoop_path, True)
+
+
+def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the space of the tables that it stored on the way."""
+    with temporary_tables(spark):
+        result = stored(compute())
+        folder = _temporary_folders.get().pop()
+    _temporary_folders.get([]).append(folder)
+    return result
 
 
 @contextmanager
