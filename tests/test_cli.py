@@ -10,6 +10,8 @@ from wordtide.cli import EXIT_NO_INPUT, main
 @pytest.fixture
 def run(spark, tmp_path):
     fetch = dict(post_id=1, community="news", fetched_at=at(), title="The tide, the TIDE!", selftext="rises")
+    # Every job has to take the package's own spelling of NaN.
+    fetch["upvote_ratio"] = float("nan")
     write_tables(tmp_path / "data", submissions=[fetch], communities=[dict(entry_no=1, community="News")])
     return lambda line: main([part.replace("~", str(tmp_path)) for part in line.split()])
 
@@ -17,18 +19,20 @@ def run(spark, tmp_path):
 def test_stage_by_stage(spark, tmp_path, run):
     assert run("report --history ~/history --output ~/report") == EXIT_NO_INPUT
     for line in [
-        "publish --data ~/data --topic ~/topic",
+        "publish --data ~/data --topic ~/topic --skipped ~/skipped",
         "land --topic ~/topic --folder ~/zones",
         "convert --raw ~/zones/raw --history ~/history --rejects ~/rejects --run-at 2025-03-01T10:00",
         "report --history ~/history --output ~/report",
         "crawl --raw ~/zones/raw --table landed --output ~/crawled",
         "backfill --history ~/history --output ~/daily --stop-words tide --first-day 2025-03-01",
+        "withdraw --history ~/history --output ~/cleaned --bodies rises",
         "compact --history ~/history --output ~/compacted",
     ]:
         assert run(line) == 0
     assert text_of(tmp_path / "report") == "tide,2\nrises,1\n"
     assert rows(spark.table("landed"), "title") == [("The tide the TIDE",)]
     assert rows(spark.read.parquet(str(tmp_path / "daily")), "word", "count") == [("rises", 1), ("the", 2)]
+    assert spark.read.parquet(str(tmp_path / "cleaned")).isEmpty()
     assert len(data_files(tmp_path / "compacted/batch_day=2025-03-01")) == 1
 
 

@@ -3,12 +3,16 @@
 import json
 import math
 
-from tests.helpers import at, frame, rows, table, text_of
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.helpers import at, frame, rows, table
 from wordtide.operators import feeds
 from wordtide.plans.ingest.polls import newest_per_poll
 from wordtide.plans.ingest.publishing import publish_newest
 from wordtide.schema import MESSAGE, POST_FIELDS
-from wordtide.sources.transport import FolderTransport, KafkaTransport, messages_from_kafka
+from wordtide.sources.history import ParquetTable
+from wordtide.sources.transport import FolderTransport, KafkaTransport, messages_from_kafka, records_for_kafka
 
 POSTS = [(1, "a", 10.0), (2, "a", 20.0), (3, "A", 20.0), (4, "b", 5.0), (5, "b", math.nan), (6, "b", None)]
 FETCHES = [
@@ -41,16 +45,39 @@ def test_feeds_are_united_by_column_name_with_their_copies(spark):
     assert rows(feeds.union_feeds(first, second, first)) == [(1, "x")] * 3
 
 
-def test_publishing_sends_a_delivery_once_and_reports_missing_feeds(spark, tmp_path, caplog):
+def test_publishing_sends_a_delivery_once_and_reports_all_missing_feeds(spark, tmp_path, caplog):
+    topic, skipped = FolderTransport(str(tmp_path / "topic")), ParquetTable(spark, str(tmp_path / "skipped"))
+    missing = [f"gone{number:03}" for number in range(250)]
     for _ in range(2):
-        skipped = publish_newest(
-            table(spark, "submissions", FETCHES), listed(spark, "a", "zzz"), FolderTransport(str(tmp_path)), "run", 1
-        )
-    (sent,) = map(json.loads, text_of(tmp_path).splitlines())
+        publish_newest(table(spark, "submissions", FETCHES), listed(spark, "a", *missing), topic, "run", skipped, 1)
+    (sent,) = (json.loads(payload) for (payload,) in rows(topic.read(spark), "payload"))
     assert tuple(sent) == POST_FIELDS
     assert (sent["title"], sent["score"]) == ("post 2", None)
-    assert rows(skipped) == [("zzz", 1, 1)]
-    assert "zzz" in caplog.text
+    assert rows(spark.read.parquet(skipped.folder).distinct(), "community") == [(name,) for name in missing]
+    assert "Skipped 250" in caplog.text
+
+
+def test_offsets_have_no_gaps_even_after_a_failed_delivery(spark, tmp_path, monkeypatch):
+    def send(delivery: str, *messages: tuple) -> None:
+        topic.publish(frame(spark, "partition_no int, place int, payload string", messages), delivery, ["place"])
+
+    topic = FolderTransport(str(tmp_path))
+    send("first", (0, 2, ""), (0, 1, None), (3, 1, "two\r\nlines"))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(DataFrameWriter, "json")
+        send("retried", (0, 1, "late"))
+    send("second", (0, 1, "early"))
+    send("retried", (0, 1, "late"))
+    assert rows(topic.read(spark), "partition_no", "offset_no", "message_id", "payload") == [
+        *((0, offset, offset, payload) for offset, payload in enumerate([None, "", "early", "late"])),
+        (3, 0, 3 << 48, "two\r\nlines"),
+    ]
+
+
+def test_kafka_records_keep_their_partition_and_order(spark):
+    messages = frame(spark, "partition_no bigint, place int, payload string", [(1, 2, "b"), (1, 1, "a")])
+    assert list(map(tuple, records_for_kafka(messages, ["place"]).collect())) == [("a", 1), ("b", 1)]
+    assert records_for_kafka(messages.select("payload")).columns == ["value"]
 
 
 def test_kafka_settings():

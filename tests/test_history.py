@@ -13,13 +13,16 @@ from wordtide.operators.posts import latest_posts
 from wordtide.plans.history.compaction import compact, compaction_summary
 from wordtide.plans.history.current_state import CurrentPosts, KeywordTotals
 from wordtide.plans.history.loading import HistoryByBatch, HistoryByCreationDay, batch_totals
+from wordtide.plans.history.withdrawals import without_withdrawn
 from wordtide.plans.quality.validation import validate
 from wordtide.plans.trends.backfill import DailyKeywords
 from wordtide.plans.trends.charts import write_trend_report
 from wordtide.plans.trends.search import KeywordIndex
+from wordtide.sources import versioned
 from wordtide.sources.history import ParquetTable
+from wordtide.sources.journal import Journal
 from wordtide.sources.versioned import VersionedTable
-from wordtide.storage import configured
+from wordtide.storage import configured, glob
 
 NO_STOP_WORDS = StopWords()
 
@@ -134,15 +137,57 @@ def test_versions_are_written_once_and_compaction_changes_no_read(spark, tmp_pat
     stored.compact()
     stored.write(frame(spark, stored.columns, [("b", 3)]), 2)
     stored.write(frame(spark, stored.columns, [("b", 99)]), 3)
-    (tmp_path / "changes-3/_SUCCESS").unlink()
+    (tmp_path / "changes/0/3/_SUCCESS").unlink()
 
     assert rows(stored.read_with_version()) == [("a", 2, 1), ("b", 3, 2)]
     assert rows(stored.read(before=1)) == [("a", 1), ("b", 1)]
     assert rows(stored.read(among=frame(spark, "k string", [("b",)]))) == [("b", 3)]
-    assert stored.superseded_folders() == [f"{tmp_path}/changes-0", f"{tmp_path}/changes-1"]
+    assert stored.superseded_folders() == [f"{tmp_path}/changes/0/0", f"{tmp_path}/changes/0/1"]
     assert not any(folder in path for folder in stored.superseded_folders() for path in stored.read().inputFiles())
 
 
+def test_rows_without_a_key_are_folded_once_and_old_versions_are_not_listed(spark, tmp_path, monkeypatch):
+    stored, patterns = VersionedTable(spark, str(tmp_path), "v int"), []
+    for versions in ([0, 1], [300, 600], [601]):
+        for version in versions:
+            stored.write(frame(spark, "v int", [(version,)]), version)
+        stored.compact()
+    monkeypatch.setattr(versioned, "glob", lambda session, pattern: patterns.append(pattern) or glob(session, pattern))
+
+    assert rows(stored.read()) == [(0,), (1,), (300,), (600,), (601,)]
+    assert not any(f"/changes/{shelf}/" in pattern for pattern in patterns for shelf in (0, 1))
+    assert rows(spark.read.parquet(f"{tmp_path}/folds/span-600"), "v") == [(300,), (600,)]
+    assert rows(stored.read(before=600)) == [(0,), (1,), (300,)]
+
+
+def test_the_report_opens_no_file_of_an_older_delivery(spark, tmp_path):
+    history = ParquetTable(spark, str(tmp_path / "history"))
+    for delivery, hours in enumerate([0, 1, 25, 50, 49, 50, 2]):
+        post = {"batch_at": at(hours=hours), "title": "new" if hours == 50 else "old"}
+        history.append_once(table(spark, "post_history", [post]), delivery)
+        if hours != 50:
+            for path in data_files(f"{history.folder}/delivery={delivery}"):
+                path.write_bytes(b"corrupted for this test")
+    assert write_trend_report(spark, history.folder, StopWords(), str(tmp_path / "report"))
+    assert text_of(tmp_path / "report") == "new,2\n"
+
+
+def test_a_journal_finds_its_last_entry(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.last() is None
+    for number in range(18):
+        journal.append(number=number)
+        assert (len(journal), journal.last()) == (number + 1, {"number": number})
+
+
+def test_all_copies_of_a_withdrawn_post_are_left_out(spark):
+    nan = float("nan")
+    posts = [("A, b!", nan, "[withdrawn]"), ("A b", nan, "x"), ("a b", nan, "kept"), (None, None, "withdrawn")]
+    posts += [("?", None, "x"), ("", 1.0, "kept"), ("", 1.0, "kept")]
+    history = frame(spark, "title string, created_utc double, text_content string", posts)
+    assert rows(without_withdrawn(history), "text_content") == [("kept",)] * 3
+
+
 def test_versions_count_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "v int")
     with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):

@@ -8,13 +8,13 @@ from random import Random
 import pytest
 
 from tests.awkward import csv_record
-from tests.helpers import at, data_files, frame, rows, table, text_of
+from tests.helpers import at, data_files, frame, plan_of, rows, table, text_of
 from wordtide.plans.ingest.conversion import convert_raw_zone
-from wordtide.plans.ingest.crawler import crawl, crawl_daily
+from wordtide.plans.ingest.crawler import Crawler, RawZone
 from wordtide.schema import POST_FIELDS
 from wordtide.sources.catalog import CrawledTable
 from wordtide.sources.history import ParquetTable
-from wordtide.sources.raw_files import read_records
+from wordtide.sources.raw_files import read_csv_files, read_records
 from wordtide.sources.snapshot import Snapshot, csv_writer, read_csv
 from wordtide.storage import configured
 
@@ -37,6 +37,14 @@ def records_of(spark, *files: list[str]):
     return frame(spark, "file_id bigint, record_no bigint, record_text string", numbered)
 
 
+def crawl(records, table_name: str, folder: str):
+    return Crawler(records.sparkSession, table_name, folder).crawl(RawZone.of_records(records))
+
+
+def file_times(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def test_the_snapshot_is_plain_csv_under_its_label(spark, tmp_path):
     post = {"title": " a  b ", "score": 3, "created_utc": 1712334626.0, "is_video": False}
     Snapshot(spark, str(tmp_path)).replace(table(spark, "post_history", [post]), "2024-04-05_16-30-26")
@@ -81,7 +89,26 @@ def test_records_with_line_breaks_are_found_when_many_tasks_share_a_file(spark,
 def test_an_unclosed_quote_does_not_swallow_the_records_after_it(spark, tmp_path):
     lines = ["title,score", '"never closed,1', "good,2", '"two', 'lines",3', "also good,4"]
     write_file(tmp_path / "one.csv", "\n".join(lines))
-    assert rows(read_records(spark, str(tmp_path)), "record_no", "record_text") == list(enumerate(lines, start=1))
+    expected = [*enumerate(lines[:3], start=1), (4, '"two\nlines",3'), (6, "also good,4")]
+    assert rows(read_records(spark, str(tmp_path)), "record_no", "record_text") == expected
+
+
+def test_a_stray_quote_invents_no_posts(spark, tmp_path):
+    titles = [f"good {number}\nphantom,90{number}\nend" for number in range(5)]
+    records = ["title,score", '"never closed,1', *(csv_record([title, "1"]) for title in titles)]
+    write_file(tmp_path / "raw/one.csv", "\n".join(records))
+    history, rejects = (ParquetTable(spark, str(tmp_path / name)) for name in ("history", "rejects"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "1"}):
+        convert_raw_zone(str(tmp_path / "raw"), history, rejects, at())
+    assert rows(history.read(), "title") == [(title,) for title in titles]
+    assert rows(spark.read.parquet(rejects.folder), "record_text") == [('"never closed,1',)]
+
+
+def test_files_of_single_line_records_are_not_shuffled(spark, tmp_path):
+    write_file(tmp_path / "one.csv", 'title,score\n"a, ""b""",1\n')
+    cells = read_csv_files(spark, str(tmp_path)).columns(["title"])
+    assert rows(cells) == [('a, "b"',)]
+    assert "Scan text" in plan_of(cells) and "hashpartitioning" not in plan_of(cells)
 
 
 def test_conversion_goes_by_header_names_and_keeps_bad_records_and_earlier_batches(spark, tmp_path):
@@ -114,10 +141,37 @@ def test_a_crawled_table_reads_drifted_files_by_name_and_is_stable(spark, tmp_pa
     assert rows(spark.table("crawled")) == [(1, 'a,\n"b', None), (2, "c", True)]
 
 
+def test_a_crawl_parses_only_new_files_and_rewrites_only_for_a_new_type(spark, tmp_path):
+    crawler, parsed = Crawler(spark, "incremental", str(tmp_path / "crawled")), []
+
+    def crawl_folder() -> list[tuple]:
+        def parse(chosen):
+            parsed.extend(file_id.rpartition("/")[2] for (file_id,) in rows(chosen, "file_id"))
+            return zone.parse(chosen)
+
+        zone = RawZone.in_folder(spark, str(tmp_path / "raw"))
+        parsed.clear()
+        crawler.crawl(RawZone(zone.files, parse))
+        return rows(spark.table("incremental"))
+
+    write_file(tmp_path / "raw/odd [1] 5%/a.csv", "n\n1\n")
+    assert crawl_folder() == [(1,)]
+    before = file_times(tmp_path / "crawled")
+    assert (crawl_folder(), parsed, file_times(tmp_path / "crawled")) == ([(1,)], [], before)
+
+    write_file(tmp_path / "raw/b.csv", "n,text\n2,x\n")
+    assert (crawl_folder(), set(parsed)) == ([(1, None), (2, "x")], {"b.csv"})
+    after = file_times(tmp_path / "crawled")
+    assert all(after[path] == time for path, time in before.items() if path.suffix == ".parquet")
+
+    write_file(tmp_path / "raw/b.csv", "n\n2.25\n")
+    assert crawl_folder() == [(1.0,), (2.25,)]
+
+
 def test_the_table_follows_daily_crawls_and_marks_what_vanished(spark, tmp_path):
     records = records_of(spark, ["kept,retyped,removed", "1,1,x"], ["kept,retyped,added", "2,1.5,true"], ["unlisted"])
     listing = table(spark, "zone_files", [dict(file_id=day, modified_at=at(days=3 * day)) for day in (0, 1)])
-    changes = crawl_daily(records, listing, "evolving", str(tmp_path))
+    changes = Crawler(spark, "evolving", str(tmp_path)).crawl_daily(RawZone.of_records(records), listing)
 
     assert [row[1:] for row in rows(changes) if row[0] == date(2025, 3, 4)] == [
         ("added", "added", None, "boolean"),

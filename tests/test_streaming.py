@@ -2,23 +2,26 @@
 
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import Inbox, at, data_files, frame, message, rows, table, text_of
 from wordtide.functions.clock import HOUR
 from wordtide.operators.keywords import StopWords
+from wordtide.sources.history import ParquetTable
+from wordtide.sources.snapshot import Snapshot
 from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport
-from wordtide.streaming import alerts, arrivals, counts, sql
+from wordtide.streaming import alerts, arrivals, counts, flow, queries, sql
 from wordtide.streaming.consumer import PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
 from wordtide.streaming.flow import run_flow
 from wordtide.streaming.job import StreamJob
-from wordtide.streaming.stories import StoryTracker
+from wordtide.streaming.stories import StoryTracker, posts_of_messages
 
 NO_STOP_WORDS = StopWords()
 
@@ -150,7 +153,7 @@ def test_a_job_whose_progress_is_gone_refuses_to_start(spark, tmp_path, topic, f
 
 
 def test_the_report_shows_the_latest_batch_alone(spark, topic, folder):
-    job = TrendRefresh(spark, folder, NO_STOP_WORDS)
+    job = TrendRefresh(spark, folder, NO_STOP_WORDS, table="refreshed")
     deliveries = [
         (message(1, at(), title="spark rust"), "rust,1\nspark,1\n", 1),
         (message(2, at(minutes=10), title="spark"), "spark,1\n", 1),
@@ -161,6 +164,7 @@ def test_the_report_shows_the_latest_batch_alone(spark, topic, folder):
     for delivered, report, snapshot_rows in deliveries:
         job.drain(topic.deliver([delivered]))
         assert (text_of(job.report.path), job.snapshot.read().count()) == (report, snapshot_rows)
+        assert spark.table("refreshed").count() == snapshot_rows
     assert job.history.read().count() == 4
 
 
@@ -192,6 +196,78 @@ def test_the_whole_flow_can_be_run_again_without_storing_anything_twice(spark, t
         assert spark.read.parquet(f"{folder}/history").count() == stored
 
 
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [(FolderTransport, "publish"), (Snapshot, "deliver"), (ParquetTable, "append_once"), (flow, "run_landing")],
+)
+def test_a_stopped_flow_is_finished_by_a_later_start(spark, tmp_path, folder, monkeypatch, owner, step):
+    def stop_after(*arguments):
+        original(*arguments)
+        raise OSError("made-up failure")
+
+    fetches = [dict(post_id=n, community="a", fetched_at=at(), title="tide", score=n) for n in range(2)]
+    feeds = table(spark, "submissions", fetches), frame(spark, "entry_no bigint, community string", [(1, "a")])
+    inputs, original = (*feeds, NO_STOP_WORDS, FolderTransport(str(tmp_path / "topic")), folder), getattr(owner, step)
+    with monkeypatch.context() as patch, pytest.raises((OSError, StreamingQueryException)):
+        patch.setattr(owner, step, stop_after)
+        run_flow(*inputs, at(), table="flowed")
+    assert text_of(run_flow(*inputs, at(hours=1), table="flowed").path) == "tide,2\n"
+    history = ParquetTable(spark, f"{folder}/history").read().selectExpr("unix_seconds(batch_at)", "score")
+    assert rows(history) == [(at().timestamp(), 0), (at().timestamp(), 1)]
+    assert rows(spark.table("flowed"), "score") == [(0,), (1,)]
+
+
+def test_late_posts_are_found_on_a_folder_transport(spark, tmp_path, folder):
+    transport = FolderTransport(str(tmp_path / "folder-topic"), partitions=1, max_bytes=1)
+    for days in (11, 0):
+        sent = table(spark, "post_messages", [message(0, created_utc=at(days=days).timestamp())])
+        transport.publish(sent.select("payload"), f"day-{days}")
+        job = arrivals.LatePosts(spark, folder).drain(transport.subscribe(spark))
+    assert rows(job.result(), "message_id", "seconds_behind") == [(1, 11 * 24 * HOUR)]
+
+
+@pytest.mark.parametrize("job_type", [Crossposts, StoryTracker])
+def test_a_micro_batch_reads_only_the_days_that_it_touches(spark, tmp_path, folder, job_type):
+    job = Crossposts(spark, folder) if job_type is Crossposts else StoryTracker(spark, folder, NO_STOP_WORDS)
+    inbox = Inbox(spark, tmp_path / "in", "submissions")
+    for day in (0, 5):
+        # The files of earlier days are corrupted on purpose, so reading one would fail.
+        for path in data_files(folder):
+            path.write_bytes(b"corrupted")
+        start = at(days=day).timestamp()
+        posts = [dict(post_id=day + n, community=f"c{n}", title="same title", created_utc=start + n) for n in range(3)]
+        dated = "*", "selftext AS text_content", "to_date(timestamp_seconds(created_utc)) AS day"
+        job.drain(inbox.deliver(posts).selectExpr(*dated))
+    assert len({path.parts[-3] for path in data_files(folder) if "day=2025-03-06" in path.parts}) == 2
+
+
+def test_stories_that_only_bodies_tell_are_found_among_chatter(spark, tmp_path):
+    # A made-up language: three stories of eight words each, and chatter.
+    random = Random(0)
+    chatter = ["".join(random.choices("abcdefgh", k=3)) for _ in range(40)]
+    stories = [[story + ending for ending in "stuvwxyz"] for story in ("flood", "match", "vote")]
+    rambling = ["".join(random.choices("ijklmnop", k=6)) for _ in range(3000)]
+    posts = [
+        dict(
+            title=" ".join(random.sample(chatter, 4)),
+            text_content=" ".join(random.sample(stories[n % 3], 6) + (random.sample(chatter, 2) if n else rambling)),
+            created_utc=at(days=n // 300, minutes=n).timestamp(),
+        )
+        for n in range(600)
+    ]
+    data_dir = write_tables(tmp_path / "data", post_messages=[message(n, **post) for n, post in enumerate(posts)])
+    lives = [("birth", "continues"), ("continued", "open")]
+    assert rows(queries.story_tracking(spark, data_dir), "story_id", "posts", "origin", "fate") == [
+        (f"2025-03-01:{words[0]}", 100, *life) for words in stories for life in lives
+    ]
+
+
+def test_every_story_of_the_sample_has_posts(spark, sample_dir):
+    found = rows(queries.story_timeline(spark, sample_dir), "posts", "origin")
+    assert found[0][0] > 0
+    assert {"birth", "continued"} <= {origin for _, origin in found}
+
+
 def test_stories_are_born_merge_split_and_end_whatever_the_order_of_arrival(spark, topic, folder):
     days = [
         ["quake hits coast", "port closed", "chess final"],
@@ -207,8 +283,9 @@ def test_stories_are_born_merge_split_and_end_whatever_the_order_of_arrival(spar
     ]
     repeated_loner = [dict(title="nobody else", created_utc=at().timestamp())] * 3
     messages = [message(number, **post) for number, post in enumerate(posts + repeated_loner)]
-    StoryTracker(spark, folder, NO_STOP_WORDS).drain(topic.deliver(messages[:9]))
-    job = StoryTracker(spark, folder, NO_STOP_WORDS).drain(topic.deliver(messages[9:]))
+    job = StoryTracker(spark, folder, NO_STOP_WORDS, min_posts=2)
+    forget_last_commit(job.drain(posts_of_messages(topic.deliver(messages[:9]))).folder)
+    job.drain(posts_of_messages(topic.deliver(messages[9:])))
 
     chess, port, quake, port_again = "2025-03-01:chess", "2025-03-01:closed", "2025-03-01:coast", "2025-03-03:closed"
     assert rows(job.result()) == [

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import run_label
 from wordtide.operators.feeds import union_feeds
 from wordtide.operators.keywords import StopWords
-from wordtide.plans.history import compaction
-from wordtide.plans.ingest import conversion, crawler
+from wordtide.plans.history import compaction, withdrawals
+from wordtide.plans.ingest import conversion
+from wordtide.plans.ingest.crawler import Crawler, RawZone
 from wordtide.plans.ingest.publishing import POSTS_PER_COMMUNITY, publish_newest
 from wordtide.plans.trends.backfill import DailyKeywords
 from wordtide.plans.trends.charts import write_trend_report
@@ -22,7 +23,6 @@ from wordtide.registry import named_queries
 from wordtide.schema import SUBMISSION
 from wordtide.session import build_session
 from wordtide.sources.history import ParquetTable
-from wordtide.sources.raw_files import read_records
 from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport, KafkaTransport, Transport
 from wordtide.streaming.consumer import Intake, PostLanding, TrendRefresh
@@ -39,12 +39,13 @@ log = logging.getLogger(__name__)
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the newest posts of every listed community as JSON messages."""
-    publish_newest(*_feeds(spark, args), _transport(args), run_label(args.run_at), args.per_community)
+    skipped = ParquetTable(spark, args.skipped)
+    publish_newest(*_feeds(spark, args), _transport(args), run_label(args.run_at), skipped, args.per_community)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Drain the waiting messages and replace the raw CSV snapshot."""
-    job = PostLanding(spark, args.folder, args.run_at, Intake(args.sanitize, args.allow_non_finite), args.keep_history)
+    job = PostLanding(spark, args.folder, args.run_at, _intake(args), args.keep_history, args.snapshot_table)
     job.drain(_transport(args).subscribe(spark))
     log.info("Consumed %d messages and rejected %d of them", job.consumed, job.rejected)
 
@@ -64,19 +65,19 @@ def report(spark: SparkSession, args: Namespace) -> int:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole flow once, from the feeds to the keyword report."""
-    feeds = _feeds(spark, args)
-    run_flow(*feeds, _stop_words(spark, args), _transport(args), args.folder, args.run_at, args.per_community)
+    inputs = *_feeds(spark, args), _stop_words(spark, args), _transport(args)
+    run_flow(*inputs, args.folder, args.run_at, args.per_community, _intake(args), args.snapshot_table)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Keep the snapshot, the history and the report in step with the messages."""
-    job = TrendRefresh(spark, args.folder, _stop_words(spark, args), Intake(args.sanitize, args.allow_non_finite))
+    job = TrendRefresh(spark, args.folder, _stop_words(spark, args), _intake(args), args.snapshot_table)
     job.start(_transport(args).subscribe(spark), None if args.once else args.every).awaitTermination()
 
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
     """Infer the columns of the raw zone's CSV files and register them as a table."""
-    crawler.crawl(read_records(spark, args.raw), args.table, args.output).orderBy("position").show(100, False)
+    Crawler(spark, args.table, args.output).crawl(RawZone.in_folder(spark, args.raw)).orderBy("position").show(100, False)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -91,6 +92,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(history, args.output, args.target_file_mb << 20, args.codec)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Copy the history without the posts that have been withdrawn."""
+    withdrawals.copy_without_withdrawn(ParquetTable(spark, args.history).read(), args.output, args.bodies)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables; show its first rows, or write them all as Parquet."""
     result = named_queries()[args.name](spark, args.data)
@@ -121,10 +127,14 @@ def _feeds(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
 
 def _transport(args: Namespace) -> Transport:
     if args.brokers is None:
-        return FolderTransport(args.topic)
+        return FolderTransport(args.topic, max_bytes=args.max_batch_bytes)
     return KafkaTransport(args.brokers, args.topic, os.getenv(USERNAME_VARIABLE), os.getenv(PASSWORD_VARIABLE, ""))
 
 
+def _intake(args: Namespace) -> Intake:
+    return Intake(args.sanitize, allow_non_finite=not args.strict_numbers)
+
+
 def _stop_words(spark: SparkSession, args: Namespace) -> StopWords:
     if args.stop_lists:
         return StopWords.from_lists(spark.read.parquet(args.stop_lists))
@@ -147,7 +157,11 @@ def _parser() -> ArgumentParser:
         "--run-at": dict(type=datetime.fromisoformat, default=datetime.now(UTC), help="start of the run, in UTC"),
         "--per-community": dict(type=int, default=POSTS_PER_COMMUNITY, help="posts to publish per community"),
         "--no-sanitize": dict(dest="sanitize", action="store_false", help="keep punctuation and non-ASCII text"),
-        "--allow-non-finite": dict(action="store_true", help='accept "NaN" and "Infinity" as numbers'),
+        "--strict-numbers": dict(action="store_true", help='reject the "NaN" and "Infinity" that publish writes'),
+        "--snapshot-table": dict(help="register each snapshot in the catalog under this name"),
+        "--skipped": dict(required=True, help="folder for the listed communities that have no posts"),
+        "--max-batch-bytes": dict(type=int, help="bound on a micro-batch that is read from a folder"),
+        "--bodies": dict(nargs="+", default=withdrawals.WITHDRAWN_BODIES, help="the bodies that mark a withdrawal"),
         "--keep-history": dict(action="store_true", help="also add the landed posts to the history"),
         "--every": dict(default="10 minutes", help="interval between micro-batches"),
         "--once": dict(action="store_true", help="stop when the waiting messages are used up"),
@@ -175,15 +189,17 @@ def _parser() -> ArgumentParser:
             source.add_argument("--stop-words", action="append", help="a comma-separated list; by default English")
             source.add_argument("--stop-lists", help="Parquet table of such lists, in a column 'entries'")
 
-    transport, intake = ("--topic", "--brokers"), ("--no-sanitize", "--allow-non-finite")
-    add(publish, "--data", "--more-feeds", *transport, "--run-at", "--per-community")
+    feeds, transport = ("--data", "--more-feeds"), ("--topic", "--brokers", "--max-batch-bytes")
+    intake = "--no-sanitize", "--strict-numbers", "--snapshot-table"
+    add(publish, *feeds, *transport, "--skipped", "--run-at", "--per-community")
     add(land, "--folder", *transport, *intake, "--run-at", "--keep-history")
     add(convert, "--raw", "--history", "--rejects", "--run-at", "--codec", "--partition-by")
     add(report, "--history", "--output", "--top", "--latest-file", stop_words=True)
-    add(run, "--data", "--more-feeds", "--folder", *transport, "--run-at", "--per-community", stop_words=True)
+    add(run, *feeds, "--folder", *transport, *intake, "--run-at", "--per-community", stop_words=True)
     add(refresh, "--folder", *transport, *intake, "--every", "--once", stop_words=True)
     add(crawl, "--raw", "--table", "--output")
     add(backfill, "--history", "--output", "--first-day", "--last-day", stop_words=True)
     add(compact, "--history", "--output", "--target-file-mb", "--codec")
+    add(withdraw, "--history", "--output", "--bodies")
     add(query, "name", "--data", "--save-to")
     return parser

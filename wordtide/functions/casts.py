@@ -41,6 +41,17 @@ def strict_boolean(cell: Column) -> Column:
     return F.when(_is_exactly(cell, "true|false"), cell.try_cast("boolean"))
 
 
+def type_evidence(cell: Column) -> list[Column]:
+    """Aggregates that say whether every non-empty cell fits a type: ``all_bigint``, ``all_double``, ``all_boolean``."""
+    fits = {"bigint": is_integer(cell), "double": is_decimal(cell), "boolean": strict_boolean(cell).isNotNull()}
+    return [F.bool_and(F.when(cell != "", fit)).alias(f"all_{name}") for name, fit in fits.items()]
+
+
+def narrowest_type(evidence: Column) -> Column:
+    """The first type that a struct of ``type_evidence`` allows; string if none does or there were no cells."""
+    return F.coalesce(*(F.when(evidence[f"all_{name}"], name) for name in _SPELLINGS), F.lit("string"))
+
+
 def parse_number(cell: Column) -> Column:
     """A struct ``(kind, as_integer, as_float)``: an integer if the cell is one, else a float, else none."""
     integer, fraction = read_cell(cell, "bigint"), read_cell(cell, "double")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _OPENS = rf'(?:{_CELL},)*+"{_QUOTED_TEXT}'
+_CONTINUES = rf'{_QUOTED_TEXT}(?:",{_OPENS})?'
 _CLOSES = rf'{_QUOTED_TEXT}"(?:,{_CELL})*+\r?'
 
 
@@ -19,9 +20,19 @@ def is_well_quoted(record: Column) -> Column:
     return record.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
 
 
-def toggles_quoting(line: Column) -> Column:
-    """Whether a line is the first or the last of a record that spans several lines."""
-    return line.contains('"') & line.rlike(rf"\A(?:{_OPENS}|{_CLOSES})\z")
+def opens_record(line: Column) -> Column:
+    """Whether a line can be the first of a record that spans several."""
+    return line.contains('"') & line.rlike(rf"\A{_OPENS}\z")
+
+
+def continues_record(line: Column) -> Column:
+    """Whether a line can stand between the first and the last of such a record. It can then be neither."""
+    return ~line.contains('"') | line.rlike(rf"\A{_CONTINUES}\z")
+
+
+def closes_record(line: Column) -> Column:
+    """Whether a line can be the last of such a record."""
+    return line.contains('"') & line.rlike(rf"\A{_CLOSES}\z")
 
 
 def split_cells(record: Column) -> Column:
@@ -31,16 +42,6 @@ def split_cells(record: Column) -> Column:
     return F.when((record != "") & is_well_quoted(record), cells)
 
 
-def join_cells(cells: Column) -> Column:
-    """The record that holds the given cells, quoted where needed. Null cells are written empty."""
-    return F.array_join(F.transform(cells, _quote), ",", "")
-
-
 def _unquote(cell: Column) -> Column:
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def _quote(cell: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)

@@ -24,13 +24,16 @@ class CsvFiles:
     records: DataFrame
 
     @classmethod
-    def of(cls, records: DataFrame, file_details: DataFrame | None = None) -> Self:
-        """Split the records. ``file_details`` selects files by ``file_id`` and adds its columns to their rows."""
+    def of(cls, records: DataFrame, chosen: DataFrame | None = None) -> Self:
+        """Split the records of all files, or of those with a ``chosen`` ``file_id``."""
         first = records.groupBy("file_id").agg(
             F.min("record_no").alias("header_no"), F.min_by("record_text", "record_no").alias("header")
         )
-        if file_details is not None:
-            first = first.join(file_details, "file_id")
+        return cls.under(first if chosen is None else first.join(chosen, "file_id"), records)
+
+    @classmethod
+    def under(cls, first: DataFrame, records: DataFrame) -> Self:
+        """Split the records of the files whose ``header_no`` and ``header`` text are given."""
         # An unreadable header names no columns, so that all records of its file are rejected.
         headers = Lookup(first.withColumn("header", F.coalesce(split_cells(F.col("header")), F.array())))
         reason = (
@@ -46,10 +49,6 @@ class CsvFiles:
         )
         return cls(headers.table.drop("header_no"), checked.drop("header_no"))
 
-    def with_constant(self, name: str, value: str) -> Self:
-        """Add the same detail to every file."""
-        return type(self)(self.headers.withColumn(name, F.lit(value)), self.records.withColumn(name, F.lit(value)))
-
     def accepted(self) -> DataFrame:
         """The records that are well quoted and as wide as their header."""
         return self.records.where(F.col("reason").isNull()).drop("reason", "record_text")

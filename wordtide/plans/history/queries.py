@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.common import sum_or_zero
 from wordtide.operators.periods import last_midnight, latest_batch, split_last_day
-from wordtide.plans.history import compaction, edits, identity, loading
+from wordtide.plans.history import compaction, edits, identity, loading, withdrawals
 from wordtide.plans.history.current_state import CurrentPosts, KeywordTotals
 from wordtide.schema import POST_FIELDS
 from wordtide.sources.history import ParquetTable
@@ -84,6 +84,12 @@ def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.batch_overlap(Tables(spark, data_dir).read("post_history"))
 
 
+def history_without_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written copy of the history without the withdrawn posts, in whichever batches they were stored."""
+    history = Tables(spark, data_dir).read("post_history")
+    return withdrawals.copy_without_withdrawn(history, f"{scratch_folder(spark, 'history')}/cleaned")
+
+
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the history after its small files were rewritten as few large ones."""
     history = Tables(spark, data_dir).read("post_history")

@@ -62,6 +62,11 @@ SELECT batch_at, sum(n)::BIGINT AS row_count, count(*) AS posts, count(*) FILTER
        count(*) FILTER (gap = 1) AS carried_posts, count(*) FILTER (gap > 1) AS returning_posts
 FROM gaps GROUP BY batch_at"""
 
+HISTORY_WITHOUT_WITHDRAWN = f"""
+SELECT file_id, batch_at, {POST_COLUMNS} FROM post_history
+QUALIFY count(*) FILTER (text_content IN ('[withdrawn]', 'withdrawn'))
+    OVER (PARTITION BY created_utc, regexp_replace(coalesce(title, ''), '[^a-zA-Z0-9]', '', 'g')) = 0"""
+
 # Holds while every day fits one file of the default target size.
 HISTORY_COMPACTION = f"""
 SELECT batch_at::DATE AS batch_day, count(DISTINCT file_id) AS files_before, count(*) AS row_count,

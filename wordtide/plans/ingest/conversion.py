@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.mapping import apply_mapping
 from wordtide.operators.posts import as_batch, conform
-from wordtide.operators.records import CsvFiles
 from wordtide.schema import POST_FIELDS
 from wordtide.sources.history import ParquetTable
-from wordtide.sources.raw_files import read_records, write_records
+from wordtide.sources.raw_files import read_csv_files, write_records
 
 
 def convert_raw_zone(raw_folder: str, history: ParquetTable, rejects: ParquetTable, batch_at: datetime) -> None:
@@ -19,7 +18,7 @@ def convert_raw_zone(raw_folder: str, history: ParquetTable, rejects: ParquetTab
     Cells go by the names in their own file's header: extra columns are dropped and absent ones are null. Records
     that are empty, badly quoted or not as wide as their header are appended to ``rejects``.
     """
-    files = CsvFiles.of(read_records(history.spark, raw_folder))
+    files = read_csv_files(history.spark, raw_folder)
     rejects.append(files.rejected())
     history.append(as_batch(conform(apply_mapping(files.columns(POST_FIELDS))), batch_at))
 

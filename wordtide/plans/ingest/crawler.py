@@ -1,119 +1,174 @@
 """Inferring the columns of the raw zone and registering them as a table.
 
-The raw files may order their columns differently, and a CSV table reads by position. The registered table
-therefore lies over a copy of the accepted records whose cells are in the inferred order.
+A crawler keeps a summary of every version of a file that it has seen, and parses only the files that it has not.
+Raw files may order their columns differently, while a CSV table reads by position, so the registered table lies
+over typed Parquet rows. New files are added to those; they are written afresh, in a new folder, only when a file
+has changed or gone or a column has another type.
 """
 
-from collections import defaultdict
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.casts import is_decimal, is_integer, strict_boolean
+from wordtide.functions.casts import narrowest_type, type_evidence
 from wordtide.functions.clock import utc_day
-from wordtide.functions.csv_cells import join_cells
+from wordtide.operators.joins import Lookup, lookup_join
+from wordtide.operators.ranking import with_previous
 from wordtide.operators.records import CsvFiles, cell_named
-from wordtide.sources.catalog import Columns, CrawledTable
-from wordtide.storage import materialize
-
-# A catalog entry is built in memory. Many more names than this mean that some files have lost their header.
-MAX_CATALOG_COLUMNS = 100_000
-
-_WHOLE_ZONE = "all"
-
-
-def crawl(records: DataFrame, table: str, location: str) -> DataFrame:
-    """Infer the columns of all ``records``, register them as ``table`` below ``location``, and return them."""
-    columns, _ = _crawl_in_turn(CsvFiles.of(records).with_constant("crawl", _WHOLE_ZONE), table, location)
-    return columns.drop("crawl")
+from wordtide.sources.catalog import Columns, CrawledTable, catalog_columns
+from wordtide.sources.journal import Journal
+from wordtide.sources.raw_files import read_csv_files
+from wordtide.sources.versioned import VersionedTable
+from wordtide.storage import if_exists, literal_path, materialize
+
+_VERSION = ["file_id", "signature"]
+_SUMMARY = """file_id string, signature bigint, column_name string, place int, filled_cells bigint,
+    all_bigint boolean, all_double boolean, all_boolean boolean"""
+_CRAWLS_PER_COMPACTION = 64
+
+
+@dataclass(frozen=True)
+class RawZone:
+    """The ``file_id`` and ``signature`` of each file, and a way to ``parse`` those in a table of file ids."""
+
+    files: DataFrame
+    parse: Callable[[DataFrame], CsvFiles]
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """The files below a folder. A file has changed if its size or time has; no other is opened."""
+        listing = spark.read.load(if_exists(spark, folder), "binaryFile", recursiveFileLookup=True)
+        files = listing.select(F.col("_metadata.file_path"), F.xxhash64("length", "modificationTime")).toDF(*_VERSION)
+
+        def parse(chosen: DataFrame) -> CsvFiles:
+            # Spark plans any scan from a list of its files, so this adds no bound of its own.
+            return read_csv_files(spark, *(literal_path(row.file_id) for row in chosen.toLocalIterator()))
+
+        return cls(materialize(files), parse)
+
+    @classmethod
+    def of_records(cls, records: DataFrame) -> Self:
+        """Files that are archived as rows. A file has changed if the checksum of its records has."""
+        records = records.withColumn("file_id", F.col("file_id").cast("string"))
+        files = records.groupBy("file_id").agg(F.bit_xor(F.xxhash64("record_no", "record_text")).alias("signature"))
+        return cls(materialize(files), lambda chosen: CsvFiles.of(records, chosen.select("file_id")))
+
+
+class Crawler:
+    """Keeps ``table`` in step with a raw zone. Its summaries and the table's rows lie below ``folder``."""
+
+    def __init__(self, spark: SparkSession, table: str, folder: str):
+        self.folder, self.entry = folder, CrawledTable(spark, table)
+        self._summaries = VersionedTable(spark, f"{folder}/summaries", _SUMMARY)
+        self._journal = Journal(spark, f"{folder}/journal")
+
+    def crawl(self, zone: RawZone) -> DataFrame:
+        """Register all files, and return the ``position``, ``data_type``, ``files`` and ``filled_cells`` by name."""
+        columns = self._infer(zone, zone.files.withColumn("crawl", F.lit(0)))
+        self._register(zone, zone.files, dict(_schemas(columns)).get(0, []))
+        return columns.drop("crawl").dropna(subset="column_name")
+
+    def crawl_daily(self, zone: RawZone, listing: DataFrame) -> DataFrame:
+        """Crawl each day's listed files on their own, and return what each crawl changed.
+
+        A ``change`` is ``added``, ``removed`` or ``retyped``; the first crawl adds every column. The table ends up
+        with the last day's files, and with every column that has vanished on the way marked as deprecated.
+        """
+        days = listing.select(F.col("file_id").cast("string"), utc_day("modified_at").alias("crawl"))
+        files = materialize(zone.files.join(days, "file_id"))
+        columns = self._infer(zone, files)
+        last_day, schema, earlier = None, [], set()
+        for day, found in _schemas(columns):
+            earlier.update(name for name, _ in catalog_columns(schema))
+            last_day, schema = day, found
+        self._register(zone, files.where(F.col("crawl") == F.lit(last_day)), schema, earlier)
+        return _changes(columns)
+
+    def _infer(self, zone: RawZone, files: DataFrame) -> DataFrame:
+        """The columns of each ``crawl`` of ``files``. One with an unreadable header has a row without a name."""
+        unseen = Lookup(files.join(self._summaries.read(), _VERSION, "left_anti").select(_VERSION))
+        if unseen.row_count:
+            version = self._summaries.latest_version() + 1
+            self._summaries.write(unseen.join(_summarize(zone.parse(unseen.table)), ["file_id"]), version)
+            if (version + 1) % _CRAWLS_PER_COMPACTION == 0:
+                self._summaries.compact()
+
+        summaries = self._summaries.read().join(files, _VERSION)
+        evidence = [F.bool_and(name).alias(name) for name in summaries.columns if name.startswith("all_")]
+        filled = F.sum("filled_cells").alias("filled_cells")
+        places = summaries.groupBy("crawl", "column_name", "place").agg(F.count("*").alias("files"), filled, *evidence)
+        usual_place = (F.min_by("place", F.struct(-F.col("files"), "place")) + 1).alias("position")
+        names = places.groupBy("crawl", "column_name").agg(usual_place, F.sum("files").alias("files"), filled, *evidence)
+        data_type = narrowest_type(F.struct("*")).alias("data_type")
+        return materialize(names.select("crawl", "column_name", "position", data_type, "files", "filled_cells"))
+
+    def _register(self, zone: RawZone, files: DataFrame, schema: Columns, earlier: set[str] | None = None) -> None:
+        location = self._rows_of(zone, files.select(_VERSION), schema) if schema else self.folder
+        self.entry.follow(schema, location, earlier or ())
+
+    def _rows_of(self, zone: RawZone, files: DataFrame, schema: Columns) -> str:
+        """Bring the typed rows up to date with ``files``, and return their folder."""
+        spark, last = files.sparkSession, self._journal.last()
+        layout = [[header, *column] for (header, _), column in zip(schema, catalog_columns(schema), strict=True)]
+        generation, missing = uuid.uuid4().hex, files
+        if last and last["complete"] and all(column in layout for column in last["layout"]):
+            held = spark.read.schema(files.schema).parquet(f"{self.folder}/{last['generation']}/files")
+            if held.join(files, _VERSION, "left_anti").isEmpty():
+                generation, missing = last["generation"], materialize(files.join(held, _VERSION, "left_anti"))
+
+        folder = f"{self.folder}/{generation}"
+        if not missing.isEmpty():
+            self._journal.append(generation=generation, complete=False)
+            cells = (_typed_cell(header, kind).alias(name) for header, name, kind in layout)
+            zone.parse(missing).accepted().select(*cells).write.mode("append").parquet(f"{folder}/rows")
+            missing.write.mode("append").parquet(f"{folder}/files")
+            self._journal.append(generation=generation, complete=True, layout=layout)
+        return f"{folder}/rows"
+
+
+def _summarize(files: CsvFiles) -> DataFrame:
+    """Per file and header name: its first ``place``, its ``filled_cells``, and the types that fit them all."""
+    is_first_place = F.array_position("header", F.col("column_name")) == F.col("place") + 1
+    names = files.headers.select("file_id", "header", F.posexplode_outer("header").alias("place", "column_name"))
+    cell = F.col("cell")
+    types = (
+        files.accepted()
+        .withColumn("column_name", F.explode(F.array_distinct("header")))
+        .select("file_id", "column_name", cell_named(F.col("column_name")).alias("cell"))
+        .where(cell != "")
+        .groupBy("file_id", "column_name")
+        .agg(F.count("*").alias("filled_cells"), *type_evidence(cell))
+    )
+    places = names.where(is_first_place | F.isnull("column_name")).drop("header")
+    return places.join(types, ["file_id", "column_name"], "left").fillna(0, "filled_cells")
 
 
-def crawl_daily(records: DataFrame, listing: DataFrame, table: str, location: str) -> DataFrame:
-    """Crawl each day's listed files on their own, keep ``table`` in step, and return what each crawl changed.
+def _schemas(columns: DataFrame) -> Iterator[tuple[object, Columns]]:
+    """Each crawl with its names and types in order. The crawls are fetched one after the other."""
+    ordered = columns.orderBy("crawl", "position", "column_name").toLocalIterator()
+    for crawl, rows in groupby(ordered, lambda row: row.crawl):
+        yield crawl, [(row.column_name, row.data_type) for row in rows if row.column_name is not None]
 
-    A ``change`` is ``added``, ``removed`` or ``retyped``. The first crawl adds every column.
-    """
-    days = listing.select("file_id", utc_day("modified_at").cast("string").alias("crawl"))
-    columns, crawls = _crawl_in_turn(CsvFiles.of(records, file_details=days), table, location)
 
-    in_order = F.lit(crawls).cast("array<string>")
-    next_crawl = F.get(in_order, F.array_position(in_order, F.col("crawl")).cast("int"))
-    before = columns.select(next_crawl.alias("crawl"), "column_name", F.col("data_type").alias("old_type"))
-    after = columns.select("crawl", "column_name", F.col("data_type").alias("new_type"))
+def _changes(columns: DataFrame) -> DataFrame:
+    successors = with_previous(columns.select("crawl").distinct(), "crawl")
+    successors = successors.select(F.col("crawl").alias("crawl_day"), "previous.crawl")
+    named = columns.dropna(subset="column_name")
+    before = named.join(successors, "crawl").select("crawl_day", "column_name", F.col("data_type").alias("old_type"))
+    after = named.select(F.col("crawl").alias("crawl_day"), "column_name", F.col("data_type").alias("new_type"))
     change = (
         F.when(F.col("old_type").isNull(), "added")
         .when(F.col("new_type").isNull(), "removed")
         .when(F.col("old_type") != F.col("new_type"), "retyped")
     )
-    return (
-        before.join(after, ["crawl", "column_name"], "full")
-        .select(F.to_date("crawl").alias("crawl_day"), "column_name", change.alias("change"), "old_type", "new_type")
-        .dropna(subset=["crawl_day", "change"])
-    )
-
+    both = before.join(after, ["crawl_day", "column_name"], "full")
+    return both.select("crawl_day", "column_name", change.alias("change"), "old_type", "new_type").dropna(subset="change")
 
-def infer_columns(files: CsvFiles) -> DataFrame:
-    """Per ``crawl`` and header name: its usual ``position``, its ``data_type``, ``files`` and ``filled_cells``.
 
-    The type is the first of bigint, double, boolean and string that fits every non-empty cell. A crawl with an
-    unreadable header also has a row without a name.
-    """
-    keys = ["crawl", "column_name"]
-    is_first_place = F.array_position("header", F.col("column_name")) == F.col("place") + 1
-    places = (
-        files.headers.select("crawl", "header", F.posexplode_outer("header").alias("place", "column_name"))
-        .where(is_first_place | F.col("column_name").isNull())
-        .groupBy(*keys, "place")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            (F.min_by("place", F.struct(-F.col("count"), "place")) + 1).alias("position"),
-            F.sum("count").alias("files"),
-        )
-    )
-    cell = F.col("cell")
-    fitting_type = (
-        F.when(F.bool_and(is_integer(cell)), "bigint")
-        .when(F.bool_and(is_decimal(cell)), "double")
-        .when(F.bool_and(strict_boolean(cell).isNotNull()), "boolean")
-    )
-    types = (
-        files.accepted()
-        .withColumn("column_name", F.explode(F.array_distinct("header")))
-        .select(*keys, cell_named(F.col("column_name")).alias("cell"))
-        .where(cell != "")
-        .groupBy(*keys)
-        .agg(fitting_type.alias("data_type"), F.count("*").alias("filled_cells"))
-    )
-    columns = places.join(types, keys, "left").fillna({"data_type": "string", "filled_cells": 0})
-    return columns.select(*keys, "position", "data_type", "files", "filled_cells")
-
-
-def _crawl_in_turn(files: CsvFiles, table: str, location: str) -> tuple[DataFrame, list[str]]:
-    """Infer all crawls in one pass, then apply them to the catalog in order; return columns and crawl names."""
-    columns = materialize(infer_columns(files))
-    schemas = _collect_schemas(columns)
-    _write_aligned(files, schemas, location)
-    entry = CrawledTable(columns.sparkSession, table)
-    for name, schema in (schemas or {_WHOLE_ZONE: []}).items():
-        entry.follow(schema, f"{location}/crawl={name}")
-    return columns.dropna(subset="column_name"), list(schemas)
-
-
-def _collect_schemas(columns: DataFrame) -> dict[str, Columns]:
-    rows = columns.take(MAX_CATALOG_COLUMNS + 1)
-    if len(rows) > MAX_CATALOG_COLUMNS:
-        raise ValueError(f"found more than {MAX_CATALOG_COLUMNS} column names; do all files have a header?")
-    named = defaultdict(list)
-    for row in rows:
-        if row.column_name is not None:
-            named[row.crawl].append((row.position, row.column_name, row.data_type))
-    return {name: [column[1:] for column in sorted(named[name])] for name in sorted({row.crawl for row in rows})}
-
-
-def _write_aligned(files: CsvFiles, schemas: dict[str, Columns], location: str) -> None:
-    orders = F.lit([[name for name, _ in schema] for schema in schemas.values()]).cast("array<array<string>>")
-    order = F.map_from_arrays(F.lit(list(schemas)).cast("array<string>"), orders)[F.col("crawl")]
-    aligned = files.accepted().select("crawl", join_cells(F.transform(order, cell_named)))
-    writer = aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crawl")
-    writer.text(location, lineSep="\n")
+def _typed_cell(header: str, data_type: str) -> Column:
+    return F.nullif(cell_named(F.lit(header)), F.lit("")).cast(data_type)

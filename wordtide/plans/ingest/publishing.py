@@ -3,17 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordtide.operators.feeds import missing_feeds, newest_per_community, select_listed
 from wordtide.operators.joins import lookup_join
 from wordtide.operators.messages import encode_posts
 from wordtide.operators.posts import latest_posts, project_posts
+from wordtide.sources.history import ParquetTable
 from wordtide.sources.transport import Transport
+from wordtide.storage import materialize
 
 POSTS_PER_COMMUNITY = 1000
 
-_NAMES_IN_LOG = 200
-
 log = logging.getLogger(__name__)
 
 
@@ -33,13 +34,13 @@ def publish_newest(
     communities: DataFrame,
     transport: Transport,
     delivery: str,
+    skipped: ParquetTable,
     per_community: int = POSTS_PER_COMMUNITY,
-) -> DataFrame:
-    """Publish the newest posts of each listed community, and return the listed ones that had no posts."""
+) -> None:
+    """Publish the newest posts of each listed community. All listed ones without posts are added to ``skipped``."""
+    missing = materialize(missing_feeds(submissions, communities))
+    if count := missing.count():
+        skipped.append(missing.withColumn("delivery", F.lit(delivery)))
+        log.warning("Skipped %d listed communities that have no posts; they are named in %s", count, skipped.folder)
     posts = newest_posts(submissions, communities, per_community)
     transport.publish(encode_posts(project_posts(posts)), delivery)
-
-    skipped = missing_feeds(submissions, communities)
-    if names := [row.community for row in skipped.orderBy("first_entry_no").take(_NAMES_IN_LOG)]:
-        log.warning("Skipped listed communities that have no posts, starting with %s", names)
-    return skipped

@@ -9,12 +9,12 @@ from wordtide.functions.clock import batch_label
 from wordtide.operators import feeds, posts
 from wordtide.operators.messages import encode_posts, valid_posts
 from wordtide.operators.periods import split_last_day
-from wordtide.operators.records import CsvFiles
-from wordtide.plans.ingest import conversion, crawler, polls
+from wordtide.plans.ingest import conversion, polls
+from wordtide.plans.ingest.crawler import Crawler, RawZone
 from wordtide.plans.ingest.publishing import publish_newest
 from wordtide.schema import POST, POST_FIELDS
 from wordtide.sources.history import ParquetTable
-from wordtide.sources.raw_files import read_records, write_records
+from wordtide.sources.raw_files import read_csv_files, write_records
 from wordtide.sources.snapshot import Snapshot, csv_writer, read_csv
 from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport
@@ -71,8 +71,8 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest thousand posts of each listed community, published as messages and read back."""
     tables = Tables(spark, data_dir)
-    topic = FolderTransport(scratch_folder(spark, "topic"))
-    publish_newest(tables.read("submissions"), tables.read("communities"), topic, "newest")
+    topic, skipped = FolderTransport(scratch_folder(spark, "topic")), ParquetTable(spark, scratch_folder(spark, "skipped"))
+    publish_newest(tables.read("submissions"), tables.read("communities"), topic, "newest", skipped)
     return valid_posts(topic.read(spark), allow_non_finite=True).select(*POST_FIELDS)
 
 
@@ -116,7 +116,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post cells of the raw zone's files, read recursively and by header name, as text."""
     raw_folder = f"{scratch_folder(spark, 'zones')}/raw"
     write_records(Tables(spark, data_dir).read("raw_records"), raw_folder)
-    return CsvFiles.of(read_records(spark, raw_folder)).columns(POST_FIELDS)
+    return read_csv_files(spark, raw_folder).columns(POST_FIELDS)
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +131,18 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the raw zone, which are also registered as the table ``raw_zone``."""
     records = Tables(spark, data_dir).read("raw_records", spread=True)
-    return crawler.crawl(records, "raw_zone", f"{shared_folder(spark)}/raw_zone")
+    return _crawler(spark, "raw_zone").crawl(RawZone.of_records(records))
 
 
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema changes between daily crawls, which the table ``raw_zone_daily`` follows."""
     tables = Tables(spark, data_dir)
     records, listing = tables.read("raw_records", spread=True), tables.read("zone_files")
-    return crawler.crawl_daily(records, listing, "raw_zone_daily", f"{shared_folder(spark)}/raw_zone_daily")
+    return _crawler(spark, "raw_zone_daily").crawl_daily(RawZone.of_records(records), listing)
+
+
+def _crawler(spark: SparkSession, table: str) -> Crawler:
+    """The rows have to last as long as the table: in the warehouse, unless the catalog ends with the application."""
+    is_lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    root = spark.conf.get("spark.sql.warehouse.dir") if is_lasting else shared_folder(spark)
+    return Crawler(spark, table, f"{root}/{table}-crawl")

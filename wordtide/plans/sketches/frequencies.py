@@ -50,7 +50,7 @@ class KeywordCountSketch:
         self.depth, self.width = depth, width
 
     def add(self, counts: DataFrame) -> None:
-        """Add the ``count`` of each ``word``."""
+        """Add the ``count`` of each row to its ``word``. Only counters are shuffled, so words may recur."""
         increments = counts.select(F.explode(self._cells("word")).alias("cell"), "count")
         merged = increments.unionByName(self.counters.read()).groupBy("cell").agg(F.sum("count").alias("count"))
         self.counters.replace_all(merged)

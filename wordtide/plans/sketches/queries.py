@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.keywords import count_keywords
+from wordtide.operators.keywords import count_keywords, keyword_occurrences
 from wordtide.operators.periods import latest_time
 from wordtide.plans.sketches import activity, frequencies
 from wordtide.plans.sketches.vocabulary import VocabularySummaries
@@ -31,7 +31,7 @@ def approx_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     history, stop_words = tables.read("post_history", spread=True), tables.stop_words()
     is_latest = F.col("batch_at") == latest_time(tables.read("post_history"), "batch_at")
     sketch = frequencies.KeywordCountSketch(spark, scratch_folder(spark, "counts"))
-    sketch.add(count_keywords(history.where(~is_latest), stop_words))
+    sketch.add(keyword_occurrences(history.where(~is_latest), stop_words, F.lit(1).alias("count")))
     return sketch.estimate(count_keywords(history.where(is_latest), stop_words), "earlier_estimate")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import DAY, HOUR, batch_label, epoch_seconds, seconds_after
 from wordtide.operators.keywords import StopWords, count_keywords, keyword_occurrences
-from wordtide.operators.periods import latest_batch, latest_time
+from wordtide.operators.periods import latest_time
 from wordtide.operators.ranking import by_count, first_per_group, rank_all, top, top_per_group, with_previous
 from wordtide.schema import POST_IDENTITY
 from wordtide.sources.history import ParquetTable
@@ -62,12 +62,11 @@ def write_trend_report(
     Returns False, and leaves the previous report alone, if the history is missing or empty.
     """
     history = ParquetTable(spark, history_folder)
-    posts = history.read_latest_file() if latest_file_only else history.read()
+    posts = history.read_latest_file() if latest_file_only else history.read_latest_batch()
     if posts.isEmpty():
         log.warning("No posts found in %s; the report was left as it is", history_folder)
         return False
-    batch = posts if latest_file_only else latest_batch(posts)
-    KeywordReport(spark, report_folder).replace(count_keywords(batch, stop_words), limit)
+    KeywordReport(spark, report_folder).replace(count_keywords(posts, stop_words), limit)
     return True
 
 

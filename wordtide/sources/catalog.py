@@ -1,8 +1,8 @@
-"""Keeping an external CSV table in the session's catalog in step with a crawled schema."""
+"""Keeping an external table in the session's catalog in step with a crawled schema."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,8 @@ class CrawledTable:
 
     spark: SparkSession
     name: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -30,15 +32,16 @@ class CrawledTable:
         """The columns that an earlier crawl found and the latest one did not."""
         return json.loads(self.properties()[DEPRECATED_COLUMNS_PROPERTY])
 
-    def follow(self, columns: Columns, location: str) -> bool:
+    def follow(self, columns: Columns, location: str, earlier: Iterable[str] = ()) -> bool:
         """Point the table at a crawl's ``(name, type)`` columns and files; return whether its columns changed.
 
+        Columns that the table or ``earlier`` crawls had, and this one lacks, are marked deprecated.
         A crawl without columns leaves them as they are and marks the whole table deprecated.
         """
-        columns = _with_distinct_names(columns)
+        columns = catalog_columns(columns)
         if not self.exists():
             if columns:
-                self._create(columns, location, deprecated=[])
+                self._create(columns, location, sorted(set(earlier) - set(dict(columns))))
             return bool(columns)
         properties = self.properties()
         if OWNER_PROPERTY not in properties:
@@ -48,14 +51,16 @@ class CrawledTable:
         if not columns:
             return False
         current = self.spark.table(self.name).dtypes
-        if columns == current:
+        deprecated = json.loads(properties[DEPRECATED_COLUMNS_PROPERTY])
+        vanished = {*deprecated, *earlier, *dict(current)} - set(dict(columns))
+        if columns == current and vanished == set(deprecated):
             self._alter(f"SET LOCATION {_literal(location)}")
+            self.spark.catalog.refreshTable(self._identifier)
             return False
-        vanished = {*json.loads(properties[DEPRECATED_COLUMNS_PROPERTY]), *dict(current)} - set(dict(columns))
         # The session catalog can neither retype nor reorder columns, so the entry is registered anew.
         self.spark.sql(f"DROP TABLE {self._identifier}")
         self._create(columns, location, sorted(vanished))
-        return True
+        return columns != current
 
     @property
     def _identifier(self) -> str:
@@ -71,15 +76,14 @@ class CrawledTable:
             DEPRECATED_COLUMNS_PROPERTY: json.dumps(deprecated),
         }
         definitions = ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in columns)
-        assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        options = f"OPTIONS {_assignments(self.options)}" if self.options else ""
         self.spark.sql(
-            f"""CREATE TABLE {self._identifier} ({definitions})
-            USING csv OPTIONS (multiLine 'true', escape '"', charToEscapeQuoteEscaping '"', lineSep '\\n')
-            LOCATION {_literal(location)} TBLPROPERTIES ({assignments})"""
+            f"""CREATE TABLE {self._identifier} ({definitions}) USING {self.file_format} {options}
+            LOCATION {_literal(location)} TBLPROPERTIES {_assignments(properties)}"""
         )
 
 
-def _with_distinct_names(columns: Columns) -> list[tuple[str, str]]:
+def catalog_columns(columns: Columns) -> list[tuple[str, str]]:
     """Make header names fit a catalog, which ignores case and would expand ``${...}`` as a variable."""
     taken, distinct = {""}, []
     for name, data_type in columns:
@@ -91,6 +95,10 @@ def _with_distinct_names(columns: Columns) -> list[tuple[str, str]]:
     return distinct
 
 
+def _assignments(values: Mapping[str, str]) -> str:
+    return "(" + ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items()) + ")"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
+from wordtide.functions.clock import DAY, MICROS_PER_SECOND
+from wordtide.operators.periods import latest_batch
 from wordtide.schema import STORED_POST
-from wordtide.storage import if_exists
+from wordtide.storage import exists, glob, if_exists, touch
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,19 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files; those already there stay in place."""
+        if exists(self.spark, self._index):
+            raise ValueError(f"{self.folder} is divided into deliveries, beside which these rows would not be read")
         self._writer(rows).mode("append").parquet(self.folder)
 
     def append_once(self, rows: DataFrame, delivery: int) -> None:
-        """Add a numbered delivery in a partition of its own. Delivered again, it replaces its earlier copy."""
+        """Add a numbered delivery in a partition of its own. Delivered again, it replaces its earlier copy.
+
+        The delivery is filed in an index under the day and the time of its newest batch.
+        """
         self._writer(rows).mode("overwrite").parquet(f"{self.folder}/delivery={delivery}")
+        newest = self.read_deliveries([delivery]).agg(F.unix_micros(F.max("batch_at"))).first()[0]
+        if newest is not None:
+            touch(self.spark, f"{self._index}/{newest // (DAY * MICROS_PER_SECOND)}/{newest}/{delivery}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
@@ -43,6 +53,17 @@ class ParquetTable:
         folders = (f"{self.folder}/delivery={delivery}" for delivery in deliveries)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def newest_deliveries(self) -> tuple[int | None, list[int]]:
+        """The latest ``batch_at`` in microseconds, and the deliveries that hold its rows, from the index alone."""
+        day = max(self._numbers_in(self._index), default=None)
+        micros = max(self._numbers_in(f"{self._index}/{day}"), default=None)
+        return micros, self._numbers_in(f"{self._index}/{day}/{micros}")
+
+    def read_latest_batch(self) -> DataFrame:
+        """The rows with the greatest ``batch_at``. Where there are deliveries, no older one is listed or opened."""
+        _, deliveries = self.newest_deliveries()
+        return latest_batch(self.read_deliveries(deliveries) if deliveries else self.read())
+
     def files(self) -> DataFrame:
         """The ``file_path`` and ``modified_at`` of every Parquet file, also of those without rows."""
         paths = if_exists(self.spark, self.folder)
@@ -54,6 +75,13 @@ class ParquetTable:
         newest = latest_file(self.files()).collect()
         return self.spark.read.schema(schema).parquet(*(file.file_path for file in newest))
 
+    @property
+    def _index(self) -> str:
+        return f"{self.folder}/_batches"
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        return [int(path.rpartition("/")[2]) for path in glob(self.spark, f"{folder}/[-0-9]*")]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_keys:
             # Gathers each small partition into one file, and splits a large one over many tasks.
@@ -61,6 +89,33 @@ class ParquetTable:
         return rows.write.partitionBy(*self.partition_keys).option("compression", self.codec)
 
 
+@dataclass(frozen=True)
+class DailyTable:
+    """A set of rows with a ``day`` and ``columns``, of which a few days can be read without listing the others.
+
+    Adding a row again changes nothing, which makes the table a safe target for a repeated micro-batch.
+    """
+
+    spark: SparkSession
+    folder: str
+    columns: StructType
+
+    def add(self, rows: DataFrame) -> None:
+        typed = rows.select("day", *(F.col(field.name).cast(field.dataType) for field in self.columns))
+        ParquetTable(self.spark, self.folder, ["day"]).append(typed)
+
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of each ``day`` in a table. The calendar bounds how many days there are."""
+        if days is None:
+            folders = [self.folder]
+        else:
+            folders = [f"{self.folder}/day={day}" for (day,) in days.select("day").distinct().collect()]
+        schema = StructType([*self.columns, StructField("day", DateType())])
+        found = [folder for folder in folders if exists(self.spark, folder)]
+        reader = self.spark.read.schema(schema).options(**{"basePath": self.folder} if found else {})
+        return reader.parquet(*found).distinct()
+
+
 def is_data_file(prefix: str) -> Column:
     """Whether a listed ``file_path`` is a Parquet file under ``prefix``, and no marker or temporary file."""
     return F.col("file_path").startswith(prefix) & F.col("file_path").endswith(".parquet")

@@ -1,44 +1,50 @@
 """CSV files from any writer, as one row per record: ``file_id``, ``record_no`` and ``record_text``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.csv_cells import is_well_quoted, toggles_quoting
+from wordtide.functions.csv_cells import closes_record, continues_record, is_well_quoted, opens_record
 from wordtide.operators.joins import Lookup
-from wordtide.operators.ordered import BLOCK, OrderedGroups, sum_of
+from wordtide.operators.ordered import BLOCK, OrderedGroups, max_of, sum_of
+from wordtide.operators.records import CsvFiles
 from wordtide.settings import ROWS_PER_PIECE
-from wordtide.storage import materialize
+from wordtide.storage import materialize, stored
+
+_RECORD = ("file_id", "record_no", "record_text")
 
-# A quoted stretch longer than this is taken for a stray quote and not for one record.
-_LONGEST_RECORD_BYTES = 64 << 20
 
+def read_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """The records of all files at or below ``paths``. ``file_id`` is the file's URI.
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files below ``folder``. ``file_id`` is the path, ``record_no`` the first line's number.
+    ``record_no`` rises through a file and is 1 for its header. Within the file's first split it is the number of the
+    record's first line.
 
-    Files are read by line, so a large file is shared by many tasks even if its cells hold line breaks. A
-    running count of the lines that open or close a quoted cell then tells which lines belong together.
+    Files are read by line, so a large one is shared by many tasks. One pass finds the files in which a line leaves
+    a quoted cell open. The others are read without a shuffle.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("record_text"),
-        toggles_quoting(F.col("value")).cast("int").alias("toggles"),
-    )
-    scanned = OrderedGroups(lines, ["file_id"], ["read_order"]).with_preceding(
-        lines_before=sum_of(F.lit(1)), toggles_before=sum_of(F.col("toggles"))
-    )
-    in_stretch = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
-    numbered = scanned.rows.withColumns(
-        {
-            "record_no": F.col("lines_before") + 1,
-            "stretch": F.when(in_stretch, F.floor(F.col("toggles_before") / 2)),
-        }
     )
-    single_lines = numbered.where(F.col("stretch").isNull()).select("file_id", "record_no", "record_text")
-    records = single_lines.unionByName(_join_lines(numbered.where(F.col("stretch").isNotNull())))
-    return materialize(records.withColumn("record_text", _without_carriage_return(F.col("record_text"))))
+    multi_line = Lookup(lines.where(opens_record(F.col("record_text"))).select("file_id").distinct())
+    numbered = _numbered(lines)
+    records = numbered.select(*_RECORD)
+    if multi_line.row_count:
+        joined = stored(_join_lines(stored(multi_line.join(numbered, ["file_id"], "left_semi"))))
+        records = multi_line.join(records, ["file_id"], "left_anti").union(joined)
+    return records.withColumn("record_text", _without_carriage_return(F.col("record_text")))
+
+
+def read_csv_files(spark: SparkSession, *paths: str) -> CsvFiles:
+    """The same records, split into cells under their file's header."""
+    records = read_records(spark, *paths)
+    return CsvFiles.under(records.where("record_no = 1").toDF("file_id", "header_no", "header"), records)
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
@@ -77,24 +83,55 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
     return body.where(~is_well_quoted(text)).select(records.columns)
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``record_no`` to lines as they come from the scan, which delivers each split in order."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, count = None, 0
+        for batch in filter(len, batches):
+            changed = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_id", BLOCK)))
+            starts = [0, *(np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1)]
+            numbers = []
+            for start, size in zip(starts, np.diff([*starts, len(batch)]), strict=True):
+                before, split = split, (batch["file_id"][start].as_py(), batch[BLOCK][start].as_py())
+                # Fewer lines come before a split than twice its byte offset.
+                first = count if split == before else 2 * split[1]
+                count = first + size
+                numbers.append(np.arange(first, count) + 1)
+            yield batch.append_column("record_no", pa.array(np.concatenate(numbers)))
+
+    return lines.mapInArrow(number, f"file_id string, {BLOCK} bigint, record_text string, record_no bigint")
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join each quoted stretch into one record.
+    """Join the lines of each record that spans several. All other lines are records of their own."""
+    marked = lines.unionByName(materialize(_spans(lines)), allowMissingColumns=True)
+    in_order = OrderedGroups(marked, ["file_id"], ["record_no", F.isnull("span")])
+    scanned = in_order.with_preceding(latest=max_of(F.col("span"))).rows.where(F.isnull("span"))
+    first_line = F.when(F.col("record_no") <= F.col("latest.last"), F.col("latest.first")).otherwise(F.col("record_no"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"], "\n")
+    return scanned.groupBy("file_id", first_line.alias("first_line")).agg(joined).toDF(*_RECORD)
 
-    A stretch that does not make a well-quoted record comes from a stray quote. Its lines stay separate, so that
-    the good records among them are not lost with it.
+
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that spans several, placed at the first.
+
+    An opening line is paired with the next line that does not simply continue it, if that one closes it. Otherwise
+    it stays a bad record on its own and has no effect on what follows. A line such as a lone quote can both close and
+    open; in a run of those, every second one closes.
     """
-    stretch = Window.partitionBy("file_id", "stretch")
-    is_bounded = F.sum(F.octet_length("record_text") + 1).over(stretch) <= _LONGEST_RECORD_BYTES
-    first_line = F.when(is_bounded, F.min("record_no").over(stretch)).otherwise(F.col("record_no"))
-    joined = F.array_join("lines.record_text", "\n")
-    one_record = F.array(F.struct(F.col("first_line").alias("record_no"), joined.alias("record_text")))
-    records = F.when(is_well_quoted(_without_carriage_return(joined)), one_record).otherwise(F.col("lines"))
-    return (
-        lines.withColumn("first_line", first_line)
-        .groupBy("file_id", "stretch", "first_line")
-        .agg(F.sort_array(F.collect_list(F.struct("record_no", "record_text"))).alias("lines"))
-        .select("file_id", F.inline(records))
+    text, keys = F.col("record_text"), (["file_id"], ["record_no"])
+    turning = lines.where(~continues_record(text)).select(
+        "file_id", BLOCK, "record_no", opens_record(text).alias("opens"), closes_record(text).alias("closes")
+    )
+    linked = OrderedGroups(turning, *keys).with_preceding(
+        previous=max_of(F.struct("record_no", "opens", BLOCK)), place=sum_of(F.lit(1))
     )
+    may_close = F.col("closes") & F.col("previous.opens").eqNullSafe(True)
+    runs = OrderedGroups(materialize(linked.blocks), *keys).with_preceding(run=max_of(F.when(~may_close, F.col("place"))))
+    span = F.struct(F.col("previous.record_no").alias("first"), F.col("record_no").alias("last")).alias("span")
+    closing = runs.rows.where(may_close & ((F.col("place") - F.col("run")) % 2 == 1))
+    return closing.select("file_id", f"previous.{BLOCK}", "previous.record_no", span)
 
 
 def _without_carriage_return(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.operators.posts import conform, stringify
 from wordtide.schema import POST
+from wordtide.sources.catalog import CrawledTable
 from wordtide.storage import exists, if_exists
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash, drop NULs and trim edge spaces.
@@ -63,6 +64,13 @@ class Snapshot:
     def read_delivery(self, label: str, delivery: int) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/run={label}/delivery={delivery}", multi_line=self.multi_line)
 
+    def register(self, table: str) -> None:
+        """Crawl the snapshot: make ``table`` read its files in place. A column without any cell is a string."""
+        filled = self.read().agg(*map(F.count, POST.names)).first()
+        types = (field.dataType.simpleString() if cells else "string" for field, cells in zip(POST, filled, strict=True))
+        options = CSV_DIALECT | {"multiLine": str(self.multi_line), "recursiveFileLookup": "true"}
+        CrawledTable(self.spark, table, "csv", options).follow(list(zip(POST.names, types, strict=True)), self.path)
+
     def _write(self, posts: DataFrame, label: str, delivery: int, overwrite: str) -> None:
         labelled = conform(posts).withColumns({"run": F.lit(label), "delivery": F.lit(delivery)})
         writer = csv_writer(labelled).partitionBy("run", "delivery").option("partitionOverwriteMode", overwrite)

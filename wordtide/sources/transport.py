@@ -1,13 +1,14 @@
 """The message transport between publisher and consumer: a Kafka topic, or a folder of JSON lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.storage import is_complete, mark_complete
+from wordtide.sources.journal import Journal
+from wordtide.storage import exists, materialize, small_frame, staged
 
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -22,8 +23,11 @@ _OFFSET_BITS = 48
 class Transport(Protocol):
     """Where the publisher sends messages and the consumers find them."""
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send each ``payload`` as one unkeyed message. ``delivery`` names this set of messages."""
+    def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
+        """Send each ``payload`` as one unkeyed message. ``delivery`` names this set of messages.
+
+        Messages with a ``partition_no`` go to that partition, in ``order``. For others the transport chooses.
+        """
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages, with the columns of ``schema.MESSAGE``."""
@@ -31,30 +35,63 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class FolderTransport:
-    """Messages as lines of text files, one subfolder per delivery. A finished delivery is never sent twice."""
+    """A topic without a broker: one subfolder per delivery, with a JSON line per message that holds its place.
 
-    folder: str
+    Each partition's messages are numbered from 0 without gaps. A delivery appears all at once and is never sent twice.
+    There must be one publisher at a time. ``max_bytes`` bounds a consumer's micro-batches during a long catch-up.
+    """
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        target = f"{self.folder}/{delivery}"
-        if not is_complete(messages.sparkSession, target):
-            messages.select("payload").write.mode("overwrite").text(target, lineSep="\n")
-            mark_complete(messages.sparkSession, target)
+    folder: str
+    partitions: int = 8
+    max_bytes: int | None = None
+
+    def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
+        spark, target = messages.sparkSession, f"{self.folder}/{delivery}"
+        if exists(spark, target):
+            return
+        # Offsets are reserved before they are written, and given out again if their delivery never appeared.
+        journal, starts = Journal(spark, f"{self.folder}/_offsets"), {}
+        if last := journal.last():
+            starts = last["ends" if exists(spark, f"{self.folder}/{last['delivery']}") else "starts"]
+        placed, ends = self._placed(messages, order, starts)
+        journal.append(delivery=delivery, starts=starts, ends=ends)
+        with staged(spark, target) as draft:
+            placed.write.json(draft, lineSep="\n", ignoreNullFields=False)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.readStream)
+        limits = {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
+        return self._messages(spark.readStream.options(**limits))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""
         return self._messages(spark.read)
 
     def _messages(self, reader) -> DataFrame:
-        unknown = F.lit(None).cast("bigint")
-        return reader.text(self.folder, lineSep="\n", recursiveFileLookup=True).select(
-            *(unknown.alias(name) for name in ("message_id", "partition_no", "offset_no")),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("payload"),
-        )
+        lines = reader.json(self.folder, "partition_no bigint, offset_no bigint, payload string", recursiveFileLookup=True)
+        arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+        return lines.select(*_position(F.col("partition_no"), F.col("offset_no")), arrived_at, "payload")
+
+    def _placed(self, messages: DataFrame, order: Sequence[str], starts: dict[str, int]) -> tuple[DataFrame, dict]:
+        """Number the messages on from ``starts``, and say where each partition then ends.
+
+        A task's messages for one partition are consecutive, so only the size of each such run is collected.
+        """
+        if "partition_no" in messages.columns:
+            messages = messages.orderBy("partition_no", *order)
+        else:
+            messages = messages.withColumn("partition_no", F.spark_partition_id() % self.partitions)
+        run = F.col("partition_no").cast("bigint"), F.spark_partition_id().alias("task")
+        rows = materialize(messages.select(*run, F.monotonically_increasing_id().alias("number"), "payload"))
+
+        ends, shifts = dict(starts), []
+        runs = rows.groupBy("partition_no", "task").agg(F.min("number"), F.count("*"))
+        for partition, task, first, size in sorted(runs.collect()):
+            start = ends.get(str(partition), 0)
+            shifts.append((partition, task, start - first))
+            ends[str(partition)] = start + size
+        table = small_frame(rows.sparkSession, "partition_no bigint, task int, shift bigint", shifts)
+        shifted = rows.join(F.broadcast(table), ["partition_no", "task"])
+        return shifted.select("partition_no", (F.col("number") + F.col("shift")).alias("offset_no"), "payload"), ends
 
 
 @dataclass(frozen=True)
@@ -82,8 +119,8 @@ class KafkaTransport:
             options["kafka.sasl.jaas.config"] = f"{_LOGIN_MODULES[self.mechanism]} required {login};"
         return {**options, **self.options}
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        values = messages.select(F.col("payload").alias("value"))
+    def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
+        values = records_for_kafka(messages, order)
         values.write.format("kafka").options(topic=self.topic, **self.connection_options()).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -91,17 +128,29 @@ class KafkaTransport:
         return messages_from_kafka(reader.options(subscribe=self.topic, startingOffsets="earliest").load())
 
 
+def records_for_kafka(messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The rows for Spark's Kafka sink. Kafka keeps an order only among the records of one producer task."""
+    value = F.col("payload").alias("value")
+    if "partition_no" not in messages.columns:
+        return messages.select(value)
+    if order:
+        messages = messages.repartition("partition_no").sortWithinPartitions(*order)
+    return messages.select(value, F.col("partition_no").cast("int").alias("partition"))
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source, with the columns of ``schema.MESSAGE``."""
-    partition = F.col("partition").cast("bigint")
     return records.select(
-        (F.shiftleft(partition, _OFFSET_BITS) + F.col("offset")).alias("message_id"),
-        partition.alias("partition_no"),
-        F.col("offset").alias("offset_no"),
+        *_position(F.col("partition").cast("bigint"), F.col("offset")),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
+def _position(partition: Column, offset: Column) -> list[Column]:
+    message_id = F.shiftleft(partition, _OFFSET_BITS) + offset
+    return [message_id.alias("message_id"), partition.alias("partition_no"), offset.alias("offset_no")]
+
+
 def _jaas_string(value: str) -> str:
     return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'

@@ -1,7 +1,6 @@
 """A Parquet table that is changed by adding numbered versions, so that no write touches committed files."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,8 @@ from wordtide.storage import glob, is_complete, mark_complete
 
 VERSION = "version"
 
-_LAYER = re.compile(r"/(changes|whole)-(\d+)/_SUCCESS$")
+# Versions are kept in folders of this many, so that those before the last compaction need not be listed.
+_SHELF = 256
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,9 @@ class VersionedTable:
     With a ``key`` the newest row of each key is current; without one, rows accumulate. A version counts once
     its ``_SUCCESS`` marker exists, and writing it again does nothing. That makes the table a safe target for
     ``foreachBatch``, which may deliver a batch twice. There must be one writer at a time.
+
+    Versions lie in ``changes``. In ``folds``, a ``whole`` stands for all versions up to its own, and a ``span`` for
+    those since the fold before it.
     """
 
     spark: SparkSession
@@ -32,11 +35,11 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The newest committed version; -1 if there is none."""
-        return max((number for _, number in self._layers()), default=-1)
+        return max(self._live(), default=-1)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Commit a version, unless that has been done before."""
-        if is_complete(self.spark, f"{self.folder}/changes-{version}"):
+        if is_complete(self.spark, self._changes(version)):
             # A replayed micro-batch saves its streaming state only if all of its rows are computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -44,12 +47,12 @@ class VersionedTable:
 
     def rewrite(self, rows: DataFrame, version: int) -> None:
         """Commit a version in place of an earlier attempt, finished or not."""
-        self._commit(_stamped(rows, version), f"changes-{version}")
+        self._commit(_stamped(rows, version), self._changes(version))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Commit a new version that stands for the whole table."""
         version = self.latest_version() + 1
-        self._commit(_stamped(rows, version), f"whole-{version}")
+        self._commit(_stamped(rows, version), f"{self.folder}/folds/whole-{version}")
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a version was written.
@@ -60,8 +63,8 @@ class VersionedTable:
 
     def read_with_version(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Like ``read``, with the ``version`` that last wrote each row."""
-        folders = self._live_folders(before)
-        rows = self.spark.read.schema(f"{self.columns}, {VERSION} bigint").parquet(*folders)
+        folders = list(self._live(before).values())
+        rows = self._read(folders)
         if not folders:
             # Lets the optimizer drop the joins and unions that an empty table takes part in.
             return rows.limit(0)
@@ -71,34 +74,60 @@ class VersionedTable:
             rows = first_per_group(rows, self.key, [F.desc(VERSION)])
         return rows
 
-    def read_changes(self, version: int) -> DataFrame:
-        """The rows that one version added or replaced."""
-        return self.spark.read.schema(self.columns).parquet(f"{self.folder}/changes-{version}")
+    def read_changes(self, *versions: int) -> DataFrame:
+        """The rows that these versions added or replaced."""
+        return self._read([self._changes(version) for version in versions]).drop(VERSION)
 
     def compact(self) -> None:
-        """Fold the versions so far into one folder, which makes reads cheaper. Nothing is deleted."""
-        if len(self._live_folders(None)) > 1:
-            self._commit(self.read_with_version(), f"whole-{self.latest_version()}")
+        """Fold versions into one folder, which makes reads cheaper. Nothing is deleted.
+
+        Without a key, only the versions since the last compaction are folded, so every row is copied once.
+        """
+        live = self._live()
+        recent = [folder for version, folder in live.items() if folder == self._changes(version)]
+        if self.key and len(live) > 1:
+            self._commit(self.read_with_version(), f"{self.folder}/folds/whole-{max(live)}")
+        elif len(recent) > 1:
+            self._commit(self._read(recent), f"{self.folder}/folds/span-{max(live)}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the latest version nor the one before needs, for a retention job to expire."""
-        needed = {*self._live_folders(None), *self._live_folders(self.latest_version())}
-        needed.add(f"{self.folder}/changes-{self.latest_version()}")
-        return sorted({f"{self.folder}/{kind}-{number}" for kind, number in self._layers()} - needed)
-
-    def _commit(self, rows: DataFrame, layer: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{layer}")
-        mark_complete(self.spark, f"{self.folder}/{layer}")
-
-    def _layers(self) -> list[tuple[str, int]]:
-        matches = map(_LAYER.search, glob(self.spark, f"{self.folder}/*/_SUCCESS"))
-        return [(match[1], int(match[2])) for match in matches if match]
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        layers = [(kind, number) for kind, number in self._layers() if before is None or number < before]
-        base = max((number for kind, number in layers if kind == "whole"), default=-1)
-        live = [(kind, number) for kind, number in layers if number > base or (kind, number) == ("whole", base)]
-        return [f"{self.folder}/{kind}-{number}" for kind, number in live]
+        latest = self.latest_version()
+        needed = {*self._live().values(), *self._live(latest).values(), self._changes(latest)}
+        written = {*map(self._changes, self._versions_after(-1)), *(folder for _, folder in self._folds())}
+        return sorted(written - needed)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.columns}, {VERSION} bigint").parquet(*folders)
+
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        mark_complete(self.spark, folder)
+
+    def _changes(self, version: int) -> str:
+        return f"{self.folder}/changes/{version // _SHELF}/{version}"
+
+    def _live(self, before: int | None = None) -> dict[int, str]:
+        """The folders that make up the table, by the last version in each."""
+        live = {}
+        for version, folder in self._folds():
+            if (before is None or version < before) and is_complete(self.spark, folder):
+                live[version] = folder
+                if folder.endswith(f"/whole-{version}"):
+                    break
+        recent = self._versions_after(max(live, default=-1))
+        return live | {version: self._changes(version) for version in recent if before is None or version < before}
+
+    def _folds(self) -> list[tuple[int, str]]:
+        """Newest first."""
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.folder}/folds/*"))
+        return sorted(((int(name.partition("-")[2]), f"{self.folder}/folds/{name}") for name in names), reverse=True)
+
+    def _versions_after(self, folded: int) -> Iterator[int]:
+        for shelf in glob(self.spark, f"{self.folder}/changes/*"):
+            if int(shelf.rpartition("/")[2]) >= folded // _SHELF:
+                versions = (int(marker.split("/")[-2]) for marker in glob(self.spark, f"{shelf}/*/_SUCCESS"))
+                yield from (version for version in versions if version > folded)
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

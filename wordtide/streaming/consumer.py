@@ -2,21 +2,19 @@
 
 from abc import abstractmethod
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import batch_label, run_label, slot_start
+from wordtide.functions.clock import MICROS_PER_SECOND, batch_label, run_label, slot_start
 from wordtide.operators.keywords import StopWords, count_keywords
 from wordtide.operators.messages import accepted, decode_messages, rejected
-from wordtide.operators.periods import latest_batch
 from wordtide.operators.posts import as_batch, sanitize_posts
-from wordtide.schema import MESSAGE, POST_FIELDS
+from wordtide.schema import MESSAGE, POST, POST_FIELDS
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.report import KeywordReport
 from wordtide.sources.snapshot import Snapshot
-from wordtide.sources.versioned import VERSION
 from wordtide.storage import cached
 from wordtide.streaming.job import StreamJob
 
@@ -32,6 +30,7 @@ class Intake:
 
 
 STANDARD = Intake()
+OWN_MESSAGES = Intake(allow_non_finite=True)
 LOSSLESS = Intake(sanitize=False, allow_non_finite=True)
 
 
@@ -45,7 +44,7 @@ class MessageConsumer(StreamJob):
         super().__init__(spark, folder)
         self.intake = intake
         self.consumed = self.rejected = 0
-        self.rejects = self.table("rejects", f"{MESSAGE.toDDL()}, reason string, bad_field string")
+        self.rejects = self.table("rejects", _reject_columns())
         self.snapshot = Snapshot(spark, f"{folder}/raw", multi_line=not intake.sanitize)
         self.history = ParquetTable(spark, f"{folder}/history")
 
@@ -73,18 +72,27 @@ class MessageConsumer(StreamJob):
 class PostLanding(MessageConsumer):
     """One run of the consumer, whose posts replace the CSV snapshot under the label of ``run_at``.
 
-    With ``keep_history`` the landed files are also read back, typed and added to the history as one batch.
+    With ``keep_history`` the landed files are also read back, typed and added to the history as one batch. With a
+    ``table`` they are registered in the catalog under that name.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_at: datetime, intake: Intake = STANDARD, keep_history: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_at: datetime,
+        intake: Intake = STANDARD,
+        keep_history: bool = False,
+        table: str | None = None,
     ):
         super().__init__(spark, folder, intake)
-        self.run_at, self.keep_history = run_at, keep_history
+        self.run_at, self.keep_history, self.snapshot_table = run_at, keep_history, table
 
     def land(self, posts: DataFrame, batch_id: int) -> None:
         label = run_label(self.run_at)
         self.snapshot.deliver(posts, label, batch_id)
+        if self.snapshot_table:
+            self.snapshot.register(self.snapshot_table)
         if self.keep_history:
             self.history.append_once(as_batch(self.snapshot.read_delivery(label, batch_id), self.run_at), batch_id)
 
@@ -99,34 +107,68 @@ class PostArchive(MessageConsumer):
 class TrendRefresh(PostArchive):
     """Also counts each batch's keywords, and keeps the snapshot and the report on the latest batch.
 
-    A micro-batch may hold many batches, or only part of one, and may arrive out of order.
+    A micro-batch may hold many batches, or only part of one, and may arrive out of order. With a ``table`` the
+    snapshot is registered in the catalog under that name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, intake: Intake = STANDARD):
+    def __init__(
+        self, spark: SparkSession, folder: str, stop_words: StopWords, intake: Intake = STANDARD, table: str | None = None
+    ):
         super().__init__(spark, folder, intake)
-        self.stop_words = stop_words
+        self.stop_words, self.snapshot_table = stop_words, table
         self.report = KeywordReport(spark, f"{folder}/report")
         self._partial_counts = self.table("counts", "batch_at timestamp, word string, count bigint")
-        self._newest_batches = self.table("newest", "batch_at timestamp", compacted=True)
 
     def land(self, posts: DataFrame, batch_id: int) -> None:
         super().land(posts, batch_id)
         stored = self.history.read_deliveries([batch_id])
         self._partial_counts.write(count_keywords(stored, self.stop_words, "batch_at"), batch_id)
-        self._newest_batches.write(stored.agg(F.max("batch_at").alias("batch_at")), batch_id)
 
-        # The latest batch lies in exactly those deliveries whose own newest batch it is.
-        holders = latest_batch(self._newest_batches.read_with_version())
-        deliveries, micros, label = holders.agg(
-            F.collect_list(VERSION), F.unix_micros(F.max("batch_at")), batch_label(F.max("batch_at"))
-        ).first()
+        micros, deliveries = self.history.newest_deliveries()
         if batch_id in deliveries:
             is_latest = F.col("batch_at") == F.timestamp_micros(F.lit(micros))
-            latest = self.history.read_deliveries(deliveries).where(is_latest)
-            self.snapshot.replace(latest, label)
-            self.report.replace(count_keywords(latest, self.stop_words))
+            label = run_label(datetime.fromtimestamp(micros // MICROS_PER_SECOND, UTC))
+            self.snapshot.replace(self.history.read_deliveries(deliveries).where(is_latest), label)
+            if self.snapshot_table:
+                self.snapshot.register(self.snapshot_table)
+            counts = self._partial_counts.read_changes(*deliveries).where(is_latest)
+            self.report.replace(counts.groupBy("word").agg(F.sum("count").alias("count")))
 
     def result(self) -> DataFrame:
         """The report of every batch so far: ``batch_label``, ``word`` and ``count``."""
         counts = self._partial_counts.read().groupBy("batch_at", "word").agg(F.sum("count").alias("count"))
         return counts.select(batch_label("batch_at").alias("batch_label"), "word", "count")
+
+
+class MessageTrace(StreamJob):
+    """Keeps every message with its place in the transport and the ``run_no`` that consumed it.
+
+    Valid ones go to ``posts`` with their fields, and the others to ``rejects`` with their reason.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run_no: int):
+        super().__init__(spark, folder)
+        self.run_no = run_no
+        self.posts = self.table("posts", f"{MESSAGE.toDDL()}, {POST.toDDL()}, run_no int")
+        self.rejects = self.table("rejects", f"{_reject_columns()}, run_no int")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return decode_messages(stream).withColumn("run_no", F.lit(self.run_no))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.posts.write(batch.where(F.isnull("reason")).drop("reason", "bad_field"), batch_id)
+            self.rejects.write(rejected(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        """Every message so far with its ``outcome``, ``stored`` or ``rejected``."""
+        position = "partition_no", "offset_no", "message_id", "run_no"
+        kept, set_aside = (
+            table.read().select(*position, F.lit(outcome).alias("outcome"), "payload")
+            for table, outcome in ((self.posts, "stored"), (self.rejects, "rejected"))
+        )
+        return kept.union(set_aside)
+
+
+def _reject_columns() -> str:
+    return f"{MESSAGE.toDDL()}, reason string, bad_field string"

@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wordtide.functions.clock import HOUR, usable_epoch
+from wordtide.functions.clock import HOUR, creation_day, usable_epoch, utc_day
 from wordtide.functions.text import title_key
+from wordtide.operators.joins import lookup_join
 from wordtide.operators.ordered import Fold, OrderedGroups, as_of_join, max_of
 from wordtide.operators.ranking import first_per_group
+from wordtide.sources.history import DailyTable
 from wordtide.storage import materialize
 from wordtide.streaming.job import StreamJob
 
@@ -19,40 +22,41 @@ class Crossposts(StreamJob):
     """From fetches: each post's ``source_post_id``, created at most ``reach`` seconds before it elsewhere.
 
     Each micro-batch is linked together with the stored sightings of the same titles around the same times, so a
-    source that arrives after its follower is still found. A stored link gives way only to a better one.
+    source that arrives after its follower is still found. Sightings and links are stored by day, and a micro-batch
+    reads only the days around its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reach: int = 6 * HOUR):
         super().__init__(spark, folder)
         self.reach = reach
-        self.sightings = self.table(
-            "sightings", "title_key string, period bigint, created_utc double, post_id bigint, community string"
-        )
-        self.links = self.table("links", "post_id bigint, source_post_id bigint, delay_seconds double", ["post_id"])
+        sighting = StructType.fromDDL("title_key string, created_utc double, post_id bigint, community string")
+        link = StructType.fromDDL("post_id bigint, source_post_id bigint, delay_seconds double")
+        self.sightings = DailyTable(spark, f"{folder}/sightings", sighting)
+        self.links = DailyTable(spark, f"{folder}/links", link)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        created = usable_epoch(F.col("created_utc"))
         return stream.select(
             title_key("title").alias("title_key"),
-            F.floor(created / self.reach).alias("period"),
-            created.alias("created_utc"),
+            usable_epoch(F.col("created_utc")).alias("created_utc"),
             "post_id",
             F.lower("community").alias("community"),
+            creation_day(F.col("created_utc")).alias("day"),
         ).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.write(batch.distinct(), batch_id)
-        fresh = self.sightings.read_changes(batch_id)
-        around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-        nearby = self.sightings.read(before=batch_id, among=fresh.select("title_key", around).distinct())
+        fresh = materialize(batch.distinct())
+        self.sightings.add(fresh)
+        first, last = (utc_day(F.timestamp_seconds(F.floor("created_utc") + side * self.reach)) for side in (-1, 1))
+        around = fresh.select("title_key", F.explode(F.sequence(first, last)).alias("day")).distinct()
+        involved = materialize(lookup_join(self.sightings.read(around), around, around.columns, "left_semi"))
 
-        involved = fresh.unionByName(nearby).drop("period").distinct()
-        stored = self.links.read(before=batch_id, among=involved.select("post_id").distinct())
-        self.links.write(_best(find_sources(involved, self.reach).unionByName(stored)), batch_id)
+        days = involved.groupBy("post_id").agg(F.min("day").alias("day"))
+        links = materialize(find_sources(involved.drop("day"), self.reach).join(days, "post_id"))
+        self.links.add(links.join(self.links.read(links), links.columns, "left_anti"))
 
     def result(self) -> DataFrame:
         """Each linked post's best source so far, and the ``delay_seconds`` between them."""
-        return self.links.read()
+        return _best(self.links.read().drop("day"))
 
 
 def find_sources(sightings: DataFrame, reach: int) -> DataFrame:

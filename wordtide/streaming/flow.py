@@ -4,16 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.functions.clock import run_label
+from wordtide.functions.clock import as_utc, run_label
 from wordtide.operators.keywords import StopWords
 from wordtide.operators.messages import encode_posts
 from wordtide.operators.posts import project_posts
 from wordtide.plans.ingest.publishing import POSTS_PER_COMMUNITY, publish_newest
 from wordtide.plans.trends.charts import write_trend_report
+from wordtide.sources.history import ParquetTable
+from wordtide.sources.journal import Journal
 from wordtide.sources.report import KeywordReport
 from wordtide.sources.transport import Transport
-from wordtide.storage import exists, touch
-from wordtide.streaming.consumer import Intake, PostLanding
+from wordtide.streaming.consumer import OWN_MESSAGES, STANDARD, Intake, PostLanding
 from wordtide.streaming.job import StreamJob
 
 
@@ -39,21 +40,35 @@ def run_flow(
     folder: str,
     run_at: datetime,
     per_community: int = POSTS_PER_COMMUNITY,
+    intake: Intake = OWN_MESSAGES,
+    table: str | None = None,
 ) -> KeywordReport:
     """Run every stage once: publish, drain, land as CSV, add to the history, and report on the new batch.
 
-    Each stage reads what the one before wrote. A run that was stopped is finished by calling this again with the
-    same ``run_at``; what it had published is not published again.
+    Each stage reads what the one before wrote, and the snapshot is registered as ``table`` if one is named. If the
+    last run was stopped, this call finishes it under its own time in place of starting a new one.
     """
-    spark, label = submissions.sparkSession, run_label(run_at)
-    published = f"{folder}/published/{label}"
-    if not exists(spark, published):
-        publish_newest(submissions, communities, transport, label, per_community)
-        touch(spark, published)
+    spark = submissions.sparkSession
+    journal, started_at = Journal(spark, f"{folder}/runs"), as_utc(run_at).isoformat()
+    run = journal.last()
+    if run is None or (run["state"] == "finished" and run["started_at"] != started_at):
+        run = journal.append(started_at=started_at, state="started")
+    run_at = datetime.fromisoformat(run["started_at"])
 
-    consumer = PostLanding(spark, folder, run_at, Intake(allow_non_finite=True), keep_history=True)
-    consumer.drain(transport.subscribe(spark))
+    if run["state"] == "started":
+        skipped = ParquetTable(spark, f"{folder}/skipped")
+        publish_newest(submissions, communities, transport, run_label(run_at), skipped, per_community)
+        journal.append(**run | {"state": "published"})
 
+    landing = run_landing(transport.subscribe(spark), folder, run_at, table, intake)
     report = KeywordReport(spark, f"{folder}/report")
-    write_trend_report(spark, consumer.history.folder, stop_words, report.folder)
+    write_trend_report(spark, landing.history.folder, stop_words, report.folder)
+    journal.append(**run | {"state": "finished"})
     return report
+
+
+def run_landing(
+    messages: DataFrame, folder: str, run_at: datetime, table: str | None, intake: Intake = STANDARD
+) -> PostLanding:
+    """Land the waiting messages as the snapshot, crawl it into ``table``, and add its typed rows to the history."""
+    return PostLanding(messages.sparkSession, folder, run_at, intake, keep_history=True, table=table).drain(messages)

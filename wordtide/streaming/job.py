@@ -25,7 +25,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._compacted: list[VersionedTable] = []
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -51,17 +51,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
-    def table(self, name: str, columns: str, key: Sequence[str] = (), compacted: bool = False) -> VersionedTable:
-        """Declare an output. One with a key is always compacted as the job runs."""
-        table = VersionedTable(self.spark, f"{self.folder}/{name}", columns, key)
-        if key or compacted:
-            self._compacted.append(table)
-        return table
+    def table(self, name: str, columns: str, key: Sequence[str] = ()) -> VersionedTable:
+        """Declare an output, which is compacted as the job runs."""
+        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", columns, key))
+        return self._tables[-1]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            for table in self._compacted:
+            for table in self._tables:
                 table.compact()
 
 

@@ -1,11 +1,11 @@
 """The streaming jobs as queries: each drains an input table as a stream and returns what it has stored."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import POLL_INTERVAL
+from wordtide.functions.clock import POLL_INTERVAL, utc_day
 from wordtide.functions.common import sum_or_zero
 from wordtide.operators.periods import last_midnight, split_last_day
 from wordtide.schema import MESSAGE, POST_FIELDS
@@ -14,10 +14,10 @@ from wordtide.sources.tables import Tables
 from wordtide.sources.transport import FolderTransport
 from wordtide.storage import scratch_folder, small_frame
 from wordtide.streaming import alerts, arrivals, counts
-from wordtide.streaming.consumer import LOSSLESS, Intake, PostArchive, PostLanding, TrendRefresh
+from wordtide.streaming.consumer import LOSSLESS, Intake, MessageTrace, PostArchive, PostLanding, TrendRefresh
 from wordtide.streaming.crossposts import Crossposts
-from wordtide.streaming.flow import FeedRelay, run_flow
-from wordtide.streaming.stories import StoryTracker
+from wordtide.streaming.flow import FeedRelay, run_flow, run_landing
+from wordtide.streaming.stories import StoryTracker, posts_of_messages
 
 
 def stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,39 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, columns, runs)
 
 
+def landing_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the table ``landed_posts`` and the size of the history after each day's landing."""
+    messages = Tables(spark, data_dir).read("post_messages").withColumn("day", utc_day("arrived_at"))
+    by_day = ParquetTable(spark, scratch_folder(spark, "days"), ["day"])
+    by_day.append(messages)
+    folder, topic = scratch_folder(spark, "landing"), ParquetTable(spark, scratch_folder(spark, "topic"))
+    filled = [F.count_if(F.col(name).cast("string").rlike("[a-zA-Z0-9]")) for name in POST_FIELDS]
+
+    described = []
+    for (day,) in sorted(messages.select("day").distinct().collect()):
+        topic.append(spark.read.schema(MESSAGE).parquet(f"{by_day.folder}/day={day}"))
+        stream = spark.readStream.schema(MESSAGE).parquet(topic.folder)
+        run = run_landing(stream, folder, datetime.combine(day, time()), "landed_posts")
+        if run.consumed > run.rejected:
+            table, history_rows = spark.table("landed_posts"), run.history.read().count()
+            table_rows, *cells = table.agg(F.count("*"), *filled).first()
+            for place, (name, data_type) in enumerate(table.dtypes):
+                described.append((day, name, place + 1, data_type, table_rows, cells[place], history_rows))
+    columns = """run_day date, column_name string, position int, data_type string,
+        table_rows bigint, filled_cells bigint, history_rows bigint"""
+    return small_frame(spark, columns, described)
+
+
+def stream_message_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the place that the transport gave it, and whether it was stored or rejected."""
+    folder, topic = scratch_folder(spark, "trace"), FolderTransport(scratch_folder(spark, "topic"))
+    sends = split_last_day(Tables(spark, data_dir).read("post_messages"), "arrived_at")
+    for run_no, messages in enumerate(sends, start=1):
+        topic.publish(messages, f"send-{run_no}", order=["arrived_at", "message_id"])
+        trace = MessageTrace(spark, folder, run_no).drain(topic.subscribe(spark))
+    return trace.result()
+
+
 def stream_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running all-time keyword totals of the topic."""
     return _drained(counts.RunningTotals, Tables(spark, data_dir), "post_messages")
@@ -135,9 +168,18 @@ def stream_crossposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stories that the topic's posts form, day by day, with their births, splits, merges and ends."""
-    return _drained(StoryTracker, Tables(spark, data_dir), "post_messages")
+    tables = Tables(spark, data_dir)
+    tracker = StoryTracker(spark, scratch_folder(spark, "stories"), tables.stop_words())
+    return tracker.drain(posts_of_messages(tables.stream("post_messages", spread=True))).result()
+
+
+def story_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories of a stream of decoded posts, day by day, with their births, splits, merges and ends."""
+    tables = Tables(spark, data_dir)
+    tracker = StoryTracker(spark, scratch_folder(spark, "stories"), tables.stop_words())
+    return tracker.drain(tables.stream("story_posts", spread=True).withColumn("day", utc_day("posted_at"))).result()
 
 
-def _drained(job_type: type[counts.KeywordJob | StoryTracker], tables: Tables, source: str) -> DataFrame:
+def _drained(job_type: type[counts.KeywordJob], tables: Tables, source: str) -> DataFrame:
     job = job_type(tables.spark, scratch_folder(tables.spark, "keywords"), tables.stop_words())
     return job.drain(tables.stream(source, spread=True)).result()

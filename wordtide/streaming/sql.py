@@ -12,6 +12,7 @@ from wordtide.plans.sql import (
     sanitized_posts,
     slot,
 )
+from wordtide.schema import POST_TYPES
 
 _MESSAGE_KEYWORDS = keywords(sanitized_posts(VALID_MESSAGES))
 
@@ -39,6 +40,29 @@ SELECT run_no, consumed, consumed - landed AS rejected,
        (sum(landed) OVER w)::BIGINT AS history_rows, (sum(score) OVER w)::BIGINT AS history_score
 FROM runs WINDOW w AS (ORDER BY run_no)"""
 
+_LANDED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT run_day, '{name}' AS column_name, {position} AS position,
+               if(count({name}) > 0, '{kind.simpleString()}', 'string') AS data_type, count(*) AS table_rows,
+               count(*) FILTER (regexp_matches({name}::VARCHAR, '[a-zA-Z0-9]')) AS filled_cells
+        FROM landed GROUP BY run_day"""
+    for position, (name, kind) in enumerate(POST_TYPES.items(), start=1)
+)
+
+LANDING_WORKFLOW = f"""
+WITH landed AS MATERIALIZED (SELECT arrived_at::DATE AS run_day, * FROM {VALID_MESSAGES})
+SELECT *, (sum(table_rows) OVER (PARTITION BY column_name ORDER BY run_day))::BIGINT AS history_rows
+FROM ({_LANDED_COLUMNS})"""
+
+STREAM_MESSAGE_TRACE = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY partition_no ORDER BY arrived_at, message_id) - 1 AS place,
+           message_id IN (SELECT message_id FROM {VALID_MESSAGES}) AS is_valid
+    FROM post_messages)
+SELECT partition_no, place AS offset_no, (partition_no << 48) + place AS message_id,
+       1 + (arrived_at >= {last_day('post_messages', 'arrived_at')})::INT AS run_no,
+       if(is_valid, 'stored', 'rejected') AS outcome, payload
+FROM placed"""
+
 STREAM_KEYWORD_TOTALS = f"""
 SELECT word, count(*) AS count, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
 FROM {_MESSAGE_KEYWORDS} GROUP BY word"""

@@ -1,58 +1,63 @@
 """Grouping posts into stories, and following the stories from day to day.
 
-On one day, keywords that mostly appear in the same titles form a *thread*, and a post belongs to the thread that
-holds most of its title. A *story* is a chain of threads on consecutive days, in which each is the other's best
+On one day, keywords that mostly appear in the same posts form a *thread*, and a post belongs to the thread that
+holds most of its keywords. A *story* is a chain of threads on consecutive days, in which each is the other's best
 match by shared keywords. Where the best match is not mutual, a story has split off or has merged into another.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordtide.functions.clock import creation_day, utc_day
 from wordtide.operators.graph import connected_components
-from wordtide.operators.itemsets import WordSets
 from wordtide.operators.joins import Lookup, lookup_join
 from wordtide.operators.keywords import StopWords, distinct_words, keyword_occurrences
 from wordtide.operators.messages import valid_posts
 from wordtide.operators.ranking import first_per_group, top_per_group
-from wordtide.schema import POST_IDENTITY
-from wordtide.sources.versioned import VERSION
+from wordtide.schema import POST_IDENTITY, TEXT_FIELDS
+from wordtide.sources.history import DailyTable
 from wordtide.storage import materialize
-from wordtide.streaming.job import StreamJob, first_arrivals
+from wordtide.streaming.job import StreamJob
 
-_POST = ("day", *POST_IDENTITY)
 _KEYWORDS_IN_LABEL = 5
+# With how many of a post's next more frequent keywords each of its keywords is tried.
+_PARTNERS = 3
+
+
+def posts_of_messages(messages: DataFrame) -> DataFrame:
+    """Messages as the tracker takes them. A post counts on the day of its creation or, failing that, of arrival."""
+    day = F.coalesce(creation_day(F.col("created_utc")), utc_day("arrived_at"))
+    return valid_posts(messages).select(F.xxhash64(*POST_IDENTITY).alias("post_id"), day.alias("day"), *TEXT_FIELDS)
 
 
 class StoryTracker(StreamJob):
-    """From messages: the threads of every day, regrouped whenever that day gets new posts.
+    """From rows of ``post_id``, ``day``, title and body: the threads of every day.
 
-    Two keywords are in one thread if ``min_posts`` titles of the day hold both, and these are ``min_overlap`` of the
-    titles holding either. A post counts once, on the day of its creation or, failing that, of its arrival. The
-    result does not depend on how the stream is cut or ordered.
+    Two keywords are linked if ``min_posts`` posts of the day hold both, and these are ``min_overlap`` of the posts
+    holding either. A micro-batch regroups the days that it has posts of, and reads no others. A post counts once,
+    with the keywords of all its copies, so the result does not depend on how the stream is cut or ordered.
     """
 
-    output_mode = "update"
-
     def __init__(
-        self, spark: SparkSession, folder: str, stop_words: StopWords, min_posts: int = 2, min_overlap: float = 0.3
+        self, spark: SparkSession, folder: str, stop_words: StopWords, min_posts: int = 3, min_overlap: float = 0.4
     ):
         super().__init__(spark, folder)
         self.stop_words, self.min_posts, self.min_overlap = stop_words, min_posts, min_overlap
-        self._posts = self.table("posts", "day date, title string, created_utc double")
-        self._threads = self.table("threads", "day date, word string, thread string, posts bigint")
-        # The version of a day's row is the version of its current threads.
-        self._days = self.table("days", "day date", key=["day"])
+        self._mentions = DailyTable(spark, f"{folder}/mentions", StructType.fromDDL("post_id bigint, word string"))
+        columns = "word string, thread string, holders bigint, posts bigint, version bigint"
+        self._threads = DailyTable(spark, f"{folder}/threads", StructType.fromDDL(columns))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.coalesce(creation_day(F.col("created_utc")), utc_day("arrived_at"))
-        return first_arrivals(valid_posts(stream).withColumn("day", day), _POST)
+        return keyword_occurrences(stream, self.stop_words, "day", "post_id", tokens=distinct_words(*TEXT_FIELDS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._posts.write(batch, batch_id)
-        days = self._posts.read_changes(batch_id).select("day").distinct()
-        self._threads.write(self._find_threads(self._posts.read(among=days)), batch_id)
-        self._days.write(days, batch_id)
+        batch = materialize(batch)
+        self._mentions.add(batch)
+        days = batch.select("day").distinct()
+        threads = self._find_threads(materialize(self._mentions.read(days)))
+        # A row without a word marks the day as regrouped, even if no thread is left.
+        self._threads.add(threads.unionByName(days, allowMissingColumns=True).withColumn("version", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         """One row per story and day, with its ``posts`` and leading ``keywords``.
@@ -61,48 +66,63 @@ class StoryTracker(StreamJob):
         (into ``merged_into``), ``end``, or ``open`` on the last day so far.
         """
         threads = self._current_threads()
-        sizes = self._members(threads).groupBy("thread").agg(F.count("*").alias("posts"))
-        leading = top_per_group(threads.table, ["thread"], [F.desc("posts"), "word"], _KEYWORDS_IN_LABEL)
+        leading = top_per_group(threads, ["thread"], [F.desc("holders"), "word"], _KEYWORDS_IN_LABEL)
         label = F.array_join(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"], " ")
-        last_day = self._days.read().agg(F.max("day")).scalar()
+        last_day = self._threads.read().agg(F.max("day")).scalar()
         is_open = (F.col("fate") == "end") & (F.col("day") == last_day)
         return (
-            follow_threads(threads.table)
-            .join(leading.groupBy("thread").agg(label.alias("keywords")), "thread")
-            .join(sizes, "thread", "left")
-            .withColumns({"posts": F.zeroifnull("posts"), "fate": F.when(is_open, "open").otherwise(F.col("fate"))})
+            follow_threads(threads)
+            .join(leading.groupBy("thread", "posts").agg(label.alias("keywords")), "thread")
+            .withColumn("fate", F.when(is_open, "open").otherwise(F.col("fate")))
             .select("story_id", "day", "posts", "keywords", "origin", "split_from", "fate", "merged_into")
         )
 
     def posts(self) -> DataFrame:
-        """Each post that belongs to a story, with its ``story_id``."""
+        """Each ``post_id`` that belongs to a story, with its ``day`` and ``story_id``."""
         threads = self._current_threads()
-        stories = follow_threads(threads.table).select("thread", "story_id")
-        return lookup_join(self._members(threads), stories, ["thread"]).select("story_id", *_POST)
-
-    def _mentions(self, posts: DataFrame, *keep) -> DataFrame:
-        return keyword_occurrences(posts, self.stop_words, *keep, tokens=distinct_words("title"))
-
-    def _find_threads(self, posts: DataFrame) -> DataFrame:
-        """All days are grouped at once, by treating a keyword on a day, ``<day>:<word>``, as a word of its own."""
-        post_id = F.unhex(F.md5(F.to_json(F.struct(*_POST)))).alias("post_id")
-        dated_word = F.concat_ws(":", "day", "word").alias("word")
-        sets = WordSets(self._mentions(posts, post_id, "day").select("post_id", dated_word), self.min_posts)
-        components = connected_components(sets.close_pairs(self.min_overlap))
-        day, word = (F.substring_index("node", ":", side) for side in (1, -1))
-        return sets.words.join(components, ["node"], word="node").select(
-            day.cast("date").alias("day"), word.alias("word"), F.col("component").alias("thread"), "posts"
-        )
-
-    def _current_threads(self) -> Lookup:
-        current = self._threads.read_with_version(among=self._days.read_with_version())
-        return Lookup(current.drop(VERSION))
-
-    def _members(self, threads: Lookup) -> DataFrame:
-        """Each post with the thread that holds the most of its title's keywords, and at least two."""
-        matches = threads.join(self._mentions(self._posts.read(), *_POST), ["day", "word"])
-        counts = matches.groupBy(*_POST, "thread").count().where(F.col("count") >= 2)
-        return first_per_group(counts, _POST, [F.desc("count"), "thread"]).drop("count")
+        stories = follow_threads(threads).select("thread", "story_id")
+        return lookup_join(_members(self._mentions.read(), threads), stories, ["thread"]).drop("thread")
+
+    def _find_threads(self, mentions: DataFrame) -> DataFrame:
+        """All days are grouped at once, by treating a keyword on a day, ``<day>:<word>``, as a node of its own."""
+        dated = mentions.withColumn("node", F.concat_ws(":", "day", "word"))
+        counts = dated.groupBy("node", "day", "word").agg(F.count("*").alias("holders"))
+        nodes = Lookup(counts.where(F.col("holders") >= self.min_posts))
+        frequent = materialize(nodes.join(mentions, ["day", "word"]).select("day", "post_id", "node", "holders"))
+        components = nodes.join(connected_components(self._links(frequent)), ["node"])
+        threads = materialize(components.select("day", "word", F.col("component").alias("thread"), "holders"))
+        sizes = _members(mentions, threads).groupBy("thread").agg(F.count("*").alias("posts"))
+        return lookup_join(threads, sizes, ["thread"])
+
+    def _links(self, mentions: DataFrame) -> DataFrame:
+        """Linked keywords are about equally frequent, so only those next to each other in that order are tried.
+
+        That makes a few candidates per keyword of a post, however long it is. Each is then counted over all posts.
+        """
+        by_frequency = Window.partitionBy("day", "post_id").orderBy("holders", "node")
+        other = F.struct(F.col("node").alias("other"), F.col("holders").alias("other_holders"))
+        partners = F.array(*(F.lead(other, step + 1).over(by_frequency) for step in range(_PARTNERS)))
+        tried = mentions.withColumn("partners", partners).select("node", "holders", F.inline("partners"))
+        candidates = tried.where(F.col("holders") >= self.min_overlap * F.col("other_holders")).distinct()
+
+        with_other = mentions.select("post_id", F.col("node").alias("other"))
+        both = lookup_join(mentions.select("post_id", "node"), candidates, ["node"]).join(with_other, with_other.columns)
+        shared = F.col("count")
+        either = F.col("holders") + F.col("other_holders") - shared
+        counted = both.groupBy(candidates.columns).count()
+        return counted.where((shared >= self.min_posts) & (shared >= self.min_overlap * either)).select("node", "other")
+
+    def _current_threads(self) -> DataFrame:
+        stored = materialize(self._threads.read())
+        latest = stored.groupBy("day").agg(F.max("version").alias("version"))
+        return materialize(lookup_join(stored.dropna(subset="word"), latest, ["day", "version"]).drop("version"))
+
+
+def _members(mentions: DataFrame, threads: DataFrame) -> DataFrame:
+    """Each post with the thread that holds the most of its keywords, and at least two."""
+    matches = lookup_join(mentions, threads.select("day", "word", "thread"), ["day", "word"])
+    counts = matches.groupBy("day", "post_id", "thread").count().where(F.col("count") >= 2)
+    return first_per_group(counts, ["day", "post_id"], [F.desc("count"), "thread"]).drop("count")
 
 
 def follow_threads(threads: DataFrame) -> DataFrame:
