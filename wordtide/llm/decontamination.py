@@ -24,7 +24,7 @@ from wordtide.llm.arrays import changes, expand, groups
 from wordtide.llm.batches import map_batches, map_groups, numbers, unnest
 from wordtide.llm.corpus import Corpus, valid_text
 from wordtide.llm.words import plain_words
-from wordtide.storage import stored
+from wordtide.storage import settled, stored
 
 # The bitmap takes 8 MiB, however large the benchmark is.
 _BITMAP_BITS = 1 << 26
@@ -61,7 +61,7 @@ class Decontaminator:
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that hold no copy, with all their columns."""
         corpus = Corpus(docs)
-        tainted = stored(self._copies(corpus, benchmark).select("key").distinct())
+        tainted = settled(docs.sparkSession, lambda: self._copies(corpus, benchmark).select("key").distinct())
         return corpus.rows.join(tainted, "key", "left_anti").select("row.*")
 
     def _copies(self, corpus: Corpus, benchmark: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from wordtide.llm.chaining import chains
 from wordtide.llm.corpus import Corpus
 from wordtide.llm.spans import SPANS, without_spans
 from wordtide.llm.words import Sequences, spaced_words, unpacked
-from wordtide.storage import stored
+from wordtide.storage import settled, stored
 
 _SEEDS = "key long, position int, seed long"
 _PASSAGES = "key long, source long, start int, end int, source_start int, source_end int, edits int"
@@ -71,7 +71,8 @@ class RepeatedPassages:
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns and without their passages. One that loses every word goes."""
         corpus = Corpus(docs)
-        marked = corpus.rows.join(stored(_spans_by_key(self._passages(corpus))), "key", "left")
+        spans = settled(docs.sparkSession, lambda: _spans_by_key(self._passages(corpus)))
+        marked = corpus.rows.join(spans, "key", "left")
         changed = F.col("spans").isNotNull()
         rest = F.arrow_udf(_without_words, "string").asNondeterministic()(F.when(changed, F.col("text")), "spans")
         # Being marked nondeterministic keeps the filter from running the function a second time.

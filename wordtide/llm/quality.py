@@ -18,7 +18,7 @@ from wordtide.llm.attention import GatedAttention, Training
 from wordtide.llm.batches import binary_column, bytes_of, map_batches, nest
 from wordtide.llm.corpus import known_labels, texts_of
 from wordtide.llm.words import spaced_words
-from wordtide.storage import stored
+from wordtide.storage import small_frame, stored, temporary_tables
 
 _KINDS = [
     b"aeiou",
@@ -104,7 +104,8 @@ class QualityLearner:
     def fit(self, docs: DataFrame, labels: DataFrame) -> QualityModel:
         """``labels`` has a ``doc_id`` and a ``label``, 1 for good. Without any, every score is one half."""
         schema = "draw long, label boolean, features binary"
-        bags = map_batches(self._sample(docs, labels), self._describe, schema).toArrow().sort_by("draw")
+        with temporary_tables(docs.sparkSession):
+            bags = map_batches(self._sample(docs, labels), self._describe, schema).toArrow().sort_by("draw")
         data, offsets = bytes_of(bags["features"].combine_chunks())
         instances = data.view("<f4").reshape(-1, FEATURES)
         sizes, targets = np.diff(offsets) // (4 * FEATURES), bags["label"].to_numpy()
@@ -122,8 +123,8 @@ class QualityLearner:
         for draw, passages in drawn.select("draw", size).orderBy("draw").limit(self.max_rows).collect():
             if passages <= room:
                 room -= passages
-                chosen.append(draw)
-        draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+                chosen.append((draw,))
+        draws = small_frame(docs.sparkSession, "draw long", chosen)
         return drawn.join(F.broadcast(draws), "draw")
 
     def _describe(self, batch: pa.RecordBatch) -> tuple:

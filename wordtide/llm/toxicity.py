@@ -20,7 +20,7 @@ from wordtide.llm.batches import map_batches, numbers, unnest
 from wordtide.llm.corpus import known_labels, texts_of, valid_text
 from wordtide.llm.folding import folded_words, without_accents
 from wordtide.operators.joins import lookup_join
-from wordtide.storage import stored
+from wordtide.storage import stored, temporary_tables
 
 THRESHOLD = 0.7
 
@@ -120,11 +120,12 @@ class LexiconLearner:
     def fit(self, docs: DataFrame, labels: DataFrame, start: Lexicon | None = None) -> Lexicon:
         """``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. Without any, the result equals ``start``."""
         start = start or english_lexicon()
-        labelled = stored(lookup_join(texts_of(docs), known_labels(labels), ["doc_id"]))
-        extended = Lexicon(dict.fromkeys(self._marked_terms(labelled), 1.0) | start.weights, start.exceptions)
-        matched = extended.score(labelled).where(F.size("matches") > 0)
-        matched = matched.join(labelled.select("doc_id", "label").distinct(), "doc_id")
-        sample = matched.orderBy(F.xxhash64("doc_id"), "score").limit(self.max_fit_rows).toArrow()
+        with temporary_tables(docs.sparkSession):
+            labelled = stored(lookup_join(texts_of(docs), known_labels(labels), ["doc_id"]))
+            extended = Lexicon(dict.fromkeys(self._marked_terms(labelled), 1.0) | start.weights, start.exceptions)
+            matched = extended.score(labelled).where(F.size("matches") > 0)
+            matched = matched.join(labelled.select("doc_id", "label").distinct(), "doc_id")
+            sample = matched.orderBy(F.xxhash64("doc_id"), "score").limit(self.max_fit_rows).toArrow()
         return Lexicon(_fitted_weights(extended.weights, sample), start.exceptions)
 
     def _marked_terms(self, labelled: DataFrame) -> list[str]:
