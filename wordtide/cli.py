@@ -77,7 +77,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
     """Infer the columns of the raw zone's CSV files and register them as a table."""
-    Crawler(spark, args.table, args.output).crawl(RawZone.in_folder(spark, args.raw)).orderBy("position").show(100, False)
+    columns = Crawler(spark, args.table, args.output).crawl(RawZone.in_folder(spark, args.raw))
+    columns.orderBy("position").show(100, False)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

@@ -38,7 +38,7 @@ class CosineSearch:
         self._index = Lookup(_as_neighbours(self._entries))
 
     def nearest(self) -> DataFrame:
-        """Each item's ``k`` most similar items that share a feature with it: ``neighbour``, ``similarity``, ``rank``."""
+        """Each item's ``k`` most similar that share a feature with it: ``neighbour``, ``similarity``, ``rank``."""
         return self._best(self._completed(self.candidates()))
 
     def candidates(self) -> DataFrame:

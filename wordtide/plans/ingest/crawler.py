@@ -103,7 +103,8 @@ class Crawler:
         filled = F.sum("filled_cells").alias("filled_cells")
         places = summaries.groupBy("crawl", "column_name", "place").agg(F.count("*").alias("files"), filled, *evidence)
         usual_place = (F.min_by("place", F.struct(-F.col("files"), "place")) + 1).alias("position")
-        names = places.groupBy("crawl", "column_name").agg(usual_place, F.sum("files").alias("files"), filled, *evidence)
+        all_files = F.sum("files").alias("files")
+        names = places.groupBy("crawl", "column_name").agg(usual_place, all_files, filled, *evidence)
         data_type = narrowest_type(F.struct("*")).alias("data_type")
         return materialize(names.select("crawl", "column_name", "position", data_type, "files", "filled_cells"))
 
@@ -166,8 +167,8 @@ def _changes(columns: DataFrame) -> DataFrame:
         .when(F.col("new_type").isNull(), "removed")
         .when(F.col("old_type") != F.col("new_type"), "retyped")
     )
-    both = before.join(after, ["crawl_day", "column_name"], "full")
-    return both.select("crawl_day", "column_name", change.alias("change"), "old_type", "new_type").dropna(subset="change")
+    both = before.join(after, ["crawl_day", "column_name"], "full").where(change.isNotNull())
+    return both.select("crawl_day", "column_name", change.alias("change"), "old_type", "new_type")
 
 
 def _typed_cell(header: str, data_type: str) -> Column:

@@ -71,7 +71,8 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest thousand posts of each listed community, published as messages and read back."""
     tables = Tables(spark, data_dir)
-    topic, skipped = FolderTransport(scratch_folder(spark, "topic")), ParquetTable(spark, scratch_folder(spark, "skipped"))
+    topic = FolderTransport(scratch_folder(spark, "topic"))
+    skipped = ParquetTable(spark, scratch_folder(spark, "skipped"))
     publish_newest(tables.read("submissions"), tables.read("communities"), topic, "newest", skipped)
     return valid_posts(topic.read(spark), allow_non_finite=True).select(*POST_FIELDS)
 

@@ -51,7 +51,8 @@ def assign_clusters(posts: DataFrame, folder: str) -> DataFrame:
 def _unit_vectors(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     mentions = lookup_join(posts.select("post_id", F.explode("keywords").alias("word")), vocabulary, ["word"])
     length = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy("post_id")))
-    return mentions.groupBy("post_id", "word").count().select("post_id", "word", (F.col("count") / length).alias("value"))
+    counts = mentions.groupBy("post_id", "word").count()
+    return counts.select("post_id", "word", (F.col("count") / length).alias("value"))
 
 
 def _seeds(matrix: WordMatrix) -> DataFrame:
@@ -79,7 +80,8 @@ def _means(matrix: WordMatrix, centres: DataFrame, lengths: np.ndarray) -> tuple
     def sums(block: Block) -> tuple[pa.Array, np.ndarray]:
         membership = np.eye(len(lengths))[_nearest(block, lengths)]
         totals = block.by_word(block.value[:, None] * membership[block.row])
-        return pa.concat_arrays([block.words, pa.nulls(1, block.words.type)]), np.vstack((totals, membership.sum(axis=0)))
+        words = pa.concat_arrays([block.words, pa.nulls(1, block.words.type)])
+        return words, np.vstack((totals, membership.sum(axis=0)))
 
     totals = matrix.total(centres, sums)
     sizes = totals.where(F.isnull("word")).collect()[0].weights

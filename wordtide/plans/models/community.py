@@ -84,7 +84,8 @@ def _guess(posts: DataFrame, sizes: DataFrame, lifts: DataFrame, own_shares: Seq
     largest, size = _largest(sizes)
     by_prior = posts.select("post_id", F.lit(largest).cast("string"), F.lit(size).cast("bigint"), F.lit(0.0))
     by_words = lookup_join(_mentions(posts, "post_id"), lifts, ["word"]).select("post_id", "community", "posts", "lift")
-    scored = by_words.union(by_prior).groupBy("post_id", "community").agg(F.array(*map(log_odds, own_shares)).alias("odds"))
+    odds = F.array(*map(log_odds, own_shares)).alias("odds")
+    scored = by_words.union(by_prior).groupBy("post_id", "community").agg(odds)
     best = (F.max(F.struct(F.col("odds")[place], "community"))["community"] for place in range(len(own_shares)))
     return posts.join(scored.groupBy("post_id").agg(F.array(*best).alias("guesses")), "post_id")
 

@@ -128,7 +128,8 @@ def _spans(lines: DataFrame) -> DataFrame:
         previous=max_of(F.struct("record_no", "opens", BLOCK)), place=sum_of(F.lit(1))
     )
     may_close = F.col("closes") & F.col("previous.opens").eqNullSafe(True)
-    runs = OrderedGroups(materialize(linked.blocks), *keys).with_preceding(run=max_of(F.when(~may_close, F.col("place"))))
+    run_start = max_of(F.when(~may_close, F.col("place")))
+    runs = OrderedGroups(materialize(linked.blocks), *keys).with_preceding(run=run_start)
     span = F.struct(F.col("previous.record_no").alias("first"), F.col("record_no").alias("last")).alias("span")
     closing = runs.rows.where(may_close & ((F.col("place") - F.col("run")) % 2 == 1))
     return closing.select("file_id", f"previous.{BLOCK}", "previous.record_no", span)

@@ -67,7 +67,7 @@ class Snapshot:
     def register(self, table: str) -> None:
         """Crawl the snapshot: make ``table`` read its files in place. A column without any cell is a string."""
         filled = self.read().agg(*map(F.count, POST.names)).first()
-        types = (field.dataType.simpleString() if cells else "string" for field, cells in zip(POST, filled, strict=True))
+        types = (field.dataType.simpleString() if filled[place] else "string" for place, field in enumerate(POST))
         options = CSV_DIALECT | {"multiLine": str(self.multi_line), "recursiveFileLookup": "true"}
         CrawledTable(self.spark, table, "csv", options).follow(list(zip(POST.names, types, strict=True)), self.path)
 

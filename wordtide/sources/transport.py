@@ -19,6 +19,8 @@ _LOGIN_MODULES = {
 # A message's id is its partition in the high bits and its offset in this many low bits.
 _OFFSET_BITS = 48
 
+_LINE = "partition_no bigint, offset_no bigint, payload string"
+
 
 class Transport(Protocol):
     """Where the publisher sends messages and the consumers find them."""
@@ -67,7 +69,7 @@ class FolderTransport:
         return self._messages(spark.read)
 
     def _messages(self, reader) -> DataFrame:
-        lines = reader.json(self.folder, "partition_no bigint, offset_no bigint, payload string", recursiveFileLookup=True)
+        lines = reader.json(self.folder, _LINE, recursiveFileLookup=True)
         arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
         return lines.select(*_position(F.col("partition_no"), F.col("offset_no")), arrived_at, "payload")
 

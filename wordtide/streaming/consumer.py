@@ -112,7 +112,12 @@ class TrendRefresh(PostArchive):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stop_words: StopWords, intake: Intake = STANDARD, table: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        stop_words: StopWords,
+        intake: Intake = STANDARD,
+        table: str | None = None,
     ):
         super().__init__(spark, folder, intake)
         self.stop_words, self.snapshot_table = stop_words, table

@@ -106,7 +106,8 @@ class StoryTracker(StreamJob):
         candidates = tried.where(F.col("holders") >= self.min_overlap * F.col("other_holders")).distinct()
 
         with_other = mentions.select("post_id", F.col("node").alias("other"))
-        both = lookup_join(mentions.select("post_id", "node"), candidates, ["node"]).join(with_other, with_other.columns)
+        with_rarer = lookup_join(mentions.select("post_id", "node"), candidates, ["node"])
+        both = with_rarer.join(with_other, ["post_id", "other"])
         shared = F.col("count")
         either = F.col("holders") + F.col("other_holders") - shared
         counted = both.groupBy(candidates.columns).count()
