@@ -19,7 +19,7 @@ from wordtide.llm.bpe import DEFAULT_PATTERN, DEFAULT_RANKS, Tokenizer
 from wordtide.llm.queries import token_digests
 from wordtide.llm.tables import read_table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0　\x00.!1a'é日🙂½", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\x00.!1a'é日🙂½", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 
 
 def library_encoding(ranks: dict[bytes, int], pattern: str = DEFAULT_PATTERN) -> tiktoken.Encoding:
@@ -71,7 +71,7 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer):
 def test_invalid_bytes_are_replaced(spark, tokenizer):
     # A text that is corrupted on purpose.
     docs = frame(spark, "doc_id long, text binary", [(1, b"a\xffb")]).withColumn("text", F.col("text").cast("string"))
-    assert rows(tokenizer.round_trip(docs), "decoded") == [("a�b".encode(),)]
+    assert rows(tokenizer.round_trip(docs), "decoded") == [("a\N{REPLACEMENT CHARACTER}b".encode(),)]
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):

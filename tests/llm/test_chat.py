@@ -8,7 +8,7 @@ from tests.helpers import frame, plan_of, rows
 from wordtide.llm.chat import PARTS, ChatFormatter, read_turns, text_parts, trained_text
 
 MESSAGES = f"conv_id long, turn long, role string, parts {PARTS}"
-FRAGMENTS = ["<", "[", "\\", "|", "s>", "/s>", "</s>", "<s>", "INST]", "[/INST]", "<|image|>", "<|content|>", "$1", "🙂\n"]
+PIECES = ["<", "[", "\\", "|", "s>", "/s>", "</s>", "<s>", "INST]", "[/INST]", "<|content|>", "<|part|>", "$1", "🙂\n"]
 
 
 def text(value: str | None) -> dict:
@@ -16,9 +16,9 @@ def text(value: str | None) -> dict:
 
 
 def plain_messages(spark, turns):
-    rows_ = frame(spark, "conv_id long, turn long, role string, text string", turns)
+    messages = frame(spark, "conv_id long, turn long, role string, text string", turns)
     clashing = {name: F.lit(name) for name in ("chunk", "conversation", "segments", "origin", "count")}
-    return rows_.withColumns({"parts": text_parts(F.col("text")), **clashing})
+    return messages.withColumns({"parts": text_parts(F.col("text")), **clashing})
 
 
 def read_back(formatted) -> list[tuple]:
@@ -28,7 +28,8 @@ def read_back(formatted) -> list[tuple]:
 
 
 def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
-    question = [text("See"), dict(type="image", uri="a.png", width=57, height=28), dict(type="audio", uri="b.wav", seconds=2.01)]
+    image = dict(type="image", uri="a.png", width=57, height=28)
+    question = [text("See"), image, dict(type="audio", uri="b.wav", seconds=2.01)]
     answer = [text("é"), text("<s>"), dict(type="document", uri="c.pdf", pages=3), dict(type="other", text="end"), None]
     unsized = [dict(type="image", width=-5), dict(type="audio", seconds=float("nan"))]
     messages = frame(spark, MESSAGES, [(1, 1, "assistant", answer), (1, 0, "user", question), (2, 0, "user", unsized)])
@@ -50,7 +51,7 @@ def test_any_texts_and_roles_are_read_back_unchanged(spark):
     draw = random.Random(0)
 
     def hostile() -> str:
-        return "".join(draw.choices(FRAGMENTS, k=draw.randrange(5)))
+        return "".join(draw.choices(PIECES, k=draw.randrange(5)))
 
     turns = [(draw.choice(["assistant", hostile()]), hostile(), hostile()) for _ in range(3000)]
     messages = [(n // 3, n % 3, role, [text(first), text(second)]) for n, (role, first, second) in enumerate(turns)]
@@ -64,13 +65,14 @@ def test_any_texts_and_roles_are_read_back_unchanged(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "\\" * 200_000 + "<" * 200_000
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     messages = plain_messages(spark, [*turns, (None, 5, "assistant", long), (None, 2, "assistant", None)])
     assert read_back(ChatFormatter().format(messages)) == [
         (None, 0, [("assistant", ""), ("assistant", long)], long),
         (1, 0, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),
     ]
-    assert read_back(ChatFormatter().format(frame(spark, MESSAGES, [(1, 0, "user", None)]))) == [(1, 0, [("user", "")], "")]
+    without_parts = frame(spark, MESSAGES, [(1, 0, "user", None)])
+    assert read_back(ChatFormatter().format(without_parts)) == [(1, 0, [("user", "")], "")]
 
 
 def test_a_long_conversation_is_cut_into_chunks_without_loss(spark, at_scale):

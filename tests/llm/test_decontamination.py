@@ -46,8 +46,9 @@ def test_reworded_copies_are_found_and_chance_phrases_left(spark):
         f"はい{unspaced}以上",
     ]
     innocent = [" ".join(item[5:11]), " ".join(reversed(item)), "too short"]
-    texts = [f"{prose(n, 30_000 if n == 10 else 50)} {text} {prose(n + 50, 9)}" for n, text in enumerate(copies + innocent, 10)]
-    found = Decontaminator().find(documents(spark, texts + ODD_TEXTS), benchmark(spark, [copies[0], unspaced, "too short", None]))
+    texts = [f"{prose(n + 10, 50 if n else 30_000)} {text} {prose(9, 9)}" for n, text in enumerate(copies + innocent)]
+    items = benchmark(spark, [copies[0], unspaced, "too short", None])
+    found = Decontaminator().find(documents(spark, texts + ODD_TEXTS), items)
     assert rows(found, "doc_id", "item_id") == [*((doc_id, 0) for doc_id in range(6)), (6, 1)]
     assert rows(found)[0] == (0, 0, 30_000, 30_040, 80, 1.0)
 

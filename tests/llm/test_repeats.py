@@ -37,7 +37,7 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple]:
 
 def check(spark, operator: ExactRepeats, texts: list[str | None]) -> None:
     found = rows(operator.remove(documents(spark, texts)))
-    assert [(size, list(map(tuple, spans)), kept) for _, size, spans, kept in found] == brute_force(texts, operator.length)
+    assert [row[1:] for row in found] == brute_force(texts, operator.length)
 
 
 @settings(deadline=None, max_examples=300)

@@ -29,7 +29,8 @@ def compare(spark, function, *pairs: tuple[str | None, str | None]) -> list:
 def test_anchors_are_the_kmers_whose_least_smer_is_at_an_edge(spark, k, s):
     tokens = words(1, 20_000) + ["ha"] * 20
     signed = [chained_hash(tokens[at : at + s]) ^ 1 << 63 for at in range(len(tokens) - s + 1)]
-    closed = [at for at in range(len(tokens) - k + 1) if min(signed[at : at + k - s + 1]) in (signed[at], signed[at + k - s])]
+    kmers = (signed[at : at + k - s + 1] for at in range(len(tokens) - k + 1))
+    closed = [at for at, inner in enumerate(kmers) if min(inner) in (inner[0], inner[-1])]
     ((anchors,),) = rows(Syncmers(k, s).fingerprint(documents(spark, [" \n".join(tokens).upper()])), "anchors")
     assert list(map(tuple, anchors)) == [(at, chained_hash(tokens[at : at + k]) >> 16) for at in closed]
     assert max(after - before for before, after in pairwise(closed)) <= k - s

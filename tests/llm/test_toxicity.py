@@ -14,11 +14,15 @@ from wordtide.llm.toxicity import THRESHOLD, Lexicon, LexiconLearner, english_le
 
 LABELS = "doc_id long, label int"
 
+DISGUISES = [
+    *("IDIOT", "1d10t", "id!ot", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ïdïöt", "(idiot!!)", "idiot$$$"),
+    "\N{GREEK SMALL LETTER IOTA}di\N{CYRILLIC SMALL LETTER O}t",
+    "id\N{ZERO WIDTH SPACE}iot",
+    "i\N{COMBINING LONG STROKE OVERLAY}diot",
+]
 
-@pytest.mark.parametrize(
-    "spelling",
-    ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "ïdïöt", "i̶diot", "(idiot!!)", "idiot$$$"],
-)
+
+@pytest.mark.parametrize("spelling", DISGUISES)
 def test_disguised_spellings_match(spelling):
     assert Lexicon({"idiot": 1}).matches(f"you {spelling} you") == ({"idiot": 1}, 3)
 
@@ -54,7 +58,7 @@ def test_words_and_stems_are_learned_and_innocent_ones_lose_weight(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     lexicon = LexiconLearner().fit(documents(spark, [*texts, *ODD_TEXTS]), frame(spark, LABELS, labels))
     new = documents(spark, ["x0q XOQ", "quaxing quaxer", "loser loser loser", prose(1000, 100)])
-    assert [score >= THRESHOLD for _, score in rows(lexicon.score(new), "doc_id", "score")] == [True, True, False, False]
+    assert rows(lexicon.score(new).where(F.col("score") >= THRESHOLD), "doc_id") == [(0,), (1,)]
 
 
 def test_empty_tables(spark):

@@ -32,7 +32,8 @@ CASES = [
 
 def pages(spark, urls, ids=None):
     clashing = {name: F.lit(name) for name in ("host", "path", "rule", "verdict", "listed")}
-    return frame(spark, "page_id long, url string", zip(ids or range(len(urls)), urls, strict=True)).withColumns(clashing)
+    numbered = zip(ids or range(len(urls)), urls, strict=True)
+    return frame(spark, "page_id long, url string", numbered).withColumns(clashing)
 
 
 def test_hosts_paths_and_the_longest_listed_rule(spark):
@@ -43,7 +44,7 @@ def test_hosts_paths_and_the_longest_listed_rule(spark):
 
 def test_mined_rules_decide_only_where_no_listed_one_fits(spark):
     mined = [MinedRule(frozenset({"host:free", "path:win"}), 10, 1.0)]
-    urls = ["http://free.org/WIN-2", "http://free.org/WIN-2", "http://free.com/win", "http://win.org/free", "http://free.org/"]
+    urls = [*["http://free.org/WIN-2"] * 2, "http://free.com/win", "http://win.org/free", "http://free.org/"]
     judged = UrlFilter(LISTED_URL_RULES, mined).judge(pages(spark, urls, [None, None, 1, 2, 3]))
     assert [row[4:] for row in rows(judged)] == [*[("block", "host:free path:win")] * 2, *[("allow", None)] * 3]
 
@@ -75,8 +76,9 @@ def test_urls_with_very_many_tokens_do_not_blow_up_the_search(spark):
 
 
 def test_weak_labels(spark):
-    crawl = [("http://a-casino.org/", None), ("http://b.org/casino", "<p>Fine</p>"), ("http://c.org/", "<p>Stupid idiot</p>")]
-    assert [label for _, label in rows(weak_labels(frame(spark, "url string, html string", crawl)))] == [True, False, True]
+    crawl = [("http://a-casino/", None), ("http://b/casino", "<p>Fine</p>"), ("http://c/", "<p>Stupid idiot</p>")]
+    labels = weak_labels(frame(spark, "url string, html string", crawl))
+    assert [blocked for _, blocked in rows(labels)] == [True, False, True]
 
 
 def test_empty_table_and_unknown_verdict(spark):

@@ -12,8 +12,6 @@ import numpy as np
 
 from wordtide.llm.arrays import expand, offsets_of
 
-# Adam's decay rates for the mean and the mean square of the gradient.
-_DECAYS = 0.9, 0.999
 # Standardized features are clipped here, so that one odd passage cannot saturate every unit.
 _MOST_DEVIATIONS = 6
 
@@ -44,6 +42,22 @@ class _Pass:
     score: np.ndarray
 
 
+class _Adam:
+    """The running moments of one array's gradient (Kingma and Ba, 2015)."""
+
+    MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+
+    def __init__(self) -> None:
+        self.mean = self.square = self.steps = 0
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        self.steps += 1
+        self.mean = self.MEAN_DECAY * self.mean + (1 - self.MEAN_DECAY) * gradient
+        self.square = self.SQUARE_DECAY * self.square + (1 - self.SQUARE_DECAY) * gradient**2
+        spread = np.sqrt(self.square / (1 - self.SQUARE_DECAY**self.steps))
+        return self.mean / (1 - self.MEAN_DECAY**self.steps) / (spread + 1e-8)
+
+
 @dataclass(frozen=True)
 class GatedAttention:
     """The standardization of the features and the weights of the network."""
@@ -59,18 +73,15 @@ class GatedAttention:
         known = instances if len(instances) else np.zeros((1, instances.shape[1]), instances.dtype)
         model = cls(known.mean(axis=0), known.std(axis=0) + 0.02, _initial_weights(known, training, random))
         offsets = offsets_of(sizes)
-        moments = {name: [np.zeros_like(values), np.zeros_like(values)] for name, values in model.weights.items()}
-        for step in range(1, training.steps + 1 if len(sizes) else 0):
+        optimizers = {name: _Adam() for name in model.weights}
+        for step in range(training.steps if len(sizes) else 0):
             bags = random.integers(len(sizes), size=training.bags_per_step)
             bag, place = expand(sizes[bags])
             gradients = model.gradients(instances[offsets[bags][bag] + place], sizes[bags], labels[bags])
-            rate = training.learning_rate * (1 - (step - 1) / training.steps)
+            rate = training.learning_rate * (1 - step / training.steps)
             for name, values in model.weights.items():
-                gradient = gradients[name] + (0 if name.endswith("bias") else training.weight_decay * values)
-                for power, (moment, decay) in enumerate(zip(moments[name], _DECAYS, strict=True), 1):
-                    moment += (1 - decay) * (gradient**power - moment)
-                mean, square = (moment / (1 - decay**step) for moment, decay in zip(moments[name], _DECAYS, strict=True))
-                values -= rate * mean / (np.sqrt(square) + 1e-8)
+                decay = 0 if name.endswith("bias") else training.weight_decay
+                values -= rate * optimizers[name].direction(gradients[name] + decay * values)
         return model
 
     def predict(self, instances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

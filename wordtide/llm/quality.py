@@ -27,12 +27,13 @@ _KINDS = [
     string.digits.encode(),
     bytes(range(0x80, 0x100)),
     *(character.encode() for character in " \n" + string.punctuation),
+    bytes(range(0x80)),
 ]
-# The kind of each byte; control characters are the one after those listed.
-_KIND_OF = bytes(next((kind for kind, bytes_ in enumerate(_KINDS) if byte in bytes_), len(_KINDS)) for byte in range(256))
+# The first kind that each byte belongs to, which leaves the last one to control characters.
+_KIND_OF = bytes(min(kind for kind, members in enumerate(_KINDS) if byte in members) for byte in range(256))
 
 _WORD_LENGTHS, _WORD_BUCKETS, _MEASURES = 16, 32, 4
-FEATURES = len(_KINDS) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + _MEASURES
+FEATURES = len(_KINDS) + _WORD_LENGTHS + _WORD_BUCKETS + _MEASURES
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def describe_passages(texts: pa.Array, passage_bytes: int) -> Passages:
         _repeated_share(expand(triples.lengths)[0], triples.hashes, len(texts))[row],
     )
     features = (
-        _profile(np.repeat(np.arange(count), end - start), kinds, count, len(_KINDS) + 1),
+        _profile(np.repeat(np.arange(count), end - start), kinds, count, len(_KINDS)),
         _profile(passage, np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, count, _WORD_LENGTHS),
         _profile(passage, words.hashes.view(np.int64) & _WORD_BUCKETS - 1, count, _WORD_BUCKETS),
         np.column_stack(measures),

@@ -14,7 +14,7 @@ from wordtide.functions.common import bind
 from wordtide.llm.corpus import valid_text
 
 # Thai and Lao, kana, and CJK ideographs: the main scripts that are written without spaces.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 # A run between white space, in pieces if it is very long, or one character of those scripts.
 _WORD = rf"[^\s{_UNSPACED}]{{1,48}}+|\S"
 
@@ -67,7 +67,7 @@ class Syncmers:
 
 def as_text(anchors: Column) -> Column:
     """``position:hash`` for each anchor, in hexadecimal, separated by spaces."""
-    written = F.transform(anchors, lambda anchor: F.concat(F.hex(anchor["position"]), F.lit(":"), F.hex(anchor["hash"])))
+    written = F.transform(anchors, lambda anchor: F.concat_ws(":", F.hex(anchor["position"]), F.hex(anchor["hash"])))
     return F.array_join(written, " ")
 
 

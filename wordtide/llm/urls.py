@@ -129,7 +129,8 @@ class RuleMiner:
 
     def _baskets(self, urls: DataFrame, least: float) -> DataFrame:
         """The transactions, without the tokens that too few blocked URLs have for any rule to use them."""
-        tokens = urls.select(F.xxhash64("url").alias("id"), "blocked", F.explode(tokens_of(F.col("url"))).alias("token"))
+        token = F.explode(tokens_of(F.col("url"))).alias("token")
+        tokens = urls.select(F.xxhash64("url").alias("id"), "blocked", token)
         counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("support"), F.count("*").alias("count"))
         risks = counts.where(F.col("support") >= least).select("token", F.expr("support / count AS risk"))
         ranked = F.sort_array(F.collect_list(F.struct("risk", "token")), asc=False)["token"]
