@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.common import bind
+from wordtide.llm.batches import map_batches
 from wordtide.llm.corpus import valid_text
 from wordtide.llm.toxicity import THRESHOLD, english_lexicon
 from wordtide.operators.joins import lookup_join
@@ -29,6 +29,8 @@ UNWANTED_TRADES = ("ads", "adult", "bet", "bets", "casino", "escort", "pills", "
 # The item that stands for the label in a transaction. Tokens of a URL have other prefixes.
 _BLOCKED = "label:blocked"
 
+_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
 
 def host_of(url: Column) -> Column:
     host = F.regexp_extract(valid_text(url), r"://([^/?#]*)", 1)
@@ -146,45 +148,53 @@ def weak_labels(pages: DataFrame, trades: Sequence[str] = UNWANTED_TRADES) -> Da
     return pages.select("url", (names_trade | abusive).alias("blocked"))
 
 
-@dataclass(frozen=True)
-class UrlFilter:
-    """``listed`` maps rules such as ``example.com/en/`` to ``allow`` or ``block``.
+class ListedRules:
+    """Rules such as ``example.com/en/``, each with its verdict, indexed by host so that the list can be long.
 
-    A listed rule fits its host and all subdomains if the path starts with its own. The longest one wins, and of
-    equally long ones that with the longer host. Where none fits, a ``mined`` rule blocks.
+    A rule fits its host and all subdomains if the path starts with its own. The longest one wins, and of equally
+    long ones that with the longer host.
     """
 
-    listed: Mapping[str, str]
-    mined: Sequence[MinedRule] = ()
-
-    def __post_init__(self) -> None:
-        if not {ALLOW, BLOCK} >= set(self.listed.values()):
+    def __init__(self, verdicts: Mapping[str, str]):
+        if not {ALLOW, BLOCK} >= set(verdicts.values()):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}")
+        self.verdicts = dict(verdicts)
+        self._by_host: dict[str, list[tuple[str, str]]] = defaultdict(list)
+        for rule in verdicts:
+            host, slash, path = rule.partition("/")
+            self._by_host[host.translate(_LOWER_CASE)].append((slash + path, rule))
+        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=1)
+
+    def longest_fit(self, host: str, path: str) -> str | None:
+        labels = host.rsplit(".", self._most_labels)[-self._most_labels :]
+        domains = (".".join(labels[first:]) for first in range(len(labels)))
+        listed = (entry for domain in domains for entry in self._by_host.get(domain, ()))
+        return max((rule for prefix, rule in listed if path.startswith(prefix)), key=len, default=None)
+
+
+class UrlFilter:
+    """Where no ``listed`` rule fits, a ``mined`` one blocks, and any other URL is allowed. Tasks hold all rules."""
+
+    def __init__(self, listed: Mapping[str, str], mined: Iterable[MinedRule] = ()):
+        self.listed, self.mined = ListedRules(listed), RuleIndex(mined)
 
     def judge(self, pages: DataFrame) -> DataFrame:
-        """Per row: ``page_id``, ``host``, ``path``, the listed ``rule``, the ``verdict``, and the tokens of the
-        ``mined_rule`` if that decided.
+        """Per row: ``page_id``, ``host``, ``path``, the listed ``rule``, and the ``verdict``.
+
+        ``mined_rule`` has the tokens of the mined rule, if one decided.
         """
-        index, url = RuleIndex(self.mined), F.col("url")
-
-        def mined_rules(token_lists: pa.Array) -> pa.Array:
-            found = (index.best_match(tokens or ()) for tokens in token_lists.to_pylist())
-            return pa.array([rule and " ".join(sorted(rule.tokens)) for rule in found], pa.string())
-
-        parsed = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
-        listed = parsed.withColumn("listed", self._longest_rule(F.col("host"), F.col("path")))
-        mined_rule = F.arrow_udf(mined_rules, "string")(F.when(F.isnull("listed"), tokens_of(url)))
-        verdict = F.coalesce("listed.verdict", F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK))
-        judged = listed.withColumn("mined_rule", mined_rule).withColumn("verdict", verdict)
-        return judged.select("page_id", "host", "path", "listed.rule", "verdict", "mined_rule")
-
-    def _longest_rule(self, host: Column, path: Column) -> Column:
-        def first_fit(dotted: Column) -> Column:
-            found = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-            for rule in sorted(self.listed, key=lambda rule: (-len(rule), -len(rule.partition("/")[0]))):
-                rule_host, slash, rule_path = rule.partition("/")
-                fits = dotted.endswith(f".{rule_host.lower()}") & path.startswith(slash + rule_path)
-                found = found.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(self.listed[rule]).alias("verdict")))
-            return found
-
-        return bind(F.concat(F.lit("."), host), first_fit)
+        url = F.col("url")
+        parsed = pages.select(F.col("page_id").cast("long"), host_of(url), path_of(url), tokens_of(url))
+        schema = "page_id long, host string, path string, rule string, verdict string, mined_rule string"
+        return map_batches(parsed.toDF("page_id", "host", "path", "tokens"), self._judge_batch, schema)
+
+    def _judge_batch(self, batch: pa.RecordBatch) -> list:
+        decisions = map(self._decide, *(batch[name].to_pylist() for name in ("host", "path", "tokens")))
+        return [batch["page_id"], batch["host"], batch["path"], *zip(*decisions, strict=True)]
+
+    def _decide(self, host: str, path: str, tokens: list[str]) -> tuple[str | None, str, str | None]:
+        if rule := self.listed.longest_fit(host, path):
+            return rule, self.listed.verdicts[rule], None
+        if mined := self.mined.best_match(tokens):
+            return None, BLOCK, " ".join(sorted(mined.tokens))
+        return None, ALLOW, None
