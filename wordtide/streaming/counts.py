@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, seconds_after, slot_start
 from wordtide.functions.text import sanitized_words
-from wordtide.operators.keywords import StopWords, distinct_words, keyword_occurrences
+from wordtide.operators.keywords import StopWords, count_keywords, distinct_words, keyword_occurrences
 from wordtide.operators.messages import valid_posts
 from wordtide.operators.ranking import by_count, top_per_group
 from wordtide.schema import TEXT_FIELDS
@@ -72,31 +72,28 @@ class HourlyCounts(KeywordJob):
 class SlidingCharts(KeywordJob):
     """From history rows: the top ``k`` keywords of a 24-hour window that slides every six hours.
 
-    Counts only grow, so a word can enter a chart only in a micro-batch that changes it, and then it is among the
-    top ``k`` of the changed words. Only those are stored; all other counts stay in the streaming state.
+    Words are counted once, by six-hour pane, and a window is the sum of four panes.
     """
 
-    columns = "window_start timestamp, word string, count bigint"
-    key = ("window_start", "word")
+    columns = "pane timestamp, word string, count bigint"
+    key = ("pane", "word")
+
+    PANE = 6 * HOUR
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, k: int = 20):
         super().__init__(spark, folder, stop_words)
         self.k = k
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        window = F.window("batch_at", "24 hours", "6 hours")
-        counts = keyword_occurrences(stream, self.stop_words, "batch_at").groupBy(window, "word").count()
-        return counts.select(F.col("window.start").alias("window_start"), "word", "count")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(self._charts(batch).drop("rank"), batch_id)
+        return count_keywords(stream, self.stop_words, slot_start("batch_at", self.PANE).alias("pane"))
 
     def result(self) -> DataFrame:
         """The chart of every window so far, partly filled ones too."""
-        return self._charts(self.stored.read()).select("window_start", "rank", "word", "count")
-
-    def _charts(self, counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["window_start"], by_count(), self.k)
+        starts = F.array(*(seconds_after("pane", -before) for before in range(0, DAY, self.PANE)))
+        panes = self.stored.read().withColumn("window_start", F.explode(starts))
+        counts = panes.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+        charts = top_per_group(counts, ["window_start"], by_count(), self.k)
+        return charts.select("window_start", "rank", "word", "count")
 
 
 class KeywordEpisodes(KeywordJob):
