@@ -13,6 +13,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
 from wordtide.llm import hyperminhash, sql
 from wordtide.llm.near_duplicates import NearDuplicates
 from wordtide.llm.queries import near_duplicate_groups
+from wordtide.settings import ROWS_PER_PIECE
+from wordtide.storage import configured
 
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
@@ -55,19 +57,20 @@ def test_threshold_chains_and_odd_texts(spark):
     chain = [" ".join(line[start : start + 100]) for start in range(120, -1, -12)]
     exactly, just_below = " ".join(line[300:334]), " ".join(line[350:383])
     edges = [exactly, " ".join(line[300:344]), just_below, " ".join(line[350:394])]
-    cases = ["Ab Cd", "aB\tcD\n", "É", "é", "a\xa0b", "a b", "ha " * 5, prose(2, 20_000), edited(prose(2, 20_000), 1, 50)]
-    texts = [*chain, *edges, *cases, *ODD_TEXTS, *ODD_TEXTS]
+    cases = ["Ab Cd", "aB\tcD\n", "É", "é", "a\xa0b", "a b", "ha " * 5]
+    texts = [*chain, *edges, *cases, prose(2, 20_000), edited(prose(2, 20_000), 1, 50), *ODD_TEXTS, *ODD_TEXTS]
     assert rows(NearDuplicates().components(documents(spark, texts))) == brute_force(texts)
 
 
-@pytest.mark.parametrize("tile_size", [256, 8])
-def test_no_link_is_lost_in_crowded_buckets(spark, tile_size):
+@pytest.mark.parametrize("tile_size, piece_size", [(256, 250_000), (8, 5)])
+def test_no_link_is_lost_in_crowded_buckets(spark, tile_size, piece_size):
     base, boilerplate = prose(3, 120), prose(4, 40)
     copies = [edited(base, seed, 2 + seed % 4) for seed in range(150)]
     texts = [*copies, *(f"{boilerplate} {prose(seed, 4 + seed % 20)}" for seed in range(100, 200)), *[copies[7]] * 100]
     expected = brute_force(texts)
     assert 20 < sum(kept for *_, kept in expected) < 230
-    assert rows(NearDuplicates(tile_size=tile_size).components(documents(spark, texts))) == expected
+    with configured(spark, {ROWS_PER_PIECE.key: str(piece_size)}):
+        assert rows(NearDuplicates(tile_size=tile_size).components(documents(spark, texts))) == expected
 
 
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
@@ -75,7 +78,7 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [a, a, b, b, c, None, None], [4, 4, None, 9, 4, 1, 1])
     kept = NearDuplicates().deduplicate(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(rows(kept, "doc_id", "text"), key=str) == sorted([(1, None), (1, None), (4, a), (4, c), (9, b)], key=str)
+    assert rows(kept, "doc_id", "text") == [(1, None), (1, None), *sorted([(4, a), (4, c)]), (9, b)]
 
 
 def test_empty_table(spark):

@@ -1,14 +1,14 @@
 """Groups of near duplicates, found with HyperMinHash and confirmed on whole shingle sets.
 
 1. Every document is sketched. Of documents with equal sets, only the first goes on.
-2. Bands of registers put documents into buckets, and each member is tried against its bucket's first. That joins
-   a group of copies of any size with as many comparisons as it has members.
-3. Where a bucket still holds several groups, the members outside its largest group are tried against the rest,
-   in tiles of bounded size. No pair that shares a bucket is therefore left unlinked for lack of trying.
+2. Bands of registers put documents into buckets. Each member is compared with its bucket's first, by the sketches
+   and then in full. That joins a group of copies of any size with as many comparisons as it has members.
+3. Where a bucket still holds several groups, the sketches say which of them may belong together, as a *family*.
+4. In each family, the documents outside its largest group are compared in full with all the others.
 
-To try a pair is to estimate its similarity from the sketches and, if that may reach the threshold, to compare
-the shingles themselves. So links are exact, and with the default settings a pair at the very threshold is missed
-about three times in a million.
+The last two steps work in tiles of bounded size that return spanning links, never pairs. So every link is exact and
+none is lost for lack of trying; with the default bands, a pair at the very threshold escapes the sketches about
+three times in a million.
 
 Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
 shingle. A null or blank text has none and is linked with nothing. Every row is a document: a repeated row is a copy
@@ -23,18 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wordtide.llm.arrays import changes, expand, groups
+from wordtide.llm.arrays import changes
 from wordtide.llm.batches import binary_column, bytes_of, map_batches, map_groups, numbers
+from wordtide.llm.components import components_of, spanning_links
 from wordtide.llm.corpus import Corpus
 from wordtide.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
+from wordtide.llm.tiles import TILE, mixed_buckets, tile_sides, tiles_of
 from wordtide.llm.words import Sequences, spaced_words
-from wordtide.operators.graph import connected_components
-from wordtide.storage import stored
+from wordtide.storage import settled, stored
 
 # A pair is compared in full unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
 _PAIRS = "key long, other long"
+# How many shingles of a tile are laid out as a matrix at a time.
+_SHINGLES_PER_PRODUCT = 8192
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class NearDuplicates:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The kept documents, with all their columns."""
         corpus = Corpus(docs)
-        copies = stored(self._members(corpus).where(~_is_kept()).select("key"))
+        copies = settled(docs.sparkSession, lambda: self._members(corpus).where(~_is_kept()).select("key"))
         return corpus.rows.join(copies, "key", "left_anti").select("row.*")
 
     def _members(self, corpus: Corpus) -> DataFrame:
@@ -80,52 +83,36 @@ class NearDuplicates:
 
     def _connect(self, corpus: Corpus, sketches: DataFrame, distinct: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node`` among the documents with distinct sets."""
-        bands = F.posexplode("buckets").alias("band", "bucket")
-        placed = sketches.join(distinct, "key", "left_semi").select("key", bands)
+        placed = sketches.join(distinct, "key", "left_semi").select("key", F.explode("buckets").alias("bucket"))
         buckets = placed.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
         members = stored(placed.join(stored(buckets.where("size > 1")), "bucket"))
-        involved = stored(sketches.join(members.select("key").distinct(), "key").join(corpus.texts, "key"))
+        involved = sketches.drop("digest", "buckets").join(members.select("key").distinct(), "key")
+        involved = stored(involved.join(corpus.texts, "key"))
 
         stars = members.where("key != leader").select("key", F.col("leader").alias("other")).distinct()
         sketched = _with_both(stars, involved, "n_shingles", "registers")
-        found = self._confirmed_components(map_batches(sketched, self._plausible_pairs, _PAIRS), involved)
+        plausible = _with_both(map_batches(sketched, self._plausible_pairs, _PAIRS), involved, "text")
+        found = components_of(map_batches(plausible, self._similar_pairs, _PAIRS))
 
+        grouped = involved.join(found.toDF("key", "component"), "key", "left").select("key", _or_own("key"))
         # A bucket of two has had its only pair tried.
-        larger = members.where("size > 2").join(found.withColumnRenamed("node", "key"), "key", "left")
-        pairs = self._pairs_across_groups(stored(larger.select("bucket", "band", "key", _or_own("key"))), involved)
-        links = self._confirmed(pairs, involved)
-        if links.isEmpty():
-            return found
-        return connected_components(links.union(found.where("node != component"))).select("node", "component")
-
-    def _confirmed_components(self, pairs: DataFrame, involved: DataFrame) -> DataFrame:
-        return stored(connected_components(self._confirmed(pairs, involved)).select("node", "component"))
-
-    def _confirmed(self, pairs: DataFrame, involved: DataFrame) -> DataFrame:
-        return stored(map_batches(_with_both(pairs, involved, "text"), self._similar_pairs, _PAIRS))
-
-    def _pairs_across_groups(self, members: DataFrame, involved: DataFrame) -> DataFrame:
-        """The plausible pairs that share a bucket but not yet a component."""
-        mixed = _mixed_buckets(members)
+        families = self._families(stored(members.where("size > 2").join(grouped, "key")), involved)
+        relatives = stored(grouped.join(families.toDF("component", "bucket"), "component"))
+        tiles = tiles_of(relatives, mixed_buckets(relatives), involved.select("key", "text"), self.tile_size)
+        return components_of(map_groups(tiles, TILE, self._similar_in_tiles, _PAIRS).union(found))
+
+    def _families(self, members: DataFrame, involved: DataFrame) -> DataFrame:
+        """Connect the components that have plausibly similar members in a bucket."""
+        mixed = mixed_buckets(members)
         crowded = mixed.where(F.col("outsiders") > self.tile_size).select("bucket")
         if not crowded.isEmpty():
             crowd = members.join(crowded, "bucket", "left_semi")
             loners = self._loners(involved.join(crowd.select("key").distinct(), "key"))
             members = members.join(crowded, "bucket", "left_anti").unionByName(crowd.join(loners, "key", "left_anti"))
             members = stored(members)
-            mixed = _mixed_buckets(members)
-
-        # Tile (i, j) of a bucket holds its i-th share of outsiders, which probe, and its j-th share of all members.
-        members = members.join(mixed, "bucket").withColumn("outsider", F.col("component") != F.col("largest"))
-        own, every = {}, {}
-        for axis, count in (("i", "outsiders"), ("j", "size")):
-            shares = F.ceil(F.col(count) / self.tile_size)
-            own[axis], every[axis] = F.pmod(F.xxhash64("key"), shares), F.sequence(F.lit(0), shares - 1)
-        probing = F.transform(every["j"], lambda j: _seat(own["i"], j, probes=True))
-        probed = F.transform(every["i"], lambda i: _seat(i, own["j"], probes=False))
-        seats = F.when(F.col("outsider"), F.concat(probing, probed)).otherwise(probed)
-        sketched = members.join(involved.select("key", "n_shingles", "registers", "buckets"), "key")
-        return map_groups(sketched.select("*", F.inline(seats)), ["bucket", "i", "j"], self._tile_pairs, _PAIRS)
+            mixed = mixed_buckets(members)
+        tiles = tiles_of(members, mixed, involved.select("key", "n_shingles", "registers"), self.tile_size)
+        return components_of(map_groups(tiles, TILE, self._plausible_in_tiles, _PAIRS))
 
     def _loners(self, crowd: DataFrame) -> DataFrame:
         """The documents with too many shingles of their own to be linked to any other of ``crowd``.
@@ -178,41 +165,47 @@ class NearDuplicates:
         plausible = self._plausible(*sketches, *numbers(batch, "n_shingles", "other_n_shingles"))
         return batch.select(["key", "other"]).filter(plausible).columns
 
-    def _tile_pairs(self, batch: pa.RecordBatch) -> np.ndarray:
-        key, component, band, sizes = numbers(batch, "key", "component", "band", "n_shingles")
-        probes, outsider = numbers(batch, "probes", "outsider")
-        registers = _registers(batch["registers"])
-        buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), self.bands)
-        begins = changes(*numbers(batch, "bucket", "i", "j"))
-        (start, end), tile = groups(begins), np.cumsum(begins) - 1
-
-        pairs = []
-        for probing in np.array_split(np.flatnonzero(probes), 1 + probes.sum() // 32):
-            owner, place = expand((end - start)[tile[probing]])
-            a, b = probing[owner], start[tile[probing]][owner] + place
-            untried = ~probes[b] & (component[a] != component[b]) & (~outsider[b] | (key[a] < key[b]))
-            a, b = a[untried], b[untried]
-            # A pair belongs to the first band in which it meets.
-            first_meeting = (buckets[a] == buckets[b]).argmax(axis=1) == band[a]
-            a, b = a[first_meeting], b[first_meeting]
-            plausible = self._plausible(registers[a], registers[b], sizes[a], sizes[b])
-            pairs.append([key[a[plausible]], key[b[plausible]]])
-        return np.concatenate(pairs, axis=1)
+    def _similar(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * (sizes + other_sizes - shared)
 
     def _similar_pairs(self, batch: pa.RecordBatch) -> list:
-        texts, others = (batch[name].cast(pa.binary()).to_pylist() for name in ("text", "other_text"))
-        sets = {text: shingle_set(text, self.shingle_words) for text in {*texts, *others}}
-        similar = []
-        for text, other in zip(texts, others, strict=True):
-            shared = len(sets[text] & sets[other])
-            similar.append(100 * shared >= self.percent * (len(sets[text]) + len(sets[other]) - shared))
-        return batch.select(["key", "other"]).filter(similar).columns
-
-
-def shingle_set(text: bytes, size: int) -> set[tuple[bytes, ...]]:
-    """The shingles themselves. On bytes, ``lower`` and ``split`` know only ASCII letters and white space."""
-    words = text.lower().split()
-    return set(zip(*(words[shift:] for shift in range(min(size, len(words)))), strict=False))
+        pairs = zip(self._shingle_sets(batch["text"]), self._shingle_sets(batch["other_text"]), strict=True)
+        counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs]
+        return batch.select(["key", "other"]).filter(self._similar(*np.array(counts).T)).columns
+
+    def _plausible_in_tiles(self, batch: pa.RecordBatch) -> np.ndarray:
+        (component, sizes), registers = numbers(batch, "component", "n_shingles"), _registers(batch["registers"])
+        links = []
+        for probing, probed in tile_sides(batch):
+            a, b = np.nonzero(component[probing, None] != component[probed])
+            plausible = np.zeros(len(a), bool)
+            for part in np.array_split(np.arange(len(a)), 1 + len(a) // 2048):
+                left, right = probing[a[part]], probed[b[part]]
+                plausible[part] = self._plausible(registers[left], registers[right], sizes[left], sizes[right])
+            links.append(spanning_links(component[probing[a[plausible]]], component[probed[b[plausible]]]))
+        return spanning_links(*np.concatenate(links, axis=1))
+
+    def _similar_in_tiles(self, batch: pa.RecordBatch) -> np.ndarray:
+        component, sets = batch["component"].to_numpy(), self._shingle_sets(batch["text"])
+        sizes, links = np.array(list(map(len, sets))), []
+        for probing, probed in tile_sides(batch):
+            shared = _intersections([sets[row] for row in probing], [sets[row] for row in probed])
+            a, b = np.nonzero(self._similar(shared, sizes[probing, None], sizes[probed]))
+            links.append(spanning_links(component[probing[a]], component[probed[b]]))
+        return np.concatenate(links, axis=1)
+
+
+def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each set on the left with each on the right, as a product of matrices."""
+    shared = np.zeros((len(left), len(right)), np.int64)
+    if not shared.size:
+        return shared
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for first in range(0, len(common), _SHINGLES_PER_PRODUCT):
+        part = common[first : first + _SHINGLES_PER_PRODUCT]
+        holds = np.array([held.take(np.searchsorted(held, part), mode="clip") == part for held in left + right], "f4")
+        shared += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
+    return shared
 
 
 def _registers(column: pa.Array) -> np.ndarray:
@@ -225,21 +218,6 @@ def _with_both(pairs: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(docs.select("key", *columns), "key").join(others, "other")
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Each ``bucket`` with several components: its ``size``, its ``largest`` one, and the ``outsiders`` to that."""
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        F.max_by("component", "count").alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return stored(buckets.where("outsiders > 0"))
-
-
-def _seat(i: Column, j: Column, probes: bool) -> Column:
-    return F.struct(i.alias("i"), j.alias("j"), F.lit(probes).alias("probes"))
-
-
 def _or_own(key: str) -> Column:
     return F.coalesce("component", key).alias("component")
 
