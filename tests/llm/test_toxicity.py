@@ -61,6 +61,14 @@ def test_words_and_stems_are_learned_and_innocent_ones_lose_weight(spark):
     assert rows(lexicon.score(new).where(F.col("score") >= THRESHOLD), "doc_id") == [(0,), (1,)]
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    copied = prose(-1000, 60)
+    texts = [f"{copied if n % 10 == 0 else prose(n, 60)} {'xoq ' * 4 * (n % 5 == 0)}" for n in range(300)]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(300)])
+    lexicon = LexiconLearner().fit(documents(spark, texts), labels)
+    assert lexicon.matches(f"{copied} xoq")[0] == {"xoq": 1}
+
+
 def test_empty_tables(spark):
     lexicon = LexiconLearner().fit(documents(spark, []), frame(spark, LABELS, []))
     assert lexicon.weights == english_lexicon().weights

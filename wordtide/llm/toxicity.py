@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +127,13 @@ class LexiconLearner:
             matched = extended.score(labelled).where(F.size("matches") > 0)
             matched = matched.join(labelled.select("doc_id", "label").distinct(), "doc_id")
             sample = matched.orderBy(F.xxhash64("doc_id"), "score").limit(self.max_fit_rows).toArrow()
-        return Lexicon(_fitted_weights(extended.weights, sample), start.exceptions)
+        if not len(sample):
+            return start
+        evidence = _Evidence(sample, list(extended.weights))
+        weights = evidence.likeliest_weights(np.array(list(extended.weights.values())))
+        fitted = zip(extended.weights, weights.tolist(), evidence.needed(weights), strict=True)
+        kept = {term: weight for term, weight, needed in fitted if needed or term in start.weights}
+        return Lexicon(kept, start.exceptions)
 
     def _marked_terms(self, labelled: DataFrame) -> list[str]:
         counts = map_batches(labelled, _count_words, "term string, toxic long, clean long", batch_bytes=16 << 20)
@@ -166,28 +173,47 @@ def _log_ratio(observed: str, expected: Column) -> Column:
     return F.when(F.col(observed) > 0, F.col(observed) * F.log(F.col(observed) / expected)).otherwise(0)
 
 
-def _fitted_weights(start: Mapping[str, float], sample: pa.Table, iterations: int = 200) -> dict[str, float]:
-    """Read the score as a noisy OR of the matches, and find its likeliest weights by fixed-point iteration.
-
-    A prior worth two observations holds each weight near its start. So a term loses weight where it occurs in
-    clean documents, unless it is needed to explain toxic ones.
-    """
-    if not len(sample):
-        return dict(start)
-    (batch,) = sample.combine_chunks().to_batches()
-    row, matches = unnest(batch["matches"])
-    numbering = {term: number for number, term in enumerate(start)}
-    term = np.array([numbering[name] for name in matches["term"].to_pylist()])
-    toxic, words = numbers(batch, "label", "n_words")
-    exposure = matches["count"].to_numpy() / _length_factor(words)[row]
-
-    prior, strength, background = np.array(list(start.values())), 2.0, 0.01
-    clean_exposure = np.bincount(term, exposure * ~toxic[row], len(prior))
-    weights = prior
-    for _ in range(iterations):
-        load = background + np.bincount(row, exposure * weights[term], len(batch))
-        unexplained = toxic * np.exp(-load) / -np.expm1(-load)
-        credit = weights * np.bincount(term, exposure * unexplained[row], len(prior))
-        # Going half way to the fixed point keeps overlapping terms from oscillating.
-        weights = np.sqrt(weights * prior * (strength + credit) / (strength + prior * clean_exposure))
-    return dict(zip(start, weights.tolist(), strict=True))
+class _Evidence:
+    """The matches in labelled documents: entry n says that ``term[n]`` has ``exposure[n]`` in document ``row[n]``."""
+
+    # The prior is worth this many observations, and any document has this load without a match.
+    PRIOR_STRENGTH, BACKGROUND = 2.0, 0.01
+    # A toxic document with this load, a score of 0.95, needs no further explanation.
+    EXPLAINED = 3.0
+
+    def __init__(self, sample: pa.Table, terms: list[str]):
+        (batch,) = sample.combine_chunks().to_batches()
+        self.row, matches = unnest(batch["matches"])
+        self.term = pc.index_in(matches["term"], pa.array(terms)).to_numpy()
+        self.toxic, words = numbers(batch, "label", "n_words")
+        self.exposure = matches["count"].to_numpy() / _length_factor(words)[self.row]
+
+    def likeliest_weights(self, prior: np.ndarray, iterations: int = 200) -> np.ndarray:
+        """Read the score as a noisy OR of the matches, and fit it by fixed-point iteration.
+
+        A term loses weight where it occurs in clean documents, unless it is needed to explain toxic ones.
+        """
+        clean_exposure = np.bincount(self.term, self.exposure * ~self.toxic[self.row], len(prior))
+        weights, resistance = prior, self.PRIOR_STRENGTH + prior * clean_exposure
+        for _ in range(iterations):
+            load = self.BACKGROUND + np.bincount(self.row, self.exposure * weights[self.term], len(self.toxic))
+            unexplained = self.toxic * np.exp(-load) / -np.expm1(-load)
+            credit = weights * np.bincount(self.term, self.exposure * unexplained[self.row], len(prior))
+            # Going half way to the fixed point keeps overlapping terms from oscillating.
+            weights = np.sqrt(weights * prior * (self.PRIOR_STRENGTH + credit) / resistance)
+        return weights
+
+    def needed(self, weights: np.ndarray) -> np.ndarray:
+        """Whether each term occurs in a toxic document that the stronger terms do not explain already.
+
+        Every rare word of a much copied toxic text looks toxic by its counts, and only this tells it apart.
+        """
+        entries = np.flatnonzero(self.toxic[self.row])
+        entries = entries[np.argsort(self.term[entries], kind="stable")]
+        by_term = np.split(entries, np.searchsorted(self.term[entries], np.arange(1, len(weights))))
+        load, needed = np.zeros(len(self.toxic)), np.zeros(len(weights), bool)
+        for term in np.argsort(-weights * list(map(len, by_term)), kind="stable"):
+            rows = self.row[by_term[term]]
+            needed[term] = (load[rows] < self.EXPLAINED).any()
+            load[rows] += needed[term] * weights[term] * self.exposure[by_term[term]]
+        return needed
