@@ -35,8 +35,10 @@ class StoryTracker(StreamJob):
     """From rows of ``post_id``, ``day``, title and body: the threads of every day.
 
     Two keywords are linked if ``min_posts`` posts of the day hold both, and these are ``min_overlap`` of the posts
-    holding either. A micro-batch regroups the days that it has posts of, and reads no others. A post counts once,
-    with the keywords of all its copies, so the result does not depend on how the stream is cut or ordered.
+    holding either. A thread needs as many posts of its own.
+
+    A micro-batch regroups the days that it has posts of, and reads no others. A post counts once, with
+    the keywords of all its copies, so the result does not depend on how the stream is cut or ordered.
     """
 
     def __init__(
@@ -92,7 +94,7 @@ class StoryTracker(StreamJob):
         components = nodes.join(connected_components(self._links(frequent)), ["node"])
         threads = materialize(components.select("day", "word", F.col("component").alias("thread"), "holders"))
         sizes = _members(mentions, threads).groupBy("thread").agg(F.count("*").alias("posts"))
-        return lookup_join(threads, sizes, ["thread"])
+        return lookup_join(threads, sizes.where(F.col("posts") >= self.min_posts), ["thread"])
 
     def _links(self, mentions: DataFrame) -> DataFrame:
         """Linked keywords are about equally frequent, so only those next to each other in that order are tried.
