@@ -19,7 +19,8 @@ from wordtide.llm.bpe import DEFAULT_PATTERN, DEFAULT_RANKS, Tokenizer
 from wordtide.llm.queries import token_digests
 from wordtide.llm.tables import read_table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\x00.!1a'é日🙂½", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*SPACES, *"\x00.!1a'é日🙂½", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 
 
 def library_encoding(ranks: dict[bytes, int], pattern: str = DEFAULT_PATTERN) -> tiktoken.Encoding:
