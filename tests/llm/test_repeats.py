@@ -55,7 +55,8 @@ def test_chosen_suffixes_are_sorted_to_the_depth(marked, depth):
 
 def test_copies_periods_and_odd_texts(spark):
     base, passage = prose(1, 400), prose(2, 60)
-    texts = [base, base, edited(base, 3, 6), f"{prose(4, 50)} {passage} x {passage}", prose(5, 30_000), *ODD_TEXTS]
+    texts = [base, base, edited(base, 3, 6), f"{prose(4, 50)} {passage} x {passage}", *ODD_TEXTS]
+    texts += [prose(5, 50_000), edited(prose(5, 50_000), 0, 400)]
     check(spark, ExactRepeats(), [*texts, "b" * 200, "c" * 201, "é" * 100 + "d", "e" + "é" * 100])
 
 

@@ -28,8 +28,8 @@ from wordtide.storage import stored
 
 # Periodic text keeps one anchor throughout, so its segments are cut at this many windows.
 _MOST_WINDOWS = 1024
-# Finding anchors takes sixteen bytes of cache per byte of text.
-_ANCHOR_BATCH_BYTES = 1 << 17
+# Finding anchors takes forty times the memory of the text, so even a long one is handled this much at a time.
+_SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class ExactRepeats:
     def _repeated(self, texts: DataFrame) -> DataFrame:
         """``key``, ``start`` and ``end`` of spans, perhaps overlapping, that cover just the repeated windows."""
         schema = "key long, start int, size int, anchor long, digest long, recurs boolean"
-        segments = stored(map_batches(texts, self._segments, schema, _ANCHOR_BATCH_BYTES))
+        segments = stored(map_batches(texts, self._segments, schema, _SLICE_BYTES))
         anchors = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
         shared = stored(anchors.where("occurrences > 1").select("anchor"))
         segments = stored(segments.drop("recurs").join(shared, "anchor"))
@@ -99,8 +99,16 @@ class ExactRepeats:
         return map_groups(segments, ["anchor"], self._equal_neighbours, "key long, start int, end int")
 
     def _segments(self, batch: pa.RecordBatch) -> tuple:
-        """Cut the texts into segments. One ``recurs`` if its anchor stands at more than one place in it."""
         data, offsets = bytes_of(batch["text"])
+        slices = (
+            self._segments_in(data[first : first + _SLICE_BYTES + self.length - 1], offsets - first)
+            for first in range(0, len(data) + 1, _SLICE_BYTES)
+        )
+        row, *columns = map(np.concatenate, zip(*slices, strict=True))
+        return batch["key"].take(row), *columns
+
+    def _segments_in(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut a slice of texts into segments. One ``recurs`` if its anchor stands at more than one place in it."""
         hashes = window_hashes(data, self.anchor_bytes)
         anchors = sliding(np.minimum, hashes, self.length - self.anchor_bytes + 1)
         windows_end = offsets[1:] - self.length + 1
@@ -118,7 +126,7 @@ class ExactRepeats:
         recurs = np.searchsorted(leaving, end - 1) > np.searchsorted(leaving, start)
         size = end - start + self.length - 1
         digest = span_hashes(data, start, size).view(np.int64)
-        return batch["key"].take(row), start - offsets[row], size, anchors[start].view(np.int64), digest, recurs
+        return row, start - offsets[row], size, anchors[start].view(np.int64), digest, recurs
 
     def _equal_neighbours(self, batch: pa.RecordBatch) -> tuple:
         """The spans under the windows whose interval of the suffix array stands for more than one occurrence."""
