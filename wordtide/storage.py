@@ -4,9 +4,10 @@ import json
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders that ``stored`` has made within the innermost ``temporary_tables`` block.
-_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+# By thread: for each open ``temporary_tables`` block, the folders that ``stored`` has made in it. This is a plain
+# dictionary because tasks may carry this module, and a context variable cannot be pickled.
+_open_blocks: dict[int, list[list[str]]] = defaultdict(list)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -135,20 +137,20 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    _temporary_folders.get([]).append(folder)
+    _remove_with_block(folder)
     with configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are ``stored`` within the block at its end."""
-    token = _temporary_folders.set(folders := [])
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that are ``stored`` within the block at its end. Yields the list of their folders."""
+    _open_blocks[get_ident()].append(folders := [])
     try:
-        yield
+        yield folders
     finally:
-        _temporary_folders.reset(token)
+        _open_blocks[get_ident()].pop()
         for folder in folders:
             file_system, hadoop_path = _resolve(spark, folder)
             file_system.delete(hadoop_path, True)
@@ -156,13 +158,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and free the space of the tables that it stored on the way."""
-    with temporary_tables(spark):
+    with temporary_tables(spark) as folders:
         result = stored(compute())
-        folder = _temporary_folders.get().pop()
-    _temporary_folders.get([]).append(folder)
+        folder = folders.pop()
+    _remove_with_block(folder)
     return result
 
 
+def _remove_with_block(folder: str) -> None:
+    if blocks := _open_blocks.get(get_ident()):
+        blocks[-1].append(folder)
+
+
 @contextmanager
 def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session within the block."""
