@@ -11,15 +11,21 @@ from wordtide.settings import ROWS_PER_PIECE
 from wordtide.storage import stored
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Links that connect the same nodes as those from ``a`` to ``b``: from each node to the least that it reaches."""
-    nodes, ends = np.unique([a, b], return_inverse=True)
-    root = np.arange(len(nodes))
+def merged(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each label replaced by the least that it reaches, if ``labels[a]`` are linked with ``labels[b]``."""
+    names, node = np.unique(labels, return_inverse=True)
+    root, ends = np.arange(len(names)), np.array([node[a], node[b]])
     while (ends := root[ends[:, ends[0] != ends[1]]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    return np.array([nodes, nodes[root]])[:, nodes != nodes[root]]
+    return names[root[node]]
+
+
+def spanning_links(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One link for each label that has been merged into another, as two rows."""
+    _, first = np.unique(before, return_index=True)
+    return np.array([before, after])[:, first[before[first] != after[first]]]
 
 
 def components_of(links: DataFrame) -> DataFrame:
@@ -35,6 +41,6 @@ def components_of(links: DataFrame) -> DataFrame:
 
 
 def _contract_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.zeros((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)]
-    nodes, roots = spanning_links(*np.concatenate(ends, axis=1))
-    yield pa.record_batch({"node": np.append(nodes, np.unique(roots)), "component": np.append(roots, np.unique(roots))})
+    ends = np.hstack([np.zeros((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    yield pa.record_batch({"node": nodes, "component": merged(nodes, *places)})

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from wordtide.llm.arrays import changes
 from wordtide.llm.batches import binary_column, bytes_of, map_batches, map_groups, numbers
-from wordtide.llm.components import components_of, spanning_links
+from wordtide.llm.components import components_of, merged, spanning_links
 from wordtide.llm.corpus import Corpus
 from wordtide.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
 from wordtide.llm.tiles import TILE, mixed_buckets, tile_sides, tiles_of
@@ -36,7 +36,10 @@ from wordtide.storage import settled, stored
 _STANDARD_ERRORS = 5
 
 _PAIRS = "key long, other long"
-# How many shingles of a tile are laid out as a matrix at a time.
+# This many members of either side of a tile go first. Among near copies they leave hardly a pair to estimate.
+_SCOUTS = 4
+# How many pairs of sketches, and how many shingles of a tile, are laid out as a matrix at a time.
+_PAIRS_PER_ESTIMATE = 2048
 _SHINGLES_PER_PRODUCT = 8192
 
 
@@ -177,22 +180,25 @@ class NearDuplicates:
         (component, sizes), registers = numbers(batch, "component", "n_shingles"), _registers(batch["registers"])
         links = []
         for probing, probed in tile_sides(batch):
-            a, b = np.nonzero(component[probing, None] != component[probed])
-            plausible = np.zeros(len(a), bool)
-            for part in np.array_split(np.arange(len(a)), 1 + len(a) // 2048):
-                left, right = probing[a[part]], probed[b[part]]
-                plausible[part] = self._plausible(registers[left], registers[right], sizes[left], sizes[right])
-            links.append(spanning_links(component[probing[a[plausible]]], component[probed[b[plausible]]]))
-        return spanning_links(*np.concatenate(links, axis=1))
+            rows = np.append(probing, probed)
+            family, (a, b) = component[rows], np.ogrid[: len(probing), len(probing) : len(rows)]
+            scouting = (a < _SCOUTS) | (b < len(probing) + _SCOUTS)
+            for due in filter(np.any, (scouting, ~scouting)):
+                pairs = np.argwhere(due & (family[a] != family[b])) + [0, len(probing)]
+                for part in np.array_split(pairs, 1 + len(pairs) // _PAIRS_PER_ESTIMATE):
+                    plausible = self._plausible(*registers[rows[part.T]], *sizes[rows[part.T]])
+                    family = merged(family, *part[plausible].T)
+            links.append(spanning_links(component[rows], family))
+        return np.hstack(links)
 
     def _similar_in_tiles(self, batch: pa.RecordBatch) -> np.ndarray:
         component, sets = batch["component"].to_numpy(), self._shingle_sets(batch["text"])
-        sizes, links = np.array(list(map(len, sets))), []
+        sizes, pairs = np.array(list(map(len, sets))), []
         for probing, probed in tile_sides(batch):
             shared = _intersections([sets[row] for row in probing], [sets[row] for row in probed])
             a, b = np.nonzero(self._similar(shared, sizes[probing, None], sizes[probed]))
-            links.append(spanning_links(component[probing[a]], component[probed[b]]))
-        return np.concatenate(links, axis=1)
+            pairs.append([probing[a], probed[b]])
+        return spanning_links(component, merged(component, *np.hstack(pairs)))
 
 
 def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
