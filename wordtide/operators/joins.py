@@ -20,11 +20,12 @@ class Lookup:
 
     A table within the broadcast limit is broadcast. A larger one is copied once per salt, and the rows of a
     key are divided among the copies. Few salts are enough: both sides are then shuffled for this join alone, which
-    is the shape in which adaptive execution splits any partition that is still too large.
+    is the shape in which adaptive execution splits any partition that is still too large. Rows with unique keys need no
+    salt, and can do without by ``salted=False``.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, salted: bool = True):
+        self.table, self.salted = materialize(table), salted
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
         self.row_count, size = self.table.agg(F.count("*"), sum_or_zero(row_bytes)).first()
         self.is_small = size <= BROADCAST_BYTES.get(table.sparkSession)
@@ -37,6 +38,8 @@ class Lookup:
         table = self.table.withColumnsRenamed(renamed)
         if self.is_small:
             return rows.join(F.broadcast(table), list(keys), how)
+        if not self.salted:
+            return rows.join(table, list(keys), how)
         salts = SALTS.get(rows.sparkSession)
         # Salting by input partition also parts exact copies, which any hash of their values would keep together.
         salt = F.spark_partition_id() % salts
