@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.joins import Lookup
 from wordtide.storage import stored
 
 
@@ -53,6 +54,19 @@ class Corpus:
         return table
 
 
+class Findings:
+    """At most one row per ``key``, computed and measured now, to be joined to the documents.
+
+    Findings are far smaller than the text. While they are within the broadcast limit, the text is not shuffled.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._lookup = Lookup(table, salted=False)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        return self._lookup.join(rows, ["key"], how)
+
+
 def known_labels(labels: DataFrame) -> DataFrame:
     """One boolean ``label`` per ``doc_id``. Nulls are left out, and of conflicting labels the positive one holds."""
     given = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("boolean")).dropna()

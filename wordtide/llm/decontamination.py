@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from wordtide.llm.alignment import MATCH, smith_waterman
 from wordtide.llm.arrays import changes, expand, groups
 from wordtide.llm.batches import map_batches, map_groups, numbers, unnest
-from wordtide.llm.corpus import Corpus, valid_text
+from wordtide.llm.corpus import Corpus, Findings, valid_text
 from wordtide.llm.words import plain_words
-from wordtide.storage import settled, stored
+from wordtide.storage import stored, temporary_tables
 
 # The bitmap takes 8 MiB, however large the benchmark is.
 _BITMAP_BITS = 1 << 26
@@ -61,8 +61,9 @@ class Decontaminator:
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that hold no copy, with all their columns."""
         corpus = Corpus(docs)
-        tainted = settled(docs.sparkSession, lambda: self._copies(corpus, benchmark).select("key").distinct())
-        return corpus.rows.join(tainted, "key", "left_anti").select("row.*")
+        with temporary_tables(docs.sparkSession):
+            tainted = Findings(self._copies(corpus, benchmark).select("key").distinct())
+        return tainted.join(corpus.rows, "left_anti").select("row.*")
 
     def _copies(self, corpus: Corpus, benchmark: DataFrame) -> DataFrame:
         named = benchmark.select("item_id", valid_text()).withColumn("item", F.xxhash64("text"))
@@ -77,7 +78,7 @@ class Decontaminator:
         passages = map_groups(grams.join(counted, "seed"), ["key", "item"], self._candidates, schema)
 
         listed = F.collect_list(F.struct("item", "text", "start", "end")).alias("passages")
-        candidates = corpus.texts.join(stored(passages.join(items, "item").groupBy("key").agg(listed)), "key")
+        candidates = Findings(passages.join(items, "item").groupBy("key").agg(listed)).join(corpus.texts)
         copies = map_batches(candidates, self._align, f"{schema}, score int, similarity double")
         return copies.join(stored(named.select("item", "item_id").distinct()), "item")
 

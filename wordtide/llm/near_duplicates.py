@@ -26,11 +26,11 @@ from xxhash import xxh3_128_digest
 from wordtide.llm.arrays import changes
 from wordtide.llm.batches import binary_column, bytes_of, map_batches, map_groups, numbers
 from wordtide.llm.components import components_of, merged, spanning_links
-from wordtide.llm.corpus import Corpus
+from wordtide.llm.corpus import Corpus, Findings
 from wordtide.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
 from wordtide.llm.tiles import TILE, mixed_buckets, tile_sides, tiles_of
 from wordtide.llm.words import Sequences, spaced_words
-from wordtide.storage import settled, stored
+from wordtide.storage import stored, temporary_tables
 
 # A pair is compared in full unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
@@ -72,8 +72,9 @@ class NearDuplicates:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The kept documents, with all their columns."""
         corpus = Corpus(docs)
-        copies = settled(docs.sparkSession, lambda: self._members(corpus).where(~_is_kept()).select("key"))
-        return corpus.rows.join(copies, "key", "left_anti").select("row.*")
+        with temporary_tables(docs.sparkSession):
+            copies = Findings(self._members(corpus).where(~_is_kept()).select("key"))
+        return copies.join(corpus.rows, "left_anti").select("row.*")
 
     def _members(self, corpus: Corpus) -> DataFrame:
         """Each ``key`` with its ``n_shingles`` and the least key of its ``component``."""
@@ -86,45 +87,46 @@ class NearDuplicates:
 
     def _connect(self, corpus: Corpus, sketches: DataFrame, distinct: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node`` among the documents with distinct sets."""
-        placed = sketches.join(distinct, "key", "left_semi").select("key", F.explode("buckets").alias("bucket"))
+        placed = Findings(distinct).join(sketches).select("key", F.explode("buckets").alias("bucket"))
         buckets = placed.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
         members = stored(placed.join(stored(buckets.where("size > 1")), "bucket"))
-        involved = sketches.drop("digest", "buckets").join(members.select("key").distinct(), "key")
-        involved = stored(involved.join(corpus.texts, "key"))
+        met = Findings(members.select("key").distinct())
+        sketches = met.join(sketches).select("key", "n_shingles", "registers")
+        texts = stored(met.join(corpus.texts))
 
         stars = members.where("key != leader").select("key", F.col("leader").alias("other")).distinct()
-        sketched = _with_both(stars, involved, "n_shingles", "registers")
-        plausible = _with_both(map_batches(sketched, self._plausible_pairs, _PAIRS), involved, "text")
+        sketched = _with_both(stars, sketches)
+        plausible = _with_both(map_batches(sketched, self._plausible_pairs, _PAIRS), texts)
         found = components_of(map_batches(plausible, self._similar_pairs, _PAIRS))
 
-        grouped = involved.join(found.toDF("key", "component"), "key", "left").select("key", _or_own("key"))
+        grouped = texts.join(found.toDF("key", "component"), "key", "left").select("key", _or_own("key"))
         # A bucket of two has had its only pair tried.
-        families = self._families(stored(members.where("size > 2").join(grouped, "key")), involved)
+        families = self._families(stored(members.where("size > 2").join(grouped, "key")), sketches, texts)
         relatives = stored(grouped.join(families.toDF("component", "bucket"), "component"))
-        tiles = tiles_of(relatives, mixed_buckets(relatives), involved.select("key", "text"), self.tile_size)
+        tiles = tiles_of(relatives, mixed_buckets(relatives), texts, self.tile_size)
         return components_of(map_groups(tiles, TILE, self._similar_in_tiles, _PAIRS).union(found))
 
-    def _families(self, members: DataFrame, involved: DataFrame) -> DataFrame:
+    def _families(self, members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """Connect the components that have plausibly similar members in a bucket."""
         mixed = mixed_buckets(members)
         crowded = mixed.where(F.col("outsiders") > self.tile_size).select("bucket")
         if not crowded.isEmpty():
             crowd = members.join(crowded, "bucket", "left_semi")
-            loners = self._loners(involved.join(crowd.select("key").distinct(), "key"))
+            loners = self._loners(texts.join(crowd.select("key").distinct(), "key"), sketches)
             members = members.join(crowded, "bucket", "left_anti").unionByName(crowd.join(loners, "key", "left_anti"))
             members = stored(members)
             mixed = mixed_buckets(members)
-        tiles = tiles_of(members, mixed, involved.select("key", "n_shingles", "registers"), self.tile_size)
+        tiles = tiles_of(members, mixed, sketches, self.tile_size)
         return components_of(map_groups(tiles, TILE, self._plausible_in_tiles, _PAIRS))
 
-    def _loners(self, crowd: DataFrame) -> DataFrame:
+    def _loners(self, crowd: DataFrame, sketches: DataFrame) -> DataFrame:
         """The documents with too many shingles of their own to be linked to any other of ``crowd``.
 
         Boilerplate fills buckets with such documents, and counting is cheaper than comparing them.
         """
-        shingles = map_batches(crowd.select("key", "text"), self._shingle_rows, "key long, shingle long")
+        shingles = map_batches(crowd, self._shingle_rows, "key long, shingle long")
         holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("key"))
-        private = holders.where("holders = 1").groupBy("key").count().join(crowd.select("key", "n_shingles"), "key")
+        private = holders.where("holders = 1").groupBy("key").count().join(sketches, "key")
         return stored(private.where(100 * F.col("count") > (100 - self.percent) * F.col("n_shingles")).select("key"))
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -218,10 +220,10 @@ def _registers(column: pa.Array) -> np.ndarray:
     return bytes_of(column)[0].view("<u2").reshape(len(column), BUCKETS)
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the document ``key``, and the same of the document ``other`` as ``other_<name>``."""
-    others = docs.select(F.col("key").alias("other"), *(F.col(name).alias(f"other_{name}") for name in columns))
-    return pairs.join(docs.select("key", *columns), "key").join(others, "other")
+def _with_both(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the columns of the document ``key``, and those of the document ``other`` as ``other_<name>``."""
+    others = docs.toDF(*("other" if name == "key" else f"other_{name}" for name in docs.columns))
+    return pairs.join(docs, "key").join(others, "other")
 
 
 def _or_own(key: str) -> Column:

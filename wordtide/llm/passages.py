@@ -26,10 +26,10 @@ from wordtide.llm.alignment import ChainAligner
 from wordtide.llm.arrays import changes, expand, groups, merge_spans, sliding
 from wordtide.llm.batches import map_batches, map_groups, nest, numbers, unnest
 from wordtide.llm.chaining import chains
-from wordtide.llm.corpus import Corpus
+from wordtide.llm.corpus import Corpus, Findings
 from wordtide.llm.spans import SPANS, without_spans
 from wordtide.llm.words import Sequences, spaced_words, unpacked
-from wordtide.storage import settled, stored
+from wordtide.storage import stored, temporary_tables
 
 _SEEDS = "key long, position int, seed long"
 _PASSAGES = "key long, source long, start int, end int, source_start int, source_end int, edits int"
@@ -71,8 +71,8 @@ class RepeatedPassages:
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns and without their passages. One that loses every word goes."""
         corpus = Corpus(docs)
-        spans = settled(docs.sparkSession, lambda: _spans_by_key(self._passages(corpus)))
-        marked = corpus.rows.join(spans, "key", "left")
+        with temporary_tables(docs.sparkSession):
+            marked = Findings(_spans_by_key(self._passages(corpus))).join(corpus.rows, "left")
         changed = F.col("spans").isNotNull()
         rest = F.arrow_udf(_without_words, "string").asNondeterministic()(F.when(changed, F.col("text")), "spans")
         # Being marked nondeterministic keeps the filter from running the function a second time.
@@ -85,7 +85,7 @@ class RepeatedPassages:
         leads = stored(map_groups(hits, ["key"], self._leads, f"key long, chains {_CHAINS}, doubts {SPANS}"))
         chained = leads.select("key", F.inline("chains"))
 
-        involved = corpus.texts.join(leads.select("key").union(chained.select("source")).distinct(), "key")
+        involved = Findings(leads.select("key").union(chained.select("source")).distinct()).join(corpus.texts)
         words = stored(map_batches(involved, _packed_words, "key long, words binary"))
         own = chained.join(words, "key").select(*chained.columns, _excerpt("x", "x_end").alias("a"))
         both = own.join(words.toDF("source", "words"), "source").select(*own.columns, _excerpt("y", "y_end").alias("b"))
