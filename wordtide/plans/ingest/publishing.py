@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordtide.operators.feeds import missing_feeds, newest_per_community, select_listed
@@ -11,7 +11,6 @@ from wordtide.operators.messages import encode_posts
 from wordtide.operators.posts import latest_posts, project_posts
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.transport import Transport
-from wordtide.storage import materialize
 
 POSTS_PER_COMMUNITY = 1000
 
@@ -38,9 +37,9 @@ def publish_newest(
     per_community: int = POSTS_PER_COMMUNITY,
 ) -> None:
     """Publish the newest posts of each listed community. All listed ones without posts are added to ``skipped``."""
-    missing = materialize(missing_feeds(submissions, communities))
-    if count := missing.count():
-        skipped.append(missing.withColumn("delivery", F.lit(delivery)))
+    missing, seen = missing_feeds(submissions, communities).withColumn("delivery", F.lit(delivery)), Observation()
+    skipped.append(missing.observe(seen, F.count("*").alias("count")))
+    if count := seen.get["count"]:
         log.warning("Skipped %d listed communities that have no posts; they are named in %s", count, skipped.folder)
     posts = newest_posts(submissions, communities, per_community)
     transport.publish(encode_posts(project_posts(posts)), delivery)

@@ -1,6 +1,7 @@
 """CSV files from any writer, as one row per record: ``file_id``, ``record_no`` and ``record_text``."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ def read_records(spark: SparkSession, *paths: str) -> DataFrame:
     numbered = _numbered(lines)
     records = numbered.select(*_RECORD)
     if multi_line.row_count:
-        joined = stored(_join_lines(stored(multi_line.join(numbered, ["file_id"], "left_semi"))))
-        records = multi_line.join(records, ["file_id"], "left_anti").union(joined)
+        chosen = stored(multi_line.join(numbered, ["file_id"], "left_semi"))
+        unsplit = chosen.agg(F.max(BLOCK)).first()[0] == 0
+        joined = _join_lines(OrderedGroups(chosen, ["file_id"], ["record_no"], single_block=unsplit))
+        records = multi_line.join(records, ["file_id"], "left_anti").union(stored(joined))
     return records.withColumn("record_text", _without_carriage_return(F.col("record_text")))
 
 
@@ -103,33 +106,32 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(number, f"file_id string, {BLOCK} bigint, record_text string, record_no bigint")
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: OrderedGroups) -> DataFrame:
     """Join the lines of each record that spans several. All other lines are records of their own."""
-    marked = lines.unionByName(materialize(_spans(lines)), allowMissingColumns=True)
-    in_order = OrderedGroups(marked, ["file_id"], ["record_no", F.isnull("span")])
+    marked = lines.blocks.unionByName(materialize(_spans(lines)), allowMissingColumns=True)
+    in_order = replace(lines, blocks=marked, order=["record_no", F.isnull("span")])
     scanned = in_order.with_preceding(latest=max_of(F.col("span"))).rows.where(F.isnull("span"))
     first_line = F.when(F.col("record_no") <= F.col("latest.last"), F.col("latest.first")).otherwise(F.col("record_no"))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"], "\n")
     return scanned.groupBy("file_id", first_line.alias("first_line")).agg(joined).toDF(*_RECORD)
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(lines: OrderedGroups) -> DataFrame:
     """The ``first`` and ``last`` line of each record that spans several, placed at the first.
 
     An opening line is paired with the next line that does not simply continue it, if that one closes it. Otherwise
     it stays a bad record on its own and has no effect on what follows. A line such as a lone quote can both close and
     open; in a run of those, every second one closes.
     """
-    text, keys = F.col("record_text"), (["file_id"], ["record_no"])
-    turning = lines.where(~continues_record(text)).select(
+    text = F.col("record_text")
+    turning = lines.blocks.where(~continues_record(text)).select(
         "file_id", BLOCK, "record_no", opens_record(text).alias("opens"), closes_record(text).alias("closes")
     )
-    linked = OrderedGroups(turning, *keys).with_preceding(
+    linked = replace(lines, blocks=turning).with_preceding(
         previous=max_of(F.struct("record_no", "opens", BLOCK)), place=sum_of(F.lit(1))
     )
     may_close = F.col("closes") & F.col("previous.opens").eqNullSafe(True)
-    run_start = max_of(F.when(~may_close, F.col("place")))
-    runs = OrderedGroups(materialize(linked.blocks), *keys).with_preceding(run=run_start)
+    runs = linked.with_preceding(run=max_of(F.when(~may_close, F.col("place"))))
     span = F.struct(F.col("previous.record_no").alias("first"), F.col("record_no").alias("last")).alias("span")
     closing = runs.rows.where(may_close & ((F.col("place") - F.col("run")) % 2 == 1))
     return closing.select("file_id", f"previous.{BLOCK}", "previous.record_no", span)
