@@ -1,9 +1,13 @@
 """Results do not depend on anything that only executors hold."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.comparison import assert_same_rows
 from wordtide.registry import named_queries
+from wordtide.storage import stored, temporary_tables
 
 
 def lose_all_executor_data(spark) -> None:
@@ -20,3 +24,13 @@ def test_a_result_can_be_computed_again(spark, at_scale, awkward_dir, name):
     before = result.toArrow()
     lose_all_executor_data(spark)
     assert_same_rows(result, before)
+
+
+def test_a_block_removes_only_the_tables_stored_within_it(spark):
+    before = stored(spark.range(3))
+    with temporary_tables(spark):
+        files = [Path(urlparse(uri).path) for uri in stored(before.distinct()).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    lose_all_executor_data(spark)
+    assert not any(map(Path.exists, files))
+    assert before.count() == 3

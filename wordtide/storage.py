@@ -107,10 +107,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_local(spark):
+        named = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not named and not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wordtide-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="wordtide-"))
     return context.getCheckpointDir()
 
 
