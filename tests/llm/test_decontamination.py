@@ -61,7 +61,7 @@ def test_a_mass_leak_is_found_but_not_a_common_instruction(spark):
     assert rows(found, "doc_id", "item_id") == [(n, 0) for n in range(90) if n % 3]
 
 
-def test_removal_judges_each_row_by_its_own_text(spark):
+def test_removal_judges_each_row_by_its_own_text(spark, at_scale):
     item = prose(1, 20)
     docs = documents(spark, [item, "clean", item, item, None], [1, 1, 1, None, None])
     kept = Decontaminator().remove(docs, benchmark(spark, [item] * 20))

@@ -90,7 +90,7 @@ def test_passages_whose_parts_came_earlier_elsewhere(spark):
     check_sound_and_complete(dict(enumerate(texts)), rows(RepeatedPassages().find(documents(spark, texts))))
 
 
-def test_removal_keeps_columns_first_copies_and_odd_rows(spark):
+def test_removal_keeps_columns_first_copies_and_odd_rows(spark, at_scale):
     passage = prose(1, 60)
     texts = [passage, passage, f"Kü\n{passage}\nzo", None, "", passage]
     docs = documents(spark, texts, [3, 3, 4, 5, 6, None])

@@ -132,11 +132,12 @@ class LexiconLearner:
         evidence = _Evidence(sample, list(extended.weights))
         weights = evidence.likeliest_weights(np.array(list(extended.weights.values())))
         fitted = zip(extended.weights, weights.tolist(), evidence.needed(weights), strict=True)
-        kept = {term: weight for term, weight, needed in fitted if needed or term in start.weights}
+        # A stem has no matches of its own while all its known forms are terms, but it catches the unknown ones.
+        kept = {term: weight for term, weight, needed in fitted if needed or term in start.weights or "*" in term}
         return Lexicon(kept, start.exceptions)
 
     def _marked_terms(self, labelled: DataFrame) -> list[str]:
-        counts = map_batches(labelled, _count_words, "term string, toxic long, clean long", batch_bytes=16 << 20)
+        counts = map_batches(labelled, _count_words, "term string, toxic long, clean long", batch_bytes=8 << 20)
         words = stored(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
         vocabulary, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
