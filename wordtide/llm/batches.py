@@ -17,6 +17,10 @@ BatchFunction = Callable[[pa.RecordBatch], Sequence]
 # Small enough for the arrays derived from a batch to stay in the processor's cache.
 BATCH_BYTES = 1 << 19
 
+# Spark hands Python up to 64 MiB at a time, of which a task holds several copies outside the heap. Unless the session
+# has chosen a size, it is given this one, which changes no result.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply ``function`` to batches of at most ``batch_bytes``, or of one larger row."""
@@ -63,7 +67,9 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _apply(rows: DataFrame, function: BatchFunction, schema: str, batch_bytes: int, keys: Sequence[str]) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields, settings = to_arrow_schema(StructType.fromDDL(schema)), rows.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, keys) if keys else batches:
@@ -71,6 +77,7 @@ def _apply(rows: DataFrame, function: BatchFunction, schema: str, batch_bytes: i
             for piece in _pieces(batch, np.append(cuts, len(batch)), batch_bytes):
                 columns = zip(function(piece), fields.types, strict=True)
                 yield pa.record_batch([_typed(values, kind) for values, kind in columns], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
