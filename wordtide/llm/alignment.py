@@ -69,11 +69,12 @@ class ChainAligner:
         """The lengths and edits of the prefixes that leave most of their allowance of edits unused."""
         best, most_spare = (0, 0, 0), 0.0
         for edits, front in enumerate(_wavefronts(a, b)):
-            diagonal = max(front, key=lambda diagonal: (front[diagonal], -abs(diagonal)))
-            spare = front[diagonal] * (1 - self.min_identity) - edits
+            reach = max(front.values())
+            spare = reach * (1 - self.min_identity) - edits
             if spare >= most_spare:
-                best, most_spare = (front[diagonal], front[diagonal] + diagonal, edits), spare
-            elif spare < most_spare - self.max_gap_edits / 2:
+                diagonal = min((diagonal for diagonal, x in front.items() if x == reach), key=abs)
+                best, most_spare = (reach, reach + diagonal, edits), spare
+            if reach == len(a) or spare < most_spare - self.max_gap_edits / 2:
                 break
         return best
 

@@ -87,8 +87,10 @@ class RepeatedPassages:
 
         involved = Findings(leads.select("key").union(chained.select("source")).distinct()).join(corpus.texts)
         words = stored(map_batches(involved, _packed_words, "key long, words binary"))
-        own = chained.join(words, "key").select(*chained.columns, _excerpt("x", "x_end").alias("a"))
-        both = own.join(words.toDF("source", "words"), "source").select(*own.columns, _excerpt("y", "y_end").alias("b"))
+        # Sources are joined first. One may have very many copies, whose alignment should not stay in its partition.
+        b = _excerpt("y", "y_end").alias("b")
+        sourced = chained.join(words.toDF("source", "words"), "source").select(*chained.columns, b)
+        both = sourced.join(words, "key").select(*sourced.columns, _excerpt("x", "x_end").alias("a"))
         aligned = stored(map_batches(both, self._align, _PASSAGES))
 
         doubtful = leads.where(F.size("doubts") > 0).select("key", "doubts").join(words, "key")
