@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -26,6 +26,11 @@ def levenshtein(a: list, b: list) -> int:
     return costs[-1]
 
 
+def replaced(passage: list[str], places, mark: int) -> str:
+    """A made-up copy with a word of its own at each of these places."""
+    return " ".join(f"other{mark}x{place}" if place in places else word for place, word in enumerate(passage))
+
+
 def check_sound_and_complete(texts: dict[int, str | None], passages: list[tuple]) -> None:
     """Every passage is a true copy, and no run of fifty words is left whole in two documents."""
     split = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
@@ -75,6 +80,18 @@ def test_exact_and_edited_copies_are_found_and_short_ones_left(spark):
     assert fuzzy[0] == 3 and 30_000 <= fuzzy[1] < 30_015 and fuzzy[2] - fuzzy[1] > 270 and 10 < fuzzy[-1] <= 18
 
 
+def test_short_copies_are_found_down_to_the_least_identity(spark):
+    draw, texts = random.Random(0), []
+    for length, step in product((50, 60, 80, 100), (5, 7, 10, 12, 20)):
+        inner = range(4, length - 4)
+        for places in [inner[::step], *(draw.sample(inner, length // step) for _ in range(9))]:
+            passage = words(len(texts), length)
+            texts += [" ".join(passage), replaced(passage, places, len(texts))]
+    found = rows(RepeatedPassages().find(documents(spark, texts)))
+    assert len({doc_id for doc_id, _, _, source, *_ in found if source == doc_id - 1}) == 200
+    check_sound_and_complete(dict(enumerate(texts)), found)
+
+
 def test_unrelated_words_between_two_copies_stay(spark):
     first, second = prose(1, 400), prose(2, 400)
     texts = [f"{first} {prose(seed, 40)} {second}" for seed in (3, 4)]

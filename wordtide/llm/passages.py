@@ -1,6 +1,6 @@
 """Passages that repeat across documents, even with edits, found by collinear chaining.
 
-1. *Seeds* are the minimizers among each document's word k-mers. Each is joined to its first occurrence in the
+1. *Seeds* are all of each document's word k-mers. Each is joined to its first occurrence in the
    corpus, so a passage in a million documents makes a million comparisons and not their square.
 2. The matches between a document and an earlier one are chained through a Fenwick tree.
 3. Each chain is aligned word by word and extended at both ends.
@@ -8,12 +8,13 @@
    may have happened, every run of ``min_words`` words becomes a seed in a second join.
 
 So no run of ``min_words`` equal words stays whole in two documents, while its first occurrence stays. An edited
-copy is found if two of its unedited stretches yield a seed, which is certain from ``seed_words + window - 1`` words.
+copy always keeps several seeds, since an edit spoils only ``seed_words`` of them.
 
 Words are the runs between ASCII white space, with A-Z lower-cased; a null text has none. Repeats within one
 document are left alone. Earlier means a smaller ``doc_id``, nulls last, and a repeated row is a later copy.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.alignment import ChainAligner
-from wordtide.llm.arrays import changes, expand, groups, merge_spans, sliding
+from wordtide.llm.arrays import changes, expand, groups, merge_spans
 from wordtide.llm.batches import map_batches, map_groups, nest, numbers, unnest
 from wordtide.llm.chaining import chains
 from wordtide.llm.corpus import Corpus, Findings
@@ -43,20 +44,25 @@ _MARGIN = 96
 class RepeatedPassages:
     """Finds passages of ``min_words`` words or more that match an earlier document with ``min_identity``.
 
-    One of every ``window`` consecutive k-mers of ``seed_words`` words is a seed. A chain pays ``gap_cost`` for each
-    word that it skips, and is cut where the words between two matches differ by more than ``max_gap_edits``.
+    Every k-mer of ``seed_words`` words is a seed. A chain pays ``gap_cost`` for each word that it skips, and is cut
+    where the words between two matches differ by more than ``max_gap_edits``.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 8
+    seed_words: int = 4
     gap_cost: float = 0.05
     max_gap_edits: int = 10
 
     def __post_init__(self) -> None:
-        if not 0 < self.window <= self.seed_words or self.min_words < 2 * (self.seed_words + self.window - 1):
-            raise ValueError("need 0 < window <= seed_words, and room for two windows of seeds in min_words")
+        if self.seed_words < 1 or self._least_seeds < 2:
+            raise ValueError("need seed_words so small that two seeds survive in min_words words at min_identity")
+
+    @property
+    def _least_seeds(self) -> int:
+        """How many seeds every passage shares with its source, wherever its edits fall."""
+        spoiled = self.seed_words * (1 - self.min_identity) * self.min_words
+        return self.min_words - self.seed_words + 1 - math.floor(spoiled + 1e-9)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage, which may overlap others of its document.
@@ -98,14 +104,9 @@ class RepeatedPassages:
         return aligned.union(map_groups(_with_first_occurrence(runs), ["key"], self._exact_passages, _PASSAGES))
 
     def _seeds(self, batch: pa.RecordBatch) -> tuple:
-        """Every k-mer that is the least of some window within its document."""
         grams = spaced_words(batch["text"]).grams(self.seed_words)
         row, position = expand(grams.lengths)
-        least = sliding(np.minimum, grams.hashes, self.window)
-        inside = (position + self.window <= grams.lengths[row])[: len(least)]
-        bar = sliding(np.maximum, np.pad(least * inside, self.window - 1), self.window)
-        chosen = np.flatnonzero(grams.hashes == bar[: len(row)])
-        return batch["key"].take(row[chosen]), position[chosen], grams.hashes[chosen].view(np.int64)
+        return batch["key"].take(row), position, grams.hashes.view(np.int64)
 
     def _leads(self, hits: pa.RecordBatch) -> list:
         """The chains and the doubts of each document that has either."""
@@ -120,14 +121,14 @@ class RepeatedPassages:
         return [keys[useful], [found[key] for key in keys[useful].tolist()], doubts.take(useful)]
 
     def _chains(self, hits: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        """Each chain that covers two seeds or more, with its anchors counted from the start of its margins."""
+        """Each chain with enough seeds for a passage, with its anchors counted from the start of its margins."""
         key, source, *columns = _anchors(hits, self.seed_words)
-        anchors, enough = np.column_stack(columns), 2 * self.seed_words
+        anchors, enough, overhang = np.column_stack(columns), self._least_seeds, self.seed_words - 1
         first, after = groups(changes(key, source))
-        promising = np.add.reduceat(anchors[:, 2], first) >= enough
+        promising = np.add.reduceat(anchors[:, 2] - overhang, first) >= enough
         for begin, end in zip(first[promising].tolist(), after[promising].tolist(), strict=True):
             for chain in chains(anchors[begin:end].tolist(), self.gap_cost):
-                if sum(length for _, _, length in chain) >= enough:
+                if sum(length - overhang for _, _, length in chain) >= enough:
                     x, y = (max(place - _MARGIN, 0) for place in chain[0][:2])
                     x_end, y_end = (place + chain[-1][2] + _MARGIN for place in chain[-1][:2])
                     shifted = [(at_x - x, at_y - y, length) for at_x, at_y, length in chain]
@@ -136,11 +137,11 @@ class RepeatedPassages:
     def _doubts(self, hits: pa.RecordBatch, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The spans where a run of ``min_words`` may start whose seeds are all shared, and not all first seen here."""
         key, position, source, source_position = numbers(hits, "key", "position", "source", "source_position")
-        begins = changes(key) | (np.diff(position, prepend=0) > self.window)
+        begins = changes(key) | (np.diff(position, prepend=0) > 1)
         (first, after), stretch = groups(begins), np.cumsum(begins) - 1
-        last_seed, slack = self.min_words - self.seed_words, self.window - 1
-        start = np.maximum(np.maximum(position - last_seed, position[first][stretch] - slack), 0)
-        end = np.minimum(position, position[after - 1][stretch] + slack - last_seed) + 1
+        last_seed = self.min_words - self.seed_words
+        start = np.maximum(position - last_seed, position[first][stretch])
+        end = np.minimum(position, position[after - 1][stretch] - last_seed) + 1
         doubtful = (start < end) & ((source != key) | (source_position != position))
         return merge_spans(row[doubtful], start[doubtful], end[doubtful])
 
