@@ -70,9 +70,31 @@ def test_mined_rules_equal_brute_force(spark):
     assert set(RuleMiner(min_support=0.02).mine(frame(spark, LABELLED, labelled + odd))) == expected
 
 
+def test_rules_of_long_urls_equal_brute_force(spark):
+    draw, slug = random.Random(0), set("abcdefghijkl")
+    baskets = [(slug | {"x", "y"}, True)] * 20 + [(slug | {"x"}, False), (slug | {"y"}, False)] * 5
+    baskets += [({"x"}, False), ({"y"}, False)] * 60 + [({"x", "y", "a"}, False)]
+    baskets += [(set(draw.sample(sorted(slug), 10)) | {"x", "z", "w"}, draw.random() < 0.7) for _ in range(25)]
+    seen, blocked = Counter(), Counter()
+    for basket, is_bad in baskets:
+        subsets = [subset for size in range(len(basket)) for subset in combinations(sorted(basket), size + 1)]
+        seen.update(subsets)
+        blocked.update(subsets * is_bad)
+    expected = set()
+    for subset in sorted(blocked, key=len):
+        rule = MinedRule(frozenset(f"path:{word}" for word in subset), blocked[subset], blocked[subset] / seen[subset])
+        beaten = (other.tokens < rule.tokens and other.confidence >= rule.confidence for other in expected)
+        if rule.support >= 3 and rule.confidence >= 0.9 and not any(beaten):
+            expected.add(rule)
+    labelled = [(f"http://{n}/{'-'.join(sorted(basket))}", is_bad) for n, (basket, is_bad) in enumerate(baskets)]
+    mined = RuleMiner().mine(frame(spark, LABELLED, labelled))
+    assert MinedRule(frozenset({"path:x", "path:y"}), 20, 20 / 21) in expected
+    assert len(expected & set(mined)) == len(expected) == len(mined)
+
+
 def test_urls_with_very_many_tokens_do_not_blow_up_the_search(spark):
     path = "/".join("x" * length for length in range(1, 200))
-    assert len(RuleMiner().mine(frame(spark, LABELLED, [(f"http://a/{path}/{n}", True) for n in range(5)]))) == 12
+    assert len(RuleMiner().mine(frame(spark, LABELLED, [(f"http://a/{path}/{n}", True) for n in range(5)]))) == 200
 
 
 def test_weak_labels(spark):

@@ -7,15 +7,15 @@ Rows are judged one by one, whatever their ids, and nothing is shuffled for it.
 
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import map_batches
+from wordtide.llm.batches import map_batches, map_groups
 from wordtide.llm.corpus import valid_text
 from wordtide.llm.toxicity import THRESHOLD, english_lexicon
 from wordtide.operators.joins import lookup_join
@@ -26,8 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 # Words by which hosts announce the trades that web corpora usually leave out.
 UNWANTED_TRADES = ("ads", "adult", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-# The item that stands for the label in a transaction. Tokens of a URL have other prefixes.
-_BLOCKED = "label:blocked"
+# A branch of an FP-tree: its tokens, the most frequent first, and how many blocked and clean URLs take it.
+_Branch = tuple[Sequence[str], int, int]
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -88,14 +88,13 @@ class RuleMiner:
     """Mines the combinations of URL tokens that predict a block, with FP-growth.
 
     A rule needs ``min_confidence``, and the support of ``min_count`` blocked URLs and of ``min_support`` of all.
-    A URL with n tokens supports 2**n combinations, so it takes part with the ``max_tokens`` frequent ones that are
-    blocked most often. The model has at most ``max_rules`` rules, the shortest and best supported.
+    Every URL counts with all its tokens. The search leaves out only the combinations that cannot beat a more general
+    one. The model has at most ``max_rules`` rules, the shortest and best supported.
     """
 
     min_support: float = 0.001
     min_count: int = 3
     min_confidence: float = 0.9
-    max_tokens: int = 12
     max_rules: int = 100_000
 
     def mine(self, labelled: DataFrame) -> list[MinedRule]:
@@ -107,20 +106,9 @@ class RuleMiner:
         urls = stored(urls.groupBy("url").agg(F.max("blocked").alias("blocked")))
         total = urls.count()
         least = max(self.min_count, self.min_support * total)
-        baskets = stored(self._baskets(urls, least))
-        count = baskets.count()
-        if not count:
-            return []
-
-        miner = FPGrowth(itemsCol="items", minSupport=min((least - 0.5) / count, 1.0))
-        sets = stored(miner.fit(baskets).freqItemsets)
-        # Each set of tokens appears at most twice: alone, and together with the label.
-        support = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-        rules = sets.groupBy(F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")).agg(
-            support.alias("support"), (support / F.max("freq")).alias("confidence")
-        )
-        strong = (F.size("tokens") > 0) & (F.col("support") >= least) & (F.col("confidence") >= self.min_confidence)
-        shortest_first = rules.where(strong).orderBy(F.size("tokens"), F.desc("support"), "tokens")
+        schema = "tokens array<string>, support long, confidence double"
+        rules = stored(map_groups(self._branches(urls, least), ["tree"], partial(self._mine_trees, least), schema))
+        shortest_first = rules.orderBy(F.size("tokens"), F.desc("support"), "tokens")
 
         index = RuleIndex()
         for tokens, support, confidence in shortest_first.limit(self.max_rules).collect():
@@ -129,16 +117,52 @@ class RuleMiner:
                 index.add(MinedRule(frozenset(tokens), support, confidence))
         return index.rules
 
-    def _baskets(self, urls: DataFrame, least: float) -> DataFrame:
-        """The transactions, without the tokens that too few blocked URLs have for any rule to use them."""
+    def _branches(self, urls: DataFrame, least: float) -> DataFrame:
+        """Each token's conditional tree, without the tokens that too few blocked URLs have for any rule to use them."""
         token = F.explode(tokens_of(F.col("url"))).alias("token")
         tokens = urls.select(F.xxhash64("url").alias("id"), "blocked", token)
-        counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("support"), F.count("*").alias("count"))
-        risks = counts.where(F.col("support") >= least).select("token", F.expr("support / count AS risk"))
-        ranked = F.sort_array(F.collect_list(F.struct("risk", "token")), asc=False)["token"]
-        chosen = F.slice(ranked, 1, self.max_tokens)
-        items = F.when(F.col("blocked"), F.array_append(chosen, _BLOCKED)).otherwise(chosen)
-        return lookup_join(tokens, risks, ["token"]).groupBy("id", "blocked").agg(items.alias("items")).select("items")
+        tallies = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("clean")
+        counts = tokens.groupBy("token").agg(*tallies)
+        frequent = counts.where(F.col("support") >= least).select("token", F.expr("support + clean AS count"))
+        ranked = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
+        baskets = lookup_join(tokens, frequent, ["token"]).groupBy("id", "blocked").agg(ranked.alias("items"))
+        ends = baskets.select("items", "blocked", F.posexplode("items").alias("place", "token"))
+        branches = ends.groupBy("token", F.slice("items", 1, F.col("place")).alias("above")).agg(*tallies)
+        return branches.withColumn("tree", F.xxhash64("token"))
+
+    def _mine_trees(self, least: float, batch: pa.RecordBatch) -> list:
+        trees = defaultdict(list)
+        for row in batch.to_pylist():
+            trees[row["token"]].append((row["above"], row["support"], row["clean"]))
+        rules = [rule for token, tree in trees.items() for rule in self._grow([token], tree, least, 0.0)]
+        return [[rule[column] for rule in rules] for column in range(3)]
+
+    def _grow(self, tokens: list[str], tree: list[_Branch], least: float, best: float) -> Iterator[tuple]:
+        """The strong rules that hold ``tokens`` and are more confident than ``best``, that of a more general one."""
+        support, clean = (sum(branch[column] for branch in tree) for column in (1, 2))
+        confidence = support / (support + clean)
+        if confidence >= self.min_confidence and confidence > best:
+            best = confidence
+            yield sorted(tokens), support, confidence
+
+        supports, cleans = Counter(), Counter()
+        for above, blocked, allowed in tree:
+            for token in above:
+                supports[token] += blocked
+                cleans[token] += allowed
+        # A token that rules out no clean URL makes neither this rule nor any longer one more confident.
+        useful = {token for token in supports if supports[token] >= least and cleans[token] < clean}
+        merged = defaultdict(lambda: [0, 0])
+        for above, blocked, allowed in tree:
+            counts = merged[tuple(token for token in above if token in useful)]
+            counts[0] += blocked
+            counts[1] += allowed
+        # Clean URLs with all the useful tokens count against every longer rule.
+        ceiling = support / (support + sum(counts[1] for above, counts in merged.items() if len(above) == len(useful)))
+        if ceiling >= self.min_confidence and ceiling > best:
+            for token in useful:
+                subtree = [(above[: above.index(token)], *counts) for above, counts in merged.items() if token in above]
+                yield from self._grow([*tokens, token], subtree, least, best)
 
 
 def weak_labels(pages: DataFrame, trades: Sequence[str] = UNWANTED_TRADES) -> DataFrame:
