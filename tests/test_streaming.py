@@ -1,6 +1,7 @@
 """Streams that are cut into pieces, arrive out of order, stop in mid-write and restart."""
 
 from datetime import date
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
@@ -262,6 +263,21 @@ def test_stories_that_only_bodies_tell_are_found_among_chatter(spark, tmp_path):
     ]
 
 
+def test_keyword_links_in_long_bodies_equal_brute_force(spark, folder):
+    random = Random(0)
+    posts = {f"word{n:03}": set(random.sample(range(30), random.randint(3, 15))) for n in range(400)}
+    expected = {
+        frozenset((a, b))
+        for a, b in combinations(posts, 2)
+        if len(posts[a] & posts[b]) >= max(3, 0.4 * len(posts[a] | posts[b]))
+    }
+    mentions = [(date(2025, 3, 1), post, word, len(held)) for word, held in posts.items() for post in held]
+    columns = "day date, post_id long, node string, holders long"
+    links = rows(StoryTracker(spark, folder, NO_STOP_WORDS)._links(frame(spark, columns, mentions)))
+    assert len(links) == len(expected)
+    assert set(map(frozenset, links)) == expected
+
+
 def test_every_story_of_the_sample_has_posts(spark, sample_dir):
     found = rows(queries.story_timeline(spark, sample_dir), "posts", "origin")
     assert found[0][0] > 0

@@ -5,7 +5,7 @@ holds most of its keywords. A *story* is a chain of threads on consecutive days,
 match by shared keywords. Where the best match is not mutual, a story has split off or has merged into another.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +21,6 @@ from wordtide.storage import materialize
 from wordtide.streaming.job import StreamJob
 
 _KEYWORDS_IN_LABEL = 5
-# With how many of a post's next more frequent keywords each of its keywords is tried.
-_PARTNERS = 3
 
 
 def posts_of_messages(messages: DataFrame) -> DataFrame:
@@ -97,15 +95,26 @@ class StoryTracker(StreamJob):
         return lookup_join(threads, sizes.where(F.col("posts") >= self.min_posts), ["thread"])
 
     def _links(self, mentions: DataFrame) -> DataFrame:
-        """Linked keywords are about equally frequent, so only those next to each other in that order are tried.
+        """Every linked pair of keywords, by a prefix filter.
 
-        That makes a few candidates per keyword of a post, however long it is. Each is then counted over all posts.
+        Take each keyword's posts in the same order. If it must share n of them with another, the first that they
+        share is not among its last n - 1, so pairs are formed only in the posts before those. Long posts come last,
+        where they make few pairs. Each candidate is then counted over all posts.
         """
-        by_frequency = Window.partitionBy("day", "post_id").orderBy("holders", "node")
-        other = F.struct(F.col("node").alias("other"), F.col("holders").alias("other_holders"))
-        partners = F.array(*(F.lead(other, step + 1).over(by_frequency) for step in range(_PARTNERS)))
-        tried = mentions.withColumn("partners", partners).select("node", "holders", F.inline("partners"))
-        candidates = tried.where(F.col("holders") >= self.min_overlap * F.col("other_holders")).distinct()
+
+        def in_prefix(share: float) -> Column:
+            needed = F.greatest(F.ceil(share * F.col("holders") - 1e-6), F.lit(self.min_posts))
+            return F.col("place") <= F.col("holders") - needed + 1
+
+        sized = mentions.withColumn("length", F.count("*").over(Window.partitionBy("day", "post_id")))
+        placed = sized.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("length", "post_id")))
+        prefixes = materialize(placed.where(in_prefix(self.min_overlap)))
+        # The rarer keyword of a pair has to share a larger part of its posts.
+        rarer = prefixes.where(in_prefix(2 * self.min_overlap / (1 + self.min_overlap)))
+        others = prefixes.selectExpr("day", "post_id", "node AS other", "holders AS other_holders")
+        ordered = F.expr("holders < other_holders OR holders = other_holders AND node < other")
+        tried = rarer.join(others, ["day", "post_id"]).select("node", "holders", "other", "other_holders")
+        candidates = tried.where(ordered & (F.col("holders") >= self.min_overlap * F.col("other_holders"))).distinct()
 
         with_other = mentions.select("post_id", F.col("node").alias("other"))
         with_rarer = lookup_join(mentions.select("post_id", "node"), candidates, ["node"])
