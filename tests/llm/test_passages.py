@@ -107,6 +107,22 @@ def test_passages_whose_parts_came_earlier_elsewhere(spark):
     check_sound_and_complete(dict(enumerate(texts)), rows(RepeatedPassages().find(documents(spark, texts))))
 
 
+def test_edited_copies_of_passages_whose_parts_came_earlier_elsewhere(spark):
+    plain, framed = words(1, 120), words(2, 120)
+    texts = [" ".join(passage[start : start + 30]) for passage in (plain, framed) for start in range(0, 100, 10)] * 3
+    # These hold both ends of the passage at the right distance, around other words.
+    texts += [replaced(framed[20:80], range(15, 45), mark) for mark in range(3)]
+    expected = set()
+    for passage in (plain[20:80], framed[20:80]):
+        source = len(texts)
+        texts += [" ".join(passage), replaced(passage, [30], 5), replaced(passage, range(5, 55, 7), 6)]
+        texts.append(" ".join([*passage[:20], *passage[23:40], "added", *passage[40:]]))
+        expected |= {(copy, 0, len(texts[copy].split()), source) for copy in range(source + 1, len(texts))}
+    found = rows(RepeatedPassages().find(documents(spark, texts)))
+    assert len(expected & {passage[:4] for passage in found}) == 6
+    check_sound_and_complete(dict(enumerate(texts)), found)
+
+
 def test_removal_keeps_columns_first_copies_and_odd_rows(spark, at_scale):
     passage = prose(1, 60)
     texts = [passage, passage, f"Kü\n{passage}\nzo", None, "", passage]

@@ -6,6 +6,9 @@
 3. Each chain is aligned word by word and extended at both ends.
 4. The seeds of a passage can point to several earlier documents that each hold only a part of it. Wherever that
    may have happened, every run of ``min_words`` words becomes a seed in a second join.
+5. Edited copies can hide behind such parts too. Where seeds are still in no passage, two that lie a passage's length
+   apart form a *bracket*, which no short part holds. The document is aligned with the first holder of each bracket
+   and, for what is left even then, with every earlier holder. Only that last step can be quadratic.
 
 So no run of ``min_words`` equal words stays whole in two documents, while its first occurrence stays. An edited
 copy always keeps several seeds, since an edit spoils only ``seed_words`` of them.
@@ -17,6 +20,7 @@ document are left alone. Earlier means a smaller ``doc_id``, nulls last, and a r
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.alignment import ChainAligner
-from wordtide.llm.arrays import changes, expand, groups, merge_spans
+from wordtide.llm.arrays import GOLDEN, changes, expand, groups, merge_spans
 from wordtide.llm.batches import map_batches, map_groups, nest, numbers, unnest
 from wordtide.llm.chaining import chains
 from wordtide.llm.corpus import Corpus, Findings
 from wordtide.llm.spans import SPANS, without_spans
 from wordtide.llm.words import Sequences, spaced_words, unpacked
-from wordtide.storage import stored, temporary_tables
+from wordtide.storage import small_frame, stored, temporary_tables
 
 _SEEDS = "key long, position int, seed long"
 _PASSAGES = "key long, source long, start int, end int, source_start int, source_end int, edits int"
@@ -87,21 +91,91 @@ class RepeatedPassages:
         return remaining.select(row.alias("row")).select("row.*")
 
     def _passages(self, corpus: Corpus) -> DataFrame:
-        hits = _with_first_occurrence(map_batches(corpus.texts, self._seeds, _SEEDS))
+        shared = _shared(map_batches(corpus.texts, self._seeds, _SEEDS))
+        hits = _with_first_place(shared)
         leads = stored(map_groups(hits, ["key"], self._leads, f"key long, chains {_CHAINS}, doubts {SPANS}"))
         chained = leads.select("key", F.inline("chains"))
+        words = _words_of(corpus, leads.select("key").union(chained.select("source")))
+        aligned = self._aligned(chained, words)
 
-        involved = Findings(leads.select("key").union(chained.select("source")).distinct()).join(corpus.texts)
-        words = stored(map_batches(involved, _packed_words, "key long, words binary"))
+        doubtful = leads.where(F.size("doubts") > 0).select("key", "doubts").join(words, "key")
+        runs = map_batches(doubtful.join(_spans_by_key(aligned), "key", "left"), self._whole_runs, _SEEDS)
+        exact = stored(map_groups(_with_first_place(_shared(runs)), ["key"], self._exact_passages, _PASSAGES))
+        return self._with_hidden(corpus, shared, aligned.union(exact))
+
+    def _aligned(self, chained: DataFrame, words: DataFrame) -> DataFrame:
         # Sources are joined first. One may have very many copies, whose alignment should not stay in its partition.
         b = _excerpt("y", "y_end").alias("b")
         sourced = chained.join(words.toDF("source", "words"), "source").select(*chained.columns, b)
         both = sourced.join(words, "key").select(*sourced.columns, _excerpt("x", "x_end").alias("a"))
-        aligned = stored(map_batches(both, self._align, _PASSAGES))
+        return stored(map_batches(both, self._align, _PASSAGES))
+
+    def _with_hidden(self, corpus: Corpus, shared: DataFrame, found: DataFrame) -> DataFrame:
+        """Add the passages whose source is not the first holder of their seeds."""
+        seeds, brackets = self._unexplained(shared.where("key != source"), found)
+        if brackets.isEmpty():
+            return found
+        held = stored(shared.join(stored(seeds.select("seed").distinct()), "seed").select(*seeds.columns))
+        offered = map_groups(held, ["key"], partial(self._brackets, 1 - self.min_identity), "source long, bracket long")
+        holders = stored(offered.join(brackets.select("bracket").distinct(), "bracket"))
+
+        firsts = stored(holders.groupBy("bracket").agg(F.min("source").alias("source")))
+        tried = _partners(brackets, firsts)
+        resolved = self._compared(corpus, tried, seeds, held)
+        seeds, brackets = self._unexplained(seeds, resolved)
+        others = _partners(brackets, holders).join(tried, ["key", "source"], "left_anti")
+        return found.union(resolved).union(self._compared(corpus, others, seeds, held))
+
+    def _unexplained(self, seeds: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The seeds outside the passages found that could still form one, and their brackets."""
+        at = F.col("position")
+        inside = F.exists("spans", lambda span: (span["start"] <= at) & (at + self.seed_words <= span["end"]))
+        outside = Findings(_spans_by_key(found)).join(seeds, "left").where(F.isnull("spans") | ~inside)
+        left = stored(map_groups(outside.select("key", "position", "seed"), ["key"], self._open_seeds, _SEEDS))
+        return left, stored(map_groups(left, ["key"], partial(self._brackets, 0), "key long, bracket long"))
+
+    def _compared(self, corpus: Corpus, pairs: DataFrame, seeds: DataFrame, held: DataFrame) -> DataFrame:
+        """The passages between each ``key`` and ``source``, from all the seeds that they share."""
+        hits = pairs.join(seeds, "key").join(held.toDF("source", "source_position", "seed"), ["source", "seed"])
+        leads = map_groups(hits, ["key", "source"], self._pair_chains, f"key long, chains {_CHAINS}")
+        chained = stored(leads.select("key", F.inline("chains")))
+        if chained.isEmpty():
+            return small_frame(pairs.sparkSession, _PASSAGES, [])
+        return self._aligned(chained, _words_of(corpus, chained.select(F.explode(F.array("key", "source")))))
 
-        doubtful = leads.where(F.size("doubts") > 0).select("key", "doubts").join(words, "key")
-        runs = map_batches(doubtful.join(_spans_by_key(aligned), "key", "left"), self._whole_runs, _SEEDS)
-        return aligned.union(map_groups(_with_first_occurrence(runs), ["key"], self._exact_passages, _PASSAGES))
+    @property
+    def _seed_gap(self) -> int:
+        """How far apart two consecutive seeds of a chain can start before it is cut."""
+        return self.seed_words * (self.max_gap_edits + 1)
+
+    def _in_stretches(self, seeds: pa.RecordBatch, *owner: str) -> pa.RecordBatch:
+        """Each owner's seeds that follow one another closely, far enough and often enough for a passage."""
+        seeds = seeds.sort_by([(name, "ascending") for name in (*owner, "position")])
+        position, *owners = numbers(seeds, "position", *owner)
+        first, after = groups(changes(*owners) | (np.diff(position, prepend=0) > self._seed_gap))
+        length = position[after - 1] + self.seed_words - position[first]
+        return seeds.filter(np.repeat((length >= self.min_words) & (after - first >= self._least_seeds), after - first))
+
+    def _open_seeds(self, seeds: pa.RecordBatch) -> list:
+        return self._in_stretches(seeds, "key").columns
+
+    def _brackets(self, drift: float, seeds: pa.RecordBatch) -> tuple:
+        """Each document's distinct brackets. In a source, added and dropped words change their width by ``drift``."""
+        seeds = seeds.sort_by([("key", "ascending"), ("position", "ascending")])
+        key, position, seed = numbers(seeds, "key", "position", "seed")
+        place, seed = (np.cumsum(changes(key)) << 32) + position, seed.view(np.uint64)
+        nearest = math.floor((1 - drift) * self.min_words) - self.seed_words
+        farthest = math.ceil((1 + drift) * (self.min_words + self._seed_gap)) - self.seed_words
+        first = np.searchsorted(place, place + nearest)
+        left, step = expand(np.searchsorted(place, place + farthest, "right") - first)
+        key, bracket = key[left], (seed[left] * GOLDEN + seed[first[left] + step]).view(np.int64)
+        order = np.lexsort((bracket, key))
+        distinct = order[changes(key[order], bracket[order])]
+        return key[distinct], bracket[distinct]
+
+    def _pair_chains(self, hits: pa.RecordBatch) -> tuple:
+        found = list(self._chains(self._in_stretches(hits, "key", "source"), 1))
+        return [key for key, _ in found], [[chain] for _, chain in found]
 
     def _seeds(self, batch: pa.RecordBatch) -> tuple:
         grams = spaced_words(batch["text"]).grams(self.seed_words)
@@ -113,17 +187,17 @@ class RepeatedPassages:
         hits = hits.sort_by([("key", "ascending"), ("position", "ascending")])
         keys, row = np.unique(hits["key"].to_numpy(), return_inverse=True)
         found: dict[int, list] = {key: [] for key in keys.tolist()}
-        for key, chain in self._chains(hits):
+        for key, chain in self._chains(hits, self._least_seeds):
             found[key].append(chain)
         doubted, start, end = self._doubts(hits, row)
         doubts = nest(doubted, len(keys), start=start, end=end)
         useful = np.union1d(doubted, np.flatnonzero(list(map(len, found.values()))))
         return [keys[useful], [found[key] for key in keys[useful].tolist()], doubts.take(useful)]
 
-    def _chains(self, hits: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        """Each chain with enough seeds for a passage, with its anchors counted from the start of its margins."""
+    def _chains(self, hits: pa.RecordBatch, enough: int) -> Iterator[tuple[int, tuple]]:
+        """Each chain of ``enough`` seeds or more, with its anchors counted from the start of its margins."""
         key, source, *columns = _anchors(hits, self.seed_words)
-        anchors, enough, overhang = np.column_stack(columns), self._least_seeds, self.seed_words - 1
+        anchors, overhang = np.column_stack(columns), self.seed_words - 1
         first, after = groups(changes(key, source))
         promising = np.add.reduceat(anchors[:, 2] - overhang, first) >= enough
         for begin, end in zip(first[promising].tolist(), after[promising].tolist(), strict=True):
@@ -176,16 +250,24 @@ class RepeatedPassages:
         return [column[needed] for column in (key, source, x, x + length, y, y + length, np.zeros_like(length))]
 
 
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents hold, each with the ``source`` and ``source_position`` of the first."""
+def _shared(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each with the first of these as its ``source``."""
     seeds = stored(seeds)
     # The count of holders is cheap to combine and rules out most seeds before the first place is looked for.
     holders = seeds.groupBy("seed").agg(F.min("key").alias("source"), F.max("key").alias("last"))
-    shared = stored(seeds.join(stored(holders.where("source != last").drop("last")), "seed"))
+    return stored(seeds.join(stored(holders.where("source != last").drop("last")), "seed"))
+
+
+def _with_first_place(shared: DataFrame) -> DataFrame:
+    """Each shared seed with its first ``source_position``."""
     firsts = shared.where("key = source").groupBy("seed").agg(F.min("position").alias("source_position"))
     return shared.join(stored(firsts), "seed").drop("seed")
 
 
+def _partners(brackets: DataFrame, holders: DataFrame) -> DataFrame:
+    return stored(brackets.join(holders, "bracket").where("source < key").select("key", "source").distinct())
+
+
 def _anchors(hits: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
     """Unite the touching matches on each diagonal of two documents: key, source, x, y and length."""
     key, source, x, y = numbers(hits, "key", "source", "position", "source_position")
@@ -207,6 +289,11 @@ def _covered(sequences: Sequences, spans: pa.ListArray, lead: int) -> np.ndarray
     return np.cumsum(opened - closed)[:-1] > 0
 
 
+def _words_of(corpus: Corpus, keys: DataFrame) -> DataFrame:
+    involved = Findings(keys.toDF("key").distinct()).join(corpus.texts)
+    return stored(map_batches(involved, _packed_words, "key long, words binary"))
+
+
 def _packed_words(batch: pa.RecordBatch) -> tuple:
     return batch["key"], spaced_words(batch["text"]).packed()
 
