@@ -61,6 +61,17 @@ def test_a_mass_leak_is_found_but_not_a_common_instruction(spark):
     assert rows(found, "doc_id", "item_id") == [(n, 0) for n in range(90) if n % 3]
 
 
+def test_a_copy_with_one_seed_is_found_however_often_it_occurs(spark):
+    item = words(1, 14)
+    # A made-up rewording that keeps only one run of four words.
+    reworded = " ".join("other" if place in (3, 8, 11) else word for place, word in enumerate(item))
+    for copies in (1000, 1001):
+        texts = [f"{prose(10 + n % 3, n % 20)} {reworded}" for n in range(copies)]
+        found = rows(Decontaminator().find(documents(spark, texts), benchmark(spark, [" ".join(item)])))
+        assert len(found) == copies
+        assert found == [(n, 0, n % 20, n % 20 + 14, 19, 19 / 28) for n in range(copies)]
+
+
 def test_removal_judges_each_row_by_its_own_text(spark, at_scale):
     item = prose(1, 20)
     docs = documents(spark, [item, "clean", item, item, None], [1, 1, 1, None, None])

@@ -3,9 +3,9 @@
 1. The items' word n-grams are the seeds, except those that many items share, such as a common instruction.
 2. A bitmap of fixed size lets each task drop nearly all of the documents' n-grams unshuffled. The rest are joined
    to the seeds, and counted over the whole corpus.
-3. A passage is a candidate if it holds a rare seed of an item, or several of any kind, so that an item does not
-   hide by being copied so often that its seeds are common.
-4. Smith-Waterman aligns each candidate with its item.
+3. A passage is a candidate if it holds a seed of an item.
+4. Smith-Waterman aligns each candidate with its item. Equal passages without a rare seed share one alignment, so
+   the counts steer the cost and never the result.
 
 Case, punctuation and spacing are ignored. Null texts and items shorter than a seed match nothing. Repeated items
 count once, and every row of the documents is judged by its own text, whatever its id.
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.alignment import MATCH, smith_waterman
-from wordtide.llm.arrays import changes, expand, groups
-from wordtide.llm.batches import map_batches, map_groups, numbers, unnest
+from wordtide.llm.arrays import changes, expand, groups, offsets_of
+from wordtide.llm.batches import binary_column, bytes_of, map_batches, map_groups, numbers, unnest
 from wordtide.llm.corpus import Corpus, Findings, valid_text
-from wordtide.llm.words import plain_words
+from wordtide.llm.words import Sequences, plain_words
 from wordtide.storage import stored, temporary_tables
 
 # The bitmap takes 8 MiB, however large the benchmark is.
@@ -38,14 +38,13 @@ class Decontaminator:
     equal words.
 
     Seeds have ``seed_words`` words. An n-gram in more than ``max_items`` items is a seed only for the items that
-    have no rarer one. A seed is rare if the corpus has at most ``rare_count`` occurrences of it; a passage without
-    a rare seed needs ``common_seeds`` different ones, or all that its item has.
+    have no rarer one. A seed is rare if the corpus has at most ``rare_count`` occurrences of it; that changes no
+    verdict.
     """
 
     seed_words: int = 4
     max_items: int = 8
     rare_count: int = 1000
-    common_seeds: int = 3
     min_similarity: float = 0.5
     min_words: int = 13
 
@@ -74,22 +73,36 @@ class Decontaminator:
         grams = map_batches(corpus.texts, lambda batch: self._sift(batch, bitmap), "key long, position int, seed long")
         grams = stored(grams)
         counted = stored(seeds.join(grams.groupBy("seed").count(), "seed"))
-        schema = "key long, item long, start int, end int"
+        schema = "key long, item long, start int, end int, rare boolean"
         passages = map_groups(grams.join(counted, "seed"), ["key", "item"], self._candidates, schema)
 
-        listed = F.collect_list(F.struct("item", "text", "start", "end")).alias("passages")
-        candidates = Findings(passages.join(items, "item").groupBy("key").agg(listed)).join(corpus.texts)
-        copies = map_batches(candidates, self._align, f"{schema}, score int, similarity double")
-        return copies.join(stored(named.select("item", "item_id").distinct()), "item")
+        listed = F.collect_list(F.struct("item", "start", "end", "rare")).alias("passages")
+        candidates = Findings(passages.groupBy("key").agg(listed)).join(corpus.texts)
+        schema = "key long, item long, origin int, rare boolean, excerpt binary"
+        excerpts = stored(map_batches(candidates, _excerpts, schema))
+        common = excerpts.where("NOT rare").withColumn("digest", F.unhex(F.sha2("excerpt", 256)))
+        verdicts = stored(self._aligned(common.dropDuplicates(["item", "digest"]), items, "digest binary"))
+        repeated = common.select("key", "origin", "item", "digest").join(verdicts, ["item", "digest"]).drop("digest")
+        copies = self._aligned(excerpts.where("rare"), items, "key long", "origin int").unionByName(repeated)
+        placed = copies.withColumns({name: F.col("origin") + F.col(name) for name in ("start", "end")})
+        return placed.join(stored(named.select("item", "item_id").distinct()), "item")
+
+    def _aligned(self, excerpts: DataFrame, items: DataFrame, *carried: str) -> DataFrame:
+        """The excerpts that copy their item: the ``carried`` columns, and the alignment within the excerpt."""
+        names = [column.split()[0] for column in carried]
+        pairs = excerpts.join(items, "item").select(*names, "item", "text", "excerpt")
+        schema = f"{', '.join(carried)}, item long, start int, end int, score int, similarity double"
+        # One item may have very many candidates, whose alignment should not stay in its partition.
+        return map_batches(pairs.repartition(*names), self._align, schema)
 
     def _seeds(self, items: DataFrame) -> DataFrame:
-        """Each ``seed`` of each ``item``, with the item's number of ``words`` and of ``seeds``."""
+        """Each ``seed`` of each ``item``, with the item's number of ``words``."""
         grams = stored(map_batches(items, self._item_grams, "item long, words int, seed long").distinct())
         shared = grams.join(stored(grams.groupBy("seed").agg(F.count("*").alias("holders"))), "seed")
         item = Window.partitionBy("item")
         limit = F.greatest(F.min("holders").over(item), F.lit(self.max_items))
         chosen = shared.withColumn("limit", limit).where("holders <= limit")
-        return stored(chosen.select("seed", "item", "words", F.count("*").over(item).alias("seeds")))
+        return stored(chosen.select("seed", "item", "words"))
 
     def _item_grams(self, batch: pa.RecordBatch) -> tuple:
         words = plain_words(batch["text"])
@@ -110,31 +123,32 @@ class Decontaminator:
     def _candidates(self, hits: pa.RecordBatch) -> tuple:
         """Gather the hits that lie within an item's length of each other, and widen them by that length."""
         hits = hits.sort_by([(name, "ascending") for name in ("key", "item", "position")])
-        key, item, position, seed = numbers(hits, "key", "item", "position", "seed")
-        words, seeds, count = numbers(hits, "words", "seeds", "count")
-        begins = changes(key, item) | (np.diff(position, prepend=0) > words)
-        (first, after), passage = groups(begins), np.cumsum(begins) - 1
-
-        by_seed = np.lexsort((seed, passage))
-        different = np.add.reduceat(changes(passage, seed[by_seed]), first, dtype=np.int64)
-        has_rare = np.minimum.reduceat(count, first) <= self.rare_count
-        chosen = has_rare | (different >= np.minimum(seeds[first], self.common_seeds))
-        first, last = first[chosen], after[chosen] - 1
-        start, end = position[first] - words[first], position[last] + self.seed_words + words[first]
-        return key[first], item[first], np.maximum(start, 0), end
-
-    def _align(self, batch: pa.RecordBatch) -> tuple:
-        row, passages = unnest(batch["passages"])
-        words, items = plain_words(batch["text"]), plain_words(passages["text"])
-        origin, limit = numbers(passages, "start", "end")
-        alignments = [smith_waterman(items[n], words[row[n]][origin[n] : limit[n]]) for n in range(len(row))]
+        key, item, position, words, count = numbers(hits, "key", "item", "position", "words", "count")
+        first, after = groups(changes(key, item) | (np.diff(position, prepend=0) > words))
+        start, end = position[first] - words[first], position[after - 1] + self.seed_words + words[first]
+        return key[first], item[first], np.maximum(start, 0), end, np.minimum.reduceat(count, first) <= self.rare_count
+
+    def _align(self, batch: pa.RecordBatch) -> list:
+        data, offsets = bytes_of(batch["excerpt"])
+        excerpts, items = Sequences(data.view(np.uint64), offsets // 8), plain_words(batch["text"])
+        alignments = [smith_waterman(items[n], excerpts[n]) for n in range(len(batch))]
         score, start, end = np.array(alignments).T
         similarity = score / (MATCH * items.lengths)
         # Part of a short item is no evidence, since a seed alone would be half of it.
         distinctive = score >= MATCH * np.minimum(items.lengths, 1.5 * self.seed_words)
         copy = distinctive & ((similarity >= self.min_similarity) | (score >= MATCH * self.min_words))
-        columns = batch["key"].to_numpy()[row], passages["item"].to_numpy(), origin + start, origin + end
-        return [column[copy] for column in (*columns, score, similarity)]
+        carried = batch.drop_columns(["text", "excerpt"]).filter(copy).columns
+        return [*carried, *(column[copy] for column in (start, end, score, similarity))]
+
+
+def _excerpts(batch: pa.RecordBatch) -> tuple:
+    """The word hashes of each document's passages."""
+    (row, passages), words = unnest(batch["passages"]), plain_words(batch["text"])
+    start, end = numbers(passages, "start", "end")
+    lengths = np.minimum(end, words.lengths[row]) - start
+    passage, place = expand(lengths)
+    hashes = words.hashes[(words.offsets[row] + start)[passage] + place]
+    return batch["key"].take(row), passages["item"], start, passages["rare"], binary_column(hashes, offsets_of(lengths))
 
 
 def _bitmap(seeds: DataFrame) -> Broadcast:
