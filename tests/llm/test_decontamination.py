@@ -72,6 +72,13 @@ def test_a_copy_with_one_seed_is_found_however_often_it_occurs(spark):
         assert found == [(n, 0, n % 20, n % 20 + 14, 19, 19 / 28) for n in range(copies)]
 
 
+def test_a_body_that_many_items_share_is_a_copy_of_each(spark):
+    body = prose(1, 45)
+    items = benchmark(spark, [f"{body} {prose(seed, 5)}" for seed in range(10, 19)])
+    found = rows(Decontaminator().find(documents(spark, [f"{prose(2, 10)} {body}", prose(3, 50)]), items))
+    assert found == [(0, item_id, 10, 55, 90, 0.9) for item_id in range(9)]
+
+
 def test_removal_judges_each_row_by_its_own_text(spark, at_scale):
     item = prose(1, 20)
     docs = documents(spark, [item, "clean", item, item, None], [1, 1, 1, None, None])

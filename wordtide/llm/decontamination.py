@@ -1,6 +1,6 @@
 """Finding copies of benchmark items in training documents, even reworded or cut short.
 
-1. The items' word n-grams are the seeds, except those that many items share, such as a common instruction.
+1. The items' word n-grams are the seeds, except for a lesser part that many share, such as an instruction.
 2. A bitmap of fixed size lets each task drop nearly all of the documents' n-grams unshuffled. The rest are joined
    to the seeds, and counted over the whole corpus.
 3. A passage is a candidate if it holds a seed of an item.
@@ -38,8 +38,8 @@ class Decontaminator:
     equal words.
 
     Seeds have ``seed_words`` words. An n-gram in more than ``max_items`` items is a seed only for the items that
-    have no rarer one. A seed is rare if the corpus has at most ``rare_count`` occurrences of it; that changes no
-    verdict.
+    have no rarer one, or of whose words such n-grams cover more than ``min_similarity``, enough for a copy. A seed is
+    rare if the corpus has at most ``rare_count`` occurrences of it, which changes no verdict.
     """
 
     seed_words: int = 4
@@ -97,18 +97,22 @@ class Decontaminator:
 
     def _seeds(self, items: DataFrame) -> DataFrame:
         """Each ``seed`` of each ``item``, with the item's number of ``words``."""
-        grams = stored(map_batches(items, self._item_grams, "item long, words int, seed long").distinct())
-        shared = grams.join(stored(grams.groupBy("seed").agg(F.count("*").alias("holders"))), "seed")
-        item = Window.partitionBy("item")
+        grams = stored(map_batches(items, self._item_grams, "item long, words int, position int, seed long"))
+        shared = grams.join(stored(grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))), "seed")
+        item, position = Window.partitionBy("item"), F.col("position")
         limit = F.greatest(F.min("holders").over(item), F.lit(self.max_items))
-        chosen = shared.withColumn("limit", limit).where("holders <= limit")
-        return stored(chosen.select("seed", "item", "words"))
+        marked = shared.withColumn("widespread", F.col("holders") > limit)
+        step = position - F.lag(position).over(Window.partitionBy("item", "widespread").orderBy(position))
+        covering = marked.withColumn("covered", F.when(F.col("widespread"), F.least(step, F.lit(self.seed_words))))
+        is_body = F.sum("covered").over(item) > self.min_similarity * F.col("words")
+        chosen = covering.withColumn("is_body", is_body).where("NOT widespread OR is_body")
+        return stored(chosen.select("seed", "item", "words").distinct())
 
     def _item_grams(self, batch: pa.RecordBatch) -> tuple:
         words = plain_words(batch["text"])
         grams = words.grams(self.seed_words)
-        row, _ = expand(grams.lengths)
-        return batch["item"].take(row), words.lengths[row], grams.hashes.view(np.int64)
+        row, position = expand(grams.lengths)
+        return batch["item"].take(row), words.lengths[row], position, grams.hashes.view(np.int64)
 
     def _sift(self, batch: pa.RecordBatch, bitmap: Broadcast) -> tuple:
         grams = plain_words(batch["text"]).grams(self.seed_words)
