@@ -97,6 +97,15 @@ def test_urls_with_very_many_tokens_do_not_blow_up_the_search(spark):
     assert len(RuleMiner().mine(frame(spark, LABELLED, [(f"http://a/{path}/{n}", True) for n in range(5)]))) == 200
 
 
+def test_only_needed_rules_count_against_the_bound_and_none_is_dropped(spark):
+    paths = [("a/b/c/d", True)] * 9 + [("x/y", True), ("x", False), ("y", False)] * 4
+    labelled = frame(spark, LABELLED, [(f"http://{n}/{path}", is_bad) for n, (path, is_bad) in enumerate(paths)])
+    mined = RuleMiner(max_rules=5).mine(labelled)
+    assert len(mined) == 5 and mined[-1] == MinedRule(frozenset({"path:x", "path:y"}), 4, 1.0)
+    with pytest.raises(ValueError, match="5 rules"):
+        RuleMiner(max_rules=4).mine(labelled)
+
+
 def test_weak_labels(spark):
     crawl = [("http://a-casino/", None), ("http://b/casino", "<p>Fine</p>"), ("http://c/", "<p>Stupid idiot</p>")]
     labels = weak_labels(frame(spark, "url string, html string", crawl))

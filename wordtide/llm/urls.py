@@ -89,7 +89,7 @@ class RuleMiner:
 
     A rule needs ``min_confidence``, and the support of ``min_count`` blocked URLs and of ``min_support`` of all.
     Every URL counts with all its tokens. The search leaves out only the combinations that cannot beat a more general
-    one. The model has at most ``max_rules`` rules, the shortest and best supported.
+    one. A model of more than ``max_rules`` rules is an error, since every task has to hold it.
     """
 
     min_support: float = 0.001
@@ -108,14 +108,11 @@ class RuleMiner:
         least = max(self.min_count, self.min_support * total)
         schema = "tokens array<string>, support long, confidence double"
         rules = stored(map_groups(self._branches(urls, least), ["tree"], partial(self._mine_trees, least), schema))
-        shortest_first = rules.orderBy(F.size("tokens"), F.desc("support"), "tokens")
-
-        index = RuleIndex()
-        for tokens, support, confidence in shortest_first.limit(self.max_rules).collect():
-            general = index.best_match(tokens)
-            if general is None or general.confidence < confidence:
-                index.add(MinedRule(frozenset(tokens), support, confidence))
-        return index.rules
+        needed = stored(_without_redundant(rules))
+        if (count := needed.count()) > self.max_rules:
+            raise ValueError(f"{count} rules are needed, but max_rules is {self.max_rules}")
+        shortest_first = sorted(needed.collect(), key=lambda rule: (len(rule.tokens), -rule.support, rule.tokens))
+        return [MinedRule(frozenset(tokens), support, confidence) for tokens, support, confidence in shortest_first]
 
     def _branches(self, urls: DataFrame, least: float) -> DataFrame:
         """Each token's conditional tree, without the tokens that too few blocked URLs have for any rule to use them."""
@@ -165,6 +162,19 @@ class RuleMiner:
                 yield from self._grow([*tokens, token], subtree, least, best)
 
 
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every rule made of some of their sorted tokens."""
+
+    def with_and_without(subsets: Column, token: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, token)))
+
+    subsets = F.aggregate("tokens", F.array(F.array()).cast("array<array<string>>"), with_and_without)
+    parts = rules.select("tokens", "confidence", F.explode(subsets).alias("part")).where("size(part) < size(tokens)")
+    general = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("general"))
+    redundant = parts.join(general, "part").where("general >= confidence").select("tokens")
+    return rules.join(redundant, "tokens", "left_anti")
+
+
 def weak_labels(pages: DataFrame, trades: Sequence[str] = UNWANTED_TRADES) -> DataFrame:
     """Labels for a crawl that nobody has judged: ``blocked`` if a page is abusive or its host names such a trade."""
     names_trade = F.arrays_overlap(tokens_of(F.col("url")), F.lit([f"host:{word}" for word in trades]))
