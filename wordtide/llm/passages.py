@@ -20,7 +20,7 @@ document are left alone. Earlier means a smaller ``doc_id``, nulls last, and a r
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ _CHAINS = "array<struct<source: long, x: int, x_end: int, y: int, y_end: int, an
 
 # How many words beyond a chain its alignment may extend.
 _MARGIN = 96
+# The seeds take several times the space of the text, so they are joined in this many slices, one after the other.
+_SLICES = 4
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,9 @@ class RepeatedPassages:
         return remaining.select(row.alias("row")).select("row.*")
 
     def _passages(self, corpus: Corpus) -> DataFrame:
-        shared = _shared(map_batches(corpus.texts, self._seeds, _SEEDS))
-        hits = _with_first_place(shared)
+        slices = (map_batches(corpus.texts, partial(self._seeds, number), _SEEDS) for number in range(_SLICES))
+        shared = reduce(DataFrame.union, map(_with_first_occurrence, slices))
+        hits = shared.drop("seed")
         leads = stored(map_groups(hits, ["key"], self._leads, f"key long, chains {_CHAINS}, doubts {SPANS}"))
         chained = leads.select("key", F.inline("chains"))
         words = _words_of(corpus, leads.select("key").union(chained.select("source")))
@@ -100,7 +103,7 @@ class RepeatedPassages:
 
         doubtful = leads.where(F.size("doubts") > 0).select("key", "doubts").join(words, "key")
         runs = map_batches(doubtful.join(_spans_by_key(aligned), "key", "left"), self._whole_runs, _SEEDS)
-        exact = stored(map_groups(_with_first_place(_shared(runs)), ["key"], self._exact_passages, _PASSAGES))
+        exact = stored(map_groups(_with_first_occurrence(stored(runs)), ["key"], self._exact_passages, _PASSAGES))
         return self._with_hidden(corpus, shared, aligned.union(exact))
 
     def _aligned(self, chained: DataFrame, words: DataFrame) -> DataFrame:
@@ -177,10 +180,12 @@ class RepeatedPassages:
         found = list(self._chains(self._in_stretches(hits, "key", "source"), 1))
         return [key for key, _ in found], [[chain] for _, chain in found]
 
-    def _seeds(self, batch: pa.RecordBatch) -> tuple:
+    def _seeds(self, number: int, batch: pa.RecordBatch) -> tuple:
+        """Every k-mer whose hash falls into the slice of this number."""
         grams = spaced_words(batch["text"]).grams(self.seed_words)
         row, position = expand(grams.lengths)
-        return batch["key"].take(row), position, grams.hashes.view(np.int64)
+        chosen = np.flatnonzero(grams.hashes % _SLICES == number)
+        return batch["key"].take(row[chosen]), position[chosen], grams.hashes[chosen].view(np.int64)
 
     def _leads(self, hits: pa.RecordBatch) -> list:
         """The chains and the doubts of each document that has either."""
@@ -250,20 +255,15 @@ class RepeatedPassages:
         return [column[needed] for column in (key, source, x, x + length, y, y + length, np.zeros_like(length))]
 
 
-def _shared(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents hold, each with the first of these as its ``source``."""
-    seeds = stored(seeds)
-    # The count of holders is cheap to combine and rules out most seeds before the first place is looked for.
-    holders = seeds.groupBy("seed").agg(F.min("key").alias("source"), F.max("key").alias("last"))
+def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each with the ``source`` and ``source_position`` of the first."""
+    # As one number, the first place is found by a hash aggregation. A struct would have to be sorted.
+    place = F.col("key").cast("decimal(19, 0)") * (1 << 32) + F.col("position")
+    first = F.min("key").alias("source"), F.pmod(F.min(place), F.lit(1 << 32)).cast("int").alias("source_position")
+    holders = seeds.groupBy("seed").agg(*first, F.max("key").alias("last"))
     return stored(seeds.join(stored(holders.where("source != last").drop("last")), "seed"))
 
 
-def _with_first_place(shared: DataFrame) -> DataFrame:
-    """Each shared seed with its first ``source_position``."""
-    firsts = shared.where("key = source").groupBy("seed").agg(F.min("position").alias("source_position"))
-    return shared.join(stored(firsts), "seed").drop("seed")
-
-
 def _partners(brackets: DataFrame, holders: DataFrame) -> DataFrame:
     return stored(brackets.join(holders, "bracket").where("source < key").select("key", "source").distinct())
 
