@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +13,11 @@ from tests.helpers import rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
 from wordtide.llm.alignment import edit_distance
 from wordtide.llm.chaining import chains
+from wordtide.llm.matching import Matches
 from wordtide.llm.passages import RepeatedPassages
 from wordtide.llm.queries import repeated_passages
 from wordtide.llm.tables import read_table
+from wordtide.llm.words import Sequences
 
 
 def levenshtein(a: list, b: list) -> int:
@@ -123,6 +126,32 @@ def test_edited_copies_of_passages_whose_parts_came_earlier_elsewhere(spark):
     check_sound_and_complete(dict(enumerate(texts)), found)
 
 
+def test_documents_that_share_only_the_ends_of_a_passage_are_not_all_compared(spark, monkeypatch):
+    compared, compare = [], RepeatedPassages._compared
+
+    def counting(self, pairs, *rest):
+        compared.append(pairs.count())
+        return compare(self, pairs, *rest)
+
+    monkeypatch.setattr(RepeatedPassages, "_compared", counting)
+    # Made-up spam: runs of two common words around a run of a word of its own.
+    texts = ["ha " * 15 + f"own{number} " * 38 + "ho " * 15 for number in range(200)]
+    assert RepeatedPassages().find(documents(spark, texts)).isEmpty()
+    assert len(texts) - 1 <= sum(compared) < 2 * len(texts)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 2), st.booleans()), max_size=12), st.lists(st.integers(0, 2), max_size=12))
+def test_runs_of_matches_equal_their_definition(marked, b):
+    a, chosen = [value for value, _ in marked], [is_chosen for _, is_chosen in marked]
+    hits = {(x, y) for x, y in product(range(len(a)), range(len(b))) if chosen[x] and a[x] == b[y]}
+    starts = [(x, y) for x, y in hits if (x - 1, y - 1) not in hits]
+    runs = [(x, y, next(n for n in range(13) if (x + n, y + n) not in hits)) for x, y in starts]
+    twice = (Sequences(np.array(values * 2, np.uint64), np.arange(3) * len(values)) for values in (a, b))
+    found = Matches(*twice).runs(np.flatnonzero(chosen * 2))
+    assert sorted(zip(*found, strict=True)) == sorted((row, *run) for row in (0, 1) for run in runs)
+
+
 def test_removal_keeps_columns_first_copies_and_odd_rows(spark, at_scale):
     passage = prose(1, 60)
     texts = [passage, passage, f"Kü\n{passage}\nzo", None, "", passage]
