@@ -1,17 +1,29 @@
 """Telling a post's community from its keywords, since messages and the history do not carry it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup, lookup_join
-from wordtide.storage import materialize, read_json, write_json
+from wordtide.operators.ranking import rank_all
+from wordtide.settings import ROWS_PER_PIECE
+from wordtide.storage import materialize, read_json, stored, temporary_tables, write_json
 
 # One in this many training posts is set aside while the mix is chosen.
 _VALIDATION_EVERY = 8
 
+# A tile scores a block of posts, with this many pieces of mentions, against a band of this many communities.
+_PIECES_PER_BLOCK = 4
+_COMMUNITIES_PER_BAND = 512
+_SCORES_AT_ONCE = 1 << 18
+
 
 class Accuracy(NamedTuple):
     """The share of right answers of the model, and of always naming the largest training community."""
@@ -38,12 +50,13 @@ class CommunityClassifier:
         aside for the purpose. A low one suits large communities that cover many subjects.
         """
         set_aside = F.xxhash64("post_id") % _VALIDATION_EVERY == 0
-        guesses = _guess(posts.where(set_aside), *_tables(posts.where(~set_aside)), own_shares)
         hits = (F.count_if(F.col("guesses")[place] == F.col("community")) for place in range(len(own_shares)))
-        scores = dict(zip(own_shares, guesses.agg(*hits).first(), strict=True))
-        write_json(self.spark, f"{self.folder}/own_share.json", max(scores, key=scores.get))
-        for name, table in zip(("sizes", "lifts"), _tables(posts), strict=True):
-            table.write.parquet(f"{self.folder}/{name}")
+        with temporary_tables(self.spark):
+            guesses = _guess(posts.where(set_aside), *_tables(posts.where(~set_aside)), own_shares)
+            scores = dict(zip(own_shares, guesses.agg(*hits).first(), strict=True))
+            write_json(self.spark, f"{self.folder}/own_share.json", max(scores, key=scores.get))
+            for name, table in zip(("sizes", "lifts"), _tables(posts), strict=True):
+                table.write.parquet(f"{self.folder}/{name}")
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Load the saved model and add the likeliest of all training communities as ``predicted``."""
@@ -63,7 +76,7 @@ class CommunityClassifier:
 def _tables(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``posts`` of each community, and the ``lift`` of each word's rate there over its overall rate."""
     sizes = materialize(posts.groupBy("community").agg(F.count("*").alias("posts")))
-    counts = materialize(_mentions(posts, "community").groupBy("community", "word").count())
+    counts = stored(_mentions(posts, "community").groupBy("community", "word").count())
     by_community = Lookup(counts.groupBy("community").agg(F.sum("count").alias("words")).join(sizes, "community"))
     total = by_community.table.agg(F.sum("words")).scalar()
     by_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
@@ -77,17 +90,82 @@ def _guess(posts: DataFrame, sizes: DataFrame, lifts: DataFrame, own_shares: Seq
 
     A community that used none of a post's words has only its prior, so of those the largest alone can win.
     """
+    names = Lookup(rank_all(sizes, ["community"]))
+    by_words = names.join(_band_winners(posts, names, lifts, own_shares), ["rank"])
+    largest, size = _largest(sizes)
+    prior = F.round(F.ln(F.lit(size)), 9).alias("odds"), F.lit(largest).cast("string").alias("community")
 
-    def log_odds(share: float) -> Column:
-        return F.round(F.sum(F.log1p(F.col("lift") * share / (1 - share))) + F.ln(F.max("posts")), 9)
+    def best(place: int) -> Column:
+        winner = F.max(F.when(F.col("place") == place, F.struct("odds", "community")))
+        return F.greatest(winner, F.struct(*prior))["community"]
 
-    largest, size = _largest(sizes)
-    by_prior = posts.select("post_id", F.lit(largest).cast("string"), F.lit(size).cast("bigint"), F.lit(0.0))
-    by_words = lookup_join(_mentions(posts, "post_id"), lifts, ["word"]).select("post_id", "community", "posts", "lift")
-    odds = F.array(*map(log_odds, own_shares)).alias("odds")
-    scored = by_words.union(by_prior).groupBy("post_id", "community").agg(odds)
-    best = (F.max(F.struct(F.col("odds")[place], "community"))["community"] for place in range(len(own_shares)))
-    return posts.join(scored.groupBy("post_id").agg(F.array(*best).alias("guesses")), "post_id")
+    guessed = by_words.groupBy("post_id").agg(F.array(*map(best, range(len(own_shares)))).alias("guesses"))
+    or_largest = F.coalesce("guesses", F.array_repeat(prior[1], len(own_shares)))
+    return posts.dropna(subset="post_id").join(guessed, "post_id", "left").withColumn("guesses", or_largest)
+
+
+def _band_winners(posts: DataFrame, names: Lookup, lifts: DataFrame, own_shares: Sequence[float]) -> DataFrame:
+    """For each post, band of communities and ``place`` in ``own_shares``: the best ``rank`` and its log ``odds``.
+
+    A word's lifts travel once to each block of posts that uses it. No row is made per mention and community.
+    """
+    spark, band = posts.sparkSession, F.floor(F.col("rank") / _COMMUNITIES_PER_BAND).alias("model_band")
+    listed = posts.dropna(subset="post_id").select("post_id", F.array_distinct("keywords").alias("keywords"))
+    mentions = listed.agg(F.sum(F.array_size("keywords"))).first()[0] or 0
+    blocks = max(ceil(mentions / ROWS_PER_PIECE.get(spark) / _PIECES_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    dealt = listed.withColumn("block", F.pmod(F.xxhash64("post_id"), F.lit(blocks)))
+
+    def with_each(rows: DataFrame, name: str, count: int) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint"))))
+
+    def by_band(table: DataFrame, value: str, *keys: str) -> DataFrame:
+        ranks, values = F.collect_list(F.col("rank").cast("int")), F.collect_list(F.col(value).cast("double"))
+        placed = table.select(*keys, band, "rank", value).repartition(*keys, "model_band")
+        return placed.groupBy(*keys, "model_band").agg(ranks.alias("ranks"), values.alias("values"))
+
+    words = stored(by_band(names.join(lifts.drop("posts"), ["community"]), "lift", "word"))
+    routes = _mentions(dealt, "block").distinct().toDF("model_block", "word")
+    # The sizes of a band's communities travel as a row without a word.
+    priors = with_each(by_band(names.table, "posts"), "model_block", blocks)
+    model = routes.join(words.hint("merge"), "word").unionByName(priors, allowMissingColumns=True)
+    tiles = with_each(dealt, "band", names.row_count // _COMMUNITIES_PER_BAND + 1).groupBy("block", "band")
+
+    def on_tile(listed: pa.Table, model: pa.Table) -> pa.Table:
+        columns = {"post_id": listed["post_id"].type, "place": pa.int32(), "rank": pa.int64(), "odds": pa.float64()}
+        found = _winners(listed, model, own_shares) if len(listed) and len(model) else ()
+        schema = pa.schema(columns)
+        return pa.Table.from_batches([pa.record_batch(part, schema=schema) for part in found], schema)
+
+    columns = f"post_id {posts.schema['post_id'].dataType.simpleString()}, place int, rank bigint, odds double"
+    return stored(tiles.cogroup(model.groupBy("model_block", "model_band")).applyInArrow(on_tile, columns))
+
+
+def _winners(listed: pa.Table, model: pa.Table, own_shares: Sequence[float]) -> Iterator[list]:
+    """Score a tile a few posts at a time. Of communities with equal odds, the last by name wins."""
+    listed, sizes = listed.sort_by("post_id"), model.filter(model["word"].is_null()).to_pylist()[0]
+    last_rank, width = max(sizes["ranks"]), len(sizes["ranks"])
+    prior = np.log(sizes["values"])[np.argsort(sizes["ranks"])[::-1]]
+    column, lift = last_rank - pc.list_flatten(model["ranks"]).to_numpy(), pc.list_flatten(model["values"]).to_numpy()
+    users = pc.list_value_length(model["ranks"]).to_numpy()
+
+    keywords = listed["keywords"].combine_chunks()
+    word = pc.index_in(keywords.flatten(), model["word"].combine_chunks(), skip_nulls=True).fill_null(-1).to_numpy()
+    holders = pc.dictionary_encode(listed["post_id"].combine_chunks())
+    post, word = holders.indices.take(keywords.value_parent_indices()).to_numpy()[word >= 0], word[word >= 0]
+    ends, users = np.cumsum(users)[word], users[word]
+    work = np.cumsum(np.bincount(post, users, len(holders.dictionary)) + width) // _SCORES_AT_ONCE
+    cuts = np.flatnonzero(np.diff(work[post], prepend=-1, append=-1))
+
+    for place, share in enumerate(own_shares):
+        evidence = np.log1p(lift * share / (1 - share))
+        for first, after in pairwise(cuts):
+            counts, (scored, row) = users[first:after], np.unique(post[first:after], return_inverse=True)
+            entry = np.repeat(ends[first:after] - np.cumsum(counts), counts) + np.arange(counts.sum())
+            cell = np.repeat(row * width, counts) + column[entry]
+            odds = np.full(len(scored) * width, -np.inf)
+            odds[cell] = 0
+            odds = ((odds + np.bincount(cell, evidence[entry], len(odds))).reshape(-1, width) + prior).round(9)
+            yield [holders.dictionary.take(scored), [place] * len(scored), last_rank - odds.argmax(1), odds.max(1)]
 
 
 def _largest(sizes: DataFrame) -> tuple[str | None, int]:

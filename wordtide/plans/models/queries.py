@@ -11,7 +11,7 @@ from wordtide.plans.models.community import CommunityClassifier
 from wordtide.plans.models.holdout import with_holdout
 from wordtide.sources.history import ParquetTable
 from wordtide.sources.tables import Tables
-from wordtide.storage import materialize, scratch_folder, write_json
+from wordtide.storage import materialize, scratch_folder, stored, write_json
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def community_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community predicted from its keywords for each post of the last two days, beside the true one."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "community-model")
     listed = keyword_lists(tables.posts(), tables.stop_words(), "community")
-    posts = materialize(with_holdout(listed, tables.read("submissions")))
+    posts = stored(with_holdout(listed, tables.read("submissions")))
     classifier = CommunityClassifier(spark, f"{folder}/model")
     classifier.fit(posts.where(~F.col("held_out")))
     predictions = materialize(classifier.predict(posts.where("held_out")).select("post_id", "community", "predicted"))
