@@ -17,10 +17,12 @@ from wordtide.operators.messages import valid_posts
 from wordtide.operators.ranking import first_per_group, top_per_group
 from wordtide.schema import POST_IDENTITY, TEXT_FIELDS
 from wordtide.sources.history import DailyTable
-from wordtide.storage import materialize
+from wordtide.storage import materialize, stored
 from wordtide.streaming.job import StreamJob
 
 _KEYWORDS_IN_LABEL = 5
+# Two keywords are counted over all their posts only after showing this part of the posts that they must share.
+_SHOWN_SHARE = 0.25
 
 
 def posts_of_messages(messages: DataFrame) -> DataFrame:
@@ -97,26 +99,36 @@ class StoryTracker(StreamJob):
     def _links(self, mentions: DataFrame) -> DataFrame:
         """Every linked pair of keywords, by a prefix filter.
 
-        Take each keyword's posts in the same order. If it must share n of them with another, the first that they
-        share is not among its last n - 1, so pairs are formed only in the posts before those. Long posts come last,
-        where they make few pairs. Each candidate is then counted over all posts.
+        Take each keyword's posts in the same order. If two must share n of them, the first k that they share are not
+        among the last n - k of either, so pairs are formed only in the posts before those. Long posts come last, where
+        they make few pairs. A pair seen k times is then counted over all posts. As k is a fixed part of n, that costs
+        at most a fixed multiple of forming the pairs, and common words that merely meet are not counted at all.
         """
 
-        def in_prefix(share: float) -> Column:
-            needed = F.greatest(F.ceil(share * F.col("holders") - 1e-6), F.lit(self.min_posts))
-            return F.col("place") <= F.col("holders") - needed + 1
+        def unseen(needed: Column) -> Column:
+            return F.floor((1 - _SHOWN_SHARE) * needed)
 
+        def at_least(posts: Column) -> Column:
+            return F.greatest(F.ceil(posts - 1e-6), F.lit(self.min_posts))
+
+        holders, other_holders, overlap = F.col("holders"), F.col("other_holders"), self.min_overlap
         sized = mentions.withColumn("length", F.count("*").over(Window.partitionBy("day", "post_id")))
-        placed = sized.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("length", "post_id")))
-        prefixes = materialize(placed.where(in_prefix(self.min_overlap)))
+        place = F.row_number().over(Window.partitionBy("node").orderBy("length", "post_id"))
+        placed = sized.select(*mentions.columns, (holders - place).alias("later"))
+        prefixes = stored(placed.where(F.col("later") >= unseen(at_least(overlap * holders))))
         # The rarer keyword of a pair has to share a larger part of its posts.
-        rarer = prefixes.where(in_prefix(2 * self.min_overlap / (1 + self.min_overlap)))
-        others = prefixes.selectExpr("day", "post_id", "node AS other", "holders AS other_holders")
+        rarer = prefixes.where(F.col("later") >= unseen(at_least(2 * overlap / (1 + overlap) * holders)))
+        others = prefixes.withColumnsRenamed({"node": "other", "holders": "other_holders", "later": "other_later"})
         ordered = F.expr("holders < other_holders OR holders = other_holders AND node < other")
-        tried = rarer.join(others, ["day", "post_id"]).select("node", "holders", "other", "other_holders")
-        candidates = tried.where(ordered & (F.col("holders") >= self.min_overlap * F.col("other_holders"))).distinct()
-
-        with_other = mentions.select("post_id", F.col("node").alias("other"))
+        needed = at_least(overlap / (1 + overlap) * (holders + other_holders))
+        early = F.least("later", "other_later") >= unseen(needed)
+        tried = rarer.join(others.hint("merge"), ["day", "post_id"])
+        seen = tried.where(ordered & early & (holders >= overlap * other_holders))
+        shown = seen.groupBy("node", "holders", "other", "other_holders").count()
+        candidates = stored(shown.where(F.col("count") >= needed - unseen(needed)).drop("count"))
+
+        renamed = mentions.select("post_id", F.col("node").alias("other"))
+        with_other = lookup_join(renamed, candidates.select("other").distinct(), ["other"])
         with_rarer = lookup_join(mentions.select("post_id", "node"), candidates, ["node"])
         both = with_rarer.join(with_other, ["post_id", "other"])
         shared = F.col("count")
@@ -125,9 +137,9 @@ class StoryTracker(StreamJob):
         return counted.where((shared >= self.min_posts) & (shared >= self.min_overlap * either)).select("node", "other")
 
     def _current_threads(self) -> DataFrame:
-        stored = materialize(self._threads.read())
-        latest = stored.groupBy("day").agg(F.max("version").alias("version"))
-        return materialize(lookup_join(stored.dropna(subset="word"), latest, ["day", "version"]).drop("version"))
+        saved = materialize(self._threads.read())
+        latest = saved.groupBy("day").agg(F.max("version").alias("version"))
+        return materialize(lookup_join(saved.dropna(subset="word"), latest, ["day", "version"]).drop("version"))
 
 
 def _members(mentions: DataFrame, threads: DataFrame) -> DataFrame:
