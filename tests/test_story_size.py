@@ -1,11 +1,12 @@
 """Story tracking on days with many posts."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 from tests.helpers import frame, rows, shuffled
 from wordtide.operators.keywords import StopWords
-from wordtide.storage import configured, stored
+from wordtide.storage import configured, shared_folder, stored
 from wordtide.streaming.stories import StoryTracker
 
 DAY = date(2025, 3, 1)
@@ -22,3 +23,12 @@ def test_common_words_that_merely_meet_are_not_counted_over_all_their_posts(spar
         moved, _ = shuffled(spark, lambda: links.extend(rows(tracker._links(mentions))))
     assert links == [("word000", "word200")]
     assert 0 < moved < 10 * len(made)
+
+
+def test_a_micro_batch_leaves_no_working_copy_of_its_mentions(spark, tmp_path):
+    count, shared = 100_000, Path(shared_folder(spark).removeprefix("file:"))
+    batch = spark.range(count).selectExpr(f"DATE '{DAY}' AS day", "id AS post_id", "string(id % 50) AS word")
+    before = set(shared.iterdir())
+    StoryTracker(spark, str(tmp_path), StopWords()).store(batch, 0)
+    left = [file.stat().st_size for folder in set(shared.iterdir()) - before for file in folder.rglob("part-*")]
+    assert sum(left) < count

@@ -17,7 +17,7 @@ from wordtide.operators.messages import valid_posts
 from wordtide.operators.ranking import first_per_group, top_per_group
 from wordtide.schema import POST_IDENTITY, TEXT_FIELDS
 from wordtide.sources.history import DailyTable
-from wordtide.storage import materialize, stored
+from wordtide.storage import materialize, stored, temporary_tables
 from wordtide.streaming.job import StreamJob
 
 _KEYWORDS_IN_LABEL = 5
@@ -54,12 +54,14 @@ class StoryTracker(StreamJob):
         return keyword_occurrences(stream, self.stop_words, "day", "post_id", tokens=distinct_words(*TEXT_FIELDS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        self._mentions.add(batch)
-        days = batch.select("day").distinct()
-        threads = self._find_threads(materialize(self._mentions.read(days)))
-        # A row without a word marks the day as regrouped, even if no thread is left.
-        self._threads.add(threads.unionByName(days, allowMissingColumns=True).withColumn("version", F.lit(batch_id)))
+        with temporary_tables(self.spark):
+            batch = stored(batch)
+            self._mentions.add(batch)
+            days = batch.select("day").distinct()
+            threads = self._find_threads(stored(self._mentions.read(days)))
+            # A row without a word marks the day as regrouped, even if no thread is left.
+            marked = threads.unionByName(days, allowMissingColumns=True)
+            self._threads.add(marked.withColumn("version", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         """One row per story and day, with its ``posts`` and leading ``keywords``.
@@ -87,12 +89,15 @@ class StoryTracker(StreamJob):
 
     def _find_threads(self, mentions: DataFrame) -> DataFrame:
         """All days are grouped at once, by treating a keyword on a day, ``<day>:<word>``, as a node of its own."""
-        dated = mentions.withColumn("node", F.concat_ws(":", "day", "word"))
-        counts = dated.groupBy("node", "day", "word").agg(F.count("*").alias("holders"))
-        nodes = Lookup(counts.where(F.col("holders") >= self.min_posts))
-        frequent = materialize(nodes.join(mentions, ["day", "word"]).select("day", "post_id", "node", "holders"))
-        components = nodes.join(connected_components(self._links(frequent)), ["node"])
-        threads = materialize(components.select("day", "word", F.col("component").alias("thread"), "holders"))
+        counts = mentions.groupBy("day", "word").agg(F.count("*").alias("holders"))
+        eligible = counts.where(F.col("holders") >= self.min_posts)
+        # Pairs are counted by the numbers of their nodes, which take far less space than the names.
+        nodes = Lookup(eligible.withColumn("node", F.monotonically_increasing_id()))
+        frequent = stored(nodes.join(mentions, ["day", "word"]).select("day", "post_id", "node", "holders"))
+        components = connected_components(stored(self._links(frequent)))
+        linked = materialize(components.join(nodes.table, "node"))
+        names = linked.groupBy("component").agg(F.min(F.concat_ws(":", "day", "word")).alias("thread"))
+        threads = materialize(lookup_join(linked, names, ["component"]).select("day", "word", "thread", "holders"))
         sizes = _members(mentions, threads).groupBy("thread").agg(F.count("*").alias("posts"))
         return lookup_join(threads, sizes.where(F.col("posts") >= self.min_posts), ["thread"])
 
