@@ -2,12 +2,13 @@
 
 The model is a table of each ``word`` and its ``weights``; it is never brought together. Posts are dealt into blocks
 of bounded size, and in each pass a block is sent the rows of just its own words. However common a word is, it
-therefore travels once per block.
+therefore travels once per block. Blocks are large to keep that rare, and a task works through one in smaller pieces.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.settings import ROWS_PER_PIECE
-from wordtide.storage import cached, materialize
+from wordtide.storage import cached, stored
+
+_PIECES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,13 @@ class Block:
     value: np.ndarray
     weights: np.ndarray
 
+    def pieces(self, size: int) -> Iterator["Block"]:
+        """Whole posts with about ``size`` entries at a time. Each piece has all the block's words."""
+        starts = np.searchsorted(self.row, np.arange(len(self.posts) + 1))
+        for first, after in pairwise([*np.unique(self.row[::size]), len(self.posts)]):
+            at, posts = slice(starts[first], starts[after]), self.posts[first:after]
+            yield Block(posts, self.words, self.row[at] - first, self.column[at], self.value[at], self.weights)
+
     def by_post(self, entries: np.ndarray) -> np.ndarray:
         """Sum one row of numbers per entry into one per post."""
         return np.add.reduceat(entries, np.searchsorted(self.row, np.arange(len(self.posts))))
@@ -49,40 +59,47 @@ class WordMatrix:
     width: int
 
     def apply(self, model: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """Call ``function`` on every block. The model must have a row for each word of the matrix."""
-        width = self.width
-
-        def on_block(entries: pa.Table, rows: pa.Table) -> pa.Table:
-            entries, words = entries.sort_by("post_id"), rows["word"].combine_chunks()
-            posts, row = np.unique(entries["post_id"].to_numpy(), return_inverse=True)
-            column = pc.index_in(entries["word"], words).to_numpy()
-            weights = pc.list_flatten(rows["weights"]).to_numpy().reshape(-1, width)
-            return function(Block(posts, words, row, column, entries["value"].to_numpy(), weights))
-
-        routed = self.routes.join(model.select("word", "weights"), "word")
-        return self.entries.groupBy("block").cogroup(routed.groupBy("destination")).applyInArrow(on_block, schema)
+        """Call ``function`` on every piece. The model must have a row for each word of the matrix."""
+        return self._by_block(model, lambda pieces: pa.concat_tables(map(function, pieces)), schema)
 
     def total(self, model: DataFrame, function: Callable[[Block], tuple[pa.Array, np.ndarray]]) -> DataFrame:
-        """A new model: the sum over all blocks of the words and weights that ``function`` returns."""
+        """A new model: the sum of the weights that ``function`` returns, for the same words throughout a block."""
 
-        def partial(block: Block) -> pa.Table:
-            words, weights = function(block)
+        def partial(pieces: Iterator[Block]) -> pa.Table:
+            words, weights = function(next(pieces))
+            weights = sum((function(piece)[1] for piece in pieces), weights)
             return pa.table({"word": words, "weights": list_column(weights)})
 
-        partials = self.apply(model, partial, "word string, weights array<double>")
-        return materialize(partials.groupBy("word").agg(sum_arrays(F.col("weights"), self.width).alias("weights")))
+        partials = self._by_block(model, partial, "word string, weights array<double>")
+        return stored(partials.groupBy("word").agg(sum_arrays(F.col("weights"), self.width).alias("weights")))
+
+    def _by_block(self, model: DataFrame, function: Callable[[Iterator[Block]], pa.Table], schema: str) -> DataFrame:
+        width, size = self.width, ROWS_PER_PIECE.get(model.sparkSession)
+
+        def on_block(entries: pa.Table, rows: pa.Table) -> pa.Table:
+            order, words = pc.sort_indices(entries["post_id"]).to_numpy(), rows["word"].combine_chunks()
+            posts, lengths = np.unique(entries["post_id"].to_numpy(), return_counts=True)
+            row = np.repeat(np.arange(len(posts)), lengths)
+            column = pc.index_in(entries["word"], words).to_numpy()[order]
+            weights = pc.list_flatten(rows["weights"]).to_numpy().reshape(-1, width)
+            return function(Block(posts, words, row, column, entries["value"].to_numpy()[order], weights).pieces(size))
+
+        routed = self.routes.join(model.select("word", "weights").hint("merge"), "word")
+        return self.entries.groupBy("block").cogroup(routed.groupBy("destination")).applyInArrow(on_block, schema)
 
 
 @contextmanager
 def word_matrix(entries: DataFrame, width: int) -> Iterator[WordMatrix]:
     """Place rows of ``post_id``, ``word`` and ``value`` once, for models with ``width`` weights per word."""
-    spark, entries = entries.sparkSession, materialize(entries)
+    spark, entries = entries.sparkSession, stored(entries)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(ceil(entries.count() / ROWS_PER_PIECE.get(spark)), tasks)
+    cores = min(spark.sparkContext.defaultParallelism, tasks)
+    blocks = max(ceil(entries.count() / ROWS_PER_PIECE.get(spark) / _PIECES_PER_BLOCK), cores)
     dealt = entries.withColumn("block", F.pmod(F.xxhash64("post_id"), F.lit(blocks)))
-    routes = dealt.select("block", "word").distinct().toDF("destination", "word")
-    with cached(dealt.repartition(tasks, "block")) as placed, cached(routes.repartition(tasks, "word")) as routed:
-        yield WordMatrix(placed, routed, width)
+    with cached(dealt.repartition(tasks, "block").sortWithinPartitions("block")) as placed:
+        routes = placed.select("block", "word").distinct().toDF("destination", "word")
+        with cached(routes.repartition(tasks, "word")) as routed:
+            yield WordMatrix(placed, routed, width)
 
 
 def sum_arrays(arrays: Column, width: int) -> Column:

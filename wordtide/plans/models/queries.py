@@ -71,7 +71,7 @@ def _related_words(posts: DataFrame, **sizes: int) -> DataFrame:
 
 def _keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return materialize(keyword_lists(tables.posts(), tables.stop_words()))
+    return stored(keyword_lists(tables.posts(), tables.stop_words()))
 
 
 def _report(spark: SparkSession, folder: str, **metrics: float | None) -> None:

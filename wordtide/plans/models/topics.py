@@ -1,5 +1,7 @@
 """Topics over all keywords, learned by variational latent Dirichlet allocation (Blei, Ng and Jordan, 2003)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ _PRIOR = 0.05
 _PASSES = 8
 _STEPS_PER_POST = 12
 
+_SHARES = "post_id bigint, topic_shares array<double>"
+
 
 def learn_topics(posts: DataFrame, folder: str, topics: int = 20, words_per_topic: int = 10) -> DataFrame:
     """Learn topics from the posts' ``keywords``, and return each topic's likeliest words.
@@ -33,9 +37,10 @@ def learn_topics(posts: DataFrame, folder: str, topics: int = 20, words_per_topi
 
     with word_matrix(words.join(mentions, ["word"]), topics) as matrix:
         for _ in range(_PASSES if words.row_count else 0):
-            counts = matrix.total(counts, _Inference(counts, topics, words.row_count).expected_counts)
+            inference = _Inference(counts, topics, words.row_count)
+            counts = matrix.total(inference.affinities(counts), inference.expected_counts)
         inference = _Inference(counts, topics, words.row_count)
-        shares = matrix.apply(counts, inference.shares, "post_id bigint, topic_shares array<double>")
+        shares = matrix.apply(inference.affinities(counts), inference.shares, _SHARES)
         or_zeros = F.coalesce("topic_shares", F.lit([0.0] * topics)).alias("topic_shares")
         posts.join(shares, "post_id", "left").select("post_id", or_zeros).write.parquet(f"{folder}/shares")
 
@@ -54,6 +59,17 @@ class _Inference:
         sums = counts.agg(sum_arrays(F.col("weights"), topics)).first()[0]
         self.totals = np.nan_to_num(np.array(sums, float)) + _PRIOR * vocabulary
 
+    def affinities(self, counts: DataFrame) -> DataFrame:
+        """The model as the blocks use it: in single precision, which is half as much to send as the counts."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                weights = batch["weights"].flatten().to_numpy().reshape(-1, len(self.totals))
+                affinity = list_column(_exp_digamma(weights + _PRIOR) / _exp_digamma(self.totals))
+                yield pa.record_batch({"word": batch["word"], "weights": affinity.cast(pa.list_(pa.float32()))})
+
+        return counts.mapInArrow(convert, "word string, weights array<float>")
+
     def expected_counts(self, block: Block) -> tuple[pa.Array, np.ndarray]:
         return block.words, block.by_word(self._assignments(block))
 
@@ -63,7 +79,7 @@ class _Inference:
 
     def _assignments(self, block: Block) -> np.ndarray:
         """How each entry's value divides among the topics."""
-        affinity = (_exp_digamma(block.weights + _PRIOR) / _exp_digamma(self.totals)).astype(np.float32)[block.column]
+        affinity = block.weights[block.column]
         preference = np.ones((len(block.posts), len(self.totals)), np.float32)
         for _ in range(_STEPS_PER_POST):
             assignments = affinity * preference[block.row]
