@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import at, data_files, frame, plan_of, rows, table, text_of
+from tests.helpers import at, data_files, frame, plan_of, rows, shuffled, table, text_of
 from wordtide.operators.keywords import StopWords, count_keywords_and_posts
 from wordtide.operators.posts import latest_posts
 from wordtide.plans.history.compaction import compact, compaction_summary
@@ -231,6 +231,17 @@ def test_an_index_lookup_reads_one_bucket(spark, tmp_path):
     assert "EqualTo(word,y)" in plan
 
 
+def test_the_index_is_built_without_grouping_all_words_and_posts(spark, tmp_path):
+    made = [(n, "b a b", "c a") for n in range(50)] + [(50, None, None), (51, None, "a")]
+    posts = frame(spark, "post_id bigint, title string, text_content string", made)
+    index = KeywordIndex(spark, str(tmp_path / "index"))
+    moved, _ = shuffled(spark, lambda: index.build(posts, StopWords()))
+    entries = ("a", 2, 2, True), ("b", 2, 1, True), ("c", 1, 4, False)
+    expected = [(word, n, *rest) for word, *rest in entries for n in range(50)] + [("a", 51, 1, 1, False)]
+    assert rows(index.read()) == sorted(expected)
+    assert moved == len(expected)
+
+
 def test_every_row_lands_in_the_clean_table_or_the_quarantine(spark, tmp_path):
     good = {"title": "fine", "created_utc": at(seconds=600).timestamp()}
     validate(history(spark, good, good, good | {"title": " ", "award_count": -1}), str(tmp_path / "posts"))

@@ -28,22 +28,32 @@ class KeywordIndex:
         self.spark, self.folder, self.buckets = spark, folder, buckets
 
     def build(self, posts: DataFrame, stop_words: StopWords) -> None:
-        """Write the index to a new folder. Positions count a post's keywords from 1, title first."""
+        """Write the index of one row per post to a new folder. Positions count its keywords from 1, title first.
+
+        A post's entries are worked out within its row, so no task keeps a table of all its words and posts.
+        """
         listed = posts.select("post_id", words("title").alias("in_title"), words("text_content").alias("in_body"))
         for part in ("in_title", "in_body"):
             listed = stop_words.drop_elements(listed, part, "post_id")
-        positions = listed.select(
-            "post_id", F.size("in_title").alias("title_length"), F.concat("in_title", "in_body").alias("keywords")
-        ).select("post_id", "title_length", F.posexplode_outer("keywords").alias("place", "word"))
-        entries = (
-            positions.dropna(subset="word")
-            .groupBy("word", "post_id")
-            .agg(
-                F.count("*").cast("int").alias("occurrences"),
-                (F.min("place") + 1).alias("first_position"),
-                F.bool_or(F.col("place") < F.col("title_length")).alias("in_title"),
+        keywords = F.concat("in_title", "in_body")
+        placed = F.transform(keywords, lambda word, place: F.struct(word.alias("word"), place.alias("place")))
+        ordered = listed.select("post_id", F.size("in_title").alias("title_length"), F.sort_array(placed).alias("uses"))
+        uses, starts = F.col("uses"), F.col("starts")
+
+        def if_first(use: Column, number: Column) -> Column:
+            return F.when(~use["word"].eqNullSafe(F.get(uses, number - 1)["word"]), number)
+
+        def entry(start: Column, number: Column) -> Column:
+            return F.struct(
+                uses[start]["word"].alias("word"),
+                "post_id",
+                (F.coalesce(F.get(starts, number + 1), F.size(uses)) - start).alias("occurrences"),
+                (uses[start]["place"] + 1).alias("first_position"),
+                (uses[start]["place"] < F.col("title_length")).alias("in_title"),
             )
-        )
+
+        grouped = ordered.withColumn("starts", F.array_compact(F.transform(uses, if_first)))
+        entries = grouped.select(F.inline_outer(F.transform(starts, entry))).dropna(subset="word")
         (
             entries.withColumn("bucket", self._bucket(F.col("word")))
             .hint("rebalance", "bucket")
