@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from wordtide.storage import stored
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
 
+_BUNDLES = "word string, slot array<int>, value array<double>"
+_TERMS_AT_ONCE = 1 << 20
 _RELATED = "word string, related_word string, similarity double, related_count bigint"
 
 
@@ -28,15 +31,24 @@ def learn_vectors(posts: DataFrame, width: int = 4096, window: int = 4) -> DataF
     A vector is sparse: ``slots`` below ``width`` and their ``values``. It is empty if no other word goes with it.
     """
     pairs = stored(_nearby_words(posts, window).groupBy("word", "nearby").agg(F.count("*").alias("meetings")))
-    margins = Lookup(pairs.groupBy("word").agg(F.sum("meetings").alias("of_word")))
+    ends = pairs.select(F.explode(F.array("word", "nearby")).alias("word"), "meetings")
+    margins = Lookup(ends.groupBy("word").agg(F.sum("meetings").alias("of_word")))
     smoothed_total = margins.table.agg(F.sum(F.pow("of_word", _CONTEXT_SMOOTHING))).scalar()
-    with_margins = margins.join(margins.join(pairs, ["word"]), ["nearby"], word="nearby", of_word="of_nearby")
+    one_way = margins.join(margins.join(pairs, ["word"]), ["nearby"], word="nearby", of_word="of_nearby")
+    sides = "word", "nearby", "of_word", "of_nearby"
+    both_ways = F.stack(F.lit(2), *sides, "nearby", "word", "of_nearby", "of_word").alias(*sides)
+    with_margins = one_way.select("meetings", both_ways)
 
     expected = F.col("of_word") * F.pow("of_nearby", _CONTEXT_SMOOTHING) / smoothed_total
     # An association that was seen more often is more certain.
     strength = F.ln(F.col("meetings") / expected) * F.sqrt("meetings")
     slot, sign = F.pmod(F.hash("nearby"), F.lit(width)).alias("slot"), F.signum(F.xxhash64("nearby"))
-    projected = with_margins.where(strength > 0).groupBy("word", slot).agg(F.sum(sign * strength).alias("value"))
+    terms = with_margins.where(strength > 0).select("word", slot, (sign * strength).alias("value"))
+    # One shuffle serves both aggregations below. Its tasks are sized by their terms, not by the far smaller bundles.
+    tasks = max(2 * pairs.count() // _TERMS_AT_ONCE + 1, posts.sparkSession.sparkContext.defaultParallelism)
+    placed = terms.mapInArrow(_bundled, _BUNDLES).repartition(tasks, "word")
+    unbundled = placed.select("word", F.inline_outer(F.arrays_zip("slot", "value")))
+    projected = unbundled.groupBy("word", "slot").agg(F.sum("value").alias("value"))
     profiles = projected.where("value != 0").groupBy("word").agg(
         F.collect_list(F.struct("slot", "value")).alias("parts"), F.sqrt(F.sum(F.pow("value", 2))).alias("length")
     )
@@ -79,11 +91,22 @@ def related_words(vectors: DataFrame, keywords: int = 100, k: int = 10) -> DataF
 
 
 def _nearby_words(posts: DataFrame, window: int) -> DataFrame:
-    """Each occurrence of a ``word`` with every different word at most ``window`` keywords from it."""
-    start = F.greatest(F.col("place") - window, F.lit(0))
-    around = F.slice("keywords", start + 1, F.col("place") + window + 1 - start)
+    """Each meeting of two different words at most ``window`` keywords apart, once, with the lesser as ``word``."""
     return (
         posts.select("keywords", F.posexplode("keywords").alias("place", "word"))
-        .select("word", F.explode(around).alias("nearby"))
+        .select("word", F.explode(F.slice("keywords", F.col("place") + 2, window)).alias("nearby"))
         .where(F.col("word") != F.col("nearby"))
+        .select(F.least("word", "nearby").alias("word"), F.greatest("word", "nearby").alias("nearby"))
     )
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a bounded number of terms at a time into one row per word, so that the word is not shuffled with each."""
+    for first in batches:
+        held, count = [first], len(first)
+        while count < _TERMS_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            count += len(batch)
+        sums = pa.Table.from_batches(held).group_by(["word", "slot"], use_threads=False).aggregate([("value", "sum")])
+        lists = sums.group_by("word", use_threads=False).aggregate([("slot", "list"), ("value_sum", "list")])
+        yield from lists.rename_columns({"slot_list": "slot", "value_sum_list": "value"}).to_batches()
