@@ -9,15 +9,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import rows
+from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
 from wordtide.llm.alignment import edit_distance
+from wordtide.llm.brackets import Brackets
 from wordtide.llm.chaining import chains
 from wordtide.llm.matching import Matches
 from wordtide.llm.passages import RepeatedPassages
 from wordtide.llm.queries import repeated_passages
+from wordtide.llm.seeds import SharedSeeds
 from wordtide.llm.tables import read_table
 from wordtide.llm.words import Sequences
+from wordtide.storage import glob, shared_folder
 
 
 def levenshtein(a: list, b: list) -> int:
@@ -166,6 +169,27 @@ def test_removal_keeps_columns_first_copies_and_odd_rows(spark, at_scale):
     ]
 
 
+def test_only_the_passages_stay_on_disk(spark):
+    tables = f"{shared_folder(spark)}/table-*"
+    before = set(glob(spark, tables))
+    found = RepeatedPassages().find(documents(spark, [prose(1, 60)] * 2))
+    assert len(set(glob(spark, tables)) - before) == 1
+    assert rows(found) == [(1, 0, 60, 0, 0, 60, 0)]
+
+
+def test_many_brackets_are_joined_in_slices_that_lose_none(spark, monkeypatch):
+    seeds = SharedSeeds(frame(spark, "key long, text string", enumerate([prose(1, 70)] * 4)), 4)
+    brackets, tables = Brackets(50, 0.8, 4, 44, 10), f"{shared_folder(spark)}/table-*"
+    whole = rows(brackets.shared(seeds.lists, seeds.lists, seeds.words))
+    holders = [(1, True), (2, True), (3, True), (1, False), (2, False)]
+    assert Counter((key, *rest) for key, _, *rest in whole) == {(*holder, 0, 1): 231 for holder in holders}
+
+    monkeypatch.setattr("wordtide.llm.brackets._SMALLEST_SLICE", 1000)
+    before = len(glob(spark, tables))
+    assert rows(brackets.shared(seeds.lists, seeds.lists, seeds.words)) == whole
+    assert len(glob(spark, tables)) == before + 3
+
+
 def test_empty_table(spark):
     assert RepeatedPassages().remove(documents(spark, [])).isEmpty()
 

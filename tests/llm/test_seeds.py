@@ -4,10 +4,13 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
+from tests.llm.corpora import prose
 from wordtide.llm.parcels import pack, unpack
-from wordtide.llm.seeds import SharedSeeds
+from wordtide.llm.seeds import SharedSeeds, listed_seeds, map_lists, seeds_within
+from wordtide.llm.spans import SPANS
 
 
 def test_many_records_travel_in_few_rows():
@@ -28,3 +31,26 @@ def test_each_shared_seed_is_joined_to_its_first_occurrence(spark, at_scale):
     docs = frame(spark, "key long, text string", [(key, " ".join(words)) for key, words in texts.items()])
     columns = "key long, position int, source long, source_position int"
     assert rows(SharedSeeds(docs, 2).map_documents(lambda hits: hits.columns, columns)) == sorted(expected)
+
+
+def test_the_seeds_of_a_copy_take_less_than_a_byte_each(spark):
+    docs = frame(spark, "key long, text string", [(key, prose(1, 2003)) for key in range(3)])
+    count, size = SharedSeeds(docs, 4).lists.agg(F.sum("count"), F.sum(F.length("strips"))).first()
+    assert size < count == 6000
+
+
+def test_all_occurrences_of_chosen_seeds_are_listed(spark):
+    def places(lists):
+        row, position, _ = listed_seeds(lists)
+        return lists["key"].take(row), position
+
+    draw, chosen = Random(0), {-1: [(0, 3), (60, 70)], 4: [(127, 129)], 7: [(150, 199)]}
+    texts = {key: draw.choices("abcdefghijklmnopqrstuvwxyz", k=200) for key in range(-2, 7)}
+    texts[7] = texts[-2][7:] + texts[0][:7]
+    seeds = {(key, at): tuple(words[at : at + 2]) for key, words in texts.items() for at in range(199)}
+    wanted = {seeds[key, at] for key, spans in chosen.items() for span in spans for at in range(*span)}
+    wanted = {seed for seed in wanted if len({key for (key, _), other in seeds.items() if other == seed}) > 1}
+    shared = SharedSeeds(frame(spark, "key long, text string", [(key, " ".join(texts[key])) for key in texts]), 2)
+    lists = seeds_within(shared.lists.join(frame(spark, f"key long, spans {SPANS}", chosen.items()), "key"), "spans")
+    found = map_lists(shared.occurrences(lists), places, "key long, position int")
+    assert rows(found) == sorted(place for place, seed in seeds.items() if seed in wanted)
