@@ -143,6 +143,28 @@ def test_documents_that_share_only_the_ends_of_a_passage_are_not_all_compared(sp
     assert len(texts) - 1 <= sum(compared) < 2 * len(texts)
 
 
+def test_documents_that_differ_by_more_than_a_gap_are_not_all_compared(spark, monkeypatch):
+    compared, compare = [], RepeatedPassages._compared
+
+    def counting(self, pairs, *rest):
+        compared.append(pairs.count())
+        return compare(self, pairs, *rest)
+
+    monkeypatch.setattr(RepeatedPassages, "_compared", counting)
+    # Made-up spam, whose own words are few for a passage but too many for one gap. The last has just few enough.
+    texts = ["ha " * 24 + f"own{number} " * 12 + "ho " * 24 for number in range(200)]
+    texts.append("ha " * 24 + "own150 " + "other " * 10 + "own150 " + "ho " * 24)
+    assert rows(RepeatedPassages().find(documents(spark, texts))) == [(200, 0, 60, 150, 0, 60, 10)]
+    assert len(texts) - 1 <= sum(compared) < 2 * len(texts)
+
+
+def test_a_copy_with_the_longest_gap_is_found_behind_other_holders(spark):
+    passage = words(1, 70)
+    texts = [" ".join([*passage[:30], *words(seed, 13), *passage[40:]]) for seed in (2, 3)]
+    texts += [" ".join(passage), replaced(passage, range(30, 40), 1)]
+    assert (3, 0, 70, 2, 0, 70, 10) in rows(RepeatedPassages().find(documents(spark, texts)))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.integers(0, 2), st.booleans()), max_size=12), st.lists(st.integers(0, 2), max_size=12))
 def test_runs_of_matches_equal_their_definition(marked, b):
