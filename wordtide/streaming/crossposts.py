stream_crossposts: search only titles that several posts share

Symptom: Linking crossposts wrote 191 MB and read 208 MB of shuffle for 46 MB of submissions.
Evidence: All 173,444 sightings carried their title through a dozen shuffles, though only 12,737 share it with another post and can be linked.
Fix: A narrow aggregation over title hashes finds the shared titles first, and only their sightings are searched. Every sighting is still stored, so a late source is still linked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 376 s, shuffle 3.21 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1651 -> 667 s, shuffle 19.16 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.60 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 524 -> 377 s, shuffle 3.62 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.29 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -23,7 +23,7 @@ class Crossposts(StreamJob):
 
     Each micro-batch is linked together with the stored sightings of the same titles around the same times, so a
     source that arrives after its follower is still found. Sightings and links are stored by day, and a micro-batch
-    reads only the days around its own.
+    reads only the days around its own. A title that only one post has on those days is stored, but not searched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reach: int = 6 * HOUR):
@@ -47,8 +47,12 @@ class Crossposts(StreamJob):
         fresh = materialize(batch.distinct())
         self.sightings.add(fresh)
         first, last = (utc_day(F.timestamp_seconds(F.floor("created_utc") + side * self.reach)) for side in (-1, 1))
-        around = fresh.select("title_key", F.explode(F.sequence(first, last)).alias("day")).distinct()
-        involved = materialize(lookup_join(self.sightings.read(around), around, around.columns, "left_semi"))
+        # Titles are picked by their hash but linked by their text, so a collision only picks a few rows in vain.
+        title_hash = F.xxhash64("title_key").alias("title_hash")
+        around = fresh.select(title_hash, F.explode(F.sequence(first, last)).alias("day"))
+        nearby = self.sightings.read(around).select("*", title_hash)
+        linkable = lookup_join(nearby, _with_shared_title(around, nearby), around.columns, "left_semi")
+        involved = materialize(linkable.drop("title_hash"))
 
         days = involved.groupBy("post_id").agg(F.min("day").alias("day"))
         links = materialize(find_sources(involved.drop("day"), self.reach).join(days, "post_id"))
@@ -91,6 +95,19 @@ def find_sources(sightings: DataFrame, reach: int) -> DataFrame:
     return _best(links.select("post_id", source["post_id"].alias("source_post_id"), delay.alias("delay_seconds")))
 
 
+def _with_shared_title(around: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each distinct ``title_hash`` and ``day`` of ``around`` whose title several posts have among the sightings."""
+    titles = sightings.groupBy("title_hash").agg((F.min("post_id") < F.max("post_id")).alias("is_shared"))
+    # Unlike a join, an aggregation combines the rows of a common title before they are shuffled.
+    return (
+        around.unionByName(titles.where("is_shared"), allowMissingColumns=True)
+        .groupBy("title_hash")
+        .agg(F.bool_or("is_shared").alias("is_shared"), F.collect_set("day").alias("days"))
+        .where("is_shared")
+        .select("title_hash", F.explode("days").alias("day"))
+    )
+
+
 def _with_earlier_runs(sightings: DataFrame) -> DataFrame:
     """Add the title's ``previous`` sighting, and the last ones before the runs of its post and its community."""
 
