@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import at, data_files, frame, plan_of, rows, shuffled, table, text_of
+from tests.helpers import at, data_files, frame, plan_of, rows, shuffled, stages_of, table, text_of
 from wordtide.operators.keywords import StopWords, count_keywords_and_posts
 from wordtide.operators.posts import latest_posts
 from wordtide.plans.history.compaction import compact, compaction_summary
@@ -172,6 +172,25 @@ def test_the_report_opens_no_file_of_an_older_delivery(spark, tmp_path):
     assert text_of(tmp_path / "report") == "new,2\n"
 
 
+def test_a_delivery_is_indexed_without_being_read_back(spark, tmp_path):
+    history = ParquetTable(spark, str(tmp_path))
+    posts = table(spark, "post_history", [{"batch_at": at(hours=hours)} for hours in (1, 3, 3, 2)] + [{}])
+    stages = stages_of(spark, lambda: history.append_once(posts, 4))
+    assert [stage.inputRecords() for stage in stages] == [0]
+    assert history.newest_deliveries() == (at(hours=3).timestamp() * 1_000_000, [4])
+    assert history.read().count() == 5
+
+
+@pytest.mark.parametrize("partition_keys", [[], ["title"]])
+@pytest.mark.parametrize("kept", ["false", "title = 'absent'", "title = 'undated'"])
+def test_a_delivery_without_a_batch_is_not_indexed(spark, tmp_path, partition_keys, kept):
+    source = ParquetTable(spark, str(tmp_path / "source"))
+    source.append(table(spark, "post_history", [{"title": "undated"}]))
+    history = ParquetTable(spark, str(tmp_path / "history"), partition_keys)
+    history.append_once(source.read().where(kept), 0)
+    assert history.newest_deliveries() == (None, [])
+
+
 def test_a_journal_finds_its_last_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.last() is None
